@@ -1,10 +1,12 @@
 """Running the SQL statements in DuckDB, and comparing results regardless of row order."""
 
 import math
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pytest import approx
 
 from tickloom.sources.inputs import INPUT_LAYOUTS
 from tickloom.statements import statement
@@ -29,6 +31,20 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return table.cast(pa.schema(fields)).to_pylist()
 
 
+def values(result: DataFrame, *columns: str) -> list:
+    """Some columns of a result in ascending order: tuples, or plain values for one column."""
+    rows = sorted(
+        (tuple(row.values()) for row in records(result.select(*columns))),
+        key=lambda row: [(value is not None, value) for value in row],
+    )
+    return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
+def close_to(numbers: Iterable[float | None], relative: float) -> tuple:
+    """A tuple that equals any with the same nulls and nearly the same numbers."""
+    return tuple(None if n is None else approx(n, rel=relative, abs=0) for n in numbers)
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
@@ -58,4 +74,5 @@ def _same(left: object, right: object, tolerance: float) -> bool:
 def _sort_key(row: list) -> tuple:
     """Exact values decide first, so that rounding noise cannot change the order."""
     exact = ["" if isinstance(value, float) else str(value) for value in row]
-    return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+    floats = [value + 0.0 for value in row if isinstance(value, float)]
+    return exact, [f"{value:.6e}" for value in floats], [f"{value:.16e}" for value in floats]

@@ -105,7 +105,10 @@ def sweep_limits(
         .select("*", F.inline(literal_array(grid, _LIMITS)))
         .where(fires)
         .groupBy(*_LIMITS, "asset_id")
-        .agg(F.expr("count(*) AS fired"), F.expr("count_if(turn = if(side = 'peak', -1, 1)) AS hit"))
+        .agg(
+            F.expr("count(*) AS fired"),
+            F.expr("count_if(turn = if(side = 'peak', -1, 1)) AS hit"),
+        )
     )
     every_pair = literal_table(rows.sparkSession, grid, _LIMITS)
     return (

@@ -29,7 +29,8 @@ def identity_groups(mentions: DataFrame) -> DataFrame:
         .where("centre < largest")
         .drop("largest")
     )
-    roots = connected_components(join_lookup(listed, centres, ["explorer"]).select("node", "centre"))
+    edges = join_lookup(listed, centres, ["explorer"]).select("node", "centre")
+    roots = connected_components(edges)
     members = materialize(
         join_lookup(pairs.select("asset_id", "node").distinct(), roots, ["node"], "left").select(
             "asset_id", F.coalesce("root", "node").alias("root")

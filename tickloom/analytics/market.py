@@ -7,6 +7,7 @@ from tickloom.functions.keys import canonical_id, is_keyed
 from tickloom.functions.numbers import is_finite, pct_change, price_units_sql
 from tickloom.functions.signals import SIGNALS
 from tickloom.functions.statistics import correlation, slope
+from tickloom.functions.times import HOUR, time_block
 from tickloom.models.staging import hourly_closes
 from tickloom.operators.latest import keep_latest
 from tickloom.operators.median import exact_median
@@ -102,7 +103,7 @@ def breadth(signals: DataFrame) -> DataFrame:
 
 def betas(prices: DataFrame) -> DataFrame:
     """How each asset's hourly returns follow the market's, which is the median of all assets."""
-    closes = _with_previous_close(hourly_closes(prices), F.expr("unix_seconds(hour_start) div 3600"))
+    closes = _with_previous_close(hourly_closes(prices), time_block("hour_start", HOUR))
     # A quotient of whole units gives equal returns the same double, so a constant one is seen.
     move, base = price_units_sql("(close_usd - previous_close)"), price_units_sql("previous_close")
     returns = materialize(

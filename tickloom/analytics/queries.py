@@ -6,7 +6,8 @@ from tickloom.analytics import backtest, estimates, market, signal_history
 from tickloom.analytics.identity import identity_groups
 from tickloom.analytics.smoothing import with_smoothed_rsi
 from tickloom.models.indicators import LABEL_FEATURES, SHORT_HORIZON, forward_label, with_signals
-from tickloom.models.queries import input_facts, input_prices, star_view
+from tickloom.models.inputs import input_facts, input_prices
+from tickloom.models.queries import star_view
 from tickloom.models.staging import hourly_closes
 from tickloom.sources.inputs import read_input
 

@@ -6,39 +6,18 @@ not have a deviation of exactly zero. Sums of squared prices also overflow Spark
 decimal. So an integer is split into a few binary digits that are summed one by one, with room
 to spare, and only the final total is turned into a double.
 
-The helpers take and return Spark SQL expressions, least significant digit first.
+The helpers take and return Spark SQL expressions, least significant digit first. Digits may
+have any sign and outgrow their base, so numbers are added and subtracted digit by digit.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 
-@dataclass(frozen=True)
-class Digits:
-    """A split of a signed integer into ``count`` digits in base ``2 ** bits``."""
-
-    bits: int
-    count: int
-
-    def split(self, value: str) -> list[str]:
-        """The digits of ``value``. The last one carries the sign."""
-        *lower, top = (f"shiftright({value}, {self.bits * i})" for i in range(self.count))
-        return [*map(self._remainder, lower), top]
-
-    def to_double(self, digits: Sequence[str]) -> str:
-        """The value of digits of any size and sign.
-
-        Carries are settled in integers first, so digits that cancel each other lose nothing.
-        """
-        if len(digits) == 1:
-            return f"double({digits[0]})"
-        lowest, following, *higher = digits
-        carried = f"({following} + shiftright({lowest}, {self.bits}))"
-        upper = self.to_double([carried, *higher])
-        return f"({upper} * {1 << self.bits}D + double({self._remainder(lowest)}))"
-
-    def _remainder(self, digit: str) -> str:
-        return f"({digit} & {(1 << self.bits) - 1}L)"
+def split(value: str, bits: int, count: int) -> list[str]:
+    """``value`` as ``count`` digits in base ``2 ** bits``. The last one carries the sign."""
+    if count == 1:
+        return [value]
+    return [_low(value, bits), *split(_high(value, bits), bits, count - 1)]
 
 
 def multiply(left: Sequence[str], right: Sequence[str]) -> list[str]:
@@ -47,4 +26,43 @@ def multiply(left: Sequence[str], right: Sequence[str]) -> list[str]:
     for i, left_digit in enumerate(left):
         for j, right_digit in enumerate(right):
             places[i + j].append(f"{left_digit} * {right_digit}")
-    return [f"({' + '.join(terms)})" for terms in places]
+    return [_sum(terms) for terms in places]
+
+
+def pair_up(digits: Sequence[str], bits: int) -> list[str]:
+    """The same number in digits of twice the ``bits``, which leaves fewer of them to sum."""
+    places: list[list[str]] = [[] for _ in range(len(digits) // 2 + 1)]
+    for i, digit in enumerate(digits):
+        if i % 2:
+            places[i // 2].append(f"shiftleft({_low(digit, bits)}, {bits})")
+            places[i // 2 + 1].append(_high(digit, bits))
+        else:
+            places[i // 2].append(digit)
+    return [_sum(terms) for terms in places]
+
+
+def unpair(digits: Sequence[str], bits: int, count: int) -> list[str]:
+    """The reverse of ``pair_up``: ``count`` digits that are narrow enough to multiply."""
+    halves = (split(digit, bits, min(2, count - 2 * i)) for i, digit in enumerate(digits))
+    return [half for pair in halves for half in pair]
+
+
+def to_double(digits: Sequence[str], bits: int) -> str:
+    """The value of some digits. Carries come first, so digits that cancel lose nothing."""
+    if len(digits) == 1:
+        return f"double({digits[0]})"
+    lowest, following, *higher = digits
+    upper = to_double([_sum([following, _high(lowest, bits)]), *higher], bits)
+    return f"({upper} * {1 << bits}D + double({_low(lowest, bits)}))"
+
+
+def _low(digit: str, bits: int) -> str:
+    return f"({digit} & {(1 << bits) - 1}L)"
+
+
+def _high(digit: str, bits: int) -> str:
+    return f"shiftright({digit}, {bits})"
+
+
+def _sum(terms: Sequence[str]) -> str:
+    return f"({' + '.join(terms)})"

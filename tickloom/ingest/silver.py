@@ -20,7 +20,7 @@ from tickloom.sources.tables import Partition, Table
 
 
 def load_ticks(silver: Table, ticks: DataFrame, load_id: str) -> None:
-    """Add flat ticks under the day of their event time, in place of any load with the same id."""
+    """Add flat ticks under the day of their event time. A repeat is known by its ``load_id``."""
     rows = ticks.withColumns({"load_id": F.lit(load_id), **day_folders()})
     if silver.exists():
         from_this_load = F.col("load_id").eqNullSafe(load_id)

@@ -18,8 +18,11 @@ from tickloom.sources.scratch import materialize
 DIRECTION = "target_direction_next_6h"
 NEXT_PRICE = "target_price_next_24h"
 
-# The log return is squashed near a quarter, so that price spikes do not decide the fit.
-_LOG_RETURN = f"if({NEXT_PRICE} > 0, tanh(4 * ln(double({NEXT_PRICE}) / price_usd)) / 4, NULL)"
+# Log returns are squashed towards this limit, so that price spikes do not decide the fit.
+MAX_LOG_RETURN = 0.25
+_LOG_RETURN = f"""
+    if({NEXT_PRICE} > 0,
+       {MAX_LOG_RETURN} * tanh(ln(double({NEXT_PRICE}) / price_usd) / {MAX_LOG_RETURN}), NULL)"""
 
 # A trend is the side of the moving average that a price is on. It has reversed if the price of
 # six hours later is on the other side of that same average.
@@ -58,7 +61,7 @@ def forecast_price(intraday: DataFrame, cut: datetime) -> DataFrame:
     columns = ["fact_sk", "event_time", "price_usd", NEXT_PRICE]
     facts = materialize(intraday.where("price_usd > 0").select(*columns, *FACT_INDICATORS))
     model = fit_least_squares(known_before(facts, cut, LONG_HORIZON), INDICATOR_INPUTS, _LOG_RETURN)
-    predicted = F.col("price_usd") * F.exp(model.score())
+    predicted = F.col("price_usd") * F.exp(model.score(MAX_LOG_RETURN))
     return from_cut_on(facts, cut).select(*columns, predicted.alias("predicted_price_usd"))
 
 

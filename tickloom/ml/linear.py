@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +26,15 @@ class LinearModel:
     intercept: float
     weights: Mapping[str, float] = field(default_factory=dict)
 
-    def score(self) -> Column:
-        """The intercept plus the weighted inputs."""
+    def score(self, limit: float) -> Column:
+        """The intercept plus the weighted inputs, kept between ``-limit`` and ``limit``."""
         terms = (f"{weight!r}D * ({value})" for value, weight in self.weights.items())
-        return F.expr(" + ".join([f"{self.intercept!r}D", *terms]))
+        total = " + ".join([f"{self.intercept!r}D", *terms])
+        return F.expr(f"greatest(least({total}, {limit}), {-limit})")
 
     def probability(self) -> Column:
         """The score read as log odds."""
-        log_odds = F.greatest(F.least(self.score(), F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))
-        return 1 / (1 + F.exp(-log_odds))
+        return 1 / (1 + F.exp(-self.score(MAX_LOG_ODDS)))
 
 
 def fit_logistic(rows: DataFrame, inputs: Sequence[str], label: str) -> LinearModel:
@@ -46,7 +47,7 @@ def fit_logistic(rows: DataFrame, inputs: Sequence[str], label: str) -> LinearMo
     if positives in (0, count):
         return LinearModel(count, math.log((positives + 1) / (count - positives + 1)))
     fitted = LogisticRegression(regParam=PRIOR_ROWS / count, maxIter=50).fit(examples)
-    return LinearModel(count, fitted.intercept, dict(zip(inputs, fitted.coefficients.tolist())))
+    return LinearModel(count, fitted.intercept, _weights(inputs, fitted.coefficients))
 
 
 def fit_least_squares(rows: DataFrame, inputs: Sequence[str], label: str) -> LinearModel:
@@ -58,7 +59,11 @@ def fit_least_squares(rows: DataFrame, inputs: Sequence[str], label: str) -> Lin
     # Spark ML divides the penalty by the spread of the label.
     penalty = PRIOR_ROWS / count * spread
     fitted = LinearRegression(regParam=penalty, solver="normal").fit(examples)
-    return LinearModel(count, fitted.intercept, dict(zip(inputs, fitted.coefficients.tolist())))
+    return LinearModel(count, fitted.intercept, _weights(inputs, fitted.coefficients))
+
+
+def _weights(inputs: Sequence[str], coefficients: Vector) -> dict[str, float]:
+    return dict(zip(inputs, coefficients.toArray().tolist()))
 
 
 def _examples(rows: DataFrame, inputs: Sequence[str], label: str) -> DataFrame:

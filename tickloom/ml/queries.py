@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.ml import forecasts, regimes
 from tickloom.models.indicators import with_signals
-from tickloom.models.queries import input_facts, input_prices
+from tickloom.models.inputs import input_facts, input_prices
 from tickloom.sources.inputs import read_input
 
 CUT = datetime(2026, 1, 5, tzinfo=timezone.utc)

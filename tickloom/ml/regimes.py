@@ -24,9 +24,8 @@ def daily_profiles(signals: DataFrame) -> DataFrame:
 def with_regime(profiles: DataFrame, regimes: int = 4, seed: int = 1) -> DataFrame:
     """Cluster standardised profiles by k-means, numbering the clusters by ascending mean RSI."""
     profiles = materialize(profiles)
-    moments = profiles.selectExpr(
-        *(f"(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in PROFILE)
-    ).first()
+    mean_and_spread = "(avg({0}), if(min({0}) < max({0}), stddev_pop({0}), 0))"
+    moments = profiles.selectExpr(*map(mean_and_spread.format, PROFILE)).first()
     if not any(spread for _, spread in moments):
         return profiles.withColumn("regime", F.lit(0))
 

@@ -27,7 +27,7 @@ def date_spine(bounds: DataFrame) -> DataFrame:
 
 
 def calendar_between(bounds: DataFrame) -> DataFrame:
-    """The days of ``date_spine`` with their attributes. The week is the ISO one, the year is not."""
+    """The days of ``date_spine`` with their attributes. The week is ISO's; the year is not."""
     days = date_spine(bounds).select(date_key("full_date").alias("date_key"), "full_date")
     return days.selectExpr(
         "*",

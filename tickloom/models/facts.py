@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from tickloom import schemas
 from tickloom.functions.keys import price_key
 from tickloom.functions.times import date_key, instant, time_features
-from tickloom.models.history import attach_current
-from tickloom.models.indicators import FACT_FEATURES
+from tickloom.models.history import attach_current, open_asset_ids
+from tickloom.models.indicators import FACT_FEATURES, LOOKBACK
+from tickloom.models.scope import scope_of_newest, within
+from tickloom.models.staging import price_series
+from tickloom.models.status import newest_per_version
 from tickloom.operators.latest import keep_latest
 from tickloom.operators.skew import join_lookup
 from tickloom.operators.timeseries import with_features
@@ -37,6 +40,15 @@ def intraday_features(prices: DataFrame, history: DataFrame) -> DataFrame:
     return attach_current(price_features(prices), history).select(*schemas.INTRADAY)
 
 
+def newest_features(
+    ticks: DataFrame, history: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
+    """Each current version's newest indicators, computed from only the ticks that they need."""
+    scope = scope_of_newest(ticks, open_asset_ids(history), LOOKBACK, as_of)
+    rows = intraday_features(price_series(within(ticks, scope)), history)
+    return newest_per_version(rows, as_of)
+
+
 def resolve_star(intraday: DataFrame, assets: DataFrame, calendar: DataFrame) -> DataFrame:
     """The fact with its keys resolved, against all versions so that closing one loses no row."""
     asset_columns = ["asset_id", "symbol", "name", "is_current"]

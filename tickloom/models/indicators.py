@@ -11,13 +11,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.exact import Digits, multiply
+from tickloom.functions import exact
 from tickloom.functions.numbers import UNITS_PER_USD, pct_change_sql, price_units_sql
 from tickloom.functions.signals import DEFAULT_THRESHOLDS, Thresholds, classify
 from tickloom.functions.times import DAY, HOUR, MINUTE, SECOND, WEEK
 from tickloom.operators.timeseries import (
     Feature,
-    trailing_sum,
+    trailing,
     up_to,
     value_after,
     value_before,
@@ -34,7 +34,11 @@ def _tag(span: timedelta) -> str:
 
 
 def _named(prefix: str, digits: Sequence[str]) -> dict[str, str]:
-    return {f"{prefix}_{place}_of_{len(digits)}": sql for place, sql in enumerate(digits)}
+    return {f"{prefix}_{place}": sql for place, sql in enumerate(digits)}
+
+
+def _trailing_sums(prefix: str, digits: Sequence[str], span: timedelta) -> dict[str, str]:
+    return _named(prefix, [trailing(f"sum({digit})", span) for digit in digits])
 
 
 def rolling_stats(span: timedelta = DAY) -> Feature:
@@ -45,47 +49,51 @@ def rolling_stats(span: timedelta = DAY) -> Feature:
     """
     tag = _tag(span)
     # With a price every second, products of 20-bit digits leave room to sum a week of them.
-    digits = Digits(bits=20, count=3) if span <= WEEK else Digits(bits=15, count=4)
-    price = _named("price_digit", digits.split("price_units"))
-    squares = multiply(list(price), list(price))
-    total = _named(f"total_{tag}", [trailing_sum(digit, span) for digit in price])
-    square_total = _named(f"squares_{tag}", [trailing_sum(digit, span) for digit in squares])
-
-    # Both sums are centred on the newest price while they are still exact integers.
-    n, offset, spread = f"price_count_{tag}", f"offset_{tag}", f"spread_{tag}"
-    centre = _named(f"centre_{tag}", digits.split("centre_units"))
-    offsets = _named(offset, [f"{t} - {n} * {c}" for t, c in zip(total, centre)])
-    overshoot = multiply(list(centre), [f"({t} + {o})" for t, o in zip(total, offsets)])
-    centred = _named(f"centred_{tag}", [f"{s} - {o}" for s, o in zip(square_total, overshoot)])
+    bits, count = (20, 3) if span <= WEEK else (15, 4)
+    wide = 2 * bits
+    price = _named(f"price_{bits}", exact.split("price_units", bits, count))
+    squares = exact.pair_up(exact.multiply([*price], [*price]), bits)
+    total = _trailing_sums(f"total_{tag}", exact.split("price_units", wide, 2), span)
+    square_total = _trailing_sums(f"squares_{tag}", squares, span)
+
+    # While they are still integers, both sums are moved to a whole number next to the mean.
+    n, mean, centre, excess, spread, lead = (
+        f"{name}_{tag}" for name in ("price_count", "mean", "centre", "excess", "spread", "lead")
+    )
+    excesses = _named(
+        excess, [f"{t} - {n} * {c}" for t, c in zip(total, exact.split(centre, wide, 2))]
+    )
+    both = exact.unpair([f"({t} + {e})" for t, e in zip(total, excesses)], bits, count)
+    shift = _named(f"shift_{tag}", exact.multiply(exact.split(centre, bits, count), both))
+    centred = [f"({q} - {s})" for q, s in zip(square_total, exact.pair_up([*shift], bits))]
     return Feature(
         lookback=span,
-        inputs={"price_units": price_units_sql("price_usd"), **price},
-        first_pass={
-            n: trailing_sum("if(price_units IS NULL, 0L, 1L)", span),
-            "centre_units": up_to("last(price_units, true)"),
-            **total,
-            **square_total,
-        },
-        after_passes={
-            **centre,
-            **offsets,
-            **centred,
-            offset: digits.to_double(list(offsets)),
-            spread: f"{n} * {digits.to_double(list(centred))} - {offset} * {offset}",
+        inputs={"price_units": f"nvl({price_units_sql('price_usd')}, 0L)", **price},
+        first_pass={n: trailing("count(price_usd)", span), **total, **square_total},
+        between_passes={
+            mean: f"{exact.to_double([*total], wide)} / greatest({n}, 1L)",
+            centre: f"bigint({mean})",
+            **excesses,
+            **shift,
+            excess: exact.to_double([*excesses], wide),
+            f"own_{spread}": f"{n} * {exact.to_double(centred, wide)} - {excess} * {excess}",
+            lead: f"{n} * double(price_units - {centre}) - {excess}",
         },
+        # This hands each row its own value. Spark pushes no filter below a window, and a filter on
+        # the z-score that got there would repeat all of the arithmetic above many times over.
+        second_pass={spread: up_to(f"last(own_{spread})")},
         outputs={
             n: n,
             f"ma_{tag}_usd": f"""
-                CASE WHEN {n} = 0 THEN NULL
-                     WHEN {offset} = 0 AND price_usd IS NOT NULL THEN double(price_usd)
-                     ELSE {digits.to_double(list(total))} / ({n} * {UNITS_PER_USD}D) END""",
+                CASE WHEN {lead} = 0 AND price_usd IS NOT NULL THEN double(price_usd)
+                     WHEN {n} > 0 THEN {mean} / {UNITS_PER_USD}D END""",
             f"stddev_{tag}_usd": f"""
                 CASE WHEN {n} > 1 THEN sqrt({spread} / ({n} * ({n} - 1))) / {UNITS_PER_USD}D
                      WHEN {n} = 1 THEN 0D END""",
             f"z_score_{tag}": f"""
-                CASE WHEN coalesce({spread}, 0D) = 0 THEN 0D
-                     WHEN price_usd IS NOT NULL THEN if({offset} > 0, -1D, 1D)
-                         * sqrt({offset} * {offset} * ({n} - 1) / ({n} * {spread})) END""",
+                CASE WHEN {spread} = 0 THEN 0D
+                     WHEN price_usd IS NOT NULL THEN sign({lead})
+                         * sqrt({lead} * {lead} * ({n} - 1) / ({n} * {spread})) END""",
         },
     )
 
@@ -113,19 +121,20 @@ def relative_strength(
     The index, ``rsi_24h`` for 24 hours, is the share of gains in all moves of the span, without
     smoothing. It is 50 unless there are both gains and losses, so also for a pure rise.
     """
-    tag, digits = _tag(span), Digits(bits=31, count=2)
+    tag, bits = _tag(span), 31
     base = value_before({"rsi_base": "price_usd"}, offset, tolerance)
-    gains, losses = (
-        _named(f"{name}_{tag}", [trailing_sum(digit, span) for digit in digits.split(move)])
-        for name, move in (("gains", "greatest(move, 0L)"), ("losses", "greatest(-move, 0L)"))
-    )
-    up, down = f"gains_{tag}", f"losses_{tag}"
+    gains = _trailing_sums(f"gains_{tag}", exact.split("rise", bits, 2), span)
+    losses = _trailing_sums(f"losses_{tag}", exact.split("fall", bits, 2), span)
+    up, down = exact.to_double([*gains], bits), exact.to_double([*losses], bits)
     return Feature(
         lookback=span + base.lookback,
         first_pass=base.first_pass,
-        between_passes={"move": price_units_sql("(price_usd - rsi_base)")},
+        between_passes={
+            "move": price_units_sql("(price_usd - rsi_base)"),
+            "rise": "greatest(move, 0L)",
+            "fall": "greatest(-move, 0L)",
+        },
         second_pass={**gains, **losses},
-        after_passes={up: digits.to_double(list(gains)), down: digits.to_double(list(losses))},
         outputs={
             "gain": "greatest(price_usd - rsi_base, 0)",
             "loss": "greatest(rsi_base - price_usd, 0)",

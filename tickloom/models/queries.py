@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import HOUR
 from tickloom.models import facts, history, indicators, status
 from tickloom.models.calendar import calendar_of
-from tickloom.models.staging import price_series, staged_prices, with_price_key
+from tickloom.models.inputs import input_facts, input_prices
+from tickloom.models.staging import staged_prices, with_price_key
 from tickloom.operators.timeseries import Feature, with_features
 from tickloom.sources.inputs import read_input
 from tickloom.sources.lakehouse import Lakehouse
@@ -22,17 +23,6 @@ SPAN_HOURS = (6, 72, 168)
 _PRICE_IDENTITY = ("price_sk", "asset_id", "event_time")
 
 
-def input_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged price series of the folder's ticks."""
-    return price_series(read_input(spark, data_dir, "ticks"))
-
-
-def input_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature fact of the folder's ticks and stored history, without writing it."""
-    stored = read_input(spark, data_dir, "asset_history")
-    return facts.intraday_features(input_prices(spark, data_dir), stored)
-
-
 def stage_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fixed-point price per asset and second, published as the view ``silver_prices``."""
     return publish_view(staged_prices(read_input(spark, data_dir, "ticks")), "silver", "prices")
@@ -169,7 +159,8 @@ def star_view(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME)
 def market_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current asset's trading signal now."""
     stored = read_input(spark, data_dir, "asset_history")
-    return status.status_by_asset(input_facts(spark, data_dir), stored)
+    newest = facts.newest_features(read_input(spark, data_dir, "ticks"), stored)
+    return status.status_by_asset(newest, stored)
 
 
 def market_status_by_symbol(
@@ -177,7 +168,8 @@ def market_status_by_symbol(
 ) -> DataFrame:
     """The signal per ticker symbol as of a past moment."""
     stored = read_input(spark, data_dir, "asset_history")
-    return status.status_by_symbol(input_facts(spark, data_dir), stored, as_of)
+    newest = facts.newest_features(read_input(spark, data_dir, "ticks"), stored, as_of)
+    return status.status_by_symbol(newest, stored, as_of)
 
 
 def market_status_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,15 @@ A scope has one row per lower-cased ``asset_key`` and ``epoch_day``, with the ``
 does, so all ticks that compete for a price are either in it or out of it.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.keys import is_keyed
-from tickloom.functions.times import DAY, SECOND
+from tickloom.functions.times import DAY, EPOCH, LAST_EPOCH_IN_MILLIS, SECOND, instant
 from tickloom.operators.skew import join_lookup
+from tickloom.sources.lakehouse import in_time_range
 from tickloom.sources.scratch import materialize
 
 _DAY = DAY // SECOND
@@ -26,6 +27,31 @@ def scope_around(ticks: DataFrame, before: timedelta, after: timedelta) -> DataF
     return widen(_hull_per_day(points), before, after)
 
 
+def scope_of_newest(
+    ticks: DataFrame, assets: DataFrame, before: timedelta, as_of: datetime | None = None
+) -> DataFrame:
+    """A scope that holds the newest staged price of each of the ``assets``, and the time before.
+
+    That price is in the asset's last second if no other spelling gets that far, and if that
+    second ends by ``as_of``. Otherwise it may be anywhere in the asset's series.
+    """
+    if as_of is not None:
+        ticks = in_time_range(ticks, end=as_of.replace(microsecond=0) + SECOND)
+    spellings = ticks.where(is_keyed()).groupBy("asset_id").agg(
+        F.expr("lower(asset_id) AS asset_key"),
+        F.expr("unix_seconds(min(event_time)) AS first_second"),
+        F.expr("unix_seconds(max(event_time)) AS last_second"),
+        (F.lit(True) if as_of is None else F.max("event_time") <= instant(as_of)).alias("in_time"),
+    )
+    as_far = Window.partitionBy("asset_key").orderBy(F.desc("last_second"))
+    spans = (
+        spellings.withColumn("is_settled", F.col("in_time") & (F.count("*").over(as_far) == 1))
+        .withColumn("first_second", F.expr("if(is_settled, last_second, first_second)"))
+        .join(assets, "asset_id", "left_semi")
+    )
+    return widen(spans, before, timedelta())
+
+
 def widen(spans: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
     """The scope that reaches further on both sides than ``spans``, which may be of any length."""
     pieces = spans.selectExpr(
@@ -53,6 +79,18 @@ def within(rows: DataFrame, scope: DataFrame) -> DataFrame:
     )
 
 
+def ticks_within(ticks: DataFrame, scope: DataFrame) -> DataFrame:
+    """Like ``within``, but files and folders outside the scope's overall range are not read."""
+    first, last = scope.agg(F.min("first_second"), F.max("last_second") + 1).first()
+    if first is None:
+        return ticks.limit(0)
+    start, end = (
+        EPOCH + second * SECOND if 0 <= 1000 * second <= LAST_EPOCH_IN_MILLIS else None
+        for second in (first, last)
+    )
+    return within(in_time_range(ticks, start, end), scope)
+
+
 def _placed(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         "*",

@@ -16,6 +16,16 @@ INDICATORS = ("price_usd", "ma_24h_usd", "z_score_24h", "rsi_24h")
 _GROUP_TREND = f"if(rows_averaged = 1, {TICK_TREND}, nvl(price_usd, 0) - nvl(ma_24h_usd, 0))"
 
 
+def newest_per_version(
+    intraday: DataFrame, as_of: datetime | None = None, per: Sequence[str] = ()
+) -> DataFrame:
+    """The indicators of each version's last fact row. Only such a row can be a group's newest."""
+    if as_of is not None:
+        intraday = intraday.where(F.col("event_time") <= instant(as_of))
+    keys = ["asset_sk", *per]
+    return keep_latest(intraday.select(*keys, "event_time", *INDICATORS), keys)
+
+
 def latest_indicators(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's newest ``event_time``, and the mean indicators of all its rows at that time."""
     means = (F.expr(f"avg(double({name})) AS {name}") for name in INDICATORS)
@@ -41,7 +51,7 @@ def status_by_asset(
     intraday: DataFrame, history: DataFrame, as_of: datetime | None = None
 ) -> DataFrame:
     """The signal of every asset with an open version, over the facts of all its versions."""
-    facts = _newest_per_version(intraday, as_of).join(history, "asset_sk")
+    facts = newest_per_version(intraday, as_of).join(history, "asset_sk")
     return group_status(facts, open_asset_ids(history)).drop("rows_averaged")
 
 
@@ -50,13 +60,13 @@ def status_by_symbol(
 ) -> DataFrame:
     """The signal of every symbol that any version has. A null symbol counts as the empty one."""
     symbols = history.selectExpr("asset_sk", "coalesce(symbol, '') AS symbol")
-    facts = _newest_per_version(intraday, as_of).join(symbols, "asset_sk")
+    facts = newest_per_version(intraday, as_of).join(symbols, "asset_sk")
     return group_status(facts, symbols.select("symbol").distinct())
 
 
 def status_by_day(intraday: DataFrame, calendar: DataFrame) -> DataFrame:
     """The signal of the whole market at the last moment of every calendar day."""
-    facts = _newest_per_version(intraday, None, "date_key")
+    facts = newest_per_version(intraday, per=["date_key"])
     return group_status(facts, calendar.select("date_key"))
 
 
@@ -83,11 +93,3 @@ def asset_overview(intraday: DataFrame, history: DataFrame, status: DataFrame) -
         .fillna(0, ["fact_rows", "labelled_rows"])
         .join(status, "asset_id")
     )
-
-
-def _newest_per_version(intraday: DataFrame, as_of: datetime | None, *within: str) -> DataFrame:
-    """Only these rows can be a group's newest, as a version has one row per moment."""
-    if as_of is not None:
-        intraday = intraday.where(F.col("event_time") <= instant(as_of))
-    keys = ["asset_sk", *within]
-    return keep_latest(intraday.select(*keys, "event_time", *INDICATORS), keys)

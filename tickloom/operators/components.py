@@ -7,7 +7,7 @@ It needs a polylogarithmic number of steps even on a long chain, and never adds
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.skew import join_lookup, max_group_rows
+from tickloom.operators.skew import MAX_GROUP_ROWS, join_lookup
 from tickloom.sources.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ).first()
         if not unsettled:
             return links.toDF("node", "root")
-        has_hubs = max_degree > max_group_rows(links)
+        has_hubs = max_degree > MAX_GROUP_ROWS.of(edges.sparkSession)
         links = materialize(_small_star(_large_star(links, has_hubs), has_hubs))
 
 

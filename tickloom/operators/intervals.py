@@ -14,7 +14,7 @@ _LEVELS = "explode(sequence(0, length(bin(total_ends)) - 1)) AS level"
 
 
 def timeline(ranges: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
-    """What is in force after each moment at which a range ``[valid_from, valid_to)`` starts or ends.
+    """What is in force from each moment when a range ``[valid_from, valid_to)`` starts or ends.
 
     One row per key and such moment, ``since``, with the number of ``active`` ranges and the
     struct ``winner``: the active row that started last, ties going to the greatest ``identity``,
@@ -28,7 +28,8 @@ def timeline(ranges: DataFrame, keys: Sequence[str], identity: str) -> DataFrame
     ends = (
         ranges.where("valid_to IS NULL OR valid_to > valid_from")
         .withColumn("row", row)
-        .selectExpr(*keys, identity, "row", "stack(2, valid_from, 1, valid_to, -1) AS (since, step)")
+        .selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (since, step)")
+        .select(*keys, identity, "row", "since", "step")
         .dropna(subset=[*keys, "since"])
     )
     amounts = {"ends": F.lit(1), "active": F.col("step")}

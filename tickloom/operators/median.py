@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.skew import join_lookup, max_group_rows
+from tickloom.operators.skew import MAX_GROUP_ROWS, join_lookup
 from tickloom.sources.scratch import materialize
 
 # The first histogram knows no bounds, so its buckets grow by about 6 percent each.
-_LOGARITHMIC_BUCKET = "floor(16 * signum(value) * log1p(abs(value) * 1e6))"
-_LINEAR_BUCKET = """
-    CASE WHEN value <= low THEN -1 WHEN value >= high THEN 1025
-         ELSE floor((value - low) / (high - low) * 1024) END"""
+_LOGARITHMIC_BUCKET = "floor(16 * signum(value) * (ln(abs(value) + 1e-6) - ln(1e-6)))"
+_LINEAR_BUCKET = "if(low < high, floor((value - low) / (high - low) * 1024), 0)"
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -24,14 +22,17 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     ``rows`` are read at least twice: materialize them if they are costly.
     """
     values = rows.selectExpr(*keys, f"double({value}) AS value").where("value IS NOT NULL")
-    bracketed, bucket = values, _LOGARITHMIC_BUCKET
+    clamped, bucket = values, _LOGARITHMIC_BUCKET
     while True:
-        brackets = materialize(_middle_brackets(bracketed, keys, bucket))
-        bracketed, bucket = join_lookup(values, brackets, keys), _LINEAR_BUCKET
-        if brackets.where(f"open_rows > {max_group_rows(rows)}").isEmpty():
+        brackets = materialize(_middle_brackets(clamped, keys, bucket))
+        clamped = join_lookup(values, brackets, keys).withColumn(
+            "value", F.expr("least(greatest(value, low), high)")
+        )
+        if brackets.where(f"open_rows > {MAX_GROUP_ROWS.of(rows.sparkSession)}").isEmpty():
             break
-    clamped = F.expr("least(greatest(value, low), high) AS value")
-    tallies = bracketed.groupBy(*keys, clamped).count()
+        # Each further pass leaves a 1024th of a bracket's width, so five reach a single double.
+        bucket = _LINEAR_BUCKET
+    tallies = clamped.groupBy(*keys, "value").count()
     return tallies.groupBy(*keys).agg(F.expr("percentile(value, 0.5, count)").alias(name))
 
 

@@ -1,35 +1,45 @@
 """Joins that hold up when a few keys own most of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources.scratch import materialize
 
+
+@dataclass(frozen=True)
+class Limit:
+    """A size limit that a session can change through the setting ``name``."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The limit in force."""
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
 # A group with more rows than this is hot, and is split over several tasks.
-MAX_GROUP_ROWS = ("spark.tickloom.maxGroupRows", 200_000)
+MAX_GROUP_ROWS = Limit("spark.tickloom.maxGroupRows", 50_000)
 # A lookup table is broadcast only if its measured size is within this many bytes.
-MAX_BROADCAST_BYTES = ("spark.tickloom.maxBroadcastBytes", 64 << 20)
+MAX_BROADCAST_BYTES = Limit("spark.tickloom.maxBroadcastBytes", 64 << 20)
 # Only this many of the largest groups are split, which bounds the broadcast list of them. Any
 # other group stays whole, and holds less than that fraction of all rows.
 MAX_HOT_GROUPS = 100_000
 
 
-def max_group_rows(rows: DataFrame) -> int:
-    """The session's limit on the rows of one group in one task."""
-    return _limit(rows, *MAX_GROUP_ROWS)
-
-
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a table and tell whether it is small enough to send to every executor."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(lookup.columns)
-    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= _limit(lookup, *MAX_BROADCAST_BYTES)
+    size = lookup.agg(F.sum(row_bytes)).collect()[0][0] or 0
+    return size <= MAX_BROADCAST_BYTES.of(lookup.sparkSession)
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot groups as ``group_hash`` and the ``lanes`` each needs, or None if there are none."""
-    lanes = F.ceil(F.count("*") / max_group_rows(rows)).alias("lanes")
+    lanes = F.ceil(F.count("*") / MAX_GROUP_ROWS.of(rows.sparkSession)).alias("lanes")
     sizes = rows.groupBy(F.xxhash64(*keys).alias("group_hash")).agg(lanes)
     largest = sizes.where("lanes > 1").orderBy(F.desc("lanes"), "group_hash")
     hot = materialize(largest.limit(MAX_HOT_GROUPS))
@@ -76,7 +86,3 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), list(keys), how)
     rows, lookup, salted_keys = spread_hot_groups(rows, lookup, keys)
     return rows.join(lookup, salted_keys, how).drop("lane")
-
-
-def _limit(rows: DataFrame, setting: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(setting, str(default)))

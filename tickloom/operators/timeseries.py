@@ -38,7 +38,6 @@ class Feature:
     first_pass: Expressions = field(default_factory=dict)
     between_passes: Expressions = field(default_factory=dict)
     second_pass: Expressions = field(default_factory=dict)
-    after_passes: Expressions = field(default_factory=dict)
     outputs: Expressions = field(default_factory=dict)
 
 
@@ -48,10 +47,9 @@ def up_to(aggregate: str, offset: timedelta = timedelta()) -> str:
     return f"{aggregate} OVER ({_SERIES} RANGE BETWEEN UNBOUNDED PRECEDING AND {end})"
 
 
-def trailing_sum(value: str, span: timedelta) -> str:
-    """The sum of an integer over the ``span`` that ends at the row, both ends included."""
-    total = f"sum({value})"
-    return f"{up_to(total)} - coalesce({up_to(total, -span - MICROSECOND)}, 0L)"
+def trailing(total: str, span: timedelta) -> str:
+    """An integer sum or count over the ``span`` that ends at the row, both ends included."""
+    return f"nvl({up_to(total)}, 0L) - nvl({up_to(total, -span - MICROSECOND)}, 0L)"
 
 
 def value_before(values: Expressions, offset: timedelta, tolerance: timedelta) -> Feature:
@@ -109,14 +107,14 @@ def with_features(
     )
     rows = series.select(
         "*", F.explode(needed_in).alias("block"), F.unix_micros("event_time").alias(AT)
-    ).repartition("asset_id", "block")
-    rows = rows.sortWithinPartitions("asset_id", "block", AT)
+    )
+    # Left to itself, Spark would shuffle and sort the rows after widening them with helpers.
+    rows = rows.repartition("asset_id", "block").sortWithinPartitions("asset_id", "block", AT)
     rows = _select(rows, ["*"], [feature.inputs for feature in features])
     rows = _select(rows, ["*"], [feature.first_pass for feature in features])
     rows = _select(rows, ["*"], [feature.between_passes for feature in features])
     rows = _select(rows, ["*"], [feature.second_pass for feature in features])
     rows = rows.where(time_block("event_time", width) == F.col("block"))
-    rows = _select(rows, ["*"], [feature.after_passes for feature in features])
     return _select(rows, [*series.columns, "block"], [feature.outputs for feature in features])
 
 

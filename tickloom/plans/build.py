@@ -40,7 +40,7 @@ def build_warehouse(
     full_refresh: bool = False,
     stop_after: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Build the star schema from ``ticks`` in ``lake``, and return what each of ``STEPS`` published.
+    """Build the star schema from ``ticks`` in ``lake``, and return the result of each step.
 
     ``initial_history`` is the starting point while the lake has no history of its own. A stored
     feature fact is refreshed incrementally, unless ``full_refresh`` is set. ``stop_after`` ends
@@ -50,14 +50,31 @@ def build_warehouse(
         raise ValueError(f"Unknown step {stop_after!r}; the steps are {', '.join(STEPS)}")
     published = {}
     for step, rows in _steps(ticks, lake, run_time, initial_history, full_refresh):
-        published[step] = publish_view(rows, "silver" if step == "prices" else "gold", step)
+        published[step] = _publish(step, rows)
         if step == stop_after:
             break
     return published
 
 
+def mount(lake: Lakehouse) -> None:
+    """Expose a built lakehouse to SQL in this session, under the names that a build publishes."""
+    ticks = lake.silver.read()
+    _publish("ticks", ticks)
+    _publish("prices", staged_prices(ticks))
+    _publish("assets", asset_versions(lake.history.read()))
+    _publish("calendar", lake.calendar.read())
+    _publish("latest_prices", lake.latest_prices.read())
+    _publish("intraday", lake.intraday.read())
+    _publish("check_results", lake.check_results.read())
+
+
 def build_if_source_passes(
-    ticks: DataFrame, lake: Lakehouse, run_time: datetime, initial_history: DataFrame | None = None
+    ticks: DataFrame,
+    lake: Lakehouse,
+    run_time: datetime,
+    *,
+    initial_history: DataFrame | None = None,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Build only if no tick fails a source check, and report on every node of the build.
 
@@ -70,7 +87,9 @@ def build_if_source_passes(
         report = [("source_checks", "failed", bad_ticks), *skipped]
         return literal_table(lake.spark, report, _NODE_REPORT)
 
-    published = build_warehouse(ticks, lake, run_time, initial_history=initial_history)
+    published = build_warehouse(
+        ticks, lake, run_time, initial_history=initial_history, full_refresh=full_refresh
+    )
     marts = published["check_results"].where("table_name = 'latest_prices'")
     nodes = [
         literal_table(lake.spark, [("source_checks", "passed", 0)], _NODE_REPORT),
@@ -96,6 +115,10 @@ def run_from_feed(responses: DataFrame, lake: Lakehouse, run_time: datetime) ->
     return asset_overview(intraday, assets, status_by_asset(intraday, assets))
 
 
+def _publish(name: str, rows: DataFrame) -> DataFrame:
+    return publish_view(rows, "silver" if name in ("ticks", "prices") else "gold", name)
+
+
 def _steps(
     ticks: DataFrame,
     lake: Lakehouse,

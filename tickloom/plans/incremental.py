@@ -9,11 +9,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import EPOCH, SECOND, instant
+from tickloom.functions.times import instant
 from tickloom.models.facts import intraday_features, price_features
 from tickloom.models.history import attach_current
 from tickloom.models.indicators import LOOKAHEAD, LOOKBACK
-from tickloom.models.scope import scope_around, widen, within
+from tickloom.models.scope import scope_around, ticks_within, widen, within
 from tickloom.models.staging import price_series
 from tickloom.operators.latest import high_water
 from tickloom.operators.merge import upsert
@@ -61,15 +61,14 @@ def repair_intraday(
     """Recompute the rows that ``arrivals`` of any age can affect, and return the days rewritten.
 
     ``ticks`` are all ticks, the arrivals included. A stored row goes if its price has passed to
-    a spelling without a current version.
+    a spelling without a current version. A table that was never written is built in full.
     """
+    if not table.exists():
+        table.overwrite(intraday_features(price_series(ticks), history))
+        return table.partitions()
     affected = scope_around(arrivals, before=LOOKAHEAD, after=LOOKBACK)
     needed = widen(affected, before=LOOKBACK, after=LOOKAHEAD)
-    first, last = needed.agg(F.min("first_second"), F.max("last_second")).first()
-    if first is None:
-        return []
-    nearby = in_time_range(ticks, EPOCH + first * SECOND, EPOCH + (last + 1) * SECOND)
-    features = within(price_features(price_series(within(nearby, needed))), affected)
+    features = within(price_features(price_series(ticks_within(ticks, needed))), affected)
     recomputed = materialize(table.conform(attach_current(features, history, "left")))
     days = table.partitions_of(recomputed)
     repaired = upsert(table.read(days), recomputed, "fact_sk").where("asset_sk IS NOT NULL")

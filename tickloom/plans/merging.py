@@ -34,6 +34,7 @@ def merge_and_report(table: Table, updates: DataFrame, key: str) -> DataFrame:
     """Merge, and return the table with each row's ``action``: 'replaced', 'inserted' or 'kept'."""
     updates = materialize(updates)
     stored = table.read(table.partitions_of(updates)).selectExpr(key, "'replaced' AS action")
-    actions = materialize(updates.select(key).join(stored, key, "left").fillna("inserted", "action"))
+    matched = updates.select(key).join(stored, key, "left")
+    actions = materialize(matched.fillna("inserted", "action"))
     merge_into(table, updates, key)
     return table.read().join(actions, key, "left").fillna("kept", "action")

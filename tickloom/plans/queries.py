@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions.times import date_key, time_features
 from tickloom.ingest.silver import load_ticks
-from tickloom.models.queries import RUN_TIME, input_facts
+from tickloom.models.inputs import input_facts
+from tickloom.models.queries import RUN_TIME
 from tickloom.models.staging import staged_prices
 from tickloom.plans import build, incremental
 from tickloom.plans.merging import merge_and_report, merge_into
@@ -39,13 +40,13 @@ def build_star_schema(
 
 
 def gated_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Try a build behind the source checks, quarantine the bad ticks, and try again without them."""
+    """Try a build behind the source checks, quarantine the bad ticks, and retry without them."""
     ticks = read_input(spark, data_dir, "ticks")
     history = read_input(spark, data_dir, "asset_history")
-    lake, retry_lake = Lakehouse.in_scratch_space(spark), Lakehouse.in_scratch_space(spark)
-    first = build.build_if_source_passes(ticks, lake, run_time, history)
-    remaining = build.quarantine_bad_ticks(ticks, retry_lake)
-    second = build.build_if_source_passes(remaining, retry_lake, run_time, history)
+    lake, retry = Lakehouse.in_scratch_space(spark), Lakehouse.in_scratch_space(spark)
+    first = build.build_if_source_passes(ticks, lake, run_time, initial_history=history)
+    remaining = build.quarantine_bad_ticks(ticks, retry)
+    second = build.build_if_source_passes(remaining, retry, run_time, initial_history=history)
     return first.selectExpr("1 AS attempt", "*").union(second.selectExpr("2 AS attempt", "*"))
 
 

@@ -1,4 +1,4 @@
-"""Profiles of what the feed sends: its fields, its unreadable numbers and its implausible prices."""
+"""Profiles of what the feed sends: its fields, unreadable numbers and implausible prices."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ def field_census(responses: DataFrame) -> DataFrame:
 
 
 def cast_outcomes(envelopes: DataFrame) -> DataFrame:
-    """Per numeric field, how many values are missing, blank, parsed or failed, and the top failure."""
+    """Per numeric field, the values with each of the ``OUTCOMES``, and the commonest failure."""
     fields = ", ".join(
         f"'{field}', asset.{field}, {parse_number_sql(f'asset.{field}', kind)} IS NOT NULL"
         for field, kind in NUMERIC_FIELDS.items()

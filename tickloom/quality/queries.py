@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.ingest.envelopes import unranked_ticks
 from tickloom.models.calendar import calendar_of
 from tickloom.models.facts import latest_prices
-from tickloom.models.queries import input_prices
+from tickloom.models.inputs import input_prices
 from tickloom.quality import checks, feed, freshness, reconciliation
 from tickloom.quality.history_audit import audit_history
 from tickloom.sources.inputs import read_input

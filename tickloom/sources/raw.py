@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -21,17 +21,6 @@ _LINE = schemas.ddl(
     }
 )
 
-# One element that is not an object makes the reader give up on the whole array. Only for such
-# lines, the elements are parsed one by one.
-_ELEMENTS_OF_MISFIT = f"""
-    zip_with(
-        try_variant_get(try_parse_json({_MISFIT}), '$.document.data', 'array<variant>'),
-        from_json({_MISFIT}, 'document struct<data: array<string>>').document.data,
-        (element, text) -> if(
-            startswith(schema_of_variant(element), 'OBJECT'),
-            from_json(text, '{schemas.ddl(schemas.FEED_ASSET)}'),
-            NULL))"""
-
 
 @dataclass(frozen=True)
 class RawZone:
@@ -87,10 +76,35 @@ def day_path(year: str, month: str, day: str) -> str:
     return f"year={year}/month={month}/day={day}"
 
 
-def _envelopes(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr(
-        "snapshot_id",
-        f"if({_MISFIT} IS NULL, document.data, {_ELEMENTS_OF_MISFIT}) AS data",
-        "document.timestamp",
-        *schemas.DAY_FOLDERS,
+def read_document_files(spark: SparkSession, path: str) -> DataFrame:
+    """The envelopes of a folder tree that has one ``.json`` file per snapshot.
+
+    Such files carry no id, so ``snapshot_id`` is a hash of the file's name and its timestamp.
+    """
+    reader = spark.read.schema(schemas.ddl({**schemas.DOCUMENT, _MISFIT: "string"}))
+    documents = reader.json(path, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    return documents.select(
+        F.xxhash64("_metadata.file_name", "timestamp").alias("snapshot_id"),
+        _elements("data", document_text=_MISFIT),
+        "timestamp",
     )
+
+
+def _envelopes(lines: DataFrame) -> DataFrame:
+    elements = _elements("document.data", f"from_json({_MISFIT}, 'document string').document")
+    return lines.select("snapshot_id", elements, "document.timestamp", *schemas.DAY_FOLDERS)
+
+
+def _elements(data: str, document_text: str) -> Column:
+    """The ``data`` array, in which an element that is not an object is null.
+
+    One such element makes the reader give up on the whole array, so only the documents that did
+    not fit are parsed again, element by element.
+    """
+    return F.expr(f"""
+        if({_MISFIT} IS NULL, {data}, zip_with(
+            try_variant_get(try_parse_json({document_text}), '$.data', 'array<variant>'),
+            from_json({document_text}, 'data array<string>').data,
+            (element, text) -> if(startswith(schema_of_variant(element), 'OBJECT'),
+                                  from_json(text, '{schemas.ddl(schemas.FEED_ASSET)}'), NULL)))
+    """).alias("data")

@@ -71,7 +71,7 @@ def raise_alerts(ticks: DataFrame, batch_id: int, lake: Lakehouse) -> None:
 def start_alerts(
     ticks: DataFrame, lake: Lakehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Raise alerts from ticks that arrive in ``processed_at`` order. Case does not matter in ids."""
+    """Raise alerts from ticks that arrive in ``processed_at`` order. Ids are lower-cased."""
     writer = ticks.writeStream.foreachBatch(lambda batch, n: raise_alerts(batch, n, lake))
     return start(writer, lake, "alerts", trigger)
 
@@ -89,13 +89,10 @@ def _advancing_prices(ticks: DataFrame, ends: DataFrame) -> DataFrame:
         "event_time",
         "price_usd",
     )
+    order = ["earliness", "event_time", "price_usd"]
+    seconds = keep_latest(candidates, ["second", "asset_id"], order)
     firsts = materialize(
-        join_lookup(
-            keep_latest(candidates, ["second", "asset_id"], ["earliness", "event_time", "price_usd"]),
-            ends,
-            ["asset_id"],
-            "left",
-        )
+        join_lookup(seconds, ends, ["asset_id"], "left")
         .where("series_end IS NULL OR second > unix_seconds(series_end)")
         .select(*RECENT_PRICES, "earliness", time_block("event_time", WEEK).alias("block"))
     )

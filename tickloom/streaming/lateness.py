@@ -25,5 +25,6 @@ def with_arrival_watermark(ticks: DataFrame, time: str, limit: timedelta) -> Dat
     """
     delay = f"{limit // SECOND + 1} seconds"
     clock = ticks.selectExpr(f"processed_at AS {time}").withWatermark(time, delay)
+    # Never true, but unlike a constant it does not let the optimizer remove the branch.
     no_rows = clock.where(f"year({time}) < 0")
     return ticks.withWatermark(time, delay).unionByName(no_rows, allowMissingColumns=True)

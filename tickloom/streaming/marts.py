@@ -11,8 +11,8 @@ from tickloom.ingest.silver import load_ticks
 from tickloom.models.calendar import calendar_between, date_bounds
 from tickloom.models.facts import latest_prices
 from tickloom.models.history import newest_metadata, newest_sightings, scd2_apply
-from tickloom.models.status import INDICATORS, status_by_asset
-from tickloom.operators.latest import high_water, keep_latest
+from tickloom.models.status import INDICATORS, newest_per_version, status_by_asset
+from tickloom.operators.latest import high_water
 from tickloom.plans.incremental import repair_intraday
 from tickloom.sources.lakehouse import Lakehouse
 from tickloom.sources.tables import Partition, Table
@@ -84,7 +84,7 @@ def _update_day_ends(lake: Lakehouse, days: list[Partition]) -> DataFrame:
     """
     table = lake.table("state/day_ends", DAY_ENDS)
     stored = table.read()
-    redone = keep_latest(lake.intraday.read(days).select(*DAY_ENDS), ["asset_sk", "date_key"])
+    redone = newest_per_version(lake.intraday.read(days), per=["date_key"])
     kept = stored.where(~stored["date_key"].isin([date_key for (date_key,) in days]))
     table.overwrite(kept.unionByName(redone))
     return table.read()

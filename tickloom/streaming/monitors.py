@@ -66,20 +66,25 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append the first punctual tick of each asset and second, whatever the case of the id.
 
-    A key is forgotten once any further copy of it would be more than ``limit`` late.
+    A key is forgotten once any further copy of it would be more than ``limit`` late. This is an
+    aggregation because ``dropDuplicates`` on a stream would send all copies of a key to one task.
     """
+    carried = ("snapshot_id", "event_time", "price_usd")
     keyed = punctual(ticks.where(is_keyed()), limit).selectExpr(
         "lower(asset_id) AS asset_key",
         "date_trunc('second', event_time) AS event_second",
-        "snapshot_id",
-        "event_time",
-        "price_usd",
         "processed_at",
+        *carried,
     )
     unique = (
         with_arrival_watermark(keyed, "event_second", limit)
-        .drop("processed_at")
-        .dropDuplicates(["asset_key", "event_second"])
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("asset_key", "event_second")
+        .agg(
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+            *(F.first(name).alias(name) for name in carried),
+        )
+        .where("is_new")
         .withColumn("price_sk", price_key("asset_key"))
     )
 
@@ -87,7 +92,8 @@ def start_deduplication(
         rows = batch.withColumn("batch_id", F.lit(batch_id))
         unique_ticks_table(lake).replace_partitions(rows, arranged=True)
 
-    return start(unique.writeStream.foreachBatch(append), lake, "unique_ticks", trigger)
+    writer = unique.writeStream.outputMode("update").foreachBatch(append)
+    return start(writer, lake, "unique_ticks", trigger)
 
 
 def start_hourly_quality(
@@ -100,7 +106,11 @@ def start_hourly_quality(
 
     The state holds the hours that can still change, and each batch stores their new totals.
     """
-    required = {"missing_ids": "asset_id", "missing_symbols": "symbol", "missing_prices": "price_usd"}
+    required = {
+        "missing_ids": "asset_id",
+        "missing_symbols": "symbol",
+        "missing_prices": "price_usd",
+    }
     flags = punctual(ticks, limit).select(
         "event_time",
         "processed_at",

@@ -77,7 +77,7 @@ def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_ticks(spark: SparkSession, data_dir: str, job: TickJob, *columns: str) -> Lakehouse:
-    """Replay the stored ticks with their id, their two times and the ``columns`` that a job reads."""
+    """Replay the stored ticks with their id, their times and the ``columns`` that a job reads."""
     ticks = read_input(spark, data_dir, "ticks")
     ticks = ticks.select("asset_id", "event_time", "processed_at", *columns)
     return _replay(spark, job, in_arrival_order(ticks, "processed_at", BATCHES))
