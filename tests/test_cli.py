@@ -31,6 +31,9 @@ def test_a_lakehouse_is_run_from_the_command_line(spark, tmp_path, capsys):
     assert "|ALP|1|2026-01-0102:00:00|5.0|" in run("status", lake, "--by", "symbol")[1]
     statement = "SELECT symbol, count(*) FROM gold_intraday NATURAL JOIN gold_assets GROUP BY 1"
     assert "|ALP|2|" in run("sql", lake, statement)[1]
+    assert run("drift", lake)[0] == 1
+    assert "|20260101|3|" in run("repair", lake, "2026-01-01")[1]
+    assert run("drift", lake)[0] == 0
     assert run("freshness", lake, "--run-time", "2026-01-02T00:00")[0] == 0
     assert run("freshness", lake, "--run-time", "2026-01-04T00:00")[0] == 1
 

@@ -94,7 +94,7 @@ def test_newest_features_allow_for_a_last_second_that_is_lost(spark, as_of):
     rows += [tick("a", at(300)), tick("A", at(300, milliseconds=50))]
     rows += [tick("b", at(300)), tick("b", at(300, milliseconds=200))]
     ticks, stored = ticks_of(spark, rows), history_of(spark, [version("1", "a"), version("2", "b")])
-    in_full = status.newest_per_version(facts.intraday_features(price_series(ticks), stored), as_of)
+    in_full = status.newest_per_version(facts.intraday_features(ticks, stored), as_of)
     assert in_full.count() == 2
     assert_same_rows(facts.newest_features(ticks, stored, as_of), in_full, tolerance=0)
 

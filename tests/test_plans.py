@@ -9,7 +9,6 @@ from tests.builders import at, frame, history_of, response, tick, ticks_of, vers
 from tests.comparison import assert_same_rows, values
 from tickloom import schemas
 from tickloom.models.facts import intraday_features
-from tickloom.models.staging import price_series
 from tickloom.plans import build, incremental
 from tickloom.plans.merging import merge_and_report, merge_into
 
@@ -20,10 +19,6 @@ def hourly(asset_id, hours):
     return [tick(asset_id, at(hour), 50.0 + hour * hour % 23) for hour in hours]
 
 
-def full_build(ticks, history):
-    return intraday_features(price_series(ticks), history)
-
-
 @pytest.fixture
 def history(spark):
     return history_of(spark, [version("1", "a"), version("2", "b")])
@@ -56,12 +51,12 @@ def test_refreshes_equal_a_full_build_bit_for_bit(spark, lake, history):
     for last_hour in (120, 121, 200, 200):
         ticks = ticks_of(spark, hourly("a", range(last_hour)))
         incremental.refresh_intraday(lake.intraday, ticks, history)
-    assert_same_rows(lake.intraday.read(), full_build(ticks, history), tolerance=0)
+    assert_same_rows(lake.intraday.read(), intraday_features(ticks, history), tolerance=0)
 
 
 def test_a_refresh_adds_no_row_at_or_before_its_cutoff(spark, lake, history):
     stored = hourly("a", [100])
-    lake.intraday.overwrite(full_build(ticks_of(spark, stored), history))
+    lake.intraday.overwrite(intraday_features(ticks_of(spark, stored), history))
     late = [tick("a", at(28)), tick("b", at(28, microseconds=1))]
     incremental.refresh_intraday(lake.intraday, ticks_of(spark, stored + late), history)
     assert values(lake.intraday.read(), "event_time") == [at(28, microseconds=1), at(100)]
@@ -69,7 +64,7 @@ def test_a_refresh_adds_no_row_at_or_before_its_cutoff(spark, lake, history):
 
 def test_repairs_in_pieces_equal_a_full_build_bit_for_bit(spark, lake, history):
     known = hourly("a", range(0, 260, 2)) + hourly("b", range(0, 260, 3)) + [tick("a", at(-200))]
-    lake.intraday.overwrite(full_build(ticks_of(spark, known), history))
+    lake.intraday.overwrite(intraday_features(ticks_of(spark, known), history))
     far_from_all = lake.intraday.read([("20260110",)]).inputFiles()
     corrections = [tick("a", at(61), 500.0), tick("b", at(90), 900.0), tick(None, at(240))]
     takes_a_whole_day = [tick("A", at(-200, milliseconds=5))]
@@ -77,18 +72,18 @@ def test_repairs_in_pieces_equal_a_full_build_bit_for_bit(spark, lake, history):
         known += arrivals
         ticks = ticks_of(spark, known)
         incremental.repair_intraday(lake.intraday, ticks, ticks_of(spark, arrivals), history)
-    assert_same_rows(lake.intraday.read(), full_build(ticks, history), tolerance=0)
+    assert_same_rows(lake.intraday.read(), intraday_features(ticks, history), tolerance=0)
     assert lake.intraday.read([("20260110",)]).inputFiles() == far_from_all
 
 
 def test_a_repair_copes_with_the_ends_of_the_feeds_time_range(spark, lake, history, at_scale):
     known = hourly("a", range(30))
-    lake.intraday.overwrite(full_build(ticks_of(spark, known), history))
+    lake.intraday.overwrite(intraday_features(ticks_of(spark, known), history))
     times = [datetime(1970, 1, 1), at(9.5), datetime(9999, 12, 31, 23, 58)]
     arrivals = [tick("a", time) for time in times]
     ticks = ticks_of(spark, known + arrivals)
     incremental.repair_intraday(lake.intraday, ticks, ticks_of(spark, arrivals), history)
-    assert_same_rows(lake.intraday.read(), full_build(ticks, history), tolerance=0)
+    assert_same_rows(lake.intraday.read(), intraday_features(ticks, history), tolerance=0)
 
 
 def test_a_stopped_build_has_written_no_later_table(spark, lake):

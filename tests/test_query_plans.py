@@ -30,14 +30,14 @@ def count_nodes(plan, name):
     "name, shuffles, windows",
     [
         ("flatten_envelopes", 0, 0),
-        ("stage_prices", 1, 0),
+        ("stage_prices", 1, 1),
         ("latest_metadata", 1, 0),
-        ("momentum_6h", 2, 1),
-        ("forward_labels", 2, 2),
-        ("tick_signals", 2, 2),
-        ("multi_span_z_scores", 2, 2),
-        ("market_breadth", 3, 2),
-        ("average_crossovers", 3, 4),
+        ("momentum_6h", 2, 2),
+        ("forward_labels", 2, 3),
+        ("tick_signals", 2, 3),
+        ("multi_span_z_scores", 2, 3),
+        ("market_breadth", 3, 3),
+        ("average_crossovers", 3, 5),
     ],
 )
 def test_shuffles_and_window_passes_are_few(spark, awkward_dir, plan_of, name, shuffles, windows):
@@ -46,18 +46,18 @@ def test_shuffles_and_window_passes_are_few(spark, awkward_dir, plan_of, name, s
     assert not re.search("Python|SinglePartition|CartesianProduct|NestedLoop", plan)
 
 
-def test_staging_reads_four_columns_and_aggregates_before_it_shuffles(spark, awkward_dir, plan_of):
+def test_staging_reads_four_columns_and_drops_copies_before_shuffling(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["stage_prices"](spark, awkward_dir))
     columns = "asset_id:string,price_usd:double,volume_usd_24h:double,event_time:timestamp"
     assert f"ReadSchema: struct<{columns}>" in plan
     assert "IsNotNull(event_time)" in plan
-    assert "partial_max" in plan
+    assert "row_number(), 1, Partial" in plan
 
 
 def test_fact_windows_are_cut_into_blocks_and_never_slide(spark, awkward_dir, plan_of):
     plan = plan_of(input_facts(spark, awkward_dir))
-    partitions = set(re.findall(r"windowspecdefinition\((\w+)#\d+, (\w+)#", plan))
-    assert partitions == {("asset_id", "block")}
+    by_time = r"windowspecdefinition\((\w+)#\d+, (\w+)#\w+, at_micros"
+    assert set(re.findall(by_time, plan)) == {("asset_id", "block")}
     assert set(re.findall(r"RangeFrame, ([^,]+),", plan)) == {"unboundedpreceding$()"}
 
 
@@ -66,9 +66,11 @@ def test_a_filter_on_the_signal_does_not_inflate_the_plan(spark, awkward_dir, pl
     assert len(plan_of(signals.where("signal = 'SELL'"))) < 2 * len(plan_of(signals))
 
 
-def test_a_large_dimension_is_not_broadcast_but_salted(spark, awkward_dir, plan_of, at_scale):
+def test_a_large_dimension_costs_the_fact_no_shuffle(spark, awkward_dir, plan_of, at_scale):
     plan = plan_of(input_facts(spark, awkward_dir))
-    assert re.search(r"SortMergeJoin.*\nLeft keys \[2\]: \[asset_id#\d+, lane#", plan)
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    assert "Broadcast" not in plan
+    assert sum("price_usd" in columns for columns in shuffled) == 2
 
 
 def test_top_movers_are_cut_down_before_the_shuffle(spark, awkward_dir, plan_of):

@@ -6,8 +6,7 @@ import pytest
 from tests.builders import at, frame, response, tick, ticks_of
 from tests.comparison import assert_same_rows, values
 from tickloom import schemas
-from tickloom.models.facts import price_features
-from tickloom.models.staging import price_series
+from tickloom.models.facts import intraday_features
 from tickloom.sources.lakehouse import Lakehouse
 from tickloom.sources.tables import Table
 from tickloom.streaming import alerts, changes, ingest, live_prices, marts, monitors
@@ -143,7 +142,7 @@ def test_the_marts_follow_late_ticks_and_ignore_a_replay(spark, lake):
         tick("B", at(59, milliseconds=1), 9.0, processed_at=at(59, minutes=1)),
     ]
     run(lake, marts.start_marts, first, second)
-    rebuilt = price_features(price_series(ticks_of(spark, first + second)))
+    rebuilt = intraday_features(ticks_of(spark, first + second), lake.history.read())
     assert_same_rows(rebuilt, lake.intraday.read().drop("asset_sk"), tolerance=0)
     latest = values(lake.latest_prices.read(), "asset_id", "price_usd")
     assert latest == [("B", 9), ("a", 1), ("b", 7)]

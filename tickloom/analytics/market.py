@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.keys import canonical_id, is_keyed
-from tickloom.functions.numbers import is_finite, pct_change, price_units_sql
+from tickloom.functions.numbers import is_finite, pct_change, price_units_sql, to_volume
 from tickloom.functions.signals import SIGNALS
 from tickloom.functions.statistics import correlation, slope
 from tickloom.functions.times import HOUR, time_block
@@ -35,6 +35,7 @@ def price_bars(prices: DataFrame) -> DataFrame:
     )
     return (
         _with_previous_close(bars, F.unix_date("event_date"))
+        .withColumn("volume_usd_24h", to_volume())
         .withColumn("return_pct", pct_change("close_usd", "previous_close"))
         .drop("previous_close")
     )

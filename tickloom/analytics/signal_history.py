@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.signals import DEFAULT_THRESHOLDS, Thresholds
 from tickloom.models.indicators import LOOKBACK, with_signals
-from tickloom.models.scope import scope_around, widen, within
+from tickloom.models.scope import ticks_around
 from tickloom.models.staging import PRECEDENCE, price_series, with_price_key
 from tickloom.operators.sequences import collapse_runs, with_previous
 
@@ -61,18 +61,18 @@ def restatements(ticks: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     Only the 30.5 hours after an arrival can change, so only those are computed twice.
     """
-    affected = scope_around(arrivals, before=timedelta(), after=LOOKBACK)
-    known = within(ticks.select(*PRECEDENCE), widen(affected, before=LOOKBACK, after=timedelta()))
+    known = ticks_around(ticks, arrivals, LOOKBACK, lookahead=timedelta())
 
     def signals_of(rows: DataFrame, age: str) -> DataFrame:
-        signals = with_price_key(within(with_signals(price_series(rows)), affected))
+        prices = price_series(rows, ["is_affected"])
+        signals = with_price_key(with_signals(prices).where("is_affected"))
         return signals.withColumnsRenamed(
             {"signal": f"{age}_signal", "price_usd": f"{age}_price_usd"}
         )
 
     before = signals_of(known, "old").select("price_sk", "old_signal", "old_price_usd")
     return (
-        signals_of(known.union(arrivals.select(*PRECEDENCE)), "new")
+        signals_of(known.union(arrivals.select(*PRECEDENCE, F.lit(True))), "new")
         .join(before, "price_sk")
         .where("old_signal <> new_signal")
         .select(

@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.catalog import ready_made_queries
+from tickloom.functions.times import instant
 from tickloom.ingest import compaction, silver
 from tickloom.models import status
-from tickloom.plans import build
+from tickloom.plans import build, incremental
+from tickloom.quality.checks import is_bad_tick
 from tickloom.quality.freshness import freshness
 from tickloom.session import create_session
 from tickloom.sources.lakehouse import Lakehouse
@@ -62,6 +65,22 @@ def _build(options: argparse.Namespace) -> DataFrame:
     return tables["check_results"]
 
 
+def _repair(options: argparse.Namespace) -> DataFrame:
+    """Redo the fact rows that the ticks loaded since some time affect, however old those are."""
+    lake = _lake(options)
+    ticks = _usable_ticks(lake, options)
+    arrivals = ticks.where(F.col("processed_at") >= instant(options.loaded_since))
+    days = incremental.repair_intraday(lake.intraday, ticks, arrivals, lake.history.read())
+    return lake.intraday.read(days).groupBy("date_key").count().orderBy("date_key")
+
+
+def _drift(options: argparse.Namespace) -> DataFrame:
+    """Count per day the rows in which the feature fact differs from a full build."""
+    lake = _lake(options)
+    ticks, history = _usable_ticks(lake, options), lake.history.read()
+    return incremental.fact_drift(lake.intraday.read(), ticks, history).orderBy("date_key")
+
+
 def _compact(options: argparse.Namespace) -> DataFrame:
     """Compact silver's fragmented day folders, and list the folders as they were before."""
     return compaction.compact(_lake(options).silver).orderBy(*schemas.DAY_FOLDERS)
@@ -95,6 +114,11 @@ def _lake(options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(create_session(), options.lake)
 
 
+def _usable_ticks(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
+    ticks = lake.silver.read()
+    return ticks.where(~is_bad_tick(ticks)) if options.skip_bad_ticks else ticks
+
+
 def _parser() -> argparse.ArgumentParser:
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=40, help="how many result rows to print")
@@ -127,6 +151,11 @@ def _parser() -> argparse.ArgumentParser:
         default="report",
         help="what to do about ticks that fail a source check",
     )
+    repairs = command("repair", _repair, located)
+    repairs.add_argument("loaded_since", type=datetime.fromisoformat)
+    drifts = command("drift", _drift, located, "outdated_rows + missing_rows + surplus_rows > 0")
+    for added in (repairs, drifts):
+        added.add_argument("--skip-bad-ticks", action="store_true", help="as a quarantine does")
     command("compact", _compact, located)
     command("freshness", _freshness, timed, fails_if="status = 'error'")
     statuses = command("status", _status, located)

@@ -7,11 +7,8 @@ from tickloom import schemas
 
 UNITS_PER_USD = 10**schemas.PRICE_SCALE
 
-# Spark's own casts are more lenient than the feed's notation: they read '1d' and '0x1p3' too.
-_NOTATIONS = {
-    "int": r"[+-]?[0-9]+",
-    "double": r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN",
-}
+# The characters of the feed's numbers. Spark's casts alone would read '1d' and '0x1p3' too.
+_NOTATIONS = {"int": "[+-]?[0-9]+", "double": "[0-9.eE+-]+|[+-]?Infinity|NaN"}
 
 
 def parse_number_sql(text: str, data_type: str) -> str:
@@ -40,6 +37,19 @@ def to_volume(value: str = "volume_usd_24h") -> Column:
     return F.expr(f"try_cast({value} AS {schemas.VOLUME})")
 
 
+def rounded_volume(value: str = "volume_usd_24h") -> Column:
+    """The double that is written like the fixed-point volume, and so orders and converts like it.
+
+    A decimal of over 18 digits is slow to sort and copy, so volumes travel in this form. Most
+    have no ninth decimal, and skip the rounding.
+    """
+    unit = f"{UNITS_PER_USD}D"
+    return F.expr(f"""
+        CASE WHEN abs({value}) >= 1e{schemas.VOLUME_DIGITS - schemas.PRICE_SCALE} THEN NULL
+             WHEN rint({value} * {unit}) / {unit} = {value} THEN {value}
+             ELSE round({value}, {schemas.PRICE_SCALE}) END""")
+
+
 def price_units_sql(price: str) -> str:
     """SQL for a fixed-point price, or a difference of two, as a whole number of its last digit."""
     return f"bigint({price} * {UNITS_PER_USD})"

@@ -1,15 +1,16 @@
 """The two fact tables and the flat view over the star."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tickloom import schemas
-from tickloom.functions.keys import price_key
-from tickloom.functions.times import date_key, instant, time_features
+from tickloom.functions.keys import is_keyed, price_key
+from tickloom.functions.times import WEEK, date_key, instant, time_block, time_features
 from tickloom.models.history import attach_current, open_asset_ids
 from tickloom.models.indicators import FACT_FEATURES, LOOKBACK
-from tickloom.models.scope import scope_of_newest, within
+from tickloom.models.scope import ticks_behind_newest
 from tickloom.models.staging import price_series
 from tickloom.models.status import newest_per_version
 from tickloom.operators.latest import keep_latest
@@ -29,24 +30,32 @@ def latest_prices(
     )
 
 
-def price_features(prices: DataFrame) -> DataFrame:
-    """Every staged price with its fact key, indicators, labels and time features."""
-    features = with_features(prices, FACT_FEATURES)
-    return features.withColumns({"fact_sk": price_key(), **time_features()})
+def linked_features(ticks: DataFrame, history: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Every staged price with the fact's columns; ``asset_sk`` is null without a current version.
+
+    The versions are looked up per asset and block of time, which is how the windows leave the
+    prices. So however large the dimension is, the join neither moves a price nor has a hot key.
+    """
+    block = time_block("event_time", WEEK).alias("block")
+    versions = attach_current(ticks.where(is_keyed()).select("asset_id", block).distinct(), history)
+    return (
+        with_features(price_series(ticks, carried), FACT_FEATURES, WEEK)
+        .join(versions, ["asset_id", "block"], "left")
+        .withColumns({"fact_sk": price_key(), **time_features()})
+    )
 
 
-def intraday_features(prices: DataFrame, history: DataFrame) -> DataFrame:
+def intraday_features(ticks: DataFrame, history: DataFrame) -> DataFrame:
     """The feature fact. Rows take the version that is current now; other assets are dropped."""
-    return attach_current(price_features(prices), history).select(*schemas.INTRADAY)
+    return linked_features(ticks, history).where("asset_sk IS NOT NULL").select(*schemas.INTRADAY)
 
 
 def newest_features(
     ticks: DataFrame, history: DataFrame, as_of: datetime | None = None
 ) -> DataFrame:
     """Each current version's newest indicators, computed from only the ticks that they need."""
-    scope = scope_of_newest(ticks, open_asset_ids(history), LOOKBACK, as_of)
-    rows = intraday_features(price_series(within(ticks, scope)), history)
-    return newest_per_version(rows, as_of)
+    recent = ticks_behind_newest(ticks, open_asset_ids(history), LOOKBACK, as_of)
+    return newest_per_version(intraday_features(recent, history), as_of)
 
 
 def resolve_star(intraday: DataFrame, assets: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -76,14 +76,14 @@ def open_asset_ids(history: DataFrame) -> DataFrame:
     return _open_versions(history).select("asset_id").distinct()
 
 
-def attach_current(facts: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``asset_sk`` of each asset's open version; the latest one if there are several.
+def attach_current(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the ``asset_sk`` of each asset's open version to a table with few rows per asset.
 
-    The choice is made in the dimension, so the facts never fan out.
+    Of several open versions the latest counts, so no row is doubled. Other assets are dropped.
     """
     versions = _open_versions(history).select("asset_id", "valid_from", "asset_sk")
     current = keep_latest(versions, ["asset_id"], ["valid_from", "asset_sk"]).drop("valid_from")
-    return join_lookup(facts, current, ["asset_id"], how)
+    return rows.join(current, "asset_id")
 
 
 def attach_version_at_time(prices: DataFrame, history: DataFrame) -> DataFrame:

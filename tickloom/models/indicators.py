@@ -23,6 +23,7 @@ from tickloom.operators.timeseries import (
     value_before,
     with_features,
 )
+from tickloom.schemas import VOLUME
 
 SHORT_HORIZON = 6 * HOUR
 LONG_HORIZON = DAY
@@ -106,11 +107,17 @@ def momentum(offset: timedelta = SHORT_HORIZON, tolerance: timedelta = TOLERANCE
     """
     price, volume = f"last_price_usd_{_tag(offset)}", f"last_volume_usd_{_tag(offset)}"
     base = value_before({price: "price_usd", volume: "volume_usd_24h"}, offset, tolerance)
-    changes = {
+    now, then = (f"CAST({name} AS {VOLUME})" for name in ("volume_usd_24h", volume))
+    outputs = {
+        price: price,
+        volume: then,
         "pct_change_since_last": pct_change_sql("price_usd", price, otherwise="0D"),
-        "volume_pct_change": pct_change_sql("volume_usd_24h", volume, otherwise="0D"),
+        # Only volumes so close that doubles would blur their difference need the slow decimals.
+        "volume_pct_change": f"""
+            if(abs(volume_usd_24h - {volume}) < 1e-5 * {volume}, {pct_change_sql(now, then)},
+               {pct_change_sql("volume_usd_24h", volume, otherwise="0D")})""",
     }
-    return replace(base, outputs={**base.outputs, **changes})
+    return replace(base, outputs=outputs)
 
 
 def relative_strength(

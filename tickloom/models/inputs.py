@@ -15,4 +15,4 @@ def input_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature fact of the folder's ticks and stored history."""
     history = read_input(spark, data_dir, "asset_history")
-    return intraday_features(input_prices(spark, data_dir), history)
+    return intraday_features(read_input(spark, data_dir, "ticks"), history)

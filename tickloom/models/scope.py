@@ -1,8 +1,8 @@
-"""Scopes: the stretches of each asset's series that a piece of work has to look at.
+"""Picking out the ticks that a piece of work needs, so that the rest are never shuffled.
 
 A scope has one row per lower-cased ``asset_key`` and ``epoch_day``, with the ``first_second`` and
 ``last_second`` in scope, both included. It counts in whole seconds and ignores case, as staging
-does, so all ticks that compete for a price are either in it or out of it.
+does, so the ticks that compete for a price are either all in it or all out of it.
 """
 
 from datetime import datetime, timedelta
@@ -12,95 +12,102 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.keys import is_keyed
 from tickloom.functions.times import DAY, EPOCH, LAST_EPOCH_IN_MILLIS, SECOND, instant
+from tickloom.models.staging import PRECEDENCE
 from tickloom.operators.skew import join_lookup
 from tickloom.sources.lakehouse import in_time_range
 from tickloom.sources.scratch import materialize
 
 _DAY = DAY // SECOND
+_KEYS = ["asset_key", "epoch_day"]
 
 
-def scope_around(ticks: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
-    """The scope from ``before`` each of the ticks to ``after`` it."""
-    points = _placed(ticks.where(is_keyed())).selectExpr(
-        "asset_key", "epoch_day", "second AS first_second", "second AS last_second"
+def ticks_around(
+    ticks: DataFrame, arrivals: DataFrame, lookback: timedelta, lookahead: timedelta
+) -> DataFrame:
+    """The ticks needed to redo whatever ``arrivals`` can change, for features of the given reach.
+
+    ``is_affected`` marks those whose own row can change. The others are only their context.
+    """
+    points = _placed(arrivals.where(is_keyed())).selectExpr(
+        *_KEYS, "second AS first_second", "second AS last_second"
+    )
+    affected = _widened(_hull_per_day(points), before=lookahead, after=lookback)
+    needed = _widened(affected, before=lookback, after=lookahead)
+    scope = materialize(needed.join(affected.toDF(*_KEYS, "first_hit", "last_hit"), _KEYS, "left"))
+    return _within(ticks, scope).selectExpr(
+        *PRECEDENCE, "second BETWEEN first_hit AND last_hit AS is_affected"
     )
-    return widen(_hull_per_day(points), before, after)
 
 
-def scope_of_newest(
-    ticks: DataFrame, assets: DataFrame, before: timedelta, as_of: datetime | None = None
+def ticks_behind_newest(
+    ticks: DataFrame, assets: DataFrame, lookback: timedelta, as_of: datetime | None = None
 ) -> DataFrame:
-    """A scope that holds the newest staged price of each of the ``assets``, and the time before.
+    """The ticks needed for the newest staged price of each of the ``assets`` and its ``lookback``.
 
     That price is in the asset's last second if no other spelling gets that far, and if that
-    second ends by ``as_of``. Otherwise it may be anywhere in the asset's series.
+    second's ticks end by ``as_of``. Otherwise it may be anywhere in the asset's series.
     """
     if as_of is not None:
         ticks = in_time_range(ticks, end=as_of.replace(microsecond=0) + SECOND)
-    spellings = ticks.where(is_keyed()).groupBy("asset_id").agg(
-        F.expr("lower(asset_id) AS asset_key"),
-        F.expr("unix_seconds(min(event_time)) AS first_second"),
-        F.expr("unix_seconds(max(event_time)) AS last_second"),
-        (F.lit(True) if as_of is None else F.max("event_time") <= instant(as_of)).alias("in_time"),
-    )
+    in_time = F.lit(True) if as_of is None else F.max("event_time") <= instant(as_of)
     as_far = Window.partitionBy("asset_key").orderBy(F.desc("last_second"))
     spans = (
-        spellings.withColumn("is_settled", F.col("in_time") & (F.count("*").over(as_far) == 1))
+        ticks.where(is_keyed())
+        .groupBy("asset_id")
+        .agg(
+            F.expr("lower(asset_id) AS asset_key"),
+            F.expr("unix_seconds(min(event_time)) AS first_second"),
+            F.expr("unix_seconds(max(event_time)) AS last_second"),
+            in_time.alias("in_time"),
+        )
+        .withColumn("is_settled", F.col("in_time") & (F.count("*").over(as_far) == 1))
         .withColumn("first_second", F.expr("if(is_settled, last_second, first_second)"))
         .join(assets, "asset_id", "left_semi")
     )
-    return widen(spans, before, timedelta())
+    return _within(ticks, materialize(_widened(spans, lookback, timedelta()))).select(*PRECEDENCE)
 
 
-def widen(spans: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
-    """The scope that reaches further on both sides than ``spans``, which may be of any length."""
-    pieces = spans.selectExpr(
-        "asset_key",
-        f"first_second - {before // SECOND} AS opening",
-        f"last_second + {after // SECOND} AS closing",
-    ).withColumn(
-        "epoch_day", F.expr(f"explode(sequence(floor(opening / {_DAY}), floor(closing / {_DAY})))")
-    )
-    clipped = pieces.selectExpr(
-        "asset_key",
-        "epoch_day",
-        f"greatest(opening, epoch_day * {_DAY}) AS first_second",
-        f"least(closing, (epoch_day + 1) * {_DAY} - 1) AS last_second",
-    )
-    return materialize(_hull_per_day(clipped))
+def _within(ticks: DataFrame, scope: DataFrame) -> DataFrame:
+    """The ticks in a scope. Files and folders outside its overall range are not read."""
+    bounds = scope.agg(F.min("first_second"), F.max("last_second") + 1).first()
+    start, end = (_moment(second) for second in bounds)
+    nearby = _placed(in_time_range(ticks, start, end))
+    return join_lookup(nearby, scope, _KEYS).where("second BETWEEN first_second AND last_second")
 
 
-def within(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    """The ticks or prices whose asset and time lie in ``scope``."""
-    return (
-        join_lookup(_placed(rows), scope, ["asset_key", "epoch_day"])
-        .where("second BETWEEN first_second AND last_second")
-        .select(*rows.columns)
-    )
+def _moment(second: int | None) -> datetime | None:
+    """An epoch second as a time bound, or no bound if it is outside the feed's range."""
+    is_usable = second is not None and 0 <= 1000 * second <= LAST_EPOCH_IN_MILLIS
+    return EPOCH + second * SECOND if is_usable else None
 
 
-def ticks_within(ticks: DataFrame, scope: DataFrame) -> DataFrame:
-    """Like ``within``, but files and folders outside the scope's overall range are not read."""
-    first, last = scope.agg(F.min("first_second"), F.max("last_second") + 1).first()
-    if first is None:
-        return ticks.limit(0)
-    start, end = (
-        EPOCH + second * SECOND if 0 <= 1000 * second <= LAST_EPOCH_IN_MILLIS else None
-        for second in (first, last)
+def _placed(ticks: DataFrame) -> DataFrame:
+    return ticks.selectExpr(
+        *PRECEDENCE,
+        "lower(asset_id) AS asset_key",
+        "unix_seconds(event_time) AS second",
+        f"floor(second / {_DAY}) AS epoch_day",
     )
-    return within(in_time_range(ticks, start, end), scope)
 
 
-def _placed(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "*",
-        "lower(asset_id) AS asset_key",
-        "unix_seconds(event_time) AS second",
-        f"floor(unix_seconds(event_time) / {_DAY}) AS epoch_day",
+def _widened(spans: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
+    """The scope that reaches further on both sides than ``spans``, which may be of any length."""
+    days = f"explode(sequence(floor(opening / {_DAY}), floor(closing / {_DAY})))"
+    pieces = spans.selectExpr(
+        "asset_key",
+        f"first_second - {before // SECOND} AS opening",
+        f"last_second + {after // SECOND} AS closing",
+    ).withColumn("epoch_day", F.expr(days))
+    return _hull_per_day(
+        pieces.selectExpr(
+            *_KEYS,
+            f"greatest(opening, epoch_day * {_DAY}) AS first_second",
+            f"least(closing, (epoch_day + 1) * {_DAY} - 1) AS last_second",
+        )
     )
 
 
 def _hull_per_day(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("asset_key", "epoch_day").agg(
+    return spans.groupBy(*_KEYS).agg(
         F.min("first_second").alias("first_second"), F.max("last_second").alias("last_second")
     )

@@ -1,35 +1,37 @@
 """The clean price series that every model starts from."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.keys import is_keyed, price_key
-from tickloom.functions.numbers import to_price, to_volume
-from tickloom.operators.latest import keep_latest
+from tickloom.functions.numbers import rounded_volume, to_price, to_volume
 
 # Among the ticks of one asset and second, the greatest by these columns is the price.
 PRECEDENCE = ("event_time", "price_usd", "volume_usd_24h", "asset_id")
 
 
 def fixed_point_ticks(ticks: DataFrame) -> DataFrame:
-    """The ticks that have an id and a time, with price and volume in fixed point."""
+    """The ticks that have an id and a time, with a fixed-point price and a rounded volume."""
     return ticks.where(is_keyed()).withColumns(
-        {"price_usd": to_price(), "volume_usd_24h": to_volume()}
+        {"price_usd": to_price(), "volume_usd_24h": rounded_volume()}
     )
 
 
-def price_series(ticks: DataFrame) -> DataFrame:
+def price_series(ticks: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One price per asset and second, where ids that differ only in case are one asset.
 
-    The winner keeps its own spelling and its exact time. Null, zero and negative prices stay.
-    However busy an asset is, at most 86,400 of its rows a day come out, which bounds every
-    later window over a block of time.
+    The winner keeps its own spelling, its exact time and its ``carried`` columns. Null, zero and
+    negative prices stay. Spark picks a winner in each task before the shuffle, so copies never
+    meet in one. However busy an asset is, at most 86,400 of its rows a day come out, which bounds
+    every later window over a block of time.
     """
-    candidates = fixed_point_ticks(ticks).selectExpr(
-        "unix_seconds(event_time) AS second", "lower(asset_id) AS asset_key", *PRECEDENCE
-    )
-    return keep_latest(candidates, ["second", "asset_key"], PRECEDENCE).drop("second", "asset_key")
+    same_second = Window.partitionBy(F.unix_seconds("event_time"), F.lower("asset_id"))
+    place = F.row_number().over(same_second.orderBy(*map(F.desc_nulls_last, PRECEDENCE)))
+    candidates = fixed_point_ticks(ticks).select(*PRECEDENCE, *carried, place.alias("place"))
+    return candidates.where("place = 1").drop("place")
 
 
 def with_price_key(prices: DataFrame) -> DataFrame:
@@ -38,8 +40,9 @@ def with_price_key(prices: DataFrame) -> DataFrame:
 
 
 def staged_prices(ticks: DataFrame) -> DataFrame:
-    """The price series with its surrogate key, as it is published."""
-    return with_price_key(price_series(ticks)).select(*schemas.PRICES)
+    """The price series as it is published: with its key, and the volume in fixed point too."""
+    prices = price_series(ticks).withColumn("volume_usd_24h", to_volume())
+    return with_price_key(prices).select(*schemas.PRICES)
 
 
 def hourly_closes(prices: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tickloom.ingest.silver import ingest_responses
 from tickloom.models.calendar import calendar_of
 from tickloom.models.facts import intraday_features, latest_prices
 from tickloom.models.history import asset_versions, newest_metadata, scd2_apply
-from tickloom.models.staging import staged_prices
+from tickloom.models.staging import price_series, staged_prices
 from tickloom.models.status import asset_overview, status_by_asset
 from tickloom.operators.literals import literal_table
 from tickloom.plans.incremental import refresh_intraday
@@ -126,8 +126,7 @@ def _steps(
     initial_history: DataFrame | None,
     full_refresh: bool,
 ) -> Iterator[tuple[str, DataFrame]]:
-    prices = staged_prices(ticks)
-    yield "prices", prices
+    yield "prices", staged_prices(ticks)
 
     starts_afresh = initial_history is not None and not lake.history.exists()
     history = initial_history if starts_afresh else lake.history.read()
@@ -139,14 +138,14 @@ def _steps(
     calendar = lake.calendar.read()
     yield "calendar", calendar
 
-    lake.latest_prices.overwrite(latest_prices(prices, assets, run_time))
+    lake.latest_prices.overwrite(latest_prices(price_series(ticks), assets, run_time))
     latest = lake.latest_prices.read()
     yield "latest_prices", latest
 
     if lake.intraday.exists() and not full_refresh:
         refresh_intraday(lake.intraday, ticks, assets)
     else:
-        lake.intraday.overwrite(intraday_features(prices, assets))
+        lake.intraday.overwrite(intraday_features(ticks, assets))
     yield "intraday", lake.intraday.read()
 
     lake.check_results.overwrite(source_checks(ticks).union(mart_checks(latest, assets, calendar)))

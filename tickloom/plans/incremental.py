@@ -9,12 +9,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom import schemas
 from tickloom.functions.times import instant
-from tickloom.models.facts import intraday_features, price_features
-from tickloom.models.history import attach_current
+from tickloom.models.facts import intraday_features, linked_features
 from tickloom.models.indicators import LOOKAHEAD, LOOKBACK
-from tickloom.models.scope import scope_around, ticks_within, widen, within
-from tickloom.models.staging import price_series
+from tickloom.models.scope import ticks_around
 from tickloom.operators.latest import high_water
 from tickloom.operators.merge import upsert
 from tickloom.plans.merging import merge_into
@@ -36,11 +35,11 @@ def updates_since_high_water(
     """The fact rows later than the table's newest time minus ``lookback``; all if it is empty."""
     newest = stored_high_water(table)
     if newest is None:
-        return intraday_features(price_series(ticks), history)
+        return intraday_features(ticks, history)
     cutoff = newest - lookback
     # Staging must see a second whole to pick its price.
     context = in_time_range(ticks, start=(cutoff - LOOKBACK).replace(microsecond=0))
-    facts = intraday_features(price_series(context), history)
+    facts = intraday_features(context, history)
     return facts.where(F.col("event_time") > instant(cutoff))
 
 
@@ -55,6 +54,33 @@ def refresh_intraday(
     merge_into(table, updates, "fact_sk")
 
 
+def fact_drift(stored: DataFrame, ticks: DataFrame, history: DataFrame) -> DataFrame:
+    """Per day, how the ``stored`` fact differs from a full build, which tells when to repair it.
+
+    Indicators are reproducible to the bit, so rows are compared by a hash of their values. The
+    asset version is left out, since a row keeps the one that was current when it was written.
+    """
+    values = [name for name in schemas.INTRADAY if name != "asset_sk"]
+
+    def fingerprints(facts: DataFrame, name: str) -> DataFrame:
+        # The hash skips nulls, so it also takes which columns are null.
+        fingerprint = F.xxhash64(*values, *map(F.isnull, values))
+        return facts.select("date_key", "fact_sk", fingerprint.alias(name))
+
+    rebuilt = fingerprints(intraday_features(ticks, history), "rebuilt")
+    return (
+        fingerprints(stored, "stored")
+        .join(rebuilt, ["date_key", "fact_sk"], "full")
+        .groupBy("date_key")
+        .agg(
+            F.expr("count_if(stored = rebuilt) AS sound_rows"),
+            F.expr("count_if(stored <> rebuilt) AS outdated_rows"),
+            F.expr("count_if(stored IS NULL) AS missing_rows"),
+            F.expr("count_if(rebuilt IS NULL) AS surplus_rows"),
+        )
+    )
+
+
 def repair_intraday(
     table: Table, ticks: DataFrame, arrivals: DataFrame, history: DataFrame
 ) -> list[Partition]:
@@ -64,12 +90,11 @@ def repair_intraday(
     a spelling without a current version. A table that was never written is built in full.
     """
     if not table.exists():
-        table.overwrite(intraday_features(price_series(ticks), history))
+        table.overwrite(intraday_features(ticks, history))
         return table.partitions()
-    affected = scope_around(arrivals, before=LOOKAHEAD, after=LOOKBACK)
-    needed = widen(affected, before=LOOKBACK, after=LOOKAHEAD)
-    features = within(price_features(price_series(ticks_within(ticks, needed))), affected)
-    recomputed = materialize(table.conform(attach_current(features, history, "left")))
+    nearby = ticks_around(ticks, arrivals, LOOKBACK, LOOKAHEAD)
+    affected = linked_features(nearby, history, ["is_affected"]).where("is_affected")
+    recomputed = materialize(table.conform(affected))
     days = table.partitions_of(recomputed)
     repaired = upsert(table.read(days), recomputed, "fact_sk").where("asset_sk IS NOT NULL")
     table.replace_partitions(repaired, days)

@@ -96,6 +96,15 @@ def refresh_intraday_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_and_report(table, updates, "fact_sk")
 
 
+def drift_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored feature fact, and count per day the rows that late ticks left wrong."""
+    table = _stored_facts(spark, data_dir)
+    ticks = read_input(spark, data_dir, "ticks").union(read_input(spark, data_dir, "new_ticks"))
+    history = read_input(spark, data_dir, "asset_history")
+    incremental.refresh_intraday(table, ticks, history)
+    return incremental.fact_drift(table.read(), ticks, history)
+
+
 def repair_intraday_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature fact and repair it after new ticks of any age, to equal a full rebuild."""
     table = _stored_facts(spark, data_dir)

@@ -11,8 +11,9 @@ def ddl(layout: Layout) -> str:
 
 
 PRICE_SCALE = 8
+VOLUME_DIGITS = 24
 PRICE = f"decimal(18,{PRICE_SCALE})"
-VOLUME = f"decimal(24,{PRICE_SCALE})"
+VOLUME = f"decimal({VOLUME_DIGITS},{PRICE_SCALE})"
 
 # The fields that the feed sends for an asset, each with its silver column and type.
 FEED_FIELDS = {

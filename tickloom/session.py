@@ -12,6 +12,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A repeated field is valid JSON; the last one counts, as it does in the JSON file reader.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM compiles no larger method, so a stage beyond this runs faster without being fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 STARTUP_SETTINGS = {
