@@ -9,6 +9,14 @@ from tickloom.operators.skew import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from tickloom.session import create_session, overridden
 from tickloom.sources.lakehouse import Lakehouse
 
+# Limits so low that small tables take the paths meant for large ones: salting, and no broadcast.
+AT_SCALE = {
+    MAX_GROUP_ROWS.name: "4",
+    MAX_BROADCAST_BYTES.name: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -49,19 +57,12 @@ def lake(spark, tmp_path) -> Lakehouse:
 
 @pytest.fixture
 def at_scale(spark):
-    """Limits so low that small rows take the paths meant for large ones: salting, no broadcast."""
-    settings = {
-        MAX_GROUP_ROWS.name: "4",
-        MAX_BROADCAST_BYTES.name: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with overridden(spark, settings):
+    with overridden(spark, AT_SCALE):
         yield
 
 
 @pytest.fixture(params=["small", "at_scale"])
 def any_scale(request):
-    """Runs a test once with the usual limits and once with those of ``at_scale``."""
+    """Runs a test once with the usual limits and once with those of ``AT_SCALE``."""
     if request.param == "at_scale":
         request.getfixturevalue("at_scale")

@@ -48,6 +48,12 @@ def test_only_named_or_filled_partitions_are_replaced(spark, lake):
     assert values(table.read([("03",), ("05",)]), "n") == [9]
 
 
+@pytest.mark.parametrize("value", ["a/../b", "12:00", "", None])
+def test_a_partition_value_must_be_a_plain_folder_name(spark, lake, value):
+    with pytest.raises(ValueError, match="Partition values"):
+        lake.table("table", LAYOUT, "day").partitions_of(frame(spark, LAYOUT, [(value, 1)]))
+
+
 def test_silver_is_zstd_parquet_in_day_folders(spark, lake):
     load_ticks(lake.silver, ticks_of(spark, [tick("a", at(-1)), tick("a", None)]), "first")
     assert lake.silver.partitions() == [("2025", "12", "31"), ("unknown", "unknown", "unknown")]

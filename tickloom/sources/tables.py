@@ -1,5 +1,6 @@
 """Stored tables: plain folders of zstd Parquet files, with one writer at a time."""
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ Partition = tuple[str, ...]
 # A table without partition columns lives in the one folder part=all. Spark replaces a partition
 # only after all tasks have succeeded, while it empties a whole table before the first one starts.
 _SOLE_COLUMN, _SOLE_VALUE = "part", "all"
+_PLAIN_VALUE = re.compile(r"[\w-]+", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,11 @@ class Table:
         """The partitions that ``rows`` belong to."""
         if not self.partition_by:
             return [()]
-        return sorted(tuple(row) for row in rows.select(*self.partition_by).distinct().collect())
+        found = [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
+        # Spark would store any other value under an escaped name, where it would not be found.
+        if odd := [p for p in found if not all(_PLAIN_VALUE.fullmatch(v or "") for v in p)]:
+            raise ValueError(f"Partition values must be letters, digits, '-' or '_': {odd}")
+        return sorted(found)
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
