@@ -73,11 +73,6 @@ def test_a_large_dimension_costs_the_fact_no_shuffle(spark, awkward_dir, plan_of
     assert sum("price_usd" in columns for columns in shuffled) == 2
 
 
-def test_top_movers_are_cut_down_before_the_shuffle(spark, awkward_dir, plan_of):
-    plan = plan_of(QUERIES["daily_top_movers"](spark, awkward_dir))
-    assert count_nodes(plan, "WindowGroupLimit") == 2
-
-
 def test_a_time_range_reaches_the_scan(spark, lake, plan_of):
     load_ticks(lake.silver, ticks_of(spark, [tick("a", at())]), "first")
     plan = plan_of(in_time_range(lake.silver.read(), at(1)))

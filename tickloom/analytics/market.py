@@ -11,10 +11,12 @@ from tickloom.functions.times import HOUR, time_block
 from tickloom.models.staging import hourly_closes
 from tickloom.operators.latest import keep_latest
 from tickloom.operators.median import exact_median
-from tickloom.operators.ordering import running_totals
+from tickloom.operators.ordering import running_totals, with_descending_rank
 from tickloom.operators.skew import join_lookup
 from tickloom.sources.scratch import materialize
 
+MARKET_SLICES = 256
+
 
 def price_bars(prices: DataFrame) -> DataFrame:
     """Daily open, high, low and close of the positive prices, with the return on the day before.
@@ -44,20 +46,24 @@ def price_bars(prices: DataFrame) -> DataFrame:
 def top_movers(ticks: DataFrame, places: int = 10) -> DataFrame:
     """Each day's 'best' and 'worst' assets by their last 24-hour change; ties share a place.
 
-    Spark keeps only the leading ranks in each task, so a day's assets never meet in one.
+    Only an asset that is placed within its own slice of the market can be placed overall, and
+    Spark drops the others before it shuffles. Even a tie of all assets is ranked in parallel.
     """
     changes = _last_of_day(
         ticks.where(is_finite("change_percent_24h")), F.lower("asset_id"), "change_percent_24h"
     )
-    sides = "stack(2, 'best', -change_percent_24h, 'worst', change_percent_24h) AS (side, standing)"
-    by_standing = Window.partitionBy("event_date", "side").orderBy("standing")
-    return (
+    contest = ["event_date", "side"]
+    sides = "stack(2, 'best', change_percent_24h, 'worst', -change_percent_24h) AS (side, merit)"
+    in_slice = Window.partitionBy(*contest, F.expr(f"pmod(hash(asset_id), {MARKET_SLICES})"))
+    candidates = materialize(
         changes.selectExpr("*", sides)
-        .withColumn("place", F.rank().over(by_standing))
+        .withColumn("place", F.rank().over(in_slice.orderBy(F.desc("merit"))))
         .where(f"place <= {places}")
-        .selectExpr(
-            "event_date", "side", "asset_id", "change_percent_24h", "bigint(place) AS mover_rank"
-        )
+    )
+    return (
+        with_descending_rank(candidates, contest, "merit", "mover_rank")
+        .where(f"mover_rank <= {places}")
+        .select(*contest, "asset_id", "change_percent_24h", "mover_rank")
     )
 
 

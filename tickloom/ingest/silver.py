@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import day_folders, epoch_to_time
 from tickloom.ingest.envelopes import normalize
 from tickloom.ingest.responses import accepted, land_responses, landed_days
-from tickloom.operators.skew import join_lookup
+from tickloom.operators.skew import broadcast_if_small, join_lookup
 from tickloom.sources.lakehouse import Lakehouse
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Partition, Table
@@ -66,7 +66,7 @@ def ingest_responses(
 ) -> DataFrame:
     """Land responses, load them from the raw zone into silver, and return their receipts."""
     receipts = land_responses(responses, lake.raw)
-    wanted = accepted(receipts).select("snapshot_id")
-    envelopes = lake.raw.read(landed_days(receipts))
-    load_landed(lake.silver, join_lookup(envelopes, wanted, ["snapshot_id"], "left_semi"), run_time)
+    wanted = broadcast_if_small(accepted(receipts).select("snapshot_id"))
+    envelopes = lake.raw.read(landed_days(receipts)).join(wanted, "snapshot_id", "left_semi")
+    load_landed(lake.silver, envelopes, run_time)
     return receipts

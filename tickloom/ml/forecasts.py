@@ -1,7 +1,7 @@
 """Forecasts of direction, price and trend reversal from the feature fact."""
 
+from dataclasses import replace
 from datetime import datetime, time
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +56,13 @@ def forecast_direction(intraday: DataFrame, cut: datetime) -> DataFrame:
 def forecast_price(intraday: DataFrame, cut: datetime) -> DataFrame:
     """Give each positive price from ``cut`` on a forecast for a day later.
 
-    The model learns the log return, so assets of every price level share it.
+    The model learns the log return, so assets of every price level share it. Its intercept is the
+    drift that the market happened to have during training, and is not carried forward.
     """
     columns = ["fact_sk", "event_time", "price_usd", NEXT_PRICE]
     facts = materialize(intraday.where("price_usd > 0").select(*columns, *FACT_INDICATORS))
     model = fit_least_squares(known_before(facts, cut, LONG_HORIZON), INDICATOR_INPUTS, _LOG_RETURN)
-    predicted = F.col("price_usd") * F.exp(model.score(MAX_LOG_RETURN))
+    predicted = F.col("price_usd") * F.exp(replace(model, intercept=0.0).score(MAX_LOG_RETURN))
     return from_cut_on(facts, cut).select(*columns, predicted.alias("predicted_price_usd"))
 
 
@@ -72,20 +73,15 @@ def walk_forward(intraday: DataFrame) -> DataFrame:
         .select("fact_sk", "event_time", DIRECTION, *FACT_INDICATORS)
         .withColumn("week_start", F.trunc("event_time", "week"))
     )
-    weeks = [row.week_start for row in facts.select("week_start").distinct().collect()]
-    models = {week: fit_direction(facts, datetime.combine(week, time())) for week in weeks}
-
-    def outcome(model: LinearModel):
-        rows = F.lit(model.training_rows).cast("bigint")
-        return F.struct(rows.alias("training_rows"), model.probability().alias("prob_up"))
-
-    scored = reduce(
-        lambda cases, week: cases.when(F.col("week_start") == week, outcome(models[week])),
-        weeks,
-        F.when(F.isnull("week_start"), outcome(LinearModel(0, 0.0))),
-    )
+    by_week = [F.lit(None).cast("struct<training_rows: bigint, prob_up: double>")]
+    for (week,) in facts.select("week_start").distinct().collect():
+        model = fit_direction(facts, datetime.combine(week, time()))
+        outcome = F.struct(
+            F.lit(model.training_rows).alias("training_rows"), model.probability().alias("prob_up")
+        )
+        by_week.append(F.when(F.col("week_start") == week, outcome))
     return (
-        facts.withColumn("scored", scored)
+        facts.withColumn("scored", F.coalesce(*by_week))
         .select("fact_sk", "week_start", DIRECTION, "scored.*")
         .where("training_rows > 0")
     )

@@ -42,63 +42,72 @@ def _trailing_sums(prefix: str, digits: Sequence[str], span: timedelta) -> dict[
     return _named(prefix, [trailing(f"sum({digit})", span) for digit in digits])
 
 
-def rolling_stats(span: timedelta = DAY) -> Feature:
-    """Count, mean, sample deviation and z-score of the prices in the trailing ``span``.
+def _moments(span: timedelta) -> Feature:
+    """The helper columns of ``rolling_stats``, each named with the span's tag, in price units.
 
-    For 24 hours they are ``price_count_24h``, ``ma_24h_usd``, ``stddev_24h_usd`` and
-    ``z_score_24h``. Null prices are left out. The z-score is 0 unless the deviation is positive.
+    For n prices with sum S and sum of squares Q, and the row's own price x, they are
+    ``price_count`` n, ``mean`` S / n, ``spread`` n Q - S^2 and ``lead`` n x - S. The last two are
+    small differences of large numbers. So the sums are first moved, still as exact integers, to a
+    whole number c next to the mean: S becomes the excess E = S - n c, and Q becomes Q - c (S + E).
     """
     tag = _tag(span)
+    n, mean, spread, lead = f"price_count_{tag}", f"mean_{tag}", f"spread_{tag}", f"lead_{tag}"
+    centre, excess = f"centre_{tag}", f"excess_{tag}"
     # With a price every second, products of 20-bit digits leave room to sum a week of them.
     bits, count = (20, 3) if span <= WEEK else (15, 4)
     wide = 2 * bits
-    price = _named(f"price_{bits}", exact.split("price_units", bits, count))
-    squares = exact.pair_up(exact.multiply([*price], [*price]), bits)
-    total = _trailing_sums(f"total_{tag}", exact.split("price_units", wide, 2), span)
-    square_total = _trailing_sums(f"squares_{tag}", squares, span)
-
-    # While they are still integers, both sums are moved to a whole number next to the mean.
-    n, mean, centre, excess, spread, lead = (
-        f"{name}_{tag}" for name in ("price_count", "mean", "centre", "excess", "spread", "lead")
-    )
-    excesses = _named(
-        excess, [f"{t} - {n} * {c}" for t, c in zip(total, exact.split(centre, wide, 2))]
-    )
-    both = exact.unpair([f"({t} + {e})" for t, e in zip(total, excesses)], bits, count)
-    shift = _named(f"shift_{tag}", exact.multiply(exact.split(centre, bits, count), both))
-    centred = [f"({q} - {s})" for q, s in zip(square_total, exact.pair_up([*shift], bits))]
+
+    x = _named(f"price_{bits}", exact.split("price_units", bits, count))
+    squares = exact.pair_up(exact.multiply([*x], [*x]), bits)
+    s = _trailing_sums(f"total_{tag}", exact.split("price_units", wide, 2), span)
+    q = _trailing_sums(f"squares_{tag}", squares, span)
+    e = _named(excess, [f"{a} - {n} * {b}" for a, b in zip(s, exact.split(centre, wide, 2))])
+    s_plus_e = exact.unpair([f"({a} + {b})" for a, b in zip(s, e)], bits, count)
+    shift = _named(f"shift_{tag}", exact.multiply(exact.split(centre, bits, count), s_plus_e))
+    moved_q = [f"({a} - {b})" for a, b in zip(q, exact.pair_up([*shift], bits))]
     return Feature(
         lookback=span,
-        inputs={"price_units": f"nvl({price_units_sql('price_usd')}, 0L)", **price},
-        first_pass={n: trailing("count(price_usd)", span), **total, **square_total},
+        inputs={"price_units": f"nvl({price_units_sql('price_usd')}, 0L)", **x},
+        first_pass={n: trailing("count(price_usd)", span), **s, **q},
         between_passes={
-            mean: f"{exact.to_double([*total], wide)} / greatest({n}, 1L)",
+            mean: f"{exact.to_double([*s], wide)} / greatest({n}, 1L)",
             centre: f"bigint({mean})",
-            **excesses,
+            **e,
             **shift,
-            excess: exact.to_double([*excesses], wide),
-            f"own_{spread}": f"{n} * {exact.to_double(centred, wide)} - {excess} * {excess}",
+            excess: exact.to_double([*e], wide),
+            f"own_{spread}": f"{n} * {exact.to_double(moved_q, wide)} - {excess} * {excess}",
             lead: f"{n} * double(price_units - {centre}) - {excess}",
         },
         # This hands each row its own value. Spark pushes no filter below a window, and a filter on
         # the z-score that got there would repeat all of the arithmetic above many times over.
         second_pass={spread: up_to(f"last(own_{spread})")},
-        outputs={
-            n: n,
-            f"ma_{tag}_usd": f"""
-                CASE WHEN {lead} = 0 AND price_usd IS NOT NULL THEN double(price_usd)
-                     WHEN {n} > 0 THEN {mean} / {UNITS_PER_USD}D END""",
-            f"stddev_{tag}_usd": f"""
-                CASE WHEN {n} > 1 THEN sqrt({spread} / ({n} * ({n} - 1))) / {UNITS_PER_USD}D
-                     WHEN {n} = 1 THEN 0D END""",
-            f"z_score_{tag}": f"""
-                CASE WHEN {spread} = 0 THEN 0D
-                     WHEN price_usd IS NOT NULL THEN sign({lead})
-                         * sqrt({lead} * {lead} * ({n} - 1) / ({n} * {spread})) END""",
-        },
     )
 
 
+def rolling_stats(span: timedelta = DAY) -> Feature:
+    """Count, mean, sample deviation and z-score of the prices in the trailing ``span``.
+
+    For 24 hours they are ``price_count_24h``, ``ma_24h_usd``, ``stddev_24h_usd`` and
+    ``z_score_24h``. Null prices are left out. The z-score is 0 unless the deviation is positive.
+    """
+    tag = _tag(span)
+    n, mean, spread, lead = f"price_count_{tag}", f"mean_{tag}", f"spread_{tag}", f"lead_{tag}"
+    outputs = {
+        n: n,
+        f"ma_{tag}_usd": f"""
+            CASE WHEN {lead} = 0 AND price_usd IS NOT NULL THEN double(price_usd)
+                 WHEN {n} > 0 THEN {mean} / {UNITS_PER_USD}D END""",
+        f"stddev_{tag}_usd": f"""
+            CASE WHEN {n} > 1 THEN sqrt({spread} / ({n} * ({n} - 1))) / {UNITS_PER_USD}D
+                 WHEN {n} = 1 THEN 0D END""",
+        f"z_score_{tag}": f"""
+            CASE WHEN {spread} = 0 THEN 0D
+                 WHEN price_usd IS NOT NULL
+                 THEN sign({lead}) * sqrt({lead} * {lead} * ({n} - 1) / ({n} * {spread})) END""",
+    }
+    return replace(_moments(span), outputs=outputs)
+
+
 def momentum(offset: timedelta = SHORT_HORIZON, tolerance: timedelta = TOLERANCE) -> Feature:
     """Price and volume of the latest row about ``offset`` earlier, and the changes since then.
 

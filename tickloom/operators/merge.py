@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tickloom.operators.skew import broadcast_if_small
 from tickloom.schemas import Layout
 
 
@@ -30,5 +31,5 @@ def layout_change(old: Layout, new: Layout) -> LayoutChange:
 
 def upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """``updates``, and the rows of ``target`` whose unique ``key`` is not among them."""
-    kept = target.join(updates.select(key), key, "left_anti")
+    kept = target.join(broadcast_if_small(updates.select(key)), key, "left_anti")
     return kept.unionByName(updates, allowMissingColumns=True)

@@ -37,6 +37,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return size <= MAX_BROADCAST_BYTES.of(lookup.sparkSession)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """One side of a join whose keys are unique on both, so that a large one needs no salt."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot groups as ``group_hash`` and the ``lanes`` each needs, or None if there are none."""
     lanes = F.ceil(F.count("*") / MAX_GROUP_ROWS.of(rows.sparkSession)).alias("lanes")

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tickloom.operators.merge import layout_change, upsert
+from tickloom.operators.skew import broadcast_if_small
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table
 
@@ -37,4 +38,4 @@ def merge_and_report(table: Table, updates: DataFrame, key: str) -> DataFrame:
     matched = updates.select(key).join(stored, key, "left")
     actions = materialize(matched.fillna("inserted", "action"))
     merge_into(table, updates, key)
-    return table.read().join(actions, key, "left").fillna("kept", "action")
+    return table.read().join(broadcast_if_small(actions), key, "left").fillna("kept", "action")
