@@ -5,32 +5,14 @@ import os
 import pytest
 
 from tests.awkward_data import write_folder
-from tickloom.operators.skew import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
+from tests.settings import AT_SCALE, LOCAL_SESSION
 from tickloom.session import create_session, overridden
 from tickloom.sources.lakehouse import Lakehouse
 
-# Limits so low that small tables take the paths meant for large ones: salting, and no broadcast.
-AT_SCALE = {
-    MAX_GROUP_ROWS.name: "4",
-    MAX_BROADCAST_BYTES.name: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
-    session = create_session(
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.ui.retainedExecutions": "10",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+    session = create_session(LOCAL_SESSION)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,9 +1,13 @@
 import json
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.builders import arrow_table, response
 from tickloom import schemas
+from tickloom.catalog import ready_made_queries
 from tickloom.cli import main
 
 
@@ -38,6 +42,16 @@ def test_a_lakehouse_is_run_from_the_command_line(spark, tmp_path, capsys):
     assert run("freshness", lake, "--run-time", "2026-01-04T00:00")[0] == 1
 
 
+def test_a_mistyped_lakehouse_is_an_error(spark, tmp_path):
+    with pytest.raises(SystemExit, match="No ticks"):
+        main(["status", f"{tmp_path}/nowhere"])
+
+
 def test_a_ready_made_query_is_written_out(spark, awkward_dir, tmp_path):
     assert main(["query", "cast_failure_profile", awkward_dir, "--output", f"{tmp_path}/out"]) == 0
     assert pq.read_table(tmp_path / "out").num_rows == 8
+
+
+def test_every_ready_made_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(ready_made_queries())

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,6 +11,7 @@ from tickloom.ingest.silver import load_ticks
 from tickloom.session import overridden
 from tickloom.sources import scratch
 from tickloom.sources.lakehouse import in_time_range
+from tickloom.sources.tables import UnfinishedCommitError
 
 LAYOUT = {"day": "string", "n": "int"}
 
@@ -40,6 +42,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert values(table.read(), *LAYOUT) == [("01", 1)]
 
 
+def test_a_table_caught_in_a_swap_is_not_taken_for_an_empty_one(spark, table):
+    staged = replace(table, path=f"{table.path}/.spark-staging-1")
+    staged.append(frame(spark, LAYOUT, [("01", 1)]))
+    with pytest.raises(UnfinishedCommitError):
+        table.read()
+
+
 def test_only_named_or_filled_partitions_are_replaced(spark, lake):
     table = lake.table("table", LAYOUT, "day")
     table.append(frame(spark, LAYOUT, [("01", 1), ("02", 2), ("03", 3)]))

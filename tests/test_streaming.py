@@ -6,7 +6,9 @@ import pytest
 from tests.builders import at, frame, response, tick, ticks_of
 from tests.comparison import assert_same_rows, values
 from tickloom import schemas
+from tickloom.ingest.silver import load_ticks
 from tickloom.models.facts import intraday_features
+from tickloom.plans.build import build_warehouse
 from tickloom.sources.lakehouse import Lakehouse
 from tickloom.sources.tables import Table
 from tickloom.streaming import alerts, changes, ingest, live_prices, marts, monitors
@@ -154,3 +156,13 @@ def test_the_marts_follow_late_ticks_and_ignore_a_replay(spark, lake):
     marts.update_marts(ticks_of(spark, second), 1, lake)
     for table, content in zip(tables, contents):
         assert_same_rows(table.read(), content, tolerance=0)
+
+
+def test_the_marts_take_over_from_a_scheduled_build(spark, lake):
+    load_ticks(lake.silver, ticks_of(spark, [tick("a", at(500), 2.0), tick("b", at(500))]), "first")
+    build_warehouse(lake.silver.read(), lake, at(501), stop_after="intraday")
+    late = tick("a", at(), name="Former name", processed_at=at(502))
+    marts.update_marts(ticks_of(spark, [late]), 0, lake)
+    assert values(lake.latest_prices.read(), "asset_id", "price_usd") == [("a", 2), ("b", 1)]
+    assert values(lake.history.read(), "name") == ["Name", "Name"]
+    assert lake.intraday.read().count() == 3

@@ -38,14 +38,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(options: argparse.Namespace) -> DataFrame:
     """Land fetched responses in the raw zone and load them into silver."""
-    lake = _lake(options)
+    lake = _lake(options, may_be_new=True)
     responses = lake.spark.read.schema(schemas.ddl(schemas.RESPONSES)).parquet(options.responses)
     return silver.ingest_responses(responses, lake, options.run_time).groupBy("status").count()
 
 
 def _backfill(options: argparse.Namespace) -> DataFrame:
     """Load an archive with one JSON file per snapshot into silver."""
-    lake = _lake(options)
+    lake = _lake(options, may_be_new=True)
     archive = read_document_files(lake.spark, options.documents)
     silver.backfill(lake.silver, archive, options.run_time)
     return archive.selectExpr("count(snapshot_id) AS snapshots")
@@ -66,7 +66,7 @@ def _build(options: argparse.Namespace) -> DataFrame:
 
 
 def _repair(options: argparse.Namespace) -> DataFrame:
-    """Redo the fact rows that the ticks loaded since some time affect, however old those are."""
+    """After a build, redo the fact rows that the ticks loaded since some time affect."""
     lake = _lake(options)
     ticks = _usable_ticks(lake, options)
     arrivals = ticks.where(F.col("processed_at") >= instant(options.loaded_since))
@@ -110,8 +110,11 @@ def _query(options: argparse.Namespace) -> DataFrame:
     return ready_made_queries()[options.name](create_session(), options.data_dir)
 
 
-def _lake(options: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(create_session(), options.lake)
+def _lake(options: argparse.Namespace, may_be_new: bool = False) -> Lakehouse:
+    lake = Lakehouse(create_session(), options.lake)
+    if not (may_be_new or lake.silver.exists()):
+        raise SystemExit(f"No ticks have been loaded into {lake.root}")
+    return lake
 
 
 def _usable_ticks(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:

@@ -13,7 +13,7 @@ LANDED = "landed"
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
-    """One row per snapshot, with its ``status``, parsed ``document`` and ``event_time``.
+    """One row per snapshot, with its ``status``, ``event_time`` and its ``data`` as a variant.
 
     The status is the first that applies of 'http_error', 'bad_json' (not exactly one valid JSON
     object), 'bad_timestamp' (no plain integer epoch in range) and 'landed'. Only a landed
@@ -28,18 +28,17 @@ def validate_responses(responses: DataFrame) -> DataFrame:
             "*",
             "xxhash64(body) AS seal",
             "try_parse_json(concat('[', body, ',', seal, ']')) AS sealed",
-            "if(try_variant_get(sealed, '$[1]', 'bigint') = seal,"
-            " variant_get(sealed, '$[0]'), NULL) AS document",
-            "variant_get(document, '$.timestamp') AS stamp",
+            "try_variant_get(sealed, '$[1]', 'bigint') <=> seal AS is_json",
+            "variant_get(sealed, '$[0].timestamp') AS stamp",
             "if(schema_of_variant(stamp) = 'BIGINT', try_cast(stamp AS bigint), NULL) AS epoch",
         )
         .withColumn("event_time", epoch_to_time("epoch"))
         .selectExpr(
             "snapshot_id",
             "body",
-            "document",
+            "variant_get(sealed, '$[0].data') AS data",
             rf"""CASE WHEN http_status BETWEEN 400 AND 599 THEN 'http_error'
-                      WHEN document IS NULL OR body NOT RLIKE r'\A\s*\{{' THEN 'bad_json'
+                      WHEN NOT is_json OR body NOT RLIKE r'\A\s*\{{' THEN 'bad_json'
                       WHEN event_time IS NULL THEN 'bad_timestamp'
                       ELSE '{LANDED}' END AS status""",
             f"if(status = '{LANDED}', event_time, NULL) AS event_time",
@@ -53,7 +52,7 @@ def land_responses(responses: DataFrame, raw: RawZone) -> DataFrame:
     Returns a receipt for every snapshot: ``snapshot_id``, ``status``, ``event_time`` and the day
     folder columns. A document that was there already counts as landed.
     """
-    checked = materialize(validate_responses(responses).drop("document").withColumns(day_folders()))
+    checked = materialize(validate_responses(responses).drop("data").withColumns(day_folders()))
     documents = accepted(checked)
     if raw.exists():
         stored = raw.snapshot_ids(landed_days(checked))

@@ -1,4 +1,4 @@
-"""Picking out the ticks that a piece of work needs, so that the rest are never shuffled.
+"""Picking out the ticks that a piece of work needs, so that the rest are never staged.
 
 A scope has one row per lower-cased ``asset_key`` and ``epoch_day``, with the ``first_second`` and
 ``last_second`` in scope, both included. It counts in whole seconds and ignores case, as staging
@@ -34,9 +34,8 @@ def ticks_around(
     affected = _widened(_hull_per_day(points), before=lookahead, after=lookback)
     needed = _widened(affected, before=lookback, after=lookahead)
     scope = materialize(needed.join(affected.toDF(*_KEYS, "first_hit", "last_hit"), _KEYS, "left"))
-    return _within(ticks, scope).selectExpr(
-        *PRECEDENCE, "second BETWEEN first_hit AND last_hit AS is_affected"
-    )
+    is_affected = "second BETWEEN first_hit AND last_hit AS is_affected"
+    return materialize(_within(ticks, scope).selectExpr(*PRECEDENCE, is_affected))
 
 
 def ticks_behind_newest(
@@ -64,7 +63,8 @@ def ticks_behind_newest(
         .withColumn("first_second", F.expr("if(is_settled, last_second, first_second)"))
         .join(assets, "asset_id", "left_semi")
     )
-    return _within(ticks, materialize(_widened(spans, lookback, timedelta()))).select(*PRECEDENCE)
+    scope = materialize(_widened(spans, before=lookback, after=timedelta()))
+    return materialize(_within(ticks, scope).select(*PRECEDENCE))
 
 
 def _within(ticks: DataFrame, scope: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ _JSON_TYPE = """
 
 def field_census(responses: DataFrame) -> DataFrame:
     """Per day, field and JSON type, how many of the valid responses' asset objects have it."""
-    objects = "try_variant_get(document, '$.data', 'array<map<string, variant>>')"
+    objects = "try_cast(data AS array<map<string, variant>>)"
     counts = materialize(
         validate_responses(responses)
         .selectExpr(

@@ -18,6 +18,10 @@ _SOLE_COLUMN, _SOLE_VALUE = "part", "all"
 _PLAIN_VALUE = re.compile(r"[\w-]+", re.ASCII)
 
 
+class UnfinishedCommitError(RuntimeError):
+    """A write has begun to swap a table's folders and has not finished, so some may be missing."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with a declared layout, optionally partitioned by some of its text columns.
@@ -33,8 +37,7 @@ class Table:
 
     def partitions(self) -> list[Partition]:
         """The partitions that have a folder, in ascending order."""
-        pattern = self._folder(("*",) * len(self.partition_by))
-        return sorted(self._partition(folder) for folder in files.matching(self.spark, pattern))
+        return sorted(map(self._partition, self._stored_folders()))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to."""
@@ -47,14 +50,13 @@ class Table:
         return sorted(found)
 
     def exists(self) -> bool:
-        """Whether any write has been committed."""
-        pattern = self._folder(("*",) * len(self.partition_by))
-        return bool(files.matching(self.spark, pattern, limit=1))
+        """Whether any rows were ever stored."""
+        return bool(self._stored_folders(limit=1))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. An unwritten table has no rows."""
         if partitions is None and self.partition_by:
-            folders = [self.path] if files.exists(self.spark, self.path) else []
+            folders = [self.path] if self.exists() else []
         else:
             stored = self.partitions()
             folders = [self._folder(p) for p in stored if partitions is None or p in partitions]
@@ -115,6 +117,15 @@ class Table:
         writer = rows.write.format("parquet").option("compression", "zstd")
         return writer.partitionBy(*(self.partition_by or [_SOLE_COLUMN]))
 
+    def _stored_folders(self, limit: int | None = None) -> list[str]:
+        # Spark marks its staging folder as complete just before the swap and drops it just after.
+        if marks := files.matching(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            raise UnfinishedCommitError(
+                f"Found {marks[0]}. Unless a write is committing right now, move the partitions"
+                f" beside it into {self.path} and remove that staging folder"
+            )
+        return files.matching(self.spark, self._folder(("*",) * len(self.partition_by)), limit)
+
     def _folder(self, partition: Partition) -> str:
         levels = dict(zip(self.partition_by, partition)) or {_SOLE_COLUMN: _SOLE_VALUE}
         return "/".join([self.path, *(f"{name}={value}" for name, value in levels.items())])

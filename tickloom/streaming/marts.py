@@ -59,7 +59,7 @@ def update_marts(ticks: DataFrame, batch_id: int, lake: Lakehouse) -> None:
 def start_marts(
     ticks: DataFrame, lake: Lakehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep a lakehouse current from a stream of ticks, which must be its only writer."""
+    """Keep an empty or built lakehouse current from a stream, from now on its only writer."""
     writer = ticks.writeStream.foreachBatch(lambda batch, n: update_marts(batch, n, lake))
     return start(writer, lake, "marts", trigger)
 
@@ -67,7 +67,8 @@ def start_marts(
 def _update_history(ticks: DataFrame, lake: Lakehouse, loaded_at: datetime) -> DataFrame:
     """Merge a batch into the history. A table of newest sightings spares a scan of all silver."""
     newest = lake.table("state/newest_sightings", schemas.SIGHTINGS)
-    newest.overwrite(newest_sightings(newest.read().union(ticks.select(*schemas.SIGHTINGS))))
+    unseen = ticks if newest.exists() else lake.silver.read()
+    newest.overwrite(newest_sightings(newest.read().union(unseen.select(*schemas.SIGHTINGS))))
     stored = lake.history.read()
     # A version's key holds its start to the second, so no two batches may share one.
     last_run = high_water(stored, "valid_from")
@@ -83,6 +84,8 @@ def _update_day_ends(lake: Lakehouse, days: list[Partition]) -> DataFrame:
     that second.
     """
     table = lake.table("state/day_ends", DAY_ENDS)
+    if not table.exists():
+        days = lake.intraday.partitions()
     stored = table.read()
     redone = newest_per_version(lake.intraday.read(days), per=["date_key"])
     kept = stored.where(~stored["date_key"].isin([date_key for (date_key,) in days]))
