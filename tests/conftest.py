@@ -11,8 +11,9 @@ from tickloom.sources.lakehouse import Lakehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = create_session(LOCAL_SESSION)
+def spark(tmp_path_factory):
+    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
+    session = create_session(LOCAL_SESSION | warehouse)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -8,9 +8,12 @@ import pytest
 from tests.builders import at, frame, history_of, response, tick, ticks_of, version
 from tests.comparison import assert_same_rows, values
 from tickloom import schemas
+from tickloom.ingest.silver import load_ticks
 from tickloom.models.facts import intraday_features
-from tickloom.plans import build, incremental
+from tickloom.models.staging import staged_prices
+from tickloom.plans import build, incremental, publishing
 from tickloom.plans.merging import merge_and_report, merge_into
+from tickloom.sources.inputs import read_input
 
 LAYOUT = {"key": "int", "value": "int", "day": "string"}
 
@@ -106,6 +109,23 @@ def test_a_failed_source_check_stops_all_writing(spark, lake):
     assert_same_rows(lake.quarantine.read(), ticks_of(spark, bad))
 
 
+def test_a_registered_lakehouse_reads_the_same_from_another_session(spark, lake, awkward_dir):
+    ticks = read_input(spark, awkward_dir, "ticks")
+    load_ticks(lake.silver, ticks, "first")
+    published = build.build_warehouse(ticks, lake, at(999))
+    publishing.register(lake, "test_silver", "test_gold")
+    later = ticks_of(spark, [tick("a", at(1000))])
+    load_ticks(lake.silver, later, "second")
+    publishing.register(lake, "test_silver", "test_gold")
+
+    dashboard = spark.newSession()
+    dashboard.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    published["prices"] = staged_prices(ticks.union(later))
+    for name, rows in published.items():
+        schema = "test_silver" if name == "prices" else "test_gold"
+        assert_same_rows(dashboard.table(f"{schema}.{name}"), rows, tolerance=0)
+
+
 def test_a_whole_run_can_be_repeated_and_reports_failed_checks(spark, lake, caplog):
     def body(hour):
         assets = [{"id": "a", "symbol": "A", "priceUsd": hour % 5}, {"id": "b", "symbol": "B"}]

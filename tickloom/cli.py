@@ -13,7 +13,7 @@ from tickloom.catalog import ready_made_queries
 from tickloom.functions.times import instant
 from tickloom.ingest import compaction, silver
 from tickloom.models import status
-from tickloom.plans import build, incremental
+from tickloom.plans import build, incremental, publishing
 from tickloom.quality.checks import is_bad_tick
 from tickloom.quality.freshness import freshness
 from tickloom.session import create_session
@@ -101,10 +101,17 @@ def _status(options: argparse.Namespace) -> DataFrame:
 def _sql(options: argparse.Namespace) -> DataFrame:
     """Run a statement over the views silver_ticks, silver_prices, gold_intraday and so on."""
     lake = _lake(options)
-    build.mount(lake)
+    publishing.mount(lake)
     return lake.spark.sql(options.statement)
 
 
+def _register(options: argparse.Namespace) -> DataFrame:
+    """Enter the tables and views in Spark's catalog, or update its list of their day folders."""
+    lake = _lake(options)
+    publishing.register(lake, options.silver, options.gold)
+    return lake.spark.sql(f"SHOW TABLES IN {options.gold}")
+
+
 def _query(options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of input tables."""
     return ready_made_queries()[options.name](create_session(), options.data_dir)
@@ -165,6 +172,9 @@ def _parser() -> argparse.ArgumentParser:
     statuses.add_argument("--by", choices=["asset_id", "symbol"], default="asset_id")
     statuses.add_argument("--as-of", type=datetime.fromisoformat, help="a past moment")
     command("sql", _sql, located).add_argument("statement")
+    registers = command("register", _register, located)
+    for layer in ("silver", "gold"):
+        registers.add_argument(f"--{layer}", default=layer, help=f"the schema for {layer}")
     queries = command("query", _query, shown)
     queries.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     queries.add_argument("data_dir", help="the folder of the input tables")

@@ -20,6 +20,7 @@ from tickloom.sources.scratch import materialize
 RECENCY = ("event_time", "processed_at", "name", "explorer", "symbol")
 
 IS_CURRENT = "int(valid_to IS NULL) AS is_current"
+DIMENSION_COLUMNS = ("asset_sk", "asset_id", *TRACKED, "valid_from", "valid_to", IS_CURRENT)
 
 
 def sightings(ticks: DataFrame) -> DataFrame:
@@ -66,9 +67,7 @@ def scd2_apply(
 
 def asset_versions(history: DataFrame) -> DataFrame:
     """The asset dimension: every version as it is stored, with 1 or 0 for ``is_current``."""
-    return history.selectExpr(
-        "asset_sk", "asset_id", *TRACKED, "valid_from", "valid_to", IS_CURRENT
-    )
+    return history.selectExpr(*DIMENSION_COLUMNS)
 
 
 def open_asset_ids(history: DataFrame) -> DataFrame:

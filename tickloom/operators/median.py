@@ -30,7 +30,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
         )
         if brackets.where(f"open_rows > {MAX_GROUP_ROWS.of(rows.sparkSession)}").isEmpty():
             break
-        # Each further pass leaves a 1024th of a bracket's width, so five reach a single double.
+        # A bracket's two ends fall in different buckets, so each further pass narrows it.
         bucket = _LINEAR_BUCKET
     tallies = clamped.groupBy(*keys, "value").count()
     return tallies.groupBy(*keys).agg(F.expr("percentile(value, 0.5, count)").alias(name))

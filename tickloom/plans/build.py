@@ -19,9 +19,9 @@ from tickloom.models.staging import price_series, staged_prices
 from tickloom.models.status import asset_overview, status_by_asset
 from tickloom.operators.literals import literal_table
 from tickloom.plans.incremental import refresh_intraday
+from tickloom.plans.publishing import publish
 from tickloom.quality.checks import is_bad_tick, mart_checks, source_checks
 from tickloom.sources.lakehouse import Lakehouse
-from tickloom.sources.tables import publish_view
 
 logger = logging.getLogger(__name__)
 
@@ -50,24 +50,12 @@ def build_warehouse(
         raise ValueError(f"Unknown step {stop_after!r}; the steps are {', '.join(STEPS)}")
     published = {}
     for step, rows in _steps(ticks, lake, run_time, initial_history, full_refresh):
-        published[step] = _publish(step, rows)
+        published[step] = publish(step, rows)
         if step == stop_after:
             break
     return published
 
 
-def mount(lake: Lakehouse) -> None:
-    """Expose a built lakehouse to SQL in this session, under the names that a build publishes."""
-    ticks = lake.silver.read()
-    _publish("ticks", ticks)
-    _publish("prices", staged_prices(ticks))
-    _publish("assets", asset_versions(lake.history.read()))
-    _publish("calendar", lake.calendar.read())
-    _publish("latest_prices", lake.latest_prices.read())
-    _publish("intraday", lake.intraday.read())
-    _publish("check_results", lake.check_results.read())
-
-
 def build_if_source_passes(
     ticks: DataFrame,
     lake: Lakehouse,
@@ -115,10 +103,6 @@ def run_from_feed(responses: DataFrame, lake: Lakehouse, run_time: datetime) ->
     return asset_overview(intraday, assets, status_by_asset(intraday, assets))
 
 
-def _publish(name: str, rows: DataFrame) -> DataFrame:
-    return publish_view(rows, "silver" if name in ("ticks", "prices") else "gold", name)
-
-
 def _steps(
     ticks: DataFrame,
     lake: Lakehouse,

@@ -93,6 +93,7 @@ def contradicted_changes(ticks: DataFrame, max_points: float = 5) -> DataFrame:
         F.col("event_time") - F.lit(DAY - TOLERANCE),
         "event_time",
         tolerance=2 * TOLERANCE,
+        width=DAY / 4,
     )
     return (
         based.selectExpr(*columns, "match.price_usd AS base_price_usd")

@@ -16,6 +16,12 @@ def matching(spark: SparkSession, pattern: str, limit: int | None = None) -> lis
     return [found[index].getPath().toString() for index in range(len(found))[:limit]]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system, so that it means the same in any session."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)

@@ -73,6 +73,20 @@ class Table:
         in_files = dict(self.spark.read.parquet(self._folder(stored[0])).dtypes)
         return in_files | dict.fromkeys(self.partition_by, "string")
 
+    def register(self, name: str) -> None:
+        """Enter the folder in the catalog as an external table, or tell that of new partitions."""
+        location, partitioning = self._folder(()), ""
+        if self.partition_by:
+            location, partitioning = self.path, f"PARTITIONED BY ({', '.join(self.partition_by)})"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self.layout)}) USING parquet {partitioning}"
+            " LOCATION :location",
+            {"location": files.qualified(self.spark, location)},
+        )
+        if self.partition_by:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's layout: other columns go, and missing ones are null."""
         present = {name: f"`{name}`" for name in rows.columns}
