@@ -4,6 +4,8 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
 from tests.builders import at, frame, history_of, response, tick, ticks_of, version
 from tests.comparison import assert_same_rows, values
@@ -14,6 +16,7 @@ from tickloom.models.staging import staged_prices
 from tickloom.plans import build, incremental, publishing
 from tickloom.plans.merging import merge_and_report, merge_into
 from tickloom.sources.inputs import read_input
+from tickloom.sources.lakehouse import Lakehouse
 
 LAYOUT = {"key": "int", "value": "int", "day": "string"}
 
@@ -79,6 +82,27 @@ def test_repairs_in_pieces_equal_a_full_build_bit_for_bit(spark, lake, history):
     assert lake.intraday.read([("20260110",)]).inputFiles() == far_from_all
 
 
+some_ticks = st.lists(
+    st.builds(
+        tick,
+        st.sampled_from(["a", "a", "a", "A", "b"]),
+        st.integers(-120, 120).map(lambda n: at(n / 2)),
+        st.none() | st.integers(0, 30).map(float),
+    ),
+    min_size=60,
+)
+
+
+@settings(max_examples=3, deadline=None, database=None, phases=[Phase.generate])
+@given(some_ticks, st.integers(1, 3))
+def test_any_ticks_may_be_the_late_ones(spark, tmp_path_factory, rows, late):
+    table = Lakehouse(spark, str(tmp_path_factory.mktemp("lake"))).intraday
+    ticks, history = ticks_of(spark, rows), history_of(spark, [version("1", "a")])
+    table.overwrite(intraday_features(ticks_of(spark, reversed(rows[late:])), history))
+    incremental.repair_intraday(table, ticks, ticks_of(spark, rows[:late]), history)
+    assert_same_rows(table.read(), intraday_features(ticks, history), tolerance=0)
+
+
 def test_a_repair_copes_with_the_ends_of_the_feeds_time_range(spark, lake, history, at_scale):
     known = hourly("a", range(30))
     lake.intraday.overwrite(intraday_features(ticks_of(spark, known), history))

@@ -30,6 +30,12 @@ def latest_prices(
     )
 
 
+def last_prices_of_versions(intraday: DataFrame, history: DataFrame) -> DataFrame:
+    """Input for ``latest_prices`` from a complete feature fact, which spares staging again."""
+    newest = keep_latest(intraday.select("asset_sk", "event_time", "price_usd"), ["asset_sk"])
+    return newest.join(history.select("asset_sk", "asset_id"), "asset_sk")
+
+
 def linked_features(ticks: DataFrame, history: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Every staged price with the fact's columns; ``asset_sk`` is null without a current version.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.ingest.silver import ingest_responses
 from tickloom.models.calendar import calendar_of
-from tickloom.models.facts import intraday_features, latest_prices
+from tickloom.models.facts import intraday_features, last_prices_of_versions, latest_prices
 from tickloom.models.history import asset_versions, newest_metadata, scd2_apply
 from tickloom.models.staging import price_series, staged_prices
 from tickloom.models.status import asset_overview, status_by_asset
@@ -25,7 +25,7 @@ from tickloom.sources.lakehouse import Lakehouse
 
 logger = logging.getLogger(__name__)
 
-MODELS = ("prices", "assets", "calendar", "latest_prices", "intraday")
+MODELS = ("prices", "assets", "calendar", "intraday", "latest_prices")
 STEPS = (*MODELS, "check_results")
 
 _NODE_REPORT = {"node": "string", "status": "string", "row_count": "bigint"}
@@ -122,15 +122,20 @@ def _steps(
     calendar = lake.calendar.read()
     yield "calendar", calendar
 
-    lake.latest_prices.overwrite(latest_prices(price_series(ticks), assets, run_time))
-    latest = lake.latest_prices.read()
-    yield "latest_prices", latest
-
     if lake.intraday.exists() and not full_refresh:
         refresh_intraday(lake.intraday, ticks, assets)
+        intraday = lake.intraday.read()
+        # A refreshed fact lacks very late ticks, and one of those may be an asset's newest.
+        prices = price_series(ticks)
     else:
         lake.intraday.overwrite(intraday_features(ticks, assets))
-    yield "intraday", lake.intraday.read()
+        intraday = lake.intraday.read()
+        prices = last_prices_of_versions(intraday, assets)
+    yield "intraday", intraday
+
+    lake.latest_prices.overwrite(latest_prices(prices, assets, run_time))
+    latest = lake.latest_prices.read()
+    yield "latest_prices", latest
 
     lake.check_results.overwrite(source_checks(ticks).union(mart_checks(latest, assets, calendar)))
     results = lake.check_results.read()

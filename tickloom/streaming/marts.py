@@ -9,7 +9,7 @@ from tickloom import schemas
 from tickloom.functions.times import SECOND
 from tickloom.ingest.silver import load_ticks
 from tickloom.models.calendar import calendar_between, date_bounds
-from tickloom.models.facts import latest_prices
+from tickloom.models.facts import last_prices_of_versions, latest_prices
 from tickloom.models.history import newest_metadata, newest_sightings, scd2_apply
 from tickloom.models.status import INDICATORS, newest_per_version, status_by_asset
 from tickloom.operators.latest import high_water
@@ -51,7 +51,7 @@ def update_marts(ticks: DataFrame, batch_id: int, lake: Lakehouse) -> None:
 
     rewritten = repair_intraday(lake.intraday, lake.silver.read(), ticks, history)
     day_ends = _update_day_ends(lake, rewritten)
-    prices = day_ends.join(history.select("asset_sk", "asset_id"), "asset_sk")
+    prices = last_prices_of_versions(day_ends, history)
     lake.latest_prices.overwrite(latest_prices(prices, history, loaded_at))
     signals_table(lake).overwrite(status_by_asset(day_ends, history))
 
