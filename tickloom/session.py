@@ -19,6 +19,9 @@ REQUIRED_SETTINGS = {
 STARTUP_SETTINGS = {
     # Lets Spark remove the checkpoints of intermediate results that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build or a batch of the marts generates more classes than Spark keeps by default, so each
+    # repeat would compile all of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
