@@ -18,7 +18,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(_links(edges.toDF("one", "other")))
     while True:
-        degrees = _neighbours(links).groupBy("node").agg(
+        nodes = _neighbours(links).groupBy("node")
+        degrees = nodes.agg(
             F.expr("count(*) AS degree"), F.expr("bool_or(neighbour < node) AS has_parent")
         )
         # The links form separate stars once a node that has a parent has no other neighbour.

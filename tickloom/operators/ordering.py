@@ -45,12 +45,11 @@ def running_totals(
     )
     in_block = Window.partitionBy(*keys, "block").orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return blocks.join(offsets, [*keys, "block"]).withColumns(
-        {
-            f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(amount).over(so_far)
-            for name, amount in amounts.items()
-        }
-    ).drop("block")
+    running = {
+        f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
+    }
+    return blocks.join(offsets, [*keys, "block"]).withColumns(running).drop("block")
 
 
 def with_descending_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
