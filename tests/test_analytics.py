@@ -5,10 +5,10 @@ from decimal import Decimal
 import pytest
 from pytest import approx
 
-from tests.builders import at, frame
+from tests.builders import at, frame, tick, ticks_of
 from tests.comparison import close_to, records, stated_result, values
 from tickloom import schemas
-from tickloom.analytics import backtest, queries
+from tickloom.analytics import backtest, market, queries
 from tickloom.analytics.identity import identity_groups
 from tickloom.analytics.smoothing import with_smoothed_rsi
 from tickloom.functions.times import HOUR, time_block
@@ -51,6 +51,18 @@ def test_a_trade_lasts_from_the_first_buy_to_the_next_exit(spark):
     ]
 
 
+def test_shares_add_up_even_if_the_market_values_overflow(spark):
+    ticks = [tick(asset_id, at(), market_cap_usd=1.5e308) for asset_id in ("a", " A", "b")]
+    shares = market.market_shares(ticks_of(spark, ticks))
+    assert values(shares, "share", "cumulative_share") == [(0.5, 0.5), (0.5, 1)]
+
+
+def test_a_tie_of_the_whole_market_is_listed_whole(spark, any_scale):
+    ticks = [tick(f"asset {n}", at(), change_percent_24h=float(n == 0)) for n in range(40)]
+    places = market.top_movers(ticks_of(spark, ticks)).groupBy("side", "mover_rank").count()
+    assert values(places, *places.columns) == [("best", 1, 1), ("best", 2, 39), ("worst", 1, 39)]
+
+
 def test_spellings_and_explorers_link_ids_into_groups(spark, any_scale):
     mentions = [("d", "x"), ("c", "x"), (" C", "y"), ("b", "y"), ("e", "Y"), ("f", ""), ("g", "")]
     mentions += [("", "x"), (None, "x"), ("", "z"), ("h", "z"), ("h", None)]

@@ -70,19 +70,21 @@ def top_movers(ticks: DataFrame, places: int = 10) -> DataFrame:
 def market_shares(ticks: DataFrame) -> DataFrame:
     """Each day's assets in order of their last market value, with their share of the total."""
     valued = ticks.where(is_finite("market_cap_usd")).where("market_cap_usd > 0")
+    # Dividing by a power of two loses no digit, and keeps a sum of absurd values finite.
+    value = F.col("market_cap_usd") / 2**32
     ordered = running_totals(
         _last_of_day(valued, canonical_id(), "market_cap_usd"),
         ["event_date"],
         [F.desc("market_cap_usd"), "asset_id"],
-        {"assets": F.lit(1), "value": F.col("market_cap_usd")},
+        {"assets": F.lit(1), "value": value},
     )
-    return ordered.selectExpr(
+    return ordered.select(
         "event_date",
         "asset_id",
         "market_cap_usd",
-        "running_assets AS cap_position",
-        "market_cap_usd / total_value AS share",
-        "running_value / total_value AS cumulative_share",
+        F.col("running_assets").alias("cap_position"),
+        F.try_divide(value, "total_value").alias("share"),
+        F.try_divide("running_value", "total_value").alias("cumulative_share"),
     )
 
 

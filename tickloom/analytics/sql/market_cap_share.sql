@@ -1,6 +1,6 @@
 SELECT *, row_number() OVER w AS cap_position,
-       market_cap_usd / sum(market_cap_usd) OVER (PARTITION BY event_date) AS share,
-       sum(market_cap_usd) OVER w / sum(market_cap_usd) OVER (PARTITION BY event_date)
+       market_cap_usd / 1e9 / sum(market_cap_usd / 1e9) OVER (PARTITION BY event_date) AS share,
+       sum(market_cap_usd / 1e9) OVER w / sum(market_cap_usd / 1e9) OVER (PARTITION BY event_date)
            AS cumulative_share
 FROM (
     SELECT event_time::DATE AS event_date, trim(lower(asset_id), ' ') AS asset_id,
