@@ -19,6 +19,31 @@ def with_range_blocks(
     return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
 
 
+def with_positions(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add each row's ``position`` in its ordered group, gapless from 0. Ties fall either way.
+
+    Blocks are numbered as they are sorted, and then shifted by the rows of earlier blocks. Even
+    equal rows are spread over blocks, by the partition they came from. Keys must not be null.
+    """
+    # Range partitioning reads its input twice, first for a sample.
+    marked = materialize(rows.withColumn("origin", F.spark_partition_id()))
+    ordered = with_range_blocks(marked, keys, [*order, "origin"]).sortWithinPartitions(*keys, *order)
+    blocks = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()))
+    so_far = F.sum("rows").over(Window.partitionBy(*keys).orderBy("block"))
+    shifts = (
+        blocks.groupBy(*keys, "block")
+        .agg(F.count("*").alias("rows"), F.max("serial").alias("last"))
+        .select(*keys, "block", (so_far - 1 - F.col("last")).alias("shift"))
+    )
+    return (
+        join_lookup(blocks, materialize(shifts), [*keys, "block"])
+        .withColumn("position", F.col("serial") + F.col("shift"))
+        .drop("origin", "block", "serial", "shift")
+    )
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,5 +1,6 @@
 """Joins that hold up when a few keys own most of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,9 +26,9 @@ class Limit:
 MAX_GROUP_ROWS = Limit("spark.tickloom.maxGroupRows", 50_000)
 # A lookup table is broadcast only if its measured size is within this many bytes.
 MAX_BROADCAST_BYTES = Limit("spark.tickloom.maxBroadcastBytes", 64 << 20)
-# Only this many of the largest groups are split, which bounds the broadcast list of them. Any
-# other group stays whole, and holds less than that fraction of all rows.
-MAX_HOT_GROUPS = 100_000
+# Lanes widen once the hot rows would fill more than this many. Every hot group fills at least
+# one, so this also bounds the broadcast list of them.
+MAX_LANES = Limit("spark.tickloom.maxLanes", 1_000_000)
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -44,11 +45,19 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot groups as ``group_hash`` and the ``lanes`` each needs, or None if there are none."""
-    lanes = F.ceil(F.count("*") / MAX_GROUP_ROWS.of(rows.sparkSession)).alias("lanes")
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("group_hash")).agg(lanes)
-    largest = sizes.where("lanes > 1").orderBy(F.desc("lanes"), "group_hash")
-    hot = materialize(largest.limit(MAX_HOT_GROUPS))
-    return None if hot.isEmpty() else hot
+    groups = rows.groupBy(F.xxhash64(*keys).alias("group_hash"))
+    return _lanes_needed(groups.agg(F.count("*").alias("size")))
+
+
+def _lanes_needed(sizes: DataFrame) -> DataFrame | None:
+    limit = MAX_GROUP_ROWS.of(sizes.sparkSession)
+    large = materialize(sizes.where(F.col("size") > limit))
+    hot_rows = large.agg(F.sum("size")).first()[0]
+    if hot_rows is None:
+        return None
+    lane_rows = max(limit, math.ceil(hot_rows / MAX_LANES.of(sizes.sparkSession)))
+    lanes = F.ceil(F.col("size") / lane_rows).alias("lanes")
+    return large.select("group_hash", lanes).where("lanes > 1")
 
 
 def with_lanes(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
@@ -69,10 +78,16 @@ def spread_hot_groups(
     Returns both sides and the keys on which they now meet. The salt includes the input
     partition, so even identical rows are spread, and a retried task salts them as before.
     """
-    hot = hot_groups(rows, keys)
+    return _spread(rows, partners, keys, hot_groups(rows, keys))
+
+
+def _spread(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
     if hot is None:
         return rows, partners, list(keys)
-    salted = rows.withColumn("lane", F.xxhash64(F.spark_partition_id(), *rows.columns))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = rows.withColumn("lane", F.xxhash64(F.spark_partition_id(), *hashable))
     rows = with_lanes(salted, keys, hot).withColumn("lane", F.expr("pmod(lane, lanes)"))
     copies = F.explode(F.expr("sequence(0L, lanes - 1)"))
     partners = with_lanes(partners, keys, hot).withColumn("lane", copies)
@@ -91,3 +106,16 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), list(keys), how)
     rows, lookup, salted_keys = spread_hot_groups(rows, lookup, keys)
     return rows.join(lookup, salted_keys, how).drop("lane")
+
+
+def join_counted(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], count: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored summary of their own groups, whose column ``count`` has their sizes.
+
+    Such a summary grows with the rows, so it is never broadcast. The sizes tell which groups to
+    salt without another pass over ``rows``.
+    """
+    sizes = groups.select(F.xxhash64(*keys).alias("group_hash"), F.col(count).alias("size"))
+    rows, groups, salted_keys = _spread(rows, groups, keys, _lanes_needed(sizes))
+    return rows.join(groups.hint("merge"), salted_keys, how).drop("lane")

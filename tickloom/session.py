@@ -1,7 +1,9 @@
 """Spark session settings that the library depends on."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,18 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return configure(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
+def expose_package(spark: SparkSession) -> None:
+    """Let the Python workers of later UDFs import this package from where this process found it.
+
+    That is enough on one machine. A cluster needs it installed, or sent with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    home = str(Path(__file__).resolve().parents[1])
+    if home not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside a ``with`` block and put the earlier values back afterwards."""

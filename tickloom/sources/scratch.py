@@ -5,7 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.session import overridden
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,3 +34,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, for large results: compressed, and readable a few columns at a time.
+
+    Spark frees the shuffle files behind ``rows`` as soon as the table is written.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    with overridden(spark, RELEASE_SHUFFLES):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
