@@ -1,17 +1,26 @@
 """Forecasts of direction, price and trend reversal from the feature fact."""
 
 from dataclasses import replace
-from datetime import datetime, time
+from datetime import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.ml import features
 from tickloom.ml.features import INDICATOR_INPUTS, from_cut_on, known_before
-from tickloom.ml.linear import LinearModel, fit_least_squares, fit_logistic
-from tickloom.models.indicators import LONG_HORIZON, SHORT_HORIZON
+from tickloom.ml.linear import (
+    LinearModel,
+    discriminant_weights,
+    fit_least_squares,
+    fit_logistic,
+    moment_sums,
+    to_probability,
+)
+from tickloom.models.indicators import LONG_HORIZON, SHORT_HORIZON, TOLERANCE
 from tickloom.models.status import INDICATORS, status_by_asset
 from tickloom.operators.latest import keep_latest
+from tickloom.operators.literals import literal_table
 from tickloom.schemas import FACT_INDICATORS
 from tickloom.sources.scratch import materialize
 
@@ -67,23 +76,40 @@ def forecast_price(intraday: DataFrame, cut: datetime) -> DataFrame:
 
 
 def walk_forward(intraday: DataFrame) -> DataFrame:
-    """Score each week's labelled rows with a model that knows only what preceded the week."""
+    """Score each week's labelled rows with a model that knows only what preceded the week.
+
+    One pass sums the rows' moments by the week in which their label became known. Those add up to
+    each week's training set, so the number of passes does not grow with the weeks.
+    """
+    known_at = F.col("event_time") + F.lit(SHORT_HORIZON + TOLERANCE)
     facts = materialize(
-        intraday.where(F.isnotnull(DIRECTION))
-        .select("fact_sk", "event_time", DIRECTION, *FACT_INDICATORS)
-        .withColumn("week_start", F.trunc("event_time", "week"))
-    )
-    by_week = [F.lit(None).cast("struct<training_rows: bigint, prob_up: double>")]
-    for (week,) in facts.select("week_start").distinct().collect():
-        model = fit_direction(facts, datetime.combine(week, time()))
-        outcome = F.struct(
-            F.lit(model.training_rows).alias("training_rows"), model.probability().alias("prob_up")
+        intraday.where(F.isnotnull(DIRECTION)).select(
+            "fact_sk",
+            DIRECTION,
+            F.array(F.lit(1.0), *map(F.expr, INDICATOR_INPUTS)).alias("inputs"),
+            F.unix_date(F.trunc("event_time", "week")).alias("week"),
+            F.unix_date(F.trunc(known_at, "week")).alias("known_in"),
         )
-        by_week.append(F.when(F.col("week_start") == week, outcome))
-    return (
-        facts.withColumn("scored", F.coalesce(*by_week))
-        .select("fact_sk", "week_start", DIRECTION, "scored.*")
-        .where("training_rows > 0")
+    )
+    size = len(INDICATOR_INPUTS) + 1
+    sums = facts.groupBy("week", "known_in", DIRECTION).agg(moment_sums("inputs", size)).collect()
+    unused = sorted(sums, key=lambda row: -row.known_in)
+    moments, models = np.zeros((2, size, size)), []
+    for week in sorted({row.week for row in sums}):
+        while unused and unused[-1].known_in < week:
+            row = unused.pop()
+            moments[row[DIRECTION]] += row.moments
+        if training_rows := int(moments[:, 0, 0].sum()):
+            models.append((week, training_rows, discriminant_weights(moments)))
+    layout = {"week": "int", "training_rows": "bigint", "weights": "array<double>"}
+    weekly = F.broadcast(literal_table(facts.sparkSession, models, layout))
+    log_odds = F.expr(" + ".join(f"weights[{i}] * inputs[{i}]" for i in range(size)))
+    return facts.join(weekly, "week").select(
+        "fact_sk",
+        F.date_from_unix_date("week").alias("week_start"),
+        DIRECTION,
+        "training_rows",
+        to_probability(log_odds).alias("prob_up"),
     )
 
 

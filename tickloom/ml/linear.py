@@ -1,9 +1,10 @@
-"""Linear models: fitted by Spark ML, and applied as plain column expressions."""
+"""Linear models: fitted by Spark ML or from summed moments, and applied as plain column expressions."""
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vector
 from pyspark.ml.regression import LinearRegression
@@ -34,7 +35,39 @@ class LinearModel:
 
     def probability(self) -> Column:
         """The score read as log odds."""
-        return 1 / (1 + F.exp(-self.score(MAX_LOG_ODDS)))
+        return to_probability(self.score(MAX_LOG_ODDS))
+
+
+def to_probability(log_odds: Column) -> Column:
+    """Log odds as a probability strictly between 0 and 1."""
+    bounded = F.greatest(F.least(log_odds, F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))
+    return 1 / (1 + F.exp(-bounded))
+
+
+def moment_sums(inputs: str, size: int) -> Column:
+    """The aggregate ``moments``: the summed products of an array that begins with a constant 1."""
+    rows = (
+        ", ".join(f"sum({inputs}[{min(i, j)}] * {inputs}[{max(i, j)}])" for j in range(size))
+        for i in range(size)
+    )
+    return F.expr(f"array({', '.join(f'array({row})' for row in rows)}) AS moments")
+
+
+def discriminant_weights(moments: np.ndarray) -> list[float]:
+    """Intercept and weights of the log odds, by linear discriminant analysis.
+
+    ``moments`` holds the ``moment_sums`` of label 0 and of label 1. Unless both labels occur, the
+    model is their smoothed share.
+    """
+    counts = moments[:, 0, 0]
+    log_odds = math.log((counts[1] + 1) / (counts[0] + 1))
+    if not counts.all():
+        return [log_odds, *[0.0] * (moments.shape[1] - 1)]
+    means = moments[:, 0, 1:] / counts[:, None]
+    scatter = moments[:, 1:, 1:].sum(axis=0) - (counts * means.T) @ means
+    covariance = (scatter + PRIOR_ROWS * np.eye(len(scatter))) / (counts.sum() + PRIOR_ROWS)
+    weights = np.linalg.solve(covariance, means[1] - means[0])
+    return [log_odds - float(weights @ means.mean(axis=0)), *weights.tolist()]
 
 
 def fit_logistic(rows: DataFrame, inputs: Sequence[str], label: str) -> LinearModel:
