@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import pct_change, pct_change_sql
-from tickloom.functions.signals import CONFIRMED_BUY, SELL, TAKE_PROFIT, Z_SCORE_NOISE
+from tickloom.functions.signals import CONFIRMED_BUY, SELL, TAKE_PROFIT
 from tickloom.functions.statistics import correlation
 from tickloom.operators.literals import literal_array, literal_table
 from tickloom.operators.median import exact_median
@@ -93,15 +93,15 @@ def sweep_limits(
     """For each pair of limits, how often it fired and how often the price then turned."""
     rows = labelled_signals.where("price_usd IS NOT NULL AND target_price_next_6h IS NOT NULL")
     loosest = min(abs(z_limit) for _, _, z_limit in grid)
-    fires = f"""
+    fires = """
         if(side = 'peak',
-           rsi_24h >= rsi_limit AND z_score_24h >= z_limit - {Z_SCORE_NOISE},
-           rsi_24h <= rsi_limit AND z_score_24h <= z_limit + {Z_SCORE_NOISE})"""
+           rsi_24h >= rsi_limit AND z_score_24h >= z_limit,
+           rsi_24h <= rsi_limit AND z_score_24h <= z_limit)"""
     per_asset = (
         rows.selectExpr(
             "asset_id", "rsi_24h", "z_score_24h", "sign(target_price_next_6h - price_usd) AS turn"
         )
-        .where(f"abs(z_score_24h) >= {loosest - Z_SCORE_NOISE}")
+        .where(f"abs(z_score_24h) >= {loosest}")
         .select("*", F.inline(literal_array(grid, _LIMITS)))
         .where(fires)
         .groupBy(*_LIMITS, "asset_id")

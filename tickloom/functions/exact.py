@@ -56,6 +56,13 @@ def to_double(digits: Sequence[str], bits: int) -> str:
     return f"({upper} * {1 << bits}D + double({_low(lowest, bits)}))"
 
 
+def to_decimal(digits: Sequence[str], bits: int) -> str:
+    """The exact value of some digits, which must be known to have fewer than 38 decimal ones."""
+    lowest, *higher = digits
+    whole = f"CAST({lowest} AS decimal(38,0))"
+    return f"({to_decimal(higher, bits)} * {1 << bits}L + {whole})" if higher else whole
+
+
 def _low(digit: str, bits: int) -> str:
     return f"({digit} & {(1 << bits) - 1}L)"
 

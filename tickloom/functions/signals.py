@@ -17,9 +17,6 @@ NO_DATA = "NO_DATA"
 ACTIONABLE = (TAKE_PROFIT, STATISTICAL_FLOOR, CONFIRMED_BUY, SELL)
 SIGNALS = (*ACTIONABLE, OVERBOUGHT, OVERSOLD, NEUTRAL)
 
-# A z-score that lies exactly on a limit can miss it by the last bits of a double.
-Z_SCORE_NOISE = 1e-13
-
 # Has the sign of a single price minus its moving average, a null counting as zero. The sign of
 # the z-score comes from exact integers, so it holds even where the two are equal as doubles.
 TICK_TREND = "if(price_usd IS NULL, -coalesce(ma_24h_usd, 0), z_score_24h)"
@@ -49,7 +46,7 @@ def classify(
 
     ``trend`` is positive where the price is above its moving average and negative below it.
     """
-    extreme = limits.extreme_z - Z_SCORE_NOISE
+    extreme = limits.extreme_z
     return F.expr(f"""
         CASE WHEN {rsi} IS NULL THEN '{NO_DATA}'
              WHEN {rsi} >= {limits.overbought_rsi} AND {z_score} >= {extreme} THEN '{TAKE_PROFIT}'

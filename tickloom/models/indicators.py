@@ -28,6 +28,8 @@ from tickloom.schemas import VOLUME
 SHORT_HORIZON = 6 * HOUR
 LONG_HORIZON = DAY
 TOLERANCE = 30 * MINUTE
+# A bound on the relative error of an indicator, from the few roundings on its way to a double.
+ROUNDING_ERROR = 2e-15
 
 
 def _tag(span: timedelta) -> str:
@@ -65,6 +67,9 @@ def _moments(span: timedelta) -> Feature:
     s_plus_e = exact.unpair([f"({a} + {b})" for a, b in zip(s, e)], bits, count)
     shift = _named(f"shift_{tag}", exact.multiply(exact.split(centre, bits, count), s_plus_e))
     moved_q = [f"({a} - {b})" for a, b in zip(q, exact.pair_up([*shift], bits))]
+    exact_e = exact.to_decimal([*e], wide)
+    exact_lead = f"({exact.to_decimal([n], wide)} * (price_units - {centre}) - {exact_e})"
+    exact_spread = f"({n} * {exact.to_decimal(moved_q, wide)} - {exact_e} * {exact_e})"
     return Feature(
         lookback=span,
         inputs={"price_units": f"nvl({price_units_sql('price_usd')}, 0L)", **x},
@@ -75,15 +80,36 @@ def _moments(span: timedelta) -> Feature:
             **e,
             **shift,
             excess: exact.to_double([*e], wide),
-            f"own_{spread}": f"{n} * {exact.to_double(moved_q, wide)} - {excess} * {excess}",
+            spread: f"{n} * {exact.to_double(moved_q, wide)} - {excess} * {excess}",
             lead: f"{n} * double(price_units - {centre}) - {excess}",
+            f"distance_{tag}": f"""
+                CASE WHEN {spread} = 0 THEN 0D WHEN price_usd IS NOT NULL
+                     THEN sqrt({lead} * {lead} * ({n} - 1) / ({n} * {spread})) END""",
+            f"own_z_{tag}": _z_score(tag, exact_lead, exact_spread),
         },
         # This hands each row its own value. Spark pushes no filter below a window, and a filter on
         # the z-score that got there would repeat all of the arithmetic above many times over.
-        second_pass={spread: up_to(f"last(own_{spread})")},
+        second_pass={f"z_{tag}": up_to(f"last(own_z_{tag})")},
     )
 
 
+def _z_score(tag: str, lead: str, spread: str) -> str:
+    """The z-score, as a double that is on the true side of every limit with one decimal.
+
+    Where rounding could decide that side, ``lead``^2 (n - 1) is compared with limit^2 n ``spread``
+    in exact integers. Only if those outgrow 37 digits does so near a miss count as a hit.
+    """
+    n, distance = f"price_count_{tag}", f"distance_{tag}"
+    tenths = f"rint(10 * {distance})"
+    limit, squared = f"({tenths} / 10)", f"bigint({tenths} * {tenths})"
+    return f"""
+        if(lead_{tag} < 0 AND {distance} > 0, -1D, 1D) *
+        CASE WHEN abs({distance} - {limit}) >= {ROUNDING_ERROR}D * {distance} THEN {distance}
+             WHEN {distance} IS NULL OR {squared} * {n} * spread_{tag} >= 1e37 THEN {limit}
+             WHEN {lead} * {lead} * (100 * ({n} - 1)) >= {spread} * ({squared} * {n}) THEN {limit}
+             ELSE {limit} * {1 - 2**-52}D END"""
+
+
 def rolling_stats(span: timedelta = DAY) -> Feature:
     """Count, mean, sample deviation and z-score of the prices in the trailing ``span``.
 
@@ -100,10 +126,7 @@ def rolling_stats(span: timedelta = DAY) -> Feature:
         f"stddev_{tag}_usd": f"""
             CASE WHEN {n} > 1 THEN sqrt({spread} / ({n} * ({n} - 1))) / {UNITS_PER_USD}D
                  WHEN {n} = 1 THEN 0D END""",
-        f"z_score_{tag}": f"""
-            CASE WHEN {spread} = 0 THEN 0D
-                 WHEN price_usd IS NOT NULL
-                 THEN sign({lead}) * sqrt({lead} * {lead} * ({n} - 1) / ({n} * {spread})) END""",
+        f"z_score_{tag}": f"z_{tag}",
     }
     return replace(_moments(span), outputs=outputs)
 
