@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.catalog import ready_made_queries
 from tickloom.functions.times import instant
-from tickloom.ingest import compaction, silver
+from tickloom.ingest import archive, compaction, silver
 from tickloom.models import status
 from tickloom.plans import build, incremental, publishing
 from tickloom.quality.checks import is_bad_tick
 from tickloom.quality.freshness import freshness
 from tickloom.session import create_session
+from tickloom.sources import files
 from tickloom.sources.lakehouse import Lakehouse
-from tickloom.sources.raw import read_document_files
 
 CHECK_FAILED = 1
 
@@ -43,18 +43,29 @@ def _ingest(options: argparse.Namespace) -> DataFrame:
     return silver.ingest_responses(responses, lake, options.run_time).groupBy("status").count()
 
 
-def _backfill(options: argparse.Namespace) -> DataFrame:
-    """Load an archive with one JSON file per snapshot into silver."""
+def _load(options: argparse.Namespace) -> DataFrame:
+    """Copy flat Parquet ticks into silver. Loading a folder again replaces its rows."""
     lake = _lake(options, may_be_new=True)
-    archive = read_document_files(lake.spark, options.documents)
-    silver.backfill(lake.silver, archive, options.run_time)
-    return archive.selectExpr("count(snapshot_id) AS snapshots")
+    ticks = publishing.read_ticks(lake.spark, [options.ticks])
+    silver.load_ticks(lake.silver, ticks, load_id=files.qualified(lake.spark, options.ticks))
+    return ticks.selectExpr("count(*) AS ticks")
+
+
+def _backfill(options: argparse.Namespace) -> DataFrame:
+    """Load an archive with one JSON file per snapshot, and list its files, the unloaded first."""
+    report = archive.load_archive(_lake(options, may_be_new=True), options.documents, options.run_time)
+    return report.orderBy(F.col("status") == archive.LOADED, "path").select("status", "path")
 
 
 def _build(options: argparse.Namespace) -> DataFrame:
-    """Build or refresh the star schema from silver, and run its checks."""
-    lake = _lake(options)
-    ticks = lake.silver.read()
+    """Build or refresh the star schema and the signals, and run the checks."""
+    lake = _lake(options, may_be_new=True)
+    if options.ticks:
+        ticks = publishing.mount_ticks(lake.spark, options.ticks)
+    elif lake.silver.exists():
+        ticks = lake.silver.read()
+    else:
+        raise SystemExit(f"No ticks have been loaded into {lake.root}; name some with --ticks")
     if options.bad_ticks == "stop":
         return build.build_if_source_passes(
             ticks, lake, options.run_time, full_refresh=options.full_refresh
@@ -99,7 +110,7 @@ def _status(options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(options: argparse.Namespace) -> DataFrame:
-    """Run a statement over the views silver_ticks, silver_prices, gold_intraday and so on."""
+    """Run a statement over the views silver_ticks, gold_intraday, gold_signals and so on."""
     lake = _lake(options)
     publishing.mount(lake)
     return lake.spark.sql(options.statement)
@@ -119,7 +130,7 @@ def _query(options: argparse.Namespace) -> DataFrame:
 
 def _lake(options: argparse.Namespace, may_be_new: bool = False) -> Lakehouse:
     lake = Lakehouse(create_session(), options.lake)
-    if not (may_be_new or lake.silver.exists()):
+    if not (may_be_new or lake.silver.exists() or lake.history.exists()):
         raise SystemExit(f"No ticks have been loaded into {lake.root}")
     return lake
 
@@ -152,8 +163,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("ingest", _ingest, timed).add_argument("responses", help="responses as Parquet")
+    command("load", _load, located).add_argument("ticks", help="flat ticks as Parquet")
     command("backfill", _backfill, timed).add_argument("documents", help="the archive's folder")
     builds = command("build", _build, timed, fails_if="status IN ('fail', 'failed')")
+    builds.add_argument("--ticks", nargs="+", help="Parquet ticks to read in place of silver")
     builds.add_argument("--full-refresh", action="store_true", help="rebuild the feature fact")
     builds.add_argument(
         "--bad-ticks",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.functions.times import UNKNOWN_DAY
 from tickloom.ingest import compaction, envelopes, silver
-from tickloom.ingest.responses import land_responses
+from tickloom.ingest.responses import land_responses, landed_days
 from tickloom.sources.inputs import read_input
 from tickloom.sources.lakehouse import Lakehouse, in_time_range
 from tickloom.sources.raw import day_path
@@ -22,12 +22,12 @@ def land_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the valid responses, and tell for each snapshot what became of it."""
     raw = Lakehouse.in_scratch_space(spark).raw
     receipts = land_responses(read_input(spark, data_dir, "feed_responses"), raw)
-    stored = raw.read().select(
+    stored = raw.read(all_plain=all(landed_days(receipts).values())).select(
         "snapshot_id",
         F.format_string(day_path("%s", "%s", "%s"), *schemas.DAY_FOLDERS).alias("day_folder"),
         F.zeroifnull(F.array_size("data")).alias("asset_count"),
     )
-    return receipts.drop(*schemas.DAY_FOLDERS).join(stored, "snapshot_id", "left")
+    return receipts.drop("is_plain", *schemas.DAY_FOLDERS).join(stored, "snapshot_id", "left")
 
 
 def raw_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

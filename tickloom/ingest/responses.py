@@ -1,58 +1,99 @@
 """Validating the feed's responses and landing the good ones in the raw zone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.times import day_folders, epoch_to_time
+from tickloom.sources.documents import reread
 from tickloom.sources.raw import RawZone
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, materialize_with
 from tickloom.sources.tables import Partition
 
 LANDED = "landed"
+# Spark's parser stops at 1,000 digits or levels, and at larger sizes of names and strings.
+SMALLEST_PARSER_LIMIT = 1000
+
+
+def parse_bodies(rows: DataFrame) -> DataFrame:
+    """Add each ``body`` as the variant ``document``; null unless Spark reads one whole object.
+
+    ``event_time`` is the document's timestamp, if that is a plain integer epoch in range.
+    """
+    # The parser stops after one value and overlooks what follows. So the body is parsed inside an
+    # array that ends with its own hash, which only comes second if the body is one whole value.
+    parsed = rows.selectExpr(
+        "*",
+        "xxhash64(body) AS seal",
+        "try_parse_json(concat('[', body, ',', seal, ']')) AS sealed",
+        r"""if(try_variant_get(sealed, '$[1]', 'bigint') = seal AND body RLIKE r'\A\s*\{',
+               variant_get(sealed, '$[0]'), NULL) AS document""",
+        "variant_get(document, '$.timestamp') AS stamp",
+        "if(schema_of_variant(stamp) = 'BIGINT', try_cast(stamp AS bigint), NULL) AS epoch",
+    )
+    return parsed.select(*rows.columns, "document", epoch_to_time("epoch").alias("event_time"))
+
+
+def may_exceed_limits() -> Column:
+    """True for a refused body that is closed like an object and long enough to hit a limit."""
+    return F.expr(rf"""
+        document IS NULL AND nvl(octet_length(body), 0) > {SMALLEST_PARSER_LIMIT}
+        AND btrim(body, ' \t\r\n') LIKE '{{%}}'""")
+
+
+def reread_bodies(rows: DataFrame) -> DataFrame:
+    """Add the ``reading`` of each ``body`` without those limits, and take the time from it."""
+    read = rows.withColumn("reading", reread(rows.sparkSession, "body"))
+    return read.withColumn("event_time", epoch_to_time("reading.timestamp"))
+
+
+def document_status(is_object: Column) -> Column:
+    """'bad_json', 'bad_timestamp', or null for a document that can be loaded."""
+    return F.when(~is_object, "bad_json").when(F.isnull("event_time"), "bad_timestamp")
+
+
+def distinct_bodies(responses: DataFrame) -> DataFrame:
+    """One row per snapshot, since its deliveries are copies. An HTTP error has no ``body``."""
+    return responses.selectExpr(
+        "snapshot_id",
+        "http_status BETWEEN 400 AND 599 AS http_error",
+        "if(http_error, NULL, body) AS body",
+    ).dropDuplicates(["snapshot_id"])
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
-    """One row per snapshot, with its ``status``, ``event_time`` and its ``data`` as a variant.
+    """One materialized row per snapshot: ``body``, ``status``, ``event_time`` and ``is_plain``.
 
     The status is the first that applies of 'http_error', 'bad_json' (not exactly one valid JSON
     object), 'bad_timestamp' (no plain integer epoch in range) and 'landed'. Only a landed
-    response has an event time. Deliveries with the same ``snapshot_id`` are copies.
+    response has an event time. A plain document is one that Spark's own reader can take.
     """
-    # The parser stops after one value and overlooks what follows. So the body is parsed inside an
-    # array that ends with its own hash, which only comes second if the body is one whole value.
-    return (
-        responses.select("snapshot_id", "http_status", "body")
-        .dropDuplicates(["snapshot_id"])
-        .selectExpr(
-            "*",
-            "xxhash64(body) AS seal",
-            "try_parse_json(concat('[', body, ',', seal, ']')) AS sealed",
-            "try_variant_get(sealed, '$[1]', 'bigint') <=> seal AS is_json",
-            "variant_get(sealed, '$[0].timestamp') AS stamp",
-            "if(schema_of_variant(stamp) = 'BIGINT', try_cast(stamp AS bigint), NULL) AS epoch",
-        )
-        .withColumn("event_time", epoch_to_time("epoch"))
-        .selectExpr(
-            "snapshot_id",
-            "body",
-            "variant_get(sealed, '$[0].data') AS data",
-            rf"""CASE WHEN http_status BETWEEN 400 AND 599 THEN 'http_error'
-                      WHEN NOT is_json OR body NOT RLIKE r'\A\s*\{{' THEN 'bad_json'
-                      WHEN event_time IS NULL THEN 'bad_timestamp'
-                      ELSE '{LANDED}' END AS status""",
-            f"if(status = '{LANDED}', event_time, NULL) AS event_time",
-        )
+    only_objects = F.expr("""
+        nvl(forall(try_variant_get(document, '$.data', 'array<map<string, variant>>'),
+                   fields -> fields IS NOT NULL), true)""")
+    checked, found = materialize_with(
+        parse_bodies(distinct_bodies(responses))
+        .withColumn("is_object", F.isnotnull("document"))
+        .withColumns({"is_plain": F.col("is_object") & only_objects, "retry": may_exceed_limits()})
+        .drop("document"),
+        retries=F.count_if("retry"),
     )
+    if found["retries"]:
+        retried = reread_bodies(checked.where("retry"))
+        retried = retried.withColumn("is_object", F.isnotnull("reading")).drop("reading")
+        checked = checked.where("NOT retry").unionByName(materialize(retried))
+    failure = F.when(F.col("http_error"), "http_error")
+    status = F.coalesce(failure, document_status(F.col("is_object")), F.lit(LANDED))
+    return checked.select("snapshot_id", "body", status.alias("status"), "event_time", "is_plain")
 
 
 def land_responses(responses: DataFrame, raw: RawZone) -> DataFrame:
     """Store the valid documents that ``raw`` lacks, under the day of their own timestamp.
 
-    Returns a receipt for every snapshot: ``snapshot_id``, ``status``, ``event_time`` and the day
-    folder columns. A document that was there already counts as landed.
+    Returns a receipt for every snapshot: ``snapshot_id``, ``status``, ``event_time``, ``is_plain``
+    and the day folder columns. A document that was there already counts as landed.
     """
-    checked = materialize(validate_responses(responses).drop("data").withColumns(day_folders()))
+    checked = validate_responses(responses).withColumns(day_folders())
     documents = accepted(checked)
     if raw.exists():
         stored = raw.snapshot_ids(landed_days(checked))
@@ -66,7 +107,7 @@ def accepted(receipts: DataFrame) -> DataFrame:
     return receipts.where(F.col("status") == LANDED)
 
 
-def landed_days(receipts: DataFrame) -> list[Partition]:
-    """The day folders that hold the landed snapshots."""
-    days = accepted(receipts).select(*schemas.DAY_FOLDERS).distinct()
-    return sorted(tuple(day) for day in days.collect())
+def landed_days(receipts: DataFrame) -> dict[Partition, bool]:
+    """The day folders that hold the landed snapshots, and whether all of those there are plain."""
+    days = accepted(receipts).groupBy(*schemas.DAY_FOLDERS).agg(F.bool_and("is_plain"))
+    return {tuple(day): all_plain for *day, all_plain in days.collect()}

@@ -11,20 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import day_folders, epoch_to_time
-from tickloom.ingest.envelopes import normalize
+from tickloom.ingest.envelopes import normalize, unranked_ticks
 from tickloom.ingest.responses import accepted, land_responses, landed_days
-from tickloom.operators.skew import broadcast_if_small, join_lookup
+from tickloom.operators.skew import join_lookup, measure
+from tickloom.schemas import MOMENTS
 from tickloom.sources.lakehouse import Lakehouse
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Partition, Table
 
 
-def load_ticks(silver: Table, ticks: DataFrame, load_id: str) -> None:
-    """Add flat ticks under the day of their event time. A repeat is known by its ``load_id``."""
+def load_ticks(
+    silver: Table, ticks: DataFrame, load_id: str, folders: Collection[Partition] = ()
+) -> None:
+    """Add flat ticks under the day of their event time. A repeat is known by its ``load_id``.
+
+    A caller that knows the ticks' day ``folders`` can spare the pass that finds them.
+    """
     rows = ticks.withColumns({"load_id": F.lit(load_id), **day_folders()})
     if silver.exists():
         from_this_load = F.col("load_id").eqNullSafe(load_id)
-        earlier = silver.read(silver.partitions_of(rows)).where(from_this_load)
+        earlier = silver.read(folders or silver.partitions_of(rows)).where(from_this_load)
         if days := silver.partitions_of(earlier):
             silver.replace_partitions(silver.read(days).where(~from_this_load), days)
     silver.append(rows)
@@ -36,7 +42,7 @@ def remove_snapshots(
     """Take out all rows of some snapshots, looking for them under ``days`` or everywhere."""
     if not silver.exists():
         return
-    ids = materialize(snapshots.select("snapshot_id"))
+    ids = measure(snapshots.select("snapshot_id"))
     stored = join_lookup(silver.read(days), ids, ["snapshot_id"], "left_semi")
     if touched := silver.partitions_of(stored):
         others = join_lookup(silver.read(touched), ids, ["snapshot_id"], "left_anti")
@@ -49,6 +55,19 @@ def backfill(silver: Table, envelopes: DataFrame, run_time: datetime | None = No
     silver.append(normalize(envelopes, run_time).withColumns(day_folders()))
 
 
+def backfill_lake(lake: Lakehouse, envelopes: DataFrame, run_time: datetime | None = None) -> None:
+    """Backfill silver, and leave the next build a list of the ticks that came and went.
+
+    The list is written first, so that a crash cannot lose track of a removed tick.
+    """
+    if lake.intraday.exists():
+        ids = envelopes.select("snapshot_id")
+        replaced = join_lookup(lake.silver.read(), ids, ["snapshot_id"], "left_semi")
+        moments = replaced.select(*MOMENTS).union(unranked_ticks(envelopes).select(*MOMENTS))
+        lake.pending_repairs.append(moments)
+    backfill(lake.silver, envelopes, run_time)
+
+
 def load_landed(silver: Table, envelopes: DataFrame, run_time: datetime | None = None) -> None:
     """Load envelopes from the raw zone, each into the day folder that it came from.
 
@@ -66,7 +85,7 @@ def ingest_responses(
 ) -> DataFrame:
     """Land responses, load them from the raw zone into silver, and return their receipts."""
     receipts = land_responses(responses, lake.raw)
-    wanted = broadcast_if_small(accepted(receipts).select("snapshot_id"))
-    envelopes = lake.raw.read(landed_days(receipts)).join(wanted, "snapshot_id", "left_semi")
-    load_landed(lake.silver, envelopes, run_time)
+    wanted, days = measure(accepted(receipts).select("snapshot_id")), landed_days(receipts)
+    landed = lake.raw.read(days, all_plain=all(days.values()))
+    load_landed(lake.silver, landed.join(wanted.hinted(), "snapshot_id", "left_semi"), run_time)
     return receipts

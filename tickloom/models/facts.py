@@ -10,7 +10,7 @@ from tickloom.functions.keys import is_keyed, price_key
 from tickloom.functions.times import WEEK, date_key, instant, time_block, time_features
 from tickloom.models.history import attach_current, open_asset_ids
 from tickloom.models.indicators import FACT_FEATURES, LOOKBACK
-from tickloom.models.scope import ticks_behind_newest
+from tickloom.models.scope import newest_prices, ticks_behind_newest
 from tickloom.models.staging import price_series
 from tickloom.models.status import newest_per_version
 from tickloom.operators.latest import keep_latest
@@ -30,10 +30,17 @@ def latest_prices(
     )
 
 
-def last_prices_of_versions(intraday: DataFrame, history: DataFrame) -> DataFrame:
-    """Input for ``latest_prices`` from a complete feature fact, which spares staging again."""
-    newest = keep_latest(intraday.select("asset_sk", "event_time", "price_usd"), ["asset_sk"])
-    return newest.join(history.select("asset_sk", "asset_id"), "asset_sk")
+def latest_prices_from_ticks(
+    ticks: DataFrame, history: DataFrame, run_time: datetime | None = None
+) -> DataFrame:
+    """The same fact straight from ticks, of which only each asset's last second is staged."""
+    return latest_prices(newest_prices(ticks, open_asset_ids(history)), history, run_time)
+
+
+def last_prices_of_versions(newest: DataFrame, history: DataFrame) -> DataFrame:
+    """Input for ``latest_prices`` from a complete fact's ``newest_per_version``, without staging."""
+    prices = newest.select("asset_sk", "event_time", "price_usd")
+    return prices.join(history.select("asset_sk", "asset_id"), "asset_sk")
 
 
 def linked_features(ticks: DataFrame, history: DataFrame, carried: Sequence[str] = ()) -> DataFrame:

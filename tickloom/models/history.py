@@ -1,9 +1,10 @@
 """The type-2 history of asset metadata, and the ways in which facts link to it."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
@@ -12,7 +13,7 @@ from tickloom.functions.times import WEEK, instant
 from tickloom.operators.asof import as_of_join, with_next_mark
 from tickloom.operators.intervals import timeline
 from tickloom.operators.latest import keep_latest
-from tickloom.operators.skew import join_lookup
+from tickloom.operators.skew import join_lookup, measure
 from tickloom.schemas import TRACKED
 from tickloom.sources.scratch import materialize
 
@@ -36,33 +37,55 @@ def newest_sightings(ticks: DataFrame) -> DataFrame:
 
 def newest_metadata(ticks: DataFrame) -> DataFrame:
     """Each asset's newest symbol, name and explorer, and when that tick was loaded."""
-    return newest_sightings(ticks).selectExpr("asset_id", *TRACKED, "processed_at AS updated_at")
+    return metadata_of(newest_sightings(ticks))
+
+
+def metadata_of(newest: DataFrame) -> DataFrame:
+    """The rows of ``newest_sightings`` as input for ``scd2_apply``."""
+    return newest.selectExpr("asset_id", *TRACKED, "processed_at AS updated_at")
 
 
 def scd2_apply(
-    history: DataFrame, latest: DataFrame, run_time: datetime, tracked: Collection[str] = TRACKED
+    history: DataFrame,
+    latest: DataFrame,
+    run_time: datetime,
+    tracked: Collection[str] = TRACKED,
+    *,
+    guarded: bool = False,
 ) -> DataFrame:
     """The history after a run that saw ``latest``, one row per asset.
 
     An open version whose tracked values differ is closed at ``run_time``, and an asset that is
     then without an open version gets one. Vanished assets stay open and no row is removed.
     Applying the same rows again changes nothing.
+
+    A ``guarded`` run may also be repeated with other rows: a version that it opened itself is
+    replaced under its key, not closed. It fails rather than close a version before its start.
     """
-    latest = materialize(latest)
-    values = F.struct(*(blank_to_null(name).alias(name) for name in tracked))
-    seen = latest.select("asset_id", values.alias("seen"))
-    closed_at = F.when(F.col("seen") != values, instant(run_time))
-    carried = (
-        join_lookup(history, seen, ["asset_id"], "left")
-        .withColumn("valid_to", F.coalesce("valid_to", closed_at))
-        .select(*history.columns)
-    )
+    newest = measure(latest.withColumn("seen", _tracked_values(tracked)), ["asset_id", "seen"])
+    seen = replace(newest, rows=newest.rows.select("asset_id", "seen"))
+    ends = F.isnull("valid_to") & (F.col("seen") != _tracked_values(tracked))
+    compared = join_lookup(history, seen, ["asset_id"], "left")
+    compared = compared.withColumn("closed_at", F.when(ends, instant(run_time)))
+    closed_at = F.col("closed_at")
+    if guarded:
+        compared = compared.where(~F.col("asset_sk").eqNullSafe(version_key(time="closed_at")))
+        problem = F.concat(F.lit("The run time precedes the open version of "), "asset_id")
+        closed_at = F.when(closed_at < F.col("valid_from"), F.raise_error(problem)).otherwise(closed_at)
+    carried = compared.withColumn("valid_to", F.coalesce("valid_to", closed_at))
     opened = (
-        latest.join(open_asset_ids(carried), "asset_id", "left_anti")
+        newest.rows.join(open_asset_ids(carried), "asset_id", "left_anti")
         .withColumn("valid_from", instant(run_time))
         .withColumn("asset_sk", version_key())
     )
-    return carried.unionByName(opened, allowMissingColumns=True)
+    return carried.unionByName(opened, allowMissingColumns=True).drop("seen", "closed_at")
+
+
+def would_change(history: DataFrame, latest: DataFrame) -> bool:
+    """Whether ``scd2_apply`` would close or open any version."""
+    stored = _open_versions(history).select("asset_id", _tracked_values(TRACKED).alias("stored"))
+    compared = latest.join(stored, "asset_id", "left")
+    return not compared.where(~F.col("stored").eqNullSafe(_tracked_values(TRACKED))).isEmpty()
 
 
 def asset_versions(history: DataFrame) -> DataFrame:
@@ -75,12 +98,12 @@ def open_asset_ids(history: DataFrame) -> DataFrame:
     return _open_versions(history).select("asset_id").distinct()
 
 
-def attach_current(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the ``asset_sk`` of each asset's open version to a table with few rows per asset.
+def attach_current(rows: DataFrame, history: DataFrame, *columns: str) -> DataFrame:
+    """Add ``asset_sk`` and ``columns`` of the open version to a table with few rows per asset.
 
     Of several open versions the latest counts, so no row is doubled. Other assets are dropped.
     """
-    versions = _open_versions(history).select("asset_id", "valid_from", "asset_sk")
+    versions = _open_versions(history).select("asset_id", "valid_from", "asset_sk", *columns)
     current = keep_latest(versions, ["asset_id"], ["valid_from", "asset_sk"]).drop("valid_from")
     return rows.join(current, "asset_id")
 
@@ -127,5 +150,9 @@ def replay_history(ticks: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def _tracked_values(tracked: Collection[str]) -> Column:
+    return F.struct(*(blank_to_null(name).alias(name) for name in tracked))
+
+
 def _open_versions(history: DataFrame) -> DataFrame:
     return history.where("valid_to IS NULL AND asset_id IS NOT NULL")

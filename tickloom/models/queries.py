@@ -136,7 +136,7 @@ def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_prices_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact of each current asset's newest price."""
     stored = read_input(spark, data_dir, "asset_history")
-    latest = facts.latest_prices(input_prices(spark, data_dir), stored)
+    latest = facts.latest_prices_from_ticks(read_input(spark, data_dir, "ticks"), stored)
     return _rebuilt(Lakehouse.in_scratch_space(spark).latest_prices, latest)
 
 

@@ -5,17 +5,19 @@ A scope has one row per lower-cased ``asset_key`` and ``epoch_day``, with the ``
 does, so the ticks that compete for a price are either all in it or all out of it.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.keys import is_keyed
-from tickloom.functions.times import DAY, EPOCH, LAST_EPOCH_IN_MILLIS, SECOND, instant
-from tickloom.models.staging import PRECEDENCE
-from tickloom.operators.skew import join_lookup
-from tickloom.sources.lakehouse import in_time_range
-from tickloom.sources.scratch import materialize
+from tickloom.functions.times import DAY, SECOND, instant
+from tickloom.models.staging import PRECEDENCE, price_series
+from tickloom.operators.skew import join_lookup, measure
+from tickloom.sources.lakehouse import in_time_range, on_days
+from tickloom.sources.scratch import materialize, materialize_with
 
 _DAY = DAY // SECOND
 _KEYS = ["asset_key", "epoch_day"]
@@ -28,86 +30,113 @@ def ticks_around(
 
     ``is_affected`` marks those whose own row can change. The others are only their context.
     """
-    points = _placed(arrivals.where(is_keyed())).selectExpr(
-        *_KEYS, "second AS first_second", "second AS last_second"
-    )
-    affected = _widened(_hull_per_day(points), before=lookahead, after=lookback)
-    needed = _widened(affected, before=lookback, after=lookahead)
-    scope = materialize(needed.join(affected.toDF(*_KEYS, "first_hit", "last_hit"), _KEYS, "left"))
+    points = _seconds_of(arrivals.where(is_keyed()))
+    reach = lookback + lookahead
+    needed = _by_day(points, before=reach, after=reach)
+    hit = _by_day(points, before=lookahead, after=lookback).toDF(*_KEYS, "first_hit", "last_hit")
+    scope = _hull_per_day(needed.unionByName(hit, allowMissingColumns=True))
     is_affected = "second BETWEEN first_hit AND last_hit AS is_affected"
     return materialize(_within(ticks, scope).selectExpr(*PRECEDENCE, is_affected))
 
 
-def ticks_behind_newest(
-    ticks: DataFrame, assets: DataFrame, lookback: timedelta, as_of: datetime | None = None
+def newest_prices(
+    ticks: DataFrame, assets: DataFrame | None = None, as_of: datetime | None = None
 ) -> DataFrame:
-    """The ticks needed for the newest staged price of each of the ``assets`` and its ``lookback``.
+    """The newest staged price of each exact id, or of those in ``assets``, without staging the rest.
 
-    That price is in the asset's last second if no other spelling gets that far, and if that
-    second's ticks end by ``as_of``. Otherwise it may be anywhere in the asset's series.
+    Only an id's last second is staged. If another spelling wins that second, or its price comes
+    after ``as_of``, the search for that id goes back a day, and then 32 times as far at each step.
     """
     if as_of is not None:
         ticks = in_time_range(ticks, end=as_of.replace(microsecond=0) + SECOND)
-    in_time = F.lit(True) if as_of is None else F.max("event_time") <= instant(as_of)
-    as_far = Window.partitionBy("asset_key").orderBy(F.desc("last_second"))
-    spans = (
+    in_time = F.lit(True) if as_of is None else F.col("event_time") <= instant(as_of)
+    pending = (
         ticks.where(is_keyed())
         .groupBy("asset_id")
         .agg(
-            F.expr("lower(asset_id) AS asset_key"),
-            F.expr("unix_seconds(min(event_time)) AS first_second"),
+            F.expr("unix_seconds(min(event_time)) AS earliest"),
             F.expr("unix_seconds(max(event_time)) AS last_second"),
-            in_time.alias("in_time"),
         )
-        .withColumn("is_settled", F.col("in_time") & (F.count("*").over(as_far) == 1))
-        .withColumn("first_second", F.expr("if(is_settled, last_second, first_second)"))
-        .join(assets, "asset_id", "left_semi")
     )
-    scope = materialize(_widened(spans, before=lookback, after=timedelta()))
-    return materialize(_within(ticks, scope).select(*PRECEDENCE))
-
-
-def _within(ticks: DataFrame, scope: DataFrame) -> DataFrame:
-    """The ticks in a scope. Files and folders outside its overall range are not read."""
-    bounds = scope.agg(F.min("first_second"), F.max("last_second") + 1).first()
-    start, end = (_moment(second) for second in bounds)
-    nearby = _placed(in_time_range(ticks, start, end))
-    return join_lookup(nearby, scope, _KEYS).where("second BETWEEN first_second AND last_second")
+    pending = materialize(pending if assets is None else pending.join(assets, "asset_id", "semi"))
+    found, reach = [], 0
+    while True:
+        spans = pending.selectExpr(
+            "*", "lower(asset_id) AS asset_key", f"greatest(earliest, last_second - {reach}L) AS first_second"
+        )
+        staged = price_series(_within(ticks, _hull_per_day(_by_day(spans)))).where(in_time)
+        prices = staged.selectExpr("asset_id", "struct(event_time, price_usd) AS price")
+        searched, counts = materialize_with(
+            spans.unionByName(prices, allowMissingColumns=True)
+            .groupBy("asset_id")
+            .agg(*(F.max(name).alias(name) for name in ("earliest", "first_second", "price")))
+            .selectExpr(
+                "*",
+                "(unix_seconds(price.event_time) >= first_second) IS TRUE AS is_found",
+                "NOT is_found AND earliest < first_second AS goes_on",
+            ),
+            open=F.count_if("goes_on"),
+        )
+        found.append(searched.where("is_found").select("asset_id", "price.*"))
+        if not counts["open"]:
+            return reduce(DataFrame.union, found)
+        pending = searched.where("goes_on").selectExpr(
+            "asset_id", "earliest", "first_second - 1 AS last_second"
+        )
+        reach = 32 * reach or _DAY
 
 
-def _moment(second: int | None) -> datetime | None:
-    """An epoch second as a time bound, or no bound if it is outside the feed's range."""
-    is_usable = second is not None and 0 <= 1000 * second <= LAST_EPOCH_IN_MILLIS
-    return EPOCH + second * SECOND if is_usable else None
+def ticks_behind_newest(
+    ticks: DataFrame,
+    assets: DataFrame,
+    lookback: timedelta,
+    as_of: datetime | None = None,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """The ticks needed for the newest staged price of each of the ``assets`` and its ``lookback``."""
+    spans = _by_day(_seconds_of(newest_prices(ticks, assets, as_of)), before=lookback)
+    return materialize(_within(ticks, _hull_per_day(spans)).select(*PRECEDENCE, *carried))
 
 
-def _placed(ticks: DataFrame) -> DataFrame:
-    return ticks.selectExpr(
-        *PRECEDENCE,
+def _within(ticks: DataFrame, scope: DataFrame) -> DataFrame:
+    """The ticks in a scope. Files and folders of days outside it are not read."""
+    lookup = measure(scope, days=F.collect_set("epoch_day"))
+    placed = on_days(ticks, lookup.figures["days"]).selectExpr(
+        "*",
         "lower(asset_id) AS asset_key",
         "unix_seconds(event_time) AS second",
         f"floor(second / {_DAY}) AS epoch_day",
     )
+    return join_lookup(placed, lookup, _KEYS).where("second BETWEEN first_second AND last_second")
+
+
+def _seconds_of(moments: DataFrame) -> DataFrame:
+    return moments.selectExpr(
+        "lower(asset_id) AS asset_key",
+        "unix_seconds(event_time) AS first_second",
+        "first_second AS last_second",
+    )
 
 
-def _widened(spans: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
-    """The scope that reaches further on both sides than ``spans``, which may be of any length."""
+def _by_day(
+    spans: DataFrame, before: timedelta = timedelta(), after: timedelta = timedelta()
+) -> DataFrame:
+    """Spans of any length, widened on both sides and cut at midnight."""
     days = f"explode(sequence(floor(opening / {_DAY}), floor(closing / {_DAY})))"
     pieces = spans.selectExpr(
         "asset_key",
         f"first_second - {before // SECOND} AS opening",
         f"last_second + {after // SECOND} AS closing",
     ).withColumn("epoch_day", F.expr(days))
-    return _hull_per_day(
-        pieces.selectExpr(
-            *_KEYS,
-            f"greatest(opening, epoch_day * {_DAY}) AS first_second",
-            f"least(closing, (epoch_day + 1) * {_DAY} - 1) AS last_second",
-        )
+    return pieces.selectExpr(
+        *_KEYS,
+        f"greatest(opening, epoch_day * {_DAY}) AS first_second",
+        f"least(closing, (epoch_day + 1) * {_DAY} - 1) AS last_second",
     )
 
 
-def _hull_per_day(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(*_KEYS).agg(
-        F.min("first_second").alias("first_second"), F.max("last_second").alias("last_second")
+def _hull_per_day(pieces: DataFrame) -> DataFrame:
+    edges = (name for name in pieces.columns if name not in _KEYS)
+    return pieces.groupBy(*_KEYS).agg(
+        *((F.min if name.startswith("first") else F.max)(name).alias(name) for name in edges)
     )

@@ -5,7 +5,8 @@ WITH newest AS (
     SELECT group_key, count(event_time) AS rows_averaged, max(event_time) AS event_time,
            avg(price_usd)::DOUBLE AS price_usd, avg(ma_24h_usd) AS ma_24h_usd,
            avg(z_score_24h) AS z_score_24h, avg(rsi_24h) AS rsi_24h,
-           CASE WHEN bool_and(price_usd IS NOT NULL AND z_score_24h = 0) THEN 0
+           CASE WHEN count(*) = 1 AND count(price_usd) = 1 THEN min(z_score_24h)
+                WHEN abs(avg(price_usd) - avg(ma_24h_usd)) <= 3e-15 * avg(abs(ma_24h_usd)) THEN 0
                 ELSE coalesce(avg(price_usd), 0) - coalesce(avg(ma_24h_usd), 0) END AS trend
     FROM listed LEFT JOIN newest USING (group_key)
     GROUP BY group_key

@@ -6,15 +6,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom import schemas
 from tickloom.functions.signals import DEFAULT_THRESHOLDS, TICK_TREND, Thresholds, classify
 from tickloom.functions.times import instant
-from tickloom.models.history import open_asset_ids
+from tickloom.models.indicators import ROUNDING_ERROR
 from tickloom.operators.latest import keep_latest
 
 INDICATORS = ("price_usd", "ma_24h_usd", "z_score_24h", "rsi_24h")
 
-_GROUP_TREND = f"if(rows_averaged = 1, {TICK_TREND}, nvl(price_usd, 0) - nvl(ma_24h_usd, 0))"
-
 
 def newest_per_version(
     intraday: DataFrame, as_of: datetime | None = None, per: Sequence[str] = ()
@@ -27,9 +26,43 @@ def newest_per_version(
 
 
 def latest_indicators(facts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's newest ``event_time``, and the mean indicators of all its rows at that time."""
-    means = (F.expr(f"avg(double({name})) AS {name}") for name in INDICATORS)
-    moments = facts.groupBy(*by, "event_time").agg(F.count("*").alias("rows_averaged"), *means)
+    """Each group's newest ``event_time``, and the mean indicators of all its rows at that time.
+
+    ``trend`` has the sign of the mean price minus the mean moving average. Rows that agree on that
+    sign give it exactly. Otherwise only stored doubles remain, so a difference within their
+    rounding error is zero, and a mean that near to a limit with one decimal is on that limit.
+    """
+    totals = {
+        "rows_averaged": "count(*)",
+        "price_usd": "double(sum(price_usd)) / greatest(count(price_usd), 1)",
+        **{name: f"avg({name})" for name in INDICATORS[1:]},
+        **{f"size_{name}": f"avg(abs({name}))" for name in INDICATORS[1:]},
+        "lowest_trend": f"min({TICK_TREND})",
+        "highest_trend": f"max({TICK_TREND})",
+        "are_alike": "count(price_usd) IN (0, count(*))",
+    }
+    noise = f"({ROUNDING_ERROR}D + rows_averaged * {2**-53}D)"
+    gap = "nvl(price_usd, 0) - nvl(ma_24h_usd, 0)"
+    moments = (
+        facts.groupBy(*by, "event_time")
+        .agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
+        .selectExpr(
+            *by,
+            "event_time",
+            "rows_averaged",
+            "price_usd",
+            "ma_24h_usd",
+            *(
+                f"""if(rows_averaged > 1 AND abs({name} - round({name}, 1)) <= {noise} * size_{name},
+                       round({name}, 1), {name}) AS {name}"""
+                for name in ("z_score_24h", "rsi_24h")
+            ),
+            f"""CASE WHEN are_alike AND (lowest_trend >= 0 OR highest_trend <= 0)
+                         THEN lowest_trend + highest_trend
+                     WHEN abs({gap}) > {noise} * nvl(size_ma_24h_usd, 0) THEN {gap}
+                     ELSE 0D END AS trend""",
+        )
+    )
     return keep_latest(moments, by)
 
 
@@ -43,35 +76,63 @@ def group_status(
         F.zeroifnull("rows_averaged").alias("rows_averaged"),
         "event_time",
         *INDICATORS,
-        classify(trend=_GROUP_TREND, limits=limits).alias("signal"),
+        classify(trend="trend", limits=limits).alias("signal"),
+    )
+
+
+def asset_signals(
+    newest: DataFrame, history: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Each asset's current version and its signal, from the rows of ``newest_per_version``."""
+    is_open = "valid_to IS NULL AND asset_id IS NOT NULL"
+    current = f"max(if({is_open}, struct(valid_from, asset_sk, symbol, name), NULL)) AS current"
+    return (
+        history.join(newest, "asset_sk", "left")
+        .groupBy("asset_id")
+        .agg(F.expr(current), F.max(F.struct("event_time", *INDICATORS)).alias("fact"))
+        .where("current IS NOT NULL")
+        .select("asset_id", "current.*", "fact.*")
+        .withColumns({"price_usd": F.expr("double(price_usd)"), "signal": classify(limits=limits)})
+        .select(*schemas.SIGNALS)
     )
 
 
 def status_by_asset(
-    intraday: DataFrame, history: DataFrame, as_of: datetime | None = None
+    intraday: DataFrame,
+    history: DataFrame,
+    as_of: datetime | None = None,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """The signal of every asset with an open version, over the facts of all its versions."""
-    facts = newest_per_version(intraday, as_of).join(history, "asset_sk")
-    return group_status(facts, open_asset_ids(history)).drop("rows_averaged")
+    signals = asset_signals(newest_per_version(intraday, as_of), history, limits)
+    return signals.drop("asset_sk", "symbol", "name")
 
 
 def status_by_symbol(
-    intraday: DataFrame, history: DataFrame, as_of: datetime | None = None
+    intraday: DataFrame,
+    history: DataFrame,
+    as_of: datetime | None = None,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """The signal of every symbol that any version has. A null symbol counts as the empty one."""
     symbols = history.selectExpr("asset_sk", "coalesce(symbol, '') AS symbol")
     facts = newest_per_version(intraday, as_of).join(symbols, "asset_sk")
-    return group_status(facts, symbols.select("symbol").distinct())
+    return group_status(facts, symbols.select("symbol").distinct(), limits)
 
 
-def status_by_day(intraday: DataFrame, calendar: DataFrame) -> DataFrame:
+def status_by_day(
+    intraday: DataFrame,
+    calendar: DataFrame,
+    as_of: datetime | None = None,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
     """The signal of the whole market at the last moment of every calendar day."""
-    facts = newest_per_version(intraday, per=["date_key"])
-    return group_status(facts, calendar.select("date_key"))
+    facts = newest_per_version(intraday, as_of, per=["date_key"])
+    return group_status(facts, calendar.select("date_key"), limits)
 
 
-def asset_overview(intraday: DataFrame, history: DataFrame, status: DataFrame) -> DataFrame:
-    """Each open version's symbol and name, with totals of the asset's facts and its ``status``."""
+def asset_overview(intraday: DataFrame, history: DataFrame, signals: DataFrame) -> DataFrame:
+    """The rows of ``asset_signals``, with totals of each asset's facts over all its versions."""
     per_version = intraday.groupBy("asset_sk").agg(
         F.count("*").alias("fact_rows"),
         F.count("target_direction_next_6h").alias("labelled_rows"),
@@ -86,10 +147,7 @@ def asset_overview(intraday: DataFrame, history: DataFrame, status: DataFrame) -
             F.expr("sum(rsi_total) / sum(fact_rows) AS avg_rsi"),
         )
     )
-    return (
-        history.where("valid_to IS NULL")
-        .select("asset_id", "symbol", "name")
-        .join(totals, "asset_id", "left")
-        .fillna(0, ["fact_rows", "labelled_rows"])
-        .join(status, "asset_id")
+    counts = [F.zeroifnull(name).alias(name) for name in ("fact_rows", "labelled_rows")]
+    return signals.join(totals, "asset_id", "left").select(
+        "asset_id", "symbol", "name", *counts, "avg_rsi", "event_time", *INDICATORS, "signal"
     )

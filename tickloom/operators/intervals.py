@@ -55,7 +55,7 @@ def timeline(ranges: DataFrame, keys: Sequence[str], identity: str) -> DataFrame
     probes = numbered.selectExpr(
         *keys, "since", "running_ends", "running_active", _LEVELS
     ).withColumn("span", F.expr("shiftright(running_ends, level)"))
-    found = join_lookup(probes, materialize(spans), [*keys, "level", "span"], "left")
+    found = join_lookup(probes, spans, [*keys, "level", "span"], "left")
     return keep_latest(found, [*keys, "since"], ["running_ends", "entry"]).selectExpr(
         *keys, "since", "running_active AS active", "entry.row AS winner"
     )

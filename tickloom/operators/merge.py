@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tickloom.operators.skew import broadcast_if_small
+from tickloom.operators.skew import Lookup, measure
 from tickloom.schemas import Layout
 
 
@@ -29,7 +29,8 @@ def layout_change(old: Layout, new: Layout) -> LayoutChange:
     )
 
 
-def upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+def upsert(target: DataFrame, updates: DataFrame | Lookup, key: str) -> DataFrame:
     """``updates``, and the rows of ``target`` whose unique ``key`` is not among them."""
-    kept = target.join(broadcast_if_small(updates.select(key)), key, "left_anti")
-    return kept.unionByName(updates, allowMissingColumns=True)
+    measured = updates if isinstance(updates, Lookup) else measure(updates, [key])
+    kept = target.join(measured.hinted().select(key), key, "left_anti")
+    return kept.unionByName(measured.rows, allowMissingColumns=True)

@@ -38,7 +38,7 @@ def with_positions(
         .select(*keys, "block", (so_far - 1 - F.col("last")).alias("shift"))
     )
     return (
-        join_lookup(blocks, materialize(shifts), [*keys, "block"])
+        join_lookup(blocks, shifts, [*keys, "block"])
         .withColumn("position", F.col("serial") + F.col("shift"))
         .drop("origin", "block", "serial", "shift")
     )
@@ -96,5 +96,5 @@ def with_descending_rank(rows: DataFrame, keys: Sequence[str], value: str, name:
         *keys, "tie", f"running_rows - tied + 1 AS {name}"
     )
     ordinary = sized.where("lanes = 1").drop("lanes").withColumn(name, rank)
-    ranked = join_lookup(hot_rows, materialize(ranks), [*keys, "tie"])
+    ranked = join_lookup(hot_rows, ranks, [*keys, "tie"])
     return ordinary.unionByName(ranked.drop("tie"))

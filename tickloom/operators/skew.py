@@ -1,13 +1,14 @@
 """Joins that hold up when a few keys own most of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize_with
 
 
 @dataclass(frozen=True)
@@ -31,16 +32,32 @@ MAX_BROADCAST_BYTES = Limit("spark.tickloom.maxBroadcastBytes", 64 << 20)
 MAX_LANES = Limit("spark.tickloom.maxLanes", 1_000_000)
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Measure a table and tell whether it is small enough to send to every executor."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(lookup.columns)
-    size = lookup.agg(F.sum(row_bytes)).collect()[0][0] or 0
-    return size <= MAX_BROADCAST_BYTES.of(lookup.sparkSession)
+@dataclass(frozen=True)
+class Lookup:
+    """Materialized ``rows``, whether they may be sent to every executor, and other ``figures``."""
+
+    rows: DataFrame
+    is_small: bool
+    figures: Mapping[str, Any]
+
+    def hinted(self) -> DataFrame:
+        """One side of a join whose keys are unique on both, so that a large one needs no salt."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
+def measure(rows: DataFrame, columns: Sequence[str] | None = None, **figures: Column) -> Lookup:
+    """Compute a table once, and on the way size up the ``columns`` that a join will need."""
+    kinds = dict(rows.dtypes)
+    row_bytes = " + ".join(_value_bytes(name, kinds[name]) for name in columns or kinds)
+    stored, found = materialize_with(rows, total_bytes=F.expr(f"sum({row_bytes})"), **figures)
+    size = found.pop("total_bytes") or 0
+    return Lookup(stored, size <= MAX_BROADCAST_BYTES.of(rows.sparkSession), found)
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """One side of a join whose keys are unique on both, so that a large one needs no salt."""
-    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+def _value_bytes(name: str, kind: str) -> str:
+    if kind in ("string", "binary"):
+        return f"16L + nvl(octet_length(`{name}`), 0)"
+    return f"16L + nvl(octet_length(to_json(`{name}`)), 0)" if "<" in kind else "16L"
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -51,11 +68,10 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 def _lanes_needed(sizes: DataFrame) -> DataFrame | None:
     limit = MAX_GROUP_ROWS.of(sizes.sparkSession)
-    large = materialize(sizes.where(F.col("size") > limit))
-    hot_rows = large.agg(F.sum("size")).first()[0]
-    if hot_rows is None:
+    large, hot = materialize_with(sizes.where(F.col("size") > limit), total=F.sum("size"))
+    if hot["total"] is None:
         return None
-    lane_rows = max(limit, math.ceil(hot_rows / MAX_LANES.of(sizes.sparkSession)))
+    lane_rows = max(limit, math.ceil(hot["total"] / MAX_LANES.of(sizes.sparkSession)))
     lanes = F.ceil(F.col("size") / lane_rows).alias("lanes")
     return large.select("group_hash", lanes).where("lanes > 1")
 
@@ -95,17 +111,18 @@ def _spread(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame | Lookup, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join to a table that has a bounded number of rows per key; inner, left, semi or anti.
 
     A lookup that is measured to be small is broadcast, so ``rows`` are not shuffled at all.
     Otherwise the hot keys of ``rows`` are salted. The keys must have equal types on both sides.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    rows, lookup, salted_keys = spread_hot_groups(rows, lookup, keys)
-    return rows.join(lookup, salted_keys, how).drop("lane")
+    measured = lookup if isinstance(lookup, Lookup) else measure(lookup)
+    if measured.is_small:
+        return rows.join(measured.hinted(), list(keys), how)
+    rows, partners, salted_keys = spread_hot_groups(rows, measured.rows, keys)
+    return rows.join(partners, salted_keys, how).drop("lane")
 
 
 def join_counted(

@@ -5,28 +5,29 @@ stopped anywhere, run it again with the same run time.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tickloom.ingest.silver import ingest_responses
-from tickloom.models.calendar import calendar_of
+from tickloom.models.calendar import calendar_between
 from tickloom.models.facts import intraday_features, last_prices_of_versions, latest_prices
-from tickloom.models.history import asset_versions, newest_metadata, scd2_apply
-from tickloom.models.staging import price_series, staged_prices
-from tickloom.models.status import asset_overview, status_by_asset
+from tickloom.models.history import asset_versions, metadata_of, scd2_apply
+from tickloom.models.staging import staged_prices
+from tickloom.models.status import asset_overview, asset_signals
 from tickloom.operators.literals import literal_table
-from tickloom.plans.incremental import refresh_intraday
-from tickloom.plans.publishing import publish
-from tickloom.quality.checks import is_bad_tick, mart_checks, source_checks
+from tickloom.plans import summaries
+from tickloom.plans.incremental import refresh_intraday, repair_intraday
+from tickloom.plans.publishing import mount_ticks, publish
+from tickloom.quality.checks import is_bad_tick, mart_checks
 from tickloom.sources.lakehouse import Lakehouse
 
 logger = logging.getLogger(__name__)
 
 MODELS = ("prices", "assets", "calendar", "intraday", "latest_prices")
-STEPS = (*MODELS, "check_results")
+STEPS = (*MODELS, "signals", "check_results")
 
 _NODE_REPORT = {"node": "string", "status": "string", "row_count": "bigint"}
 
@@ -45,6 +46,9 @@ def build_warehouse(
     ``initial_history`` is the starting point while the lake has no history of its own. A stored
     feature fact is refreshed incrementally, unless ``full_refresh`` is set. ``stop_after`` ends
     the build after that step. Failed checks are stored and logged, and stop nothing.
+
+    If ``ticks`` is the lake's own silver, a later build reads only the days that have changed and
+    those that the refresh needs. Backfills since the last build are repaired, whatever their age.
     """
     if stop_after not in (None, *STEPS):
         raise ValueError(f"Unknown step {stop_after!r}; the steps are {', '.join(STEPS)}")
@@ -56,6 +60,12 @@ def build_warehouse(
     return published
 
 
+def build_from_files(paths: Sequence[str], lake: Lakehouse, run_time: datetime) -> dict[str, DataFrame]:
+    """Mount Parquet ticks that another tool wrote, where they lie, and build from all of them."""
+    ticks = mount_ticks(lake.spark, paths)
+    return {"ticks": ticks, **build_warehouse(ticks, lake, run_time)}
+
+
 def build_if_source_passes(
     ticks: DataFrame,
     lake: Lakehouse,
@@ -99,8 +109,7 @@ def run_from_feed(responses: DataFrame, lake: Lakehouse, run_time: datetime) ->
     """One whole scheduled run: land, load, build and check. Returns each asset's signal."""
     ingest_responses(responses, lake, run_time)
     published = build_warehouse(lake.silver.read(), lake, run_time)
-    intraday, assets = published["intraday"], published["assets"]
-    return asset_overview(intraday, assets, status_by_asset(intraday, assets))
+    return asset_overview(published["intraday"], published["assets"], published["signals"])
 
 
 def _steps(
@@ -112,32 +121,38 @@ def _steps(
 ) -> Iterator[tuple[str, DataFrame]]:
     yield "prices", staged_prices(ticks)
 
+    source = summaries.DailyRows.of_ticks(ticks, lake)
+    metadata = metadata_of(summaries.sighting_summary(lake).update(source))
     starts_afresh = initial_history is not None and not lake.history.exists()
     history = initial_history if starts_afresh else lake.history.read()
-    lake.history.overwrite(scd2_apply(history, newest_metadata(ticks), run_time))
+    lake.history.overwrite(scd2_apply(history, metadata, run_time, guarded=not starts_afresh))
     assets = asset_versions(lake.history.read())
     yield "assets", assets
 
-    lake.calendar.overwrite(calendar_of(ticks))
+    totals = summaries.TickTotals(source, lake)
+    lake.calendar.overwrite(calendar_between(totals.date_bounds()))
     calendar = lake.calendar.read()
     yield "calendar", calendar
 
-    if lake.intraday.exists() and not full_refresh:
-        refresh_intraday(lake.intraday, ticks, assets)
-        intraday = lake.intraday.read()
+    is_refresh = lake.intraday.exists() and not full_refresh
+    _update_intraday(ticks, lake, assets, is_refresh)
+    yield "intraday", lake.intraday.read()
+
+    newest, summary = summaries.newest_facts(lake), summaries.price_summary(lake)
+    if is_refresh:
         # A refreshed fact lacks very late ticks, and one of those may be an asset's newest.
-        prices = price_series(ticks)
+        prices = summary.update(source)
     else:
-        lake.intraday.overwrite(intraday_features(ticks, assets))
-        intraday = lake.intraday.read()
-        prices = last_prices_of_versions(intraday, assets)
-    yield "intraday", intraday
-
+        prices = summary.reset(source, last_prices_of_versions(newest, assets))
     lake.latest_prices.overwrite(latest_prices(prices, assets, run_time))
     latest = lake.latest_prices.read()
     yield "latest_prices", latest
 
-    lake.check_results.overwrite(source_checks(ticks).union(mart_checks(latest, assets, calendar)))
+    lake.signals.overwrite(asset_signals(newest, assets))
+    yield "signals", lake.signals.read()
+
+    checks = totals.source_checks().union(mart_checks(latest, assets, calendar))
+    lake.check_results.overwrite(checks)
     results = lake.check_results.read()
     for check in results.where("failures > 0").collect():
         logger.warning(
@@ -145,3 +160,16 @@ def _steps(
             check.asDict(),
         )
     yield "check_results", results
+
+
+def _update_intraday(ticks: DataFrame, lake: Lakehouse, assets: DataFrame, is_refresh: bool) -> None:
+    backfilled = lake.pending_repairs.read()
+    has_backfill = lake.pending_repairs.exists() and not backfilled.isEmpty()
+    if is_refresh:
+        refresh_intraday(lake.intraday, ticks, assets)
+        if has_backfill:
+            repair_intraday(lake.intraday, ticks, backfilled, assets)
+    else:
+        lake.intraday.overwrite(intraday_features(ticks, assets))
+    if has_backfill:
+        lake.pending_repairs.overwrite(lake.pending_repairs.read([]))

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.times import instant
+from tickloom.functions.keys import is_keyed, price_key
+from tickloom.functions.times import date_key, instant
 from tickloom.models.facts import intraday_features, linked_features
 from tickloom.models.indicators import LOOKAHEAD, LOOKBACK
 from tickloom.models.scope import ticks_around
-from tickloom.operators.latest import high_water
+from tickloom.operators.latest import high_water, keep_latest
 from tickloom.operators.merge import upsert
-from tickloom.plans.merging import merge_into
+from tickloom.plans.merging import merge_into, prepare_updates
 from tickloom.quality.freshness import LATENESS_LIMIT
 from tickloom.sources.lakehouse import in_time_range
-from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Partition, Table
 
 
@@ -50,8 +50,7 @@ def refresh_intraday(
 
     It need not know which ticks are new, but misses those that are later than ``lookback``.
     """
-    updates = materialize(updates_since_high_water(table, ticks, history, lookback))
-    merge_into(table, updates, "fact_sk")
+    merge_into(table, updates_since_high_water(table, ticks, history, lookback), "fact_sk")
 
 
 def fact_drift(stored: DataFrame, ticks: DataFrame, history: DataFrame) -> DataFrame:
@@ -87,15 +86,20 @@ def repair_intraday(
     """Recompute the rows that ``arrivals`` of any age can affect, and return the days rewritten.
 
     ``ticks`` are all ticks, the arrivals included. A stored row goes if its price has passed to
-    a spelling without a current version. A table that was never written is built in full.
+    a spelling without a current version, or if its arrival is one that has left ``ticks`` again. A
+    table that was never written is built in full.
     """
     if not table.exists():
         table.overwrite(intraday_features(ticks, history))
         return table.partitions()
     nearby = ticks_around(ticks, arrivals, LOOKBACK, LOOKAHEAD)
     affected = linked_features(nearby, history, ["is_affected"]).where("is_affected")
-    recomputed = materialize(table.conform(affected))
-    days = table.partitions_of(recomputed)
+    # Every arrival also gives a blank row for its key, which wins only where no price is left.
+    blanks = arrivals.where(is_keyed()).select(
+        price_key().alias("fact_sk"), date_key().alias("date_key")
+    )
+    rows = keep_latest(table.conform(affected).union(table.conform(blanks)), ["fact_sk"])
+    recomputed, days = prepare_updates(table, rows, "fact_sk")
     repaired = upsert(table.read(days), recomputed, "fact_sk").where("asset_sk IS NOT NULL")
     table.replace_partitions(repaired, days)
     return days

@@ -4,11 +4,11 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.operators.merge import layout_change, upsert
-from tickloom.operators.skew import broadcast_if_small
-from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import Table
+from tickloom.operators.skew import Lookup, measure
+from tickloom.sources.tables import Partition, Table
 
 logger = logging.getLogger(__name__)
 
@@ -19,23 +19,32 @@ def merge_into(table: Table, updates: DataFrame, key: str) -> None:
     Only the partitions of the updates are rewritten, so a key must determine its partition. If
     the files have another layout than the table declares, all of them are brought to it in the
     same write: new columns are null in old rows, removed ones go, and retyped ones are cast.
-    ``updates`` are read several times: materialize them if they are costly.
     """
-    stored_layout = table.stored_layout()
-    if change := layout_change(stored_layout, table.layout):
-        logger.info("Rewriting %s to follow %s", table.path, change)
-        stored = table.conform(replace(table, layout=stored_layout).read())
-        table.overwrite(upsert(stored, table.conform(updates), key))
-    else:
-        stored = table.read(table.partitions_of(updates))
-        table.replace_partitions(upsert(stored, table.conform(updates), key))
+    _merge(table, *prepare_updates(table, updates, key), key)
 
 
 def merge_and_report(table: Table, updates: DataFrame, key: str) -> DataFrame:
     """Merge, and return the table with each row's ``action``: 'replaced', 'inserted' or 'kept'."""
-    updates = materialize(updates)
-    stored = table.read(table.partitions_of(updates)).selectExpr(key, "'replaced' AS action")
-    matched = updates.select(key).join(stored, key, "left")
-    actions = materialize(matched.fillna("inserted", "action"))
-    merge_into(table, updates, key)
-    return table.read().join(broadcast_if_small(actions), key, "left").fillna("kept", "action")
+    prepared, partitions = prepare_updates(table, updates, key)
+    stored = table.read(partitions).selectExpr(key, "'replaced' AS action")
+    matched = prepared.rows.select(key).join(stored, key, "left")
+    actions = measure(matched.fillna("inserted", "action"))
+    _merge(table, prepared, partitions, key)
+    return table.read().join(actions.hinted(), key, "left").fillna("kept", "action")
+
+
+def prepare_updates(table: Table, updates: DataFrame, key: str) -> tuple[Lookup, list[Partition]]:
+    """Compute updates in the table's layout, finding their size and partitions in the same pass."""
+    partitions = F.collect_set(F.array(*table.partition_by).cast("array<string>"))
+    prepared = measure(table.conform(updates), [key], partitions=partitions)
+    return prepared, table.checked(prepared.figures["partitions"])
+
+
+def _merge(table: Table, updates: Lookup, partitions: list[Partition], key: str) -> None:
+    stored_layout = table.stored_layout()
+    if change := layout_change(stored_layout, table.layout):
+        logger.info("Rewriting %s to follow %s", table.path, change)
+        stored = table.conform(replace(table, layout=stored_layout).read())
+        table.overwrite(upsert(stored, updates, key))
+    elif partitions:
+        table.replace_partitions(upsert(table.read(partitions), updates, key))

@@ -1,6 +1,8 @@
 """Making a lakehouse visible to SQL, in one session or to everyone who shares the catalog."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
 from tickloom.functions.keys import KEY_TIME_FORMAT
@@ -30,6 +32,17 @@ def publish(name: str, rows: DataFrame) -> DataFrame:
     return publish_view(rows, "silver" if name in ("ticks", "prices") else "gold", name)
 
 
+def read_ticks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Flat Parquet ticks in files or folder trees of any shape, read in place as one table."""
+    reader = spark.read.schema(schemas.ddl(schemas.TICKS))
+    return reader.parquet(*paths, recursiveFileLookup=True)
+
+
+def mount_ticks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Expose those ticks in this session as ``silver_ticks``."""
+    return publish("ticks", read_ticks(spark, paths))
+
+
 def mount(lake: Lakehouse) -> None:
     """Expose what a lakehouse holds now in this session, under the names that a build publishes."""
     ticks = publish("ticks", lake.silver.read())
@@ -64,5 +77,6 @@ def _gold_tables(lake: Lakehouse) -> dict[str, Table]:
         "calendar": lake.calendar,
         "latest_prices": lake.latest_prices,
         "intraday": lake.intraday,
+        "signals": lake.signals,
         "check_results": lake.check_results,
     }

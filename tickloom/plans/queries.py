@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.times import date_key, time_features
-from tickloom.ingest.silver import load_ticks
+from tickloom.functions.times import HOUR, date_key, time_features
+from tickloom.ingest.silver import backfill_lake, load_ticks
+from tickloom.models.history import attach_current
 from tickloom.models.inputs import input_facts
 from tickloom.models.queries import RUN_TIME
 from tickloom.models.staging import staged_prices
-from tickloom.plans import build, incremental
+from tickloom.operators.skew import join_lookup
+from tickloom.plans import build, incremental, publishing
 from tickloom.plans.merging import merge_and_report, merge_into
 from tickloom.sources.inputs import read_input
 from tickloom.sources.lakehouse import Lakehouse
-from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table
 
 NEXT_RUN_TIME = datetime(2026, 1, 14, 1, tzinfo=timezone.utc)
@@ -66,15 +67,12 @@ def hourly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     published = build.build_warehouse(reopened.silver.read(), reopened, NEXT_RUN_TIME)
 
     counts = published["intraday"].groupBy("asset_sk").agg(F.count("*").alias("intraday_rows"))
-    latest = published["latest_prices"].selectExpr(
-        "asset_sk", "event_time AS latest_event_time", "price_usd AS latest_price_usd"
-    )
     return (
         published["assets"]
         .select("asset_sk", "asset_id", "valid_from", "valid_to")
         .join(counts, "asset_sk", "left")
         .fillna(0, "intraday_rows")
-        .join(latest, "asset_sk", "left")
+        .join(_latest_by_version(published["latest_prices"]), "asset_sk", "left")
     )
 
 
@@ -87,6 +85,67 @@ def feed_to_signals(
     return overview.drop("labelled_rows", "avg_rsi")
 
 
+def serve_signals(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Build, and select the published signals in a new session that knows only the folder."""
+    lake = Lakehouse.in_scratch_space(spark)
+    ticks, history = (read_input(spark, data_dir, name) for name in ("ticks", "asset_history"))
+    build.build_warehouse(ticks, lake, run_time, initial_history=history)
+    dashboard = spark.newSession()
+    publishing.mount(Lakehouse(dashboard, lake.root))
+    return dashboard.sql("SELECT * FROM gold_signals")
+
+
+def build_from_tick_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from the stored and the new ticks where they lie, and account for each asset's rows."""
+    paths = [f"{data_dir}/{name}.parquet" for name in ("ticks", "new_ticks")]
+    published = build.build_from_files(paths, Lakehouse.in_scratch_space(spark), NEXT_RUN_TIME)
+    sources = published["ticks"].groupBy("asset_id").agg(F.count("*").alias("source_rows"))
+    facts = published["intraday"].groupBy("asset_sk")
+    totals = facts.agg(
+        F.count("*").alias("fact_rows"),
+        F.min("event_time").alias("first_event_time"),
+        F.avg("rsi_24h").alias("avg_rsi"),
+    )
+    result = (
+        published["assets"]
+        .select("asset_id", "asset_sk", "symbol", "name")
+        .join(sources, "asset_id")
+        .join(totals, "asset_sk", "left")
+        .fillna(0, "fact_rows")
+        .join(_latest_by_version(published["latest_prices"]), "asset_sk", "left")
+    )
+    return result.selectExpr("asset_id", "* EXCEPT (asset_id)")
+
+
+def backfill_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, backfill the archive and build again. Returns the fact with its keys resolved."""
+    lake = Lakehouse.in_scratch_space(spark)
+    history = read_input(spark, data_dir, "asset_history")
+    load_ticks(lake.silver, read_input(spark, data_dir, "ticks"), load_id="ticks")
+    build.build_warehouse(lake.silver.read(), lake, RUN_TIME, initial_history=history)
+    backfill_lake(lake, read_input(spark, data_dir, "raw_envelopes"), RUN_TIME + HOUR)
+    published = build.build_warehouse(lake.silver.read(), lake, RUN_TIME + 2 * HOUR)
+
+    assets = published["assets"]
+    latest = published["latest_prices"].selectExpr("asset_id", "event_time AS latest_time")
+    current = attach_current(latest, assets, "symbol").drop("asset_sk")
+    versions = assets.select("asset_sk", "asset_id").join(current, "asset_id", "left")
+    facts = join_lookup(published["intraday"], versions, ["asset_sk"])
+    days = published["calendar"].select("date_key", "full_date")
+    return join_lookup(facts, days, ["date_key"], "left").selectExpr(
+        "fact_sk",
+        "asset_id",
+        "symbol AS current_symbol",
+        "full_date",
+        "event_time",
+        "price_usd",
+        "ma_24h_usd",
+        *schemas.FACT_INDICATORS,
+        *(name for name in schemas.INTRADAY if name.startswith("target_")),
+        "event_time <=> latest_time AS is_latest",
+    )
+
+
 def refresh_intraday_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature fact, refresh its last 72 hours with the new ticks, and report each row."""
     table = _stored_facts(spark, data_dir)
@@ -144,10 +203,16 @@ def sync_fact_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     old_table = Lakehouse.in_scratch_space(spark).table("gold/price_fact", dict(old_rows.dtypes))
     old_table.overwrite(old_rows)
     table = replace(old_table, layout=dict(new_rows.dtypes))
-    merge_into(table, materialize(new_rows), "fact_sk")
+    merge_into(table, new_rows, "fact_sk")
     return table.read()
 
 
+def _latest_by_version(latest_prices: DataFrame) -> DataFrame:
+    return latest_prices.selectExpr(
+        "asset_sk", "event_time AS latest_event_time", "price_usd AS latest_price_usd"
+    )
+
+
 def _stored_facts(spark: SparkSession, data_dir: str) -> Table:
     table = Lakehouse.in_scratch_space(spark).intraday
     table.overwrite(input_facts(spark, data_dir))

@@ -22,12 +22,6 @@ def is_bad_tick(ticks: DataFrame) -> Column:
     return F.greatest(*(is_missing(ticks, column) for column in REQUIRED_IN_TICKS))
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The rows of ``child`` whose non-null ``column`` has no match in that column of ``parent``."""
-    referring = child.where(F.isnotnull(column))
-    return join_lookup(referring, parent.select(column).distinct(), [column], "left_anti")
-
-
 def check_table(
     rows: DataFrame,
     table_name: str,
@@ -53,11 +47,12 @@ def check_table(
         )
         for (column, check), fails in failing.items()
     ]
-    return (
-        rows.agg(F.array(*results).alias("results"))
-        .selectExpr("inline(results)")
-        .selectExpr("*", "if(failures = 0, 'pass', 'fail') AS status")
-    )
+    return with_status(rows.agg(F.array(*results).alias("results")).selectExpr("inline(results)"))
+
+
+def with_status(counts: DataFrame) -> DataFrame:
+    """Add whether each check passed."""
+    return counts.withColumn("status", F.expr("if(failures = 0, 'pass', 'fail')"))
 
 
 def source_checks(ticks: DataFrame) -> DataFrame:

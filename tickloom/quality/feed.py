@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from tickloom.functions.keys import is_keyed
 from tickloom.functions.numbers import is_finite, parse_number_sql, pct_change
 from tickloom.functions.times import DAY
-from tickloom.ingest.responses import LANDED, validate_responses
+from tickloom.ingest.responses import (
+    distinct_bodies,
+    may_exceed_limits,
+    parse_bodies,
+    reread_bodies,
+)
 from tickloom.models.indicators import TOLERANCE
 from tickloom.models.staging import price_series
 from tickloom.operators.asof import as_of_join
@@ -18,24 +23,27 @@ NUMERIC_FIELDS = {field: kind for field, (_, kind) in FEED_FIELDS.items() if kin
 OUTCOMES = ("missing", "blank", "parsed", "failed")
 
 _JSON_TYPE = """
-    CASE substring_index(coalesce(variant_type, 'VOID'), '<', 1)
+    CASE substring_index(coalesce(schema_of_variant(value), 'VOID'), '<', 1)
          WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
          WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
 
 
 def field_census(responses: DataFrame) -> DataFrame:
     """Per day, field and JSON type, how many of the valid responses' asset objects have it."""
-    objects = "try_cast(data AS array<map<string, variant>>)"
+    parsed = parse_bodies(distinct_bodies(responses))
+    objects = "try_variant_get(document, '$.data', 'array<map<string, variant>>')"
+    types = f"transform({objects}, fields -> transform_values(fields, (_, value) -> {_JSON_TYPE}))"
+    retried = reread_bodies(parsed.where(may_exceed_limits()).select("body"))
     counts = materialize(
-        validate_responses(responses)
+        parsed.selectExpr("event_time", f"{types} AS field_types")
+        .union(retried.select("event_time", "reading.field_types"))
         .selectExpr(
             "date(event_time) AS event_date",
-            f"explode(if(status = '{LANDED}', {objects}, NULL)) AS fields",
+            "explode(if(event_time IS NULL, NULL, field_types)) AS fields",
         )
         .where("fields IS NOT NULL")
-        .selectExpr("event_date", "posexplode_outer(fields) AS (place, field_name, value)")
-        .withColumn("variant_type", F.schema_of_variant("value"))
-        .groupBy("event_date", "field_name", F.expr(_JSON_TYPE).alias("json_type"))
+        .selectExpr("event_date", "posexplode_outer(fields) AS (place, field_name, json_type)")
+        .groupBy("event_date", "field_name", "json_type")
         # An object is counted with its first field, or on its own if it has none.
         .agg(F.expr("count(*) AS occurrences"), F.expr("count_if(nvl(place, 0) = 0) AS objects"))
     )

@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.ingest.envelopes import unranked_ticks
 from tickloom.models.calendar import calendar_of
-from tickloom.models.facts import latest_prices
+from tickloom.models.facts import latest_prices_from_ticks
 from tickloom.models.inputs import input_prices
 from tickloom.quality import checks, feed, freshness, reconciliation
 from tickloom.quality.history_audit import audit_history
 from tickloom.sources.inputs import read_input
-from tickloom.sources.scratch import materialize
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine declared checks of silver and of the latest-price fact."""
     ticks = read_input(spark, data_dir, "ticks")
     history = read_input(spark, data_dir, "asset_history")
-    latest = latest_prices(input_prices(spark, data_dir), history)
-    calendar = materialize(calendar_of(ticks))
+    latest, calendar = latest_prices_from_ticks(ticks, history), calendar_of(ticks)
     return checks.source_checks(ticks).union(checks.mart_checks(latest, history, calendar))
 
 

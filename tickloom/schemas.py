@@ -123,6 +123,22 @@ INTRADAY = {
 # The columns of the feature fact that do not depend on the level of a price or on its future.
 FACT_INDICATORS = ("z_score_24h", "rsi_24h", "pct_change_since_last", "volume_pct_change")
 
+SIGNALS = {
+    "asset_id": "string",
+    "asset_sk": "string",
+    "symbol": "string",
+    "name": "string",
+    "event_time": "timestamp",
+    "price_usd": "double",
+    "ma_24h_usd": "double",
+    "z_score_24h": "double",
+    "rsi_24h": "double",
+    "signal": "string",
+}
+
+# The place of a tick in its asset's series.
+MOMENTS = {"asset_id": "string", "event_time": "timestamp"}
+
 CHECK_RESULTS = {
     "table_name": "string",
     "column_name": "string",

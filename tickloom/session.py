@@ -24,6 +24,8 @@ STARTUP_SETTINGS = {
     # A build or a batch of the marts generates more classes than Spark keeps by default, so each
     # repeat would compile all of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column costs several calls to the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

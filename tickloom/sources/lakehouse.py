@@ -1,5 +1,6 @@
 """The layout of a lakehouse under one root folder."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from tickloom.sources.raw import RawZone
 from tickloom.sources.scratch import new_folder
 from tickloom.sources.tables import Table
 
+# A filter on more separate stretches of days than this is too long to push into a scan.
+MAX_PUSHED_RANGES = 32
+
 
 class Lakehouse:
     """The raw zone and the silver and gold tables. Nothing is created until it is written."""
@@ -26,7 +30,9 @@ class Lakehouse:
         self.calendar = self.table("gold/calendar", schemas.CALENDAR)
         self.latest_prices = self.table("gold/latest_prices", schemas.LATEST_PRICES)
         self.intraday = self.table("gold/intraday", schemas.INTRADAY, "date_key")
+        self.signals = self.table("gold/signals", schemas.SIGNALS)
         self.check_results = self.table("gold/check_results", schemas.CHECK_RESULTS)
+        self.pending_repairs = self.table("state/pending_repairs", schemas.MOMENTS)
 
     @classmethod
     def in_scratch_space(cls, spark: SparkSession) -> "Lakehouse":
@@ -60,3 +66,24 @@ def in_time_range(
         in_folders &= folder <= date_key(instant(end - MICROSECOND))
     has_folders = set(schemas.DAY_FOLDERS) <= set(ticks.columns)
     return ticks.where(in_range & in_folders if has_folders else in_range)
+
+
+def on_days(ticks: DataFrame, epoch_days: Collection[int]) -> DataFrame:
+    """The ticks of some UTC days, counted from 1970. As above, no other day's folder is read."""
+    days = set(epoch_days)
+    if not days:
+        return ticks.limit(0)
+    starts = sorted(day for day in days if day - 1 not in days)
+    ends = sorted(day + 1 for day in days if day + 1 not in days)
+    if len(starts) > MAX_PUSHED_RANGES:
+        wanted = f"unix_date(date(event_time)) IN ({', '.join(map(str, days))})"
+    else:
+        midnight = "timestamp(date_from_unix_date({}))".format
+        wanted = " OR ".join(
+            f"event_time >= {midnight(start)} AND event_time < {midnight(end)}"
+            for start, end in zip(starts, ends)
+        )
+    if set(schemas.DAY_FOLDERS) <= set(ticks.columns):
+        keys = ", ".join(f"date_format(date_from_unix_date({day}), 'yyyyMMdd')" for day in days)
+        ticks = ticks.where(f"year || month || day IN ({keys})")
+    return ticks.where(wanted)

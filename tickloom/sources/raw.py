@@ -3,11 +3,12 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.sources import files
+from tickloom.sources.documents import reread
 from tickloom.sources.tables import Partition
 
 # Spark's JSON reader puts a line into this column if the line does not fit the declared schema.
@@ -50,12 +51,18 @@ class RawZone:
         return bool(files.matching(self.spark, f"{self.path}/year=*", limit=1))
 
     def snapshot_ids(self, days: Collection[Partition]) -> DataFrame:
-        """The ids of the snapshots stored under some days."""
-        return self._lines(days).select("snapshot_id")
+        """The ids of the snapshots stored under some days. No document is parsed for this."""
+        lines = self._lines(days, "text", "value string")
+        return lines.selectExpr(f"{_leading_id('value')} AS snapshot_id")
 
-    def read(self, days: Collection[Partition] | None = None) -> DataFrame:
-        """The envelopes of all days or of some, each with its day folder columns."""
-        return _envelopes(self._lines(days))
+    def read(
+        self, days: Collection[Partition] | None = None, *, all_plain: bool = False
+    ) -> DataFrame:
+        """The envelopes of all days or of some, each with its day folder columns.
+
+        ``all_plain`` promises that Spark's own reader can take every document that is wanted.
+        """
+        return _envelopes(self._lines(days, "json", _LINE), all_plain)
 
     def read_stream(self) -> DataFrame:
         """The envelopes as a stream that picks up each newly landed file once."""
@@ -63,12 +70,12 @@ class RawZone:
         reader = self.spark.readStream.schema(_LINE).option("recursiveFileLookup", "true")
         return _envelopes(reader.json(self.path)).drop(*schemas.DAY_FOLDERS)
 
-    def _lines(self, days: Collection[Partition] | None) -> DataFrame:
+    def _lines(self, days: Collection[Partition] | None, form: str, layout: str) -> DataFrame:
         wanted = [self.path] if days is None else [f"{self.path}/{day_path(*day)}" for day in days]
         folders = [folder for folder in wanted if files.exists(self.spark, folder)]
         if not folders:
-            return self.spark.createDataFrame([], _LINE).limit(0)
-        return self.spark.read.schema(_LINE).option("basePath", self.path).json(folders)
+            return self.spark.createDataFrame([], layout).limit(0)
+        return self.spark.read.load(folders, form, layout, basePath=self.path)
 
 
 def day_path(year: str, month: str, day: str) -> str:
@@ -76,35 +83,17 @@ def day_path(year: str, month: str, day: str) -> str:
     return f"year={year}/month={month}/day={day}"
 
 
-def read_document_files(spark: SparkSession, path: str) -> DataFrame:
-    """The envelopes of a folder tree that has one ``.json`` file per snapshot.
-
-    Such files carry no id, so ``snapshot_id`` is a hash of the file's name and its timestamp.
-    """
-    reader = spark.read.schema(schemas.ddl({**schemas.DOCUMENT, _MISFIT: "string"}))
-    documents = reader.json(path, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    return documents.select(
-        F.xxhash64("_metadata.file_name", "timestamp").alias("snapshot_id"),
-        _elements("data", document_text=_MISFIT),
-        "timestamp",
+def _envelopes(lines: DataFrame, all_plain: bool = False) -> DataFrame:
+    """An element of ``data`` that is not an object is null. Only misfit lines go through Python."""
+    if all_plain:
+        return lines.select("snapshot_id", "document.*", *schemas.DAY_FOLDERS)
+    return lines.withColumn("reread", reread(lines.sparkSession, _MISFIT, "document")).selectExpr(
+        f"coalesce(snapshot_id, {_leading_id(_MISFIT)}) AS snapshot_id",
+        f"if({_MISFIT} IS NULL, document.data, reread.data) AS data",
+        "coalesce(document.timestamp, reread.timestamp) AS timestamp",
+        *schemas.DAY_FOLDERS,
     )
 
 
-def _envelopes(lines: DataFrame) -> DataFrame:
-    elements = _elements("document.data", f"from_json({_MISFIT}, 'document string').document")
-    return lines.select("snapshot_id", elements, "document.timestamp", *schemas.DAY_FOLDERS)
-
-
-def _elements(data: str, document_text: str) -> Column:
-    """The ``data`` array, in which an element that is not an object is null.
-
-    One such element makes the reader give up on the whole array, so only the documents that did
-    not fit are parsed again, element by element.
-    """
-    return F.expr(f"""
-        if({_MISFIT} IS NULL, {data}, zip_with(
-            try_variant_get(try_parse_json({document_text}), '$.data', 'array<variant>'),
-            from_json({document_text}, 'data array<string>').data,
-            (element, text) -> if(startswith(schema_of_variant(element), 'OBJECT'),
-                                  from_json(text, '{schemas.ddl(schemas.FEED_ASSET)}'), NULL)))
-    """).alias("data")
+def _leading_id(line: str) -> str:
+    return f"try_cast(substring_index(substring_index({line}, ',', 1), ':', -1) AS bigint)"

@@ -1,14 +1,19 @@
 """Scratch space that outlives any executor: the folder named by ``spark.checkpoint.dir``."""
 
+import json
 import tempfile
+import time
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.session import overridden
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+OBSERVATION_SECONDS = 2
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +41,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and some aggregates of the rows as JSON values, taken in the same pass."""
+    named = F.struct(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    figures = F.to_json(named, {"ignoreNullFields": "false"}).alias("figures")
+    observation = Observation()
+    stored = materialize(rows.observe(observation, figures))
+    # Spark reports them as an event, which a busy application may drop.
+    deadline = time.monotonic() + OBSERVATION_SECONDS
+    while time.monotonic() < deadline:
+        if observation._jo.future().isCompleted() and observation._jo.getRow().size():
+            return stored, json.loads(observation.get["figures"])
+        time.sleep(0.002)
+    return stored, json.loads(stored.agg(figures).first()[0])
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, for large results: compressed, and readable a few columns at a time.
 

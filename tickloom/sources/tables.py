@@ -1,8 +1,10 @@
 """Stored tables: plain folders of zstd Parquet files, with one writer at a time."""
 
 import re
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,8 @@ Partition = tuple[str, ...]
 # only after all tasks have succeeded, while it empties a whole table before the first one starts.
 _SOLE_COLUMN, _SOLE_VALUE = "part", "all"
 _PLAIN_VALUE = re.compile(r"[\w-]+", re.ASCII)
-
-
-class UnfinishedCommitError(RuntimeError):
-    """A write has begun to swap a table's folders and has not finished, so some may be missing."""
+# Marks a staging folder whose interrupted swap a later write has made good.
+_RECOVERED = "_RECOVERED"
 
 
 @dataclass(frozen=True)
@@ -27,7 +27,8 @@ class Table:
     """A Parquet table with a declared layout, optionally partitioned by some of its text columns.
 
     Every replacing write stages its files and swaps folders when the job commits. A failed job
-    thus leaves the table as it was, and the new rows may be computed from the stored ones.
+    thus leaves the table as it was, and the new rows may be computed from the stored ones. If
+    the application dies during the swap, reads see the staged files, and the next write ends it.
     """
 
     spark: SparkSession
@@ -37,13 +38,18 @@ class Table:
 
     def partitions(self) -> list[Partition]:
         """The partitions that have a folder, in ascending order."""
-        return sorted(map(self._partition, self._stored_folders()))
+        return sorted(self._roots())
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to."""
         if not self.partition_by:
             return [()]
-        found = [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
+        return self.checked(rows.select(*self.partition_by).distinct().collect())
+
+    @staticmethod
+    def checked(values: Collection[Sequence[str]]) -> list[Partition]:
+        """Rows of partition values as sorted partitions."""
+        found = [tuple(row) for row in values]
         # Spark would store any other value under an escaped name, where it would not be found.
         if odd := [p for p in found if not all(_PLAIN_VALUE.fullmatch(v or "") for v in p)]:
             raise ValueError(f"Partition values must be letters, digits, '-' or '_': {odd}")
@@ -51,26 +57,24 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any rows were ever stored."""
-        return bool(self._stored_folders(limit=1))
+        return any(self._folders_under(root, limit=1) for root in [self.path, *self._unswapped()])
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. An unwritten table has no rows."""
-        if partitions is None and self.partition_by:
-            folders = [self.path] if self.exists() else []
-        else:
-            stored = self.partitions()
-            folders = [self._folder(p) for p in stored if partitions is None or p in partitions]
-        if not folders:
-            return self.conform(self.spark.range(1).select().limit(0))
-        reader = self.spark.read.schema(ddl(self.layout)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.layout)
+        if partitions is None and self.partition_by and not self._unswapped():
+            return self._scan({self.path: [self.path]} if self.exists() else {})
+        folders = defaultdict(list)
+        for partition, root in self._roots().items():
+            if partitions is None or partition in partitions:
+                folders[root].append(self._folder(partition, root))
+        return self._scan(folders)
 
     def stored_layout(self) -> Layout:
         """The layout of the files, which is not the declared one after a model has changed."""
-        stored = self.partitions()
-        if not stored:
+        roots = self._roots()
+        if not roots:
             return self.layout
-        in_files = dict(self.spark.read.parquet(self._folder(stored[0])).dtypes)
+        in_files = dict(self.spark.read.parquet(self._folder(*min(roots.items()))).dtypes)
         return in_files | dict.fromkeys(self.partition_by, "string")
 
     def register(self, name: str) -> None:
@@ -99,6 +103,7 @@ class Table:
 
     def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Add rows. ``arranged`` says that they are grouped by partition and need no shuffle."""
+        self._finish_swaps()
         self._writer(rows, arranged).mode("append").save(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -109,18 +114,41 @@ class Table:
         self, rows: DataFrame, partitions: Collection[Partition] = (), *, arranged: bool = False
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
+        self._finish_swaps()
         old_files = {
             folder: files.matching(self.spark, f"{folder}/*.parquet", limit=1)
             for folder in map(self._folder, partitions)
         }
-        writer = self._writer(rows, arranged).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+        self._swap_in(rows, arranged)
         # Spark passes over a partition that gets no rows, which shows in its old files remaining.
         for folder, witnesses in old_files.items():
             if any(files.exists(self.spark, path) for path in witnesses):
                 nothing = self.read([]).drop(*self.partition_by)
                 nothing.write.parquet(folder, mode="overwrite", compression="zstd")
 
+    def _scan(self, folders_by_root: Mapping[str, list[str]]) -> DataFrame:
+        if not folders_by_root:
+            return self.conform(self.spark.range(1).select().limit(0))
+        scans = (
+            self.spark.read.schema(ddl(self.layout)).option("basePath", root).parquet(*folders)
+            for root, folders in folders_by_root.items()
+        )
+        return reduce(DataFrame.union, (scan.selectExpr(*self._quoted()) for scan in scans))
+
+    def _quoted(self) -> list[str]:
+        return [f"`{name}`" for name in self.layout]
+
+    def _swap_in(self, rows: DataFrame, arranged: bool) -> None:
+        writer = self._writer(rows, arranged).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self.path)
+
+    def _finish_swaps(self) -> None:
+        # The staged files are copied, not moved, since the rows about to be written may read them.
+        for root in self._unswapped():
+            if folders := self._folders_under(root):
+                self._swap_in(self._scan({root: folders}), arranged=True)
+            files.write_note(self.spark, f"{root}/{_RECOVERED}", "")
+
     def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
         rows = self.conform(rows)
         if not self.partition_by:
@@ -131,18 +159,24 @@ class Table:
         writer = rows.write.format("parquet").option("compression", "zstd")
         return writer.partitionBy(*(self.partition_by or [_SOLE_COLUMN]))
 
-    def _stored_folders(self, limit: int | None = None) -> list[str]:
+    def _unswapped(self) -> list[str]:
         # Spark marks its staging folder as complete just before the swap and drops it just after.
-        if marks := files.matching(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
-            raise UnfinishedCommitError(
-                f"Found {marks[0]}. Unless a write is committing right now, move the partitions"
-                f" beside it into {self.path} and remove that staging folder"
-            )
-        return files.matching(self.spark, self._folder(("*",) * len(self.partition_by)), limit)
+        marks = files.matching(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS")
+        roots = (mark.removesuffix("/_SUCCESS") for mark in marks)
+        return [root for root in roots if not files.exists(self.spark, f"{root}/{_RECOVERED}")]
+
+    def _roots(self) -> dict[Partition, str]:
+        """Where each partition's newest folder lies: in the table, or still in a staging folder."""
+        roots = [self.path, *self._unswapped()]
+        return {self._partition(path): root for root in roots for path in self._folders_under(root)}
+
+    def _folders_under(self, root: str, limit: int | None = None) -> list[str]:
+        pattern = self._folder(("*",) * len(self.partition_by), root)
+        return files.matching(self.spark, pattern, limit)
 
-    def _folder(self, partition: Partition) -> str:
+    def _folder(self, partition: Partition, root: str | None = None) -> str:
         levels = dict(zip(self.partition_by, partition)) or {_SOLE_COLUMN: _SOLE_VALUE}
-        return "/".join([self.path, *(f"{name}={value}" for name, value in levels.items())])
+        return "/".join([root or self.path, *(f"{name}={value}" for name, value in levels.items())])
 
     def _partition(self, folder: str) -> Partition:
         levels = dict(level.split("=", 1) for level in folder.split("/") if "=" in level)

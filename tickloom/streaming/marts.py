@@ -3,57 +3,53 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import schemas
-from tickloom.functions.times import SECOND
+from tickloom.functions.keys import is_keyed
+from tickloom.functions.times import SECOND, day_folders, from_micros
 from tickloom.ingest.silver import load_ticks
-from tickloom.models.calendar import calendar_between, date_bounds
+from tickloom.models.calendar import HORIZON_DAYS, calendar_between, date_bounds
 from tickloom.models.facts import last_prices_of_versions, latest_prices
-from tickloom.models.history import newest_metadata, newest_sightings, scd2_apply
-from tickloom.models.status import INDICATORS, newest_per_version, status_by_asset
+from tickloom.models.history import metadata_of, newest_sightings, scd2_apply, would_change
+from tickloom.models.status import asset_signals
 from tickloom.operators.latest import high_water
 from tickloom.plans.incremental import repair_intraday
+from tickloom.plans.summaries import newest_facts, sighting_summary
 from tickloom.sources.lakehouse import Lakehouse
-from tickloom.sources.tables import Partition, Table
 from tickloom.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
 
-SIGNALS = {
-    "asset_id": "string",
-    "event_time": "timestamp",
-    **dict.fromkeys(INDICATORS, "double"),
-    "signal": "string",
-}
-DAY_ENDS = {
-    name: schemas.INTRADAY[name] for name in ("asset_sk", "date_key", "event_time", *INDICATORS)
-}
-
-
-def signals_table(lake: Lakehouse) -> Table:
-    """Each current asset's signal, as of the last batch."""
-    return lake.table("gold/signals", SIGNALS)
-
 
 def update_marts(ticks: DataFrame, batch_id: int, lake: Lakehouse) -> None:
     """Add a batch to silver, then update the history, the calendar, both facts and the signals.
 
-    No tick is too late. The clock is the batch's last ``processed_at``, and each step leaves a
-    table that already has the batch as it is, so a replay changes nothing.
+    No tick is too late, and only the days around the batch's ticks are read. The clock is the
+    batch's last ``processed_at``, and each step leaves a table that already has the batch as it
+    is, so a replay changes nothing.
     """
-    loaded_at = high_water(ticks, "processed_at")
-    if loaded_at is None:
+    days = (
+        ticks.groupBy(F.struct(*day_folders().values()).alias("folder"))
+        .agg(
+            F.unix_micros(F.max("processed_at")).alias("loaded_at"),
+            F.max(F.when(is_keyed(), F.unix_date(F.to_date("event_time")))).alias("price_day"),
+        )
+        .collect()
+    )
+    if not days:
         return
-    load_ticks(lake.silver, ticks, load_id=f"stream-{batch_id}-{loaded_at:%Y%m%d%H%M%S%f}")
-    history = _update_history(ticks, lake, loaded_at)
-
-    days = lake.calendar.read().selectExpr("full_date AS first_day", "full_date AS last_day")
-    lake.calendar.overwrite(calendar_between(days.union(date_bounds(ticks))))
-
-    rewritten = repair_intraday(lake.intraday, lake.silver.read(), ticks, history)
-    day_ends = _update_day_ends(lake, rewritten)
-    prices = last_prices_of_versions(day_ends, history)
+    loaded_at = from_micros(max(day.loaded_at for day in days))
+    load_id = f"stream-{batch_id}-{loaded_at:%Y%m%d%H%M%S%f}"
+    load_ticks(lake.silver, ticks, load_id, [tuple(day.folder) for day in days])
+    history = _update_history(ticks, batch_id, lake, loaded_at)
+    if price_days := {day.price_day for day in days} - {None}:
+        _extend_calendar(ticks, lake, min(price_days), max(price_days) + HORIZON_DAYS)
+
+    repair_intraday(lake.intraday, lake.silver.read(), ticks, history)
+    newest = newest_facts(lake)
+    prices = last_prices_of_versions(newest, history)
     lake.latest_prices.overwrite(latest_prices(prices, history, loaded_at))
-    signals_table(lake).overwrite(status_by_asset(day_ends, history))
+    lake.signals.overwrite(asset_signals(newest, history))
 
 
 def start_marts(
@@ -64,30 +60,26 @@ def start_marts(
     return start(writer, lake, "marts", trigger)
 
 
-def _update_history(ticks: DataFrame, lake: Lakehouse, loaded_at: datetime) -> DataFrame:
+def _update_history(
+    ticks: DataFrame, batch_id: int, lake: Lakehouse, loaded_at: datetime
+) -> DataFrame:
     """Merge a batch into the history. A table of newest sightings spares a scan of all silver."""
-    newest = lake.table("state/newest_sightings", schemas.SIGHTINGS)
-    unseen = ticks if newest.exists() else lake.silver.read()
+    newest = sighting_summary(lake).table
+    # Before its first batch, a stream cannot know what was loaded since the last build.
+    unseen = ticks if batch_id and newest.exists() else lake.silver.read()
     newest.overwrite(newest_sightings(newest.read().union(unseen.select(*schemas.SIGHTINGS))))
-    stored = lake.history.read()
+    stored, metadata = lake.history.read(), metadata_of(newest.read())
+    if not would_change(stored, metadata):
+        return stored
     # A version's key holds its start to the second, so no two batches may share one.
     last_run = high_water(stored, "valid_from")
     run_time = loaded_at if last_run is None else max(loaded_at, last_run + SECOND)
-    lake.history.overwrite(scd2_apply(stored, newest_metadata(newest.read()), run_time))
+    lake.history.overwrite(scd2_apply(stored, metadata, run_time))
     return lake.history.read()
 
 
-def _update_day_ends(lake: Lakehouse, days: list[Partition]) -> DataFrame:
-    """Each version's last fact row per day, which spares the latest prices a scan of the fact.
-
-    A single newest row would not do: an asset loses it if a late tick in another spelling wins
-    that second.
-    """
-    table = lake.table("state/day_ends", DAY_ENDS)
-    if not table.exists():
-        days = lake.intraday.partitions()
-    stored = table.read()
-    redone = newest_per_version(lake.intraday.read(days), per=["date_key"])
-    kept = stored.where(~stored["date_key"].isin([date_key for (date_key,) in days]))
-    table.overwrite(kept.unionByName(redone))
-    return table.read()
+def _extend_calendar(ticks: DataFrame, lake: Lakehouse, first_day: int, last_day: int) -> None:
+    stored = lake.calendar.read()
+    if len(stored.where(F.unix_date("full_date").isin(first_day, last_day)).collect()) < 2:
+        days = stored.selectExpr("full_date AS first_day", "full_date AS last_day")
+        lake.calendar.overwrite(calendar_between(days.union(date_bounds(ticks))))

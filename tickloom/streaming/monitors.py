@@ -1,4 +1,4 @@
-"""Streams that use Spark's state store: unique ticks, hourly checks and listing sessions."""
+"""Streams that use Spark's state store: unique ticks and hourly checks."""
 
 from datetime import timedelta
 
@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.keys import is_keyed, price_key
-from tickloom.functions.times import DAY, SECOND
 from tickloom.plans.merging import merge_into
 from tickloom.quality.checks import is_missing
 from tickloom.quality.freshness import LATENESS_LIMIT
 from tickloom.sources.lakehouse import Lakehouse
-from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table
 from tickloom.streaming.lateness import punctual, with_arrival_watermark
 from tickloom.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
@@ -34,13 +32,6 @@ HOURLY_QUALITY = {
     "missing_prices": "bigint",
     "status": "string",
 }
-LISTING_SESSIONS = {
-    "asset_id": "string",
-    "first_event_time": "timestamp",
-    "last_event_time": "timestamp",
-    "tick_count": "bigint",
-    "best_rank": "int",
-}
 
 
 def unique_ticks_table(lake: Lakehouse) -> Table:
@@ -53,11 +44,6 @@ def hourly_quality_table(lake: Lakehouse) -> Table:
     return lake.table("gold/hourly_quality", HOURLY_QUALITY)
 
 
-def listing_sessions_table(lake: Lakehouse) -> Table:
-    """The output of ``start_listing_sessions``."""
-    return lake.table("gold/listing_sessions", LISTING_SESSIONS)
-
-
 def start_deduplication(
     ticks: DataFrame,
     lake: Lakehouse,
@@ -129,39 +115,7 @@ def start_hourly_quality(
     )
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        merge_into(hourly_quality_table(lake), materialize(changed), "hour_start")
+        merge_into(hourly_quality_table(lake), changed, "hour_start")
 
     writer = hours.writeStream.outputMode("update").foreachBatch(store)
     return start(writer, lake, "hourly_quality", trigger)
-
-
-def start_listing_sessions(
-    ticks: DataFrame,
-    lake: Lakehouse,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    limit: timedelta = LATENESS_LIMIT,
-    absence: timedelta = DAY,
-) -> StreamingQuery:
-    """Track the stretches in which an asset is never out of the feed for more than ``absence``.
-
-    Unfinished sessions are wanted too, so the state is the result itself: a row per session.
-    """
-    sessions = (
-        punctual(ticks.where(is_keyed()), limit)
-        .groupBy(
-            F.lower("asset_id").alias("asset_id"),
-            F.session_window("event_time", f"{absence // SECOND} seconds"),
-        )
-        .agg(
-            F.min("event_time").alias("first_event_time"),
-            F.max("event_time").alias("last_event_time"),
-            F.count("*").alias("tick_count"),
-            F.min("rank").alias("best_rank"),
-        )
-    )
-
-    def store(current: DataFrame, _batch_id: int) -> None:
-        listing_sessions_table(lake).overwrite(current)
-
-    writer = sessions.writeStream.outputMode("complete").foreachBatch(store)
-    return start(writer, lake, "listing_sessions", trigger)

@@ -13,7 +13,7 @@ from tickloom import schemas
 from tickloom.models.status import asset_overview
 from tickloom.sources.inputs import read_input
 from tickloom.sources.lakehouse import Lakehouse
-from tickloom.streaming import alerts, changes, ingest, live_prices, marts, monitors
+from tickloom.streaming import alerts, changes, ingest, live_prices, marts, monitors, sessions
 from tickloom.streaming.replay import deliveries, in_arrival_order
 
 BATCHES = 3
@@ -35,8 +35,7 @@ def stream_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored and then the new ticks into the star schema, and sum up each asset."""
     stored = in_arrival_order(read_input(spark, data_dir, "ticks"), "processed_at", BATCHES - 1)
     lake = _replay(spark, marts.start_marts, [*stored, read_input(spark, data_dir, "new_ticks")])
-    signals = marts.signals_table(lake).read()
-    return asset_overview(lake.intraday.read(), lake.history.read(), signals)
+    return asset_overview(lake.intraday.read(), lake.history.read(), lake.signals.read())
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +52,8 @@ def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each asset entered the feed, dropped out of it and returned."""
-    lake = _replay_ticks(spark, data_dir, monitors.start_listing_sessions, "rank")
-    return monitors.listing_sessions_table(lake).read()
+    lake = _replay_ticks(spark, data_dir, sessions.start_listing_sessions, "rank")
+    return sessions.listing_sessions_table(lake).read().drop("batch_id", "shelf")
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

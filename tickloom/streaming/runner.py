@@ -17,8 +17,8 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 _STREAM_SETTINGS = {
     # No output here waits for a watermark, so old state may as well go with the next data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # Merges a busy asset's ticks into sessions in every task before they are shuffled.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # The load clock holds the event-time watermark back only if the lowest one counts.
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
 
 
