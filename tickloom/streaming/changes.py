@@ -1,77 +1,108 @@
 """A history of every change of an asset's metadata, in event time."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import HOUR, from_micros, time_block
 from tickloom.models.history import RECENCY, sightings
 from tickloom.operators.latest import keep_latest
+from tickloom.operators.literals import literal_table
+from tickloom.operators.ordering import with_range_blocks
 from tickloom.operators.sequences import with_next, with_previous
-from tickloom.operators.skew import join_lookup
+from tickloom.operators.skew import Lookup, join_lookup, measure
 from tickloom.schemas import SIGHTINGS, TRACKED
-from tickloom.sources.lakehouse import Lakehouse, in_time_range
-from tickloom.sources.scratch import materialize
+from tickloom.sources.lakehouse import Lakehouse
+from tickloom.sources.scratch import materialize, materialize_with
 from tickloom.sources.tables import Table
 from tickloom.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
 
 CHANGES = {"asset_id": "string", "valid_from": "timestamp", "valid_to": "timestamp", **TRACKED}
 
-# Sightings are not thinned out to one a second, so their blocks are shorter than those of prices.
-BLOCK_WIDTH = 12 * HOUR
-
 
 def changes_table(lake: Lakehouse) -> Table:
     """The output of ``start_change_history``."""
     return lake.table("gold/asset_changes", CHANGES)
 
 
-def update_change_history(ticks: DataFrame, batch_id: int, lake: Lakehouse) -> None:
-    """Record a batch's sightings, and redo each asset's versions from its earliest one in it.
+def sightings_log(lake: Lakehouse) -> Table:
+    """All sightings by their day, counted from 1970. A replayed batch only adds harmless copies."""
+    return lake.table("state/sightings", {**SIGHTINGS, "epoch_day": "string"}, "epoch_day")
+
+
+def update_change_history(ticks: DataFrame, lake: Lakehouse) -> None:
+    """Record a batch's sightings, and redo its assets' versions on the days that it touches.
 
     A late tick can split a version anywhere, and the rest of that version then starts with the
-    next sighting. Hence all sightings are kept, though only those from that point on are read.
+    next sighting. Hence all sightings are kept, but only those of the touched days and of the
+    logged day after each are read. The search goes on only for an asset that is absent from that.
     """
-    log = lake.table("state/sightings", {**SIGHTINGS, "batch_id": "string"}, "batch_id")
-    log.replace_partitions(sightings(ticks).withColumn("batch_id", F.lit(batch_id)), arranged=True)
-    arrived = log.read([(str(batch_id),)])
-    reopened = materialize(arrived.groupBy("asset_id").agg(F.min("event_time").alias("since")))
-    earliest = from_micros(reopened.agg(F.unix_micros(F.min("since"))).first()[0])
-    if earliest is None:
-        return
-
-    table = changes_table(lake)
-    settled = join_lookup(table.read(), reopened, ["asset_id"], "left").where(
-        "since IS NULL OR valid_from < since"
+    log, table = sightings_log(lake), changes_table(lake)
+    arrived = sightings(ticks).withColumn("epoch_day", _epoch_day("event_time"))
+    log.append(arrived)
+    touched, found = materialize_with(
+        arrived.select("asset_id", "epoch_day").distinct(), days=F.collect_set("epoch_day")
     )
-    recent = join_lookup(in_time_range(log.read(), earliest), reopened, ["asset_id"])
-    recent = recent.where("event_time >= since").select(*SIGHTINGS)
-    moments = keep_latest(recent, ["event_time", "asset_id"], RECENCY[1:])
+    if not found["days"]:
+        return
+    logged = sorted(int(day) for (day,) in log.partitions())
+    following = {day: later for day, later in pairwise(logged) if day in found["days"]}
+    days = {*found["days"], *following.values()}
+    assets = measure(touched.select("asset_id").distinct())
+    nearby = _logged(log, days, assets)
+    if unread := [day for day in logged if day > min(days) and day not in days]:
+        absent = _absent_next_day(touched, following, nearby)
+        if (since := absent.figures["since"]) is not None:
+            nearby = nearby.union(_logged(log, [day for day in unread if day > since], absent))
+
+    stored = join_lookup(table.read(), assets, ["asset_id"], "left_semi")
+    settled = stored.where(~_epoch_day("valid_from").isin(*days))
+    moments = keep_latest(nearby, ["event_time", "asset_id"], RECENCY[1:])
     candidates = settled.select("asset_id", "valid_from", *TRACKED).union(
         moments.select("asset_id", "event_time", *TRACKED)
     )
-    table.overwrite(_versions(candidates))
+    redone = materialize(_versions(materialize(candidates)).select(*CHANGES))
+    # A version cannot vanish without changing the one before it, so one direction suffices.
+    if not redone.subtract(stored.select(*CHANGES)).isEmpty():
+        others = join_lookup(table.read(), assets, ["asset_id"], "left_anti")
+        table.overwrite(others.unionByName(redone))
 
 
 def start_change_history(
     ticks: DataFrame, lake: Lakehouse, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Record every change of symbol, name or explorer. No tick is too late."""
+    writer = ticks.writeStream.foreachBatch(lambda batch, _: update_change_history(batch, lake))
+    return start(writer, lake, "asset_changes", trigger)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        update_change_history(batch, batch_id, lake)
 
-    return start(ticks.writeStream.foreachBatch(update), lake, "asset_changes", trigger)
+def _epoch_day(time: str) -> Column:
+    return F.unix_date(F.to_date(time))
+
+
+def _logged(log: Table, days: Collection[int], assets: Lookup) -> DataFrame:
+    rows = log.read([(str(day),) for day in days])
+    return join_lookup(rows, assets, ["asset_id"], "left_semi").select(*SIGHTINGS)
+
+
+def _absent_next_day(touched: DataFrame, following: dict[int, int], nearby: DataFrame) -> Lookup:
+    """The assets with no sighting on the logged day after one of theirs, and the first such day."""
+    layout = {"epoch_day": "int", "next_day": "int"}
+    next_days = F.broadcast(literal_table(touched.sparkSession, following.items(), layout))
+    present = nearby.select("asset_id", _epoch_day("event_time").alias("next_day")).distinct()
+    absent = touched.join(next_days, "epoch_day").join(present, ["asset_id", "next_day"], "anti")
+    return measure(absent.select("asset_id", "next_day"), since=F.min("next_day"))
 
 
 def _versions(candidates: DataFrame) -> DataFrame:
-    """The candidates whose values differ from those before, each valid until the next of them."""
-    rows = candidates.select(
-        "asset_id",
-        "valid_from",
-        F.struct(*TRACKED).alias("tracked"),
-        time_block("valid_from", BLOCK_WIDTH).alias("block"),
-    )
+    """The candidates whose values differ from those before, each valid until the next of them.
+
+    Sightings are not thinned out to one a second, so their blocks are cut by rows, not by time.
+    """
+    packed = candidates.select("asset_id", "valid_from", F.struct(*TRACKED).alias("tracked"))
+    rows = materialize(with_range_blocks(packed, ["asset_id"], ["valid_from"]))
     differs = F.expr("NOT tracked <=> previous.tracked")
     starts = with_previous(rows, ["asset_id"], ["valid_from"], ["tracked"], keep=differs)
     return with_next(starts, ["asset_id"], ["valid_from"], ["valid_from"]).selectExpr(
