@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import backtest, estimates, market, signal_history
 from tickloom.analytics.identity import identity_groups
+from tickloom.analytics.lineage import trace_signals
 from tickloom.analytics.smoothing import with_smoothed_rsi
 from tickloom.models.indicators import LABEL_FEATURES, SHORT_HORIZON, forward_label, with_signals
 from tickloom.models.inputs import input_facts, input_prices
@@ -58,6 +59,12 @@ def restated_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signal_history.restatements(read_input(spark, data_dir, "ticks"), arrivals)
 
 
+def signal_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices behind each current signal, and the snapshots that delivered them."""
+    history = read_input(spark, data_dir, "asset_history")
+    return trace_signals(read_input(spark, data_dir, "ticks"), history)
+
+
 def smoothed_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The textbook 14-period RSI on hourly closes, as a cross-check on the unsmoothed one."""
     return with_smoothed_rsi(hourly_closes(input_prices(spark, data_dir)))
