@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -80,3 +81,16 @@ def ticks_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
 def history_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     """An asset history."""
     return frame(spark, schemas.ASSET_HISTORY, rows)
+
+
+def hourly_prices(asset_id: str, prices: Iterable[float | None], step: float = 1) -> list[dict]:
+    """Ticks of one asset from ``START`` on, ``step`` hours apart."""
+    return [tick(asset_id, at(step * n), price) for n, price in enumerate(prices)]
+
+
+def make_unreadable(folder: str, pattern: str) -> None:
+    """Deliberately corrupt some Parquet files, so that a job fails if it reads them."""
+    files = list(Path(folder).glob(f"{pattern}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not parquet")

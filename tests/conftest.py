@@ -1,6 +1,4 @@
-"""Shared fixtures. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
-
-import os
+"""Shared fixtures."""
 
 import pytest
 
@@ -18,11 +16,6 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(scope="session")
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("awkward"))

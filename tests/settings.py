@@ -1,5 +1,7 @@
 """Session settings for the tests."""
 
+import os
+
 from tickloom.operators.skew import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 
 LOCAL_SESSION = {
@@ -18,3 +20,8 @@ AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+
+
+def sample_dir(scale: str = "sf0.001") -> str:
+    """A folder of sample tables. TEST_DATA_DIR names the one that holds sf0.001 to sf0.1."""
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"

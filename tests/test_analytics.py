@@ -7,6 +7,7 @@ from pytest import approx
 
 from tests.builders import at, frame, tick, ticks_of
 from tests.comparison import close_to, records, stated_result, values
+from tests.settings import sample_dir
 from tickloom import schemas
 from tickloom.analytics import backtest, market, queries
 from tickloom.analytics.identity import identity_groups
@@ -77,7 +78,7 @@ def test_spellings_and_explorers_link_ids_into_groups(spark, any_scale):
 def data_dir(request):
     if request.param == "awkward":
         return request.getfixturevalue("awkward_dir")
-    return f"{request.getfixturevalue('data_root')}/sf0.01"
+    return sample_dir("sf0.01")
 
 
 def test_quantile_estimates_are_within_half_a_percent_in_rank(spark, data_dir):

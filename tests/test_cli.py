@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, response
+from tests.builders import arrow_table, at, response, tick
 from tickloom import schemas
 from tickloom.catalog import ready_made_queries
 from tickloom.cli import main
@@ -28,7 +28,7 @@ def test_a_lakehouse_is_run_from_the_command_line(spark, tmp_path, capsys):
         return code, capsys.readouterr().out.replace(" ", "")
 
     assert "|landed|2|" in run("ingest", lake, responses, "--run-time", "2026-01-01T03:00")[1]
-    assert "|1|" in run("backfill", lake, archive, "--run-time", "2026-01-01T03:00")[1]
+    assert "|loaded|" in run("backfill", lake, archive, "--run-time", "2026-01-01T03:00")[1]
     assert "|2026|01|01|3|2|" in run("compact", lake)[1]
     assert run("build", lake, "--bad-ticks", "stop")[0] == 1
     assert run("build", lake, "--bad-ticks", "quarantine")[0] == 0
@@ -42,6 +42,19 @@ def test_a_lakehouse_is_run_from_the_command_line(spark, tmp_path, capsys):
     assert run("freshness", lake, "--run-time", "2026-01-04T00:00")[0] == 1
 
 
+@pytest.mark.parametrize("in_place", [False, True])
+def test_flat_ticks_reach_the_signals_loaded_or_in_place(spark, tmp_path, capsys, in_place):
+    lake, ticks = str(tmp_path / "lake"), str(tmp_path / "ticks.parquet")
+    pq.write_table(arrow_table(schemas.TICKS, [tick("a", at(), 5.0), tick("a", at(1), 7.0)]), ticks)
+    for _ in range(0 if in_place else 2):
+        main(["load", lake, ticks])
+    assert main(["build", lake, *["--ticks", ticks] * in_place]) == 0
+    assert "|ticks|symbol|not_null|2|0|pass|" in capsys.readouterr().out.replace(" ", "")
+    main(["sql", lake, "SELECT asset_id, ma_24h_usd, signal FROM gold_signals"])
+    assert "|a|6.0|NEUTRAL|" in capsys.readouterr().out.replace(" ", "")
+    assert Path(lake, "silver").exists() != in_place
+
+
 def test_a_mistyped_lakehouse_is_an_error(spark, tmp_path):
     with pytest.raises(SystemExit, match="No ticks"):
         main(["status", f"{tmp_path}/nowhere"])

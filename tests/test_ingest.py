@@ -10,9 +10,10 @@ from tests.builders import at, frame, response, tick, ticks_of
 from tests.comparison import assert_same_rows, values
 from tickloom import schemas
 from tickloom.ingest import compaction, silver
+from tickloom.ingest.archive import load_archive, read_archive
 from tickloom.ingest.envelopes import flatten
 from tickloom.ingest.responses import land_responses, validate_responses
-from tickloom.sources.raw import read_document_files
+from tickloom.quality.feed import field_census
 
 EPOCH = 1767225600
 
@@ -96,7 +97,7 @@ def test_a_huge_snapshot_is_ranked_without_comparing_all_pairs(spark, tmp_path):
     size = 100_000
     assets = [{"changePercent24Hr": n // 2} for n in range(size)]
     (tmp_path / "huge.json").write_text(json.dumps(document(*assets)))
-    ticks = flatten(read_document_files(spark, str(tmp_path)))
+    ticks = flatten(read_archive(spark, str(tmp_path)))
     assert ticks.where(f"performance_rank = {size - 1} - 2 * change_percent_24h").count() == size
 
 
@@ -106,11 +107,61 @@ def test_an_archive_of_single_files_is_read_as_envelopes(spark, tmp_path):
     (folder / "a.json").write_text(json.dumps(document({"id": "a", "priceUsd": "1"}), indent=2))
     (folder / "b.json").write_text(json.dumps(document("odd", {"id": "b", "priceUsd": 2})))
     (folder / "cut.json").write_text('{"data": [{"id')
-    ticks = flatten(read_document_files(spark, str(tmp_path)))
+    ticks = flatten(read_archive(spark, str(tmp_path)))
     assert values(ticks, "asset_id", "price_usd") == [(None, None), ("a", 1), ("b", 2)]
     assert len(set(values(ticks, "snapshot_id"))) == 2
 
 
+def test_valid_bodies_beyond_the_limits_of_sparks_parser_give_their_ticks(spark, lake):
+    extras = [
+        f'"supply": {"9" * 1100}',
+        f'"nested": {"[" * 1100}{"]" * 1100}',
+        f'"{"n" * 60_000}": true',
+        f'"note": "{"s" * 21_000_000}"',
+    ]
+    bodies = {
+        n: f'{{"data": [{{{extra}, "id": "a{n}"}}], "timestamp": {EPOCH}}}'
+        for n, extra in enumerate(extras)
+    }
+    responses = responses_of(spark, bodies | {9: bodies[0].replace(",", "", 1)})
+    for _ in range(2):
+        receipts = silver.ingest_responses(responses, lake)
+    assert values(receipts, "status") == ["bad_json", *["landed"] * 4]
+    assert values(lake.silver.read(), "snapshot_id", "asset_id", "supply", "event_time") == [
+        (n, f"a{n}", None if n else math.inf, at()) for n in range(4)
+    ]
+    kinds = values(field_census(responses).where("field_name <> 'id'"), "json_type", "share")
+    assert kinds == [(kind, 0.25) for kind in ("array", "boolean", "number", "string")]
+
+
+def test_a_bare_number_keeps_its_spelling_beside_an_odd_element(spark, lake):
+    body = '{"data": [%s{"id": 1.50, "symbol": 1e3, "name": true}], "timestamp": 5}'
+    for snapshot_id, neighbour in enumerate(["", "5, ", "[], ", '"x", ']):
+        silver.ingest_responses(responses_of(spark, {snapshot_id: body % neighbour}), lake)
+    named = lake.silver.read().where("asset_id IS NOT NULL")
+    assert values(named, "asset_id", "symbol", "name") == [("1.50", "1e3", "true")] * 4
+
+
+def test_archived_files_are_judged_whole_and_known_by_their_whole_path(spark, lake, tmp_path):
+    sound = json.dumps(document({"id": "a"}))
+    contents = {
+        "A/same.json": (sound, "loaded"),
+        "B/same.json": (json.dumps(document({"id": "b"}), indent=1), "loaded"),
+        "B/no bytes.json": ("", "bad_json"),
+        "B/cut.json": (sound[:-1], "bad_json"),
+        "B/twice.json": (sound + sound, "bad_json"),
+        "B/undated.json": ('{"data": [{"id": "c"}], "timestamp": "5"}', "bad_timestamp"),
+        "B/quiet.json": (json.dumps(document()), "empty"),
+    }
+    for name, (text, _) in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    reports = [load_archive(lake, str(tmp_path / folder)) for folder in "ABB"]
+    assert values(lake.silver.read(), "asset_id") == ["a", "b"]
+    reported = [status for _, status in values(reports[0].union(reports[2]), "path", "status")]
+    assert reported == [contents[name][1] for name in sorted(contents)]
+
+
 def test_a_backfill_replaces_a_snapshot_on_whatever_day(spark, lake):
     stored = [
         tick("moves", at(0), snapshot_id=1),

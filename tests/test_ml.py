@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame
 from tests.comparison import assert_same_rows, records, values
+from tests.settings import sample_dir
 from tickloom import schemas
 from tickloom.ml import forecasts, queries, regimes
 from tickloom.ml.features import from_cut_on, known_before
@@ -21,8 +22,8 @@ LABEL = forecasts.DIRECTION
 
 
 @pytest.fixture(scope="module")
-def facts(spark, data_root):
-    return materialize(input_facts(spark, f"{data_root}/sf0.01"))
+def facts(spark):
+    return materialize(input_facts(spark, sample_dir("sf0.01")))
 
 
 def beside_z_score(scored, facts):
@@ -112,8 +113,8 @@ def test_a_forecast_price_stays_finite_far_from_the_training_rows(spark):
     assert [1 < price < 4 for price in values(scored, "predicted_price_usd")] == [True, True]
 
 
-def test_regimes_are_tighter_than_quarters_by_rsi(spark, data_root):
-    days = pd.DataFrame(records(queries.market_regime_clusters(spark, f"{data_root}/sf0.01")))
+def test_regimes_are_tighter_than_quarters_by_rsi(spark):
+    days = pd.DataFrame(records(queries.market_regime_clusters(spark, sample_dir("sf0.01"))))
     points = days[list(regimes.PROFILE)].apply(lambda x: (x - x.mean()) / x.std(ddof=0))
     centres = points.groupby(days.regime).mean()
     assert list(centres.index) == [0, 1, 2, 3]

@@ -18,9 +18,10 @@ from tickloom.operators.intervals import timeline
 from tickloom.operators.latest import high_water, keep_latest
 from tickloom.operators.median import exact_median
 from tickloom.operators.merge import LayoutChange, layout_change
-from tickloom.operators.ordering import running_totals, with_descending_rank
+from tickloom.operators.ordering import running_totals, with_descending_rank, with_positions
 from tickloom.operators.sequences import collapse_runs, with_next, with_previous
-from tickloom.operators.skew import fits_broadcast, join_lookup, spread_hot_groups
+from tickloom.operators.skew import MAX_LANES, hot_groups, join_lookup, measure, spread_hot_groups
+from tickloom.session import overridden
 
 KEYS = ["hot"] * 6 + ["a", "b", ""]
 SERIES = {"key": "string", "step": "int", "value": "int"}
@@ -64,8 +65,22 @@ def test_join_lookup_equals_a_plain_join(spark, any_scale, series, how):
 
 
 def test_a_few_wide_rows_are_too_large_to_broadcast(spark):
-    assert fits_broadcast(spark.range(10_000))
-    assert not fits_broadcast(spark.range(100).selectExpr("repeat(string(id), 1000000) AS text"))
+    assert measure(spark.range(10_000)).is_small
+    assert not measure(spark.range(100).selectExpr("repeat(string(id), 1000000) AS text")).is_small
+
+
+def test_lanes_widen_so_that_no_hot_group_is_left_out(spark, at_scale):
+    rows = spark.range(300).selectExpr("if(id < 200, id div 100, id div 10) AS key")
+    assert values(hot_groups(rows, ["key"]), "lanes") == [3] * 10 + [25] * 2
+    with overridden(spark, {MAX_LANES.name: "6"}):
+        assert values(hot_groups(rows, ["key"]), "lanes") == [2, 2]
+
+
+def test_positions_are_gapless_and_in_order_even_among_equal_rows(spark, any_scale):
+    rows = spark.range(0, 900, 1, 5).selectExpr("id % 3 = 0 AS key", "greatest(id, 600) AS value")
+    numbered = values(with_positions(rows, ["key"], ["value"]), "key", "position", "value")
+    assert [position for _, position, _ in numbered] == [*range(600), *range(300)]
+    assert [(key, value) for key, _, value in numbered] == values(rows, "key", "value")
 
 
 def test_even_identical_rows_are_spread_over_lanes(spark, at_scale):

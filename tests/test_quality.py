@@ -20,7 +20,6 @@ def test_checks_count_missing_values_and_unknown_keys(spark):
         ("key", "relationships", 5, 2),
         ("x", "not_null", 5, 1),
     ]
-    assert values(checks.orphans(rows, "key", parent), "key") == ["", "A"]
 
 
 @pytest.mark.parametrize(

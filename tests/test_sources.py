@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, frame, tick, ticks_of
 from tests.comparison import values
@@ -11,7 +12,6 @@ from tickloom.ingest.silver import load_ticks
 from tickloom.session import overridden
 from tickloom.sources import scratch
 from tickloom.sources.lakehouse import in_time_range
-from tickloom.sources.tables import UnfinishedCommitError
 
 LAYOUT = {"day": "string", "n": "int"}
 
@@ -45,8 +45,27 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 def test_a_table_caught_in_a_swap_is_not_taken_for_an_empty_one(spark, table):
     staged = replace(table, path=f"{table.path}/.spark-staging-1")
     staged.append(frame(spark, LAYOUT, [("01", 1)]))
-    with pytest.raises(UnfinishedCommitError):
-        table.read()
+    assert table.exists()
+    table.overwrite(table.read().selectExpr("day", "n + 1 AS n"))
+    assert values(table.read(), *LAYOUT) == [("01", 2)]
+
+
+def test_the_next_write_finishes_an_interrupted_swap(spark, lake):
+    table = lake.table("table", LAYOUT, "day")
+    table.append(frame(spark, LAYOUT, [("01", 10), ("02", 2), ("04", 4)]))
+    staged = replace(table, path=f"{table.path}/.spark-staging-1")
+    staged.append(frame(spark, LAYOUT, [("02", 20), ("03", 30)]))
+    assert values(table.read(), "n") == [4, 10, 20, 30]
+    table.append(frame(spark, LAYOUT, [("02", 21)]))
+    assert values(table.read(), "n") == [4, 10, 20, 21, 30]
+    assert not any("staging" in file for file in table.read().inputFiles())
+
+
+def test_aggregates_are_recomputed_if_their_event_is_lost(spark, monkeypatch):
+    for seconds in (60, 0):
+        monkeypatch.setattr(scratch, "OBSERVATION_SECONDS", seconds)
+        rows, found = scratch.materialize_with(spark.range(4), total=F.sum("id"))
+        assert (rows.count(), found) == (4, {"total": 6})
 
 
 def test_only_named_or_filled_partitions_are_replaced(spark, lake):

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, frame, response, tick, ticks_of
+from tests.builders import at, frame, make_unreadable, response, tick, ticks_of
 from tests.comparison import assert_same_rows, values
 from tickloom import schemas
 from tickloom.ingest.silver import load_ticks
@@ -11,7 +11,7 @@ from tickloom.models.facts import intraday_features
 from tickloom.plans.build import build_warehouse
 from tickloom.sources.lakehouse import Lakehouse
 from tickloom.sources.tables import Table
-from tickloom.streaming import alerts, changes, ingest, live_prices, marts, monitors
+from tickloom.streaming import alerts, changes, ingest, live_prices, marts, monitors, sessions
 from tickloom.streaming.replay import deliveries, in_arrival_order
 
 
@@ -85,14 +85,31 @@ def test_hourly_counts_survive_a_replay_and_take_late_ticks(lake):
 
 def test_a_late_tick_joins_two_sessions(lake):
     apart = [tick("a", at(0)), tick("A", at(48)), tick("a", at(72, microseconds=1))]
-    run(lake, monitors.start_listing_sessions, apart, [tick("a", at(24), processed_at=at(80))])
-    sessions = monitors.listing_sessions_table(lake).read()
-    assert values(sessions, "last_event_time", "tick_count") == [
+    run(lake, sessions.start_listing_sessions, apart, [tick("a", at(24), processed_at=at(80))])
+    stored = sessions.listing_sessions_table(lake).read()
+    assert values(stored, "last_event_time", "tick_count") == [
         (at(48), 3),
         (at(72, microseconds=1), 1),
     ]
 
 
+def test_a_session_leaves_the_state_once_no_punctual_tick_can_reach_it(spark, lake):
+    table = sessions.listing_sessions_table(lake)
+
+    def open_after(batch_id, *rows):
+        sessions.update_listing_sessions(ticks_of(spark, rows), batch_id, lake)
+        return values(table.read([(sessions.OPEN,)]), "asset_id", "tick_count")
+
+    open_after(0, tick("a", at(0)), tick("b", at(0, microseconds=-1)))
+    assert open_after(1, tick("c", at(96), processed_at=at(96))) == [("a", 1), ("c", 1)]
+    closed = table.read([("1",)]).inputFiles()
+    for _ in range(2):
+        assert open_after(2, tick("a", at(24), processed_at=at(96))) == [("a", 2), ("c", 1)]
+    assert open_after(3, tick("a", at(500))) == [("a", 1)]
+    assert values(table.read(), "asset_id") == ["a", "a", "b", "c"]
+    assert table.read([("1",)]).inputFiles() == closed
+
+
 def test_a_late_tick_does_not_set_a_live_price_back(lake):
     run(lake, live_prices.start_live_prices, [tick("a", at(2), None)], [tick("a", at(1), 5.0)])
     live = live_prices.live_prices_table(lake).read()
@@ -115,6 +132,21 @@ def test_late_ticks_split_and_join_versions(lake):
     assert versions() == [(at(0), None, "Name")]
 
 
+def test_a_late_tick_reads_the_log_only_up_to_its_next_sighting(spark, lake):
+    def update(*rows):
+        changes.update_change_history(ticks_of(spark, rows), lake)
+        return changes.changes_table(lake).read()
+
+    daily = [tick("a", at(24 * day)) for day in range(9)]
+    files = update(*daily, tick("b", at(24 * 5)), tick("b", at(24 * 8))).inputFiles()
+    # Day 20454 is the first of the nine.
+    make_unreadable(changes.sightings_log(lake).path, "epoch_day=2045[678]")
+    assert update(tick("a", at(1)), tick("a", at(200))).inputFiles() == files
+    update(tick("a", at(2), name="Other"))
+    versions = update(tick("b", at(121), name="Other")).where("name = 'Other'")
+    assert values(versions, "valid_from", "valid_to") == [(at(2), at(24)), (at(121), at(192))]
+
+
 def test_alerts_are_raised_once_from_a_short_memory(spark, lake, monkeypatch):
     rows = swinging("a", range(200))
     at_once = Lakehouse(spark, f"{lake.root}/at_once")
@@ -151,7 +183,7 @@ def test_the_marts_follow_late_ticks_and_ignore_a_replay(spark, lake):
     assert len(set(values(lake.history.read(), "asset_sk"))) == 4
 
     tables = [lake.silver, lake.history, lake.calendar, lake.intraday, lake.latest_prices]
-    tables.append(marts.signals_table(lake))
+    tables.append(lake.signals)
     contents = [table.read().toArrow() for table in tables]
     marts.update_marts(ticks_of(spark, second), 1, lake)
     for table, content in zip(tables, contents):
@@ -166,3 +198,19 @@ def test_the_marts_take_over_from_a_scheduled_build(spark, lake):
     assert values(lake.latest_prices.read(), "asset_id", "price_usd") == [("a", 2), ("b", 1)]
     assert values(lake.history.read(), "name") == ["Name", "Name"]
     assert lake.intraday.read().count() == 3
+
+
+def test_a_fresh_and_a_month_old_tick_touch_only_the_days_around_them(spark, lake):
+    known = swinging("a", range(0, 24 * 30, 6))
+    marts.update_marts(ticks_of(spark, known), 0, lake)
+    unchanged = [lake.history, lake.calendar]
+    files = [table.read().inputFiles() for table in unchanged]
+    make_unreadable(lake.silver.path, "*/*/day=1?")
+    make_unreadable(lake.intraday.path, "date_key=2026011?")
+    batch = [tick("a", at(715), 77.0), tick("a", at(50), 400.0, processed_at=at(716))]
+    marts.update_marts(ticks_of(spark, batch), 1, lake)
+    assert [table.read().inputFiles() for table in unchanged] == files
+    assert values(lake.signals.read(), "price_usd") == [77]
+    readable = "date_key NOT LIKE '2026011%'"
+    rebuilt = intraday_features(ticks_of(spark, known + batch), lake.history.read())
+    assert_same_rows(lake.intraday.read().where(readable), rebuilt.where(readable), tolerance=0)
