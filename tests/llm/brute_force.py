@@ -117,8 +117,9 @@ def best_two_fit(lengths, capacity):
         room = capacity - sum(chosen[:-1])
         pairs = [pair for pair in combinations(left[::-1], 2) if chosen[-1] < sum(pair) <= room]
         if pairs and len(chosen) > 1:
-            chosen[-1:] = best = max(pairs, key=sum)
-            for length in best:
+            left = sorted([*left, chosen.pop()], reverse=True)
+            for length in max(pairs, key=sum):
+                chosen.append(length)
                 left.remove(length)
         bins.append(sorted(chosen))
     return bins

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.corpus import text_or_empty, whole_row, word_count
 from tickloom.operators.ordering import with_positions
 from tickloom.operators.skew import join_lookup
-from tickloom.sources.scratch import materialize, store
+from tickloom.sources.scratch import materialize, materialize_with, store
 
 DRAW_BITS = 60
 # Each histogram has 2**12 buckets per source.
@@ -104,12 +104,14 @@ def _thresholds(sized: DataFrame, recipe: Recipe) -> DataFrame:
     pending = targets.where("wanted > 0").selectExpr("group", "budget", "wanted", "0L AS prefix")
     found = []
     for unread_bits in range(DRAW_BITS, 0, -BUCKET_BITS):
-        boundary = materialize(_boundary_buckets(sized, pending, unread_bits))
+        boundary, counts = materialize_with(
+            _boundary_buckets(sized, pending, unread_bits), open=F.expr("count_if(lowest < highest)")
+        )
         # A bucket with one draw is settled: take it if that comes nearer to the target.
         threshold = F.expr("lowest + if(2 * wanted >= words, 1, 0) AS threshold")
         found.append(boundary.where("lowest = highest").select("group", "budget", threshold))
         pending = boundary.where("lowest < highest").select("group", "budget", "wanted", "prefix")
-        if pending.isEmpty():
+        if not counts["open"]:
             break
     thresholds = targets.join(reduce(DataFrame.union, found), ["group", "budget"], "left")
     return materialize(thresholds.fillna({"threshold": 0}).drop("wanted"))

@@ -29,7 +29,7 @@ from tickloom.llm.fm_index import FMIndex
 from tickloom.llm.words import Words, chunks, expand, text_chunks
 from tickloom.operators.skew import Limit, join_counted, join_lookup
 from tickloom.session import expose_package
-from tickloom.sources.scratch import materialize, store
+from tickloom.sources.scratch import store
 
 # A task indexes about this many words, and streams about as many again.
 SHARD_WORDS = Limit("spark.tickloom.llm.shardWords", 400_000)
@@ -184,7 +184,7 @@ def _search(passages: DataFrame, window: int) -> DataFrame:
     streams = dealt.where("NOT indexed").groupBy("shard")
     busy = streams.agg(F.ceil(F.sum("words") / limit).alias("copies")).where("copies > 1")
     seated = (
-        join_lookup(dealt, materialize(busy), ["shard"], "left")
+        join_lookup(dealt, busy, ["shard"], "left")
         .fillna({"copies": 1})
         .withColumn("own", F.expr("pmod(xxhash64(identity, start), copies)"))
         .withColumn("copy", F.expr("explode(if(indexed, sequence(0L, copies - 1), array(own)))"))

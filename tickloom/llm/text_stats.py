@@ -37,10 +37,11 @@ def text_statistics(spark: SparkSession, text: Column | str) -> Column:
     """A struct of all ``STATISTICS`` of a text. They are all 0 for a null or empty one."""
     expose_package(spark)
     layout = ", ".join(f"{name} bigint" for name in STATISTICS)
-    return F.arrow_udf(_count_batch, layout)(text)
+    return F.arrow_udf(count_texts, layout)(text)
 
 
-def _count_batch(texts: pa.Array) -> pa.Array:
+def count_texts(texts: pa.Array) -> pa.Array:
+    """The same struct for a batch of texts, inside a task."""
     parts = []
     for rows in chunks(texts):
         words = Words(texts[rows])

@@ -85,12 +85,8 @@ def _best_rules(addresses: DataFrame, rules: DataFrame, prefix_bytes: int) -> Da
     labels, slashes = rules.agg(F.max("labels"), F.max("slashes")).first()
     expressions = addresses.withColumn("expression", F.explode(_expressions(labels, slashes)))
     hashed = expressions.withColumn("digest", _digest(F.col("expression"))).drop("expression")
-    hits = join_lookup(
-        hashed.select("*", _prefix(F.col("digest"), prefix_bytes)),
-        materialize(rules.select("prefix").distinct()),
-        ["prefix"],
-        "left_semi",
-    )
+    prefixed = hashed.select("*", _prefix(F.col("digest"), prefix_bytes))
+    hits = join_lookup(prefixed, rules.select("prefix").distinct(), ["prefix"], "left_semi")
     confirmed = join_lookup(hits, rules, ["prefix"]).where(
         "digest = rule_digest AND startswith(path, rule_path)"
     )
