@@ -8,13 +8,18 @@ from tests.comparison import values
 from tests.llm.brute_force import LOWER
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tickloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, merge_runs
+from tickloom.sources.scratch import materialize
 
 
 @pytest.mark.parametrize("keep, pick, fan_in", [("smallest", min, 2), ("largest", max, 8)])
 def test_groups_equal_those_of_a_dictionary(spark, rng, at_scale, keep, pick, fan_in):
     long = "x" * 2_000_000
-    choices = [*ODD_TEXTS, *["Hot text", "HOT TEXT"] * 4, "hot  text", "École A", "école a", "École a"]
-    rows = [*enumerate(rng.choices(choices, k=300), -150), (-(2**63), long + "a"), (999, long + "b")]
+    choices = [
+        *ODD_TEXTS, *["Hot text", "HOT TEXT"] * 4, "hot  text", "École A", "école a", "École a"
+    ]
+    rows = [
+        *enumerate(rng.choices(choices, k=300), -150), (-(2**63), long + "a"), (999, long + "b")
+    ]
     groups = defaultdict(list)
     for doc_id, text in rows:
         groups[hashlib.sha256((text or "").translate(LOWER).encode()).hexdigest()].append(doc_id)
@@ -27,7 +32,9 @@ def test_groups_equal_those_of_a_dictionary(spark, rng, at_scale, keep, pick, fa
 
 
 def test_one_whole_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
-    rows = [(None, "a", "s"), (7, "A", None), (7, "A", None), (7, "b", "s"), *[(None, None, "s")] * 2]
+    rows = [
+        (None, "a", "s"), (7, "A", None), (7, "A", None), (7, "b", "s"), *[(None, None, "s")] * 2
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes
@@ -44,7 +51,7 @@ def test_a_binomial_tree_takes_log_many_merges_and_keeps_colliding_digests_apart
         "struct(id) AS best",
         "1L AS copies",
     )
-    merged = merge_runs(entries, fan_in=2)
+    merged = merge_runs(materialize(entries), fan_in=2)
     merged.explain()
     assert len(re.findall(r"Exchange hashpartitioning\(run\S+ slice", capsys.readouterr().out)) == 4
     assert values(merged, "best.id", "copies") == [(0, 4), (1, 4), (2, 4), (3, 4)]

@@ -34,7 +34,9 @@ def test_sources_come_within_half_a_document_of_nested_targets(spark, rng, monke
     targets = {budget: brute_force.targets(sizes, weights, budget, 2) for budget in recipe.budgets}
     for row in report:
         budget, source = row["budget"], row["source"]
-        assert (row["source_size"], row["target"]) == (sizes[source], approx(targets[budget][source]))
+        assert (row["source_size"], row["target"]) == (
+            sizes[source], approx(targets[budget][source])
+        )
         taken[budget, source] += row["size"] * row["copies"]
         copies[budget, row["doc_id"]] = row["copies"]
     assert all(abs(words - targets[key[0]][key[1]]) <= 10.5 for key, words in taken.items())
@@ -48,7 +50,9 @@ def test_the_mix_has_the_reported_rows_however_they_are_partitioned(spark, at_sc
     docs = with_clashing_columns(documents(spark, rows, partitions=7))
     [mix] = mix_documents(docs, recipe)
     expected = Counter()
-    for doc_id, copies in values(mix_report(documents(spark, rows[::-1]), recipe), "doc_id", "copies"):
+    for doc_id, copies in values(
+        mix_report(documents(spark, rows[::-1]), recipe), "doc_id", "copies"
+    ):
         expected[doc_id] += copies
     assert mix.dtypes == docs.dtypes
     assert Counter(values(mix, "doc_id")) == +expected

@@ -69,7 +69,9 @@ def texts(rng):
 def test_classes_equal_those_of_all_pairs(spark, texts):
     classes = near_duplicates(documents(spark, texts))
     expected = brute_force.near_classes(texts)
-    assert values(classes, *classes.columns) == [(n, root, n == root) for n, root in expected.items()]
+    assert values(classes, *classes.columns) == [
+        (n, root, n == root) for n, root in expected.items()
+    ]
 
 
 def test_no_link_is_lost_when_circles_are_split_over_tasks(spark, texts, at_scale, monkeypatch):

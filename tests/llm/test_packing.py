@@ -15,7 +15,9 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, strings, with_clashin
 from tickloom.llm.packing import assemble_sequences, best_two_fit, pack_pieces
 from tickloom.llm.tokens import ID, Encoder, token_pieces
 
-FRAGMENTS = [*"ab Z.,\n\t\r'1é×ÿ\u00a0\u2003\u0085\x1c漢\U0001f600", "'s", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [
+    *"ab Z.,\n\t\r'1é×ÿ\u00a0\u2003\u0085\x1c漢\U0001f600", "'s", "  ", "the", "<|endoftext|>"
+]
 
 
 def vocabulary(name="byte_bpe_50k.json"):
@@ -68,7 +70,9 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, rng, any_scal
     sequences = {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed))}
     found = Counter()
     for piece in records(packed):
-        ids = np.frombuffer(sequences[piece["sequence_id"]], ID)[piece["offset"] :][: piece["length"]]
+        ids = np.frombuffer(sequences[piece["sequence_id"]], ID)[piece["offset"] :][
+            : piece["length"]
+        ]
         found[piece["doc_id"], piece["piece"], piece["start"], tuple(ids.tolist())] += 1
 
     tokenizer, expected, tokens = Tokenizer.from_file(vocabulary()), Counter(), 0

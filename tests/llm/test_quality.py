@@ -59,7 +59,9 @@ def test_a_host_is_blocked_only_on_enough_evidence(spark, rng, any_scale):
     kept = keep_good_documents(docs)
     assert kept.dtypes == docs.dtypes
     assert dict(kept.groupBy("source").count().collect()) == {
-        host: passes for host, (passes, _) in passes_and_failures.items() if host not in ("farm", None)
+        host: passes
+        for host, (passes, _) in passes_and_failures.items()
+        if host not in ("farm", None)
     }
 
 
@@ -95,7 +97,9 @@ def test_the_flat_traversal_equals_walking_each_tree(crossed):
         goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
         return leaf(tree, row, 2 * node + (2 if goes_right else 1))
 
-    margins = np.array([forest.bias + sum(leaf(tree, row) for tree in range(7)) for row in rows[:99]])
+    margins = np.array(
+        [forest.bias + sum(leaf(tree, row) for tree in range(7)) for row in rows[:99]]
+    )
     assert forest.probabilities(rows[:99]) == approx(1 / (1 + np.exp(-margins)))
 
 
@@ -112,7 +116,9 @@ def test_unlabelled_junk_is_told_from_prose_after_a_bounded_fit(spark, rng, monk
         classifier, "fit_forest", lambda *data: fitted.append(len(data[0])) or fit_forest(*data)
     )
     labels = frame(spark, {"doc_id": "bigint", "label": "int"}, known)
-    scored = values(classifier.score_quality(docs, labels, max_training_rows=300), "doc_id", "score")
+    scored = values(
+        classifier.score_quality(docs, labels, max_training_rows=300), "doc_id", "score"
+    )
     scores = dict(scored)
     assert (fitted, len(scored)) == ([300], 601 + 2 * len(odd))
     assert [scores[n] > 0.5 for n in range(400, 600)] == [n % 3 > 0 for n in range(400, 600)]

@@ -16,7 +16,9 @@ KEYS = 40_000
 
 def moves(spark, before, after):
     shards = (tree.shard_of(F.col("id")) for tree in (before, after))
-    return {(old, new): keys for old, new, keys in spark.range(KEYS).groupBy(*shards).count().collect()}
+    return {
+        (old, new): keys for old, new, keys in spark.range(KEYS).groupBy(*shards).count().collect()
+    }
 
 
 def test_shards_get_keys_in_proportion_to_their_weights(spark):
@@ -29,7 +31,9 @@ def test_shards_get_keys_in_proportion_to_their_weights(spark):
 
 @pytest.mark.parametrize("tree", [TREE, TREE.grown(), ShardTree.regular(1, 1, 1)])
 def test_one_more_shard_takes_its_share_only_into_itself(spark, tree):
-    moved = {pair: keys for pair, keys in moves(spark, tree, tree.grown()).items() if len({*pair}) > 1}
+    moved = {
+        pair: keys for pair, keys in moves(spark, tree, tree.grown()).items() if len({*pair}) > 1
+    }
     assert {new for _, new in moved} == {len(tree.shards)}
     assert sum(moved.values()) == approx(KEYS / (len(tree.shards) + 1), rel=0.08)
 

@@ -12,7 +12,9 @@ from tickloom.llm.substring_dedup import MAX_ANCHOR_WORDS, SHARD_WORDS, remove_r
 from tickloom.session import overridden
 
 CROWDED = AT_SCALE | {MAX_ANCHOR_WORDS.name: "250", SHARD_WORDS.name: "300"}
-passages = st.lists(st.tuples(st.text("abc", max_size=30), st.integers(0, 4)), min_size=1, max_size=6)
+passages = st.lists(
+    st.tuples(st.text("abc", max_size=30), st.integers(0, 4)), min_size=1, max_size=6
+)
 
 
 def test_a_wavelet_tree_counts_and_finds_minima_like_a_scan():

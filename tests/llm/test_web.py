@@ -26,7 +26,9 @@ LINKS = "<ul>" + '<li><a href="/x">Another story, with a long, long title</a></l
 
 def test_urls_worked_out_by_hand(spark):
     cases = {
-        "https://WWW.Example.com/en/1?x=/y": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
+        "https://WWW.Example.com/en/1?x=/y": (
+            "www.example.com", "/en/1", "www.example.com/en/", "allow"
+        ),
         "https://m.example.com/en/#top": ("m.example.com", "/en/", "example.com/en/", "block"),
         "https://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "https://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
@@ -42,11 +44,21 @@ def test_urls_worked_out_by_hand(spark):
 
 
 def test_colliding_hash_prefixes_change_no_verdict(spark, rng, at_scale):
-    hosts = [".".join(labels) for size in (1, 2, 3) for labels in product(["a", "bb", "c"], repeat=size)]
-    paths = ["", *("/" + "".join(path) for size in range(5) for path in product("xy/", repeat=size))]
-    rules = [(rng.choice(["allow", "block"]), rng.choice(hosts), rng.choice(paths)) for _ in range(500)]
-    urls = [f"http://{rng.choice(['', 'w.'])}{rng.choice(hosts)}{rng.choice(paths)}" for _ in range(400)]
-    urls += [urls[0]] * 200 + ["http://" + "a." * 20_000 + "c" + "/x" * 20_000, "://", "http://.a./"]
+    hosts = [
+        ".".join(labels) for size in (1, 2, 3) for labels in product(["a", "bb", "c"], repeat=size)
+    ]
+    paths = [
+        "", *("/" + "".join(path) for size in range(5) for path in product("xy/", repeat=size))
+    ]
+    rules = [
+        (rng.choice(["allow", "block"]), rng.choice(hosts), rng.choice(paths)) for _ in range(500)
+    ]
+    urls = [
+        f"http://{rng.choice(['', 'w.'])}{rng.choice(hosts)}{rng.choice(paths)}" for _ in range(400)
+    ]
+    urls += [urls[0]] * 200 + [
+        "http://" + "a." * 20_000 + "c" + "/x" * 20_000, "://", "http://.a./"
+    ]
     table = rule_table(spark, [*rules, ("block", None, "/"), (None, "a", "/")])
     judged = judge_urls(frame(spark, PAGES, enumerate(urls)), table, prefix_bytes=1)
     assert values(judged, "page_id", "host", "path", "rule", "verdict") == [
@@ -86,8 +98,8 @@ def test_the_story_is_found_in_any_layout(page):
 
 
 def test_text_is_decoded_once_and_spaced_by_blocks_alone():
-    page = "<p> A&amp;B,\n\t<b>bo</b>ld <a href=x>link</a> &amp;lt; &#233;&#x1F600; 1 < 2<p>Next</i>"
-    assert main_text(page) == "A&B, bold link &lt; é\U0001f600 1 < 2 Next"
+    page = "<p> A&amp;B,\n\t<b>bo</b>ld <a href=x>link</a> &amp;lt; &#233;&#x1F600; 1 < 2<p>End</i>"
+    assert main_text(page) == "A&B, bold link &lt; é\U0001f600 1 < 2 End"
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -108,6 +120,8 @@ def test_every_row_gets_its_whole_text(spark):
     long, deep = f"<p>{FIRST}</p>" * 20_000, "<div>" * 20_000 + FIRST
     pages = [None, "", f"<nav>{LINKS}</nav>", long, deep, STORY]
     rows = [*((n, None, page) for n, page in enumerate(pages)), *[(None, None, STORY)] * 2]
-    texts = values(extract_main_text(with_clashing_columns(frame(spark, PAGES, rows))), "page_id", "text")
+    texts = values(
+        extract_main_text(with_clashing_columns(frame(spark, PAGES, rows))), "page_id", "text"
+    )
     expected = [STORY_TEXT, STORY_TEXT, "", "", "", " ".join([FIRST] * 20_000), FIRST, STORY_TEXT]
     assert [text for _, text in texts] == expected

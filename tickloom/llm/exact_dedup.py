@@ -83,7 +83,9 @@ def _merge_round(runs: DataFrame, merged_leaves: int) -> DataFrame:
         }
     )
     received = addressed.repartition("run", "slice")
-    return _collapse(received.sortWithinPartitions("run", "slice", *VERIFIED_DIGEST), "run", "slice")
+    return _collapse(
+        received.sortWithinPartitions("run", "slice", *VERIFIED_DIGEST), "run", "slice"
+    )
 
 
 def _collapse(entries: DataFrame, *run: str) -> DataFrame:

@@ -97,7 +97,8 @@ class FMIndex:
         while (unfinished := place >= first).any():
             if not unfinished.all():
                 first, place, span, length, documents = (
-                    state.compress(unfinished, -1) for state in (first, place, span, length, documents)
+                    state.compress(unfinished, -1)
+                    for state in (first, place, span, length, documents)
                 )
             symbols = codes[place] + 1
             extended = self._first_suffix[symbols] + self._preceding.rank(symbols, span)

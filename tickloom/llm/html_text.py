@@ -70,7 +70,9 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     def extract(batch: pa.Array) -> pa.Array:
         raw = batch.cast(pa.large_binary()).fill_null(b"")
-        return pa.array((main_text(page.as_py().decode(errors="replace")) for page in raw), "string")
+        return pa.array(
+            (main_text(page.as_py().decode(errors="replace")) for page in raw), "string"
+        )
 
     expose_package(pages.sparkSession)
     extracted = pages.withColumn("text", F.arrow_udf(extract, "string")(html))
@@ -135,7 +137,7 @@ def _score(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> N
 
 
 def _whole_article(best: Element) -> Element:
-    """Climb out of an article's sections, lists and quotes, and out of wrappers that add no text."""
+    """Climb out of an article's sections, lists and quotes, and of wrappers that add no text."""
     while (parent := best.parent) and best.tag != "article":
         if not (best.in_article or best.tag in PROSE or parent.chars == best.chars):
             break
@@ -152,7 +154,9 @@ def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
         is_part = alike and (bool(best.names) or best.tag == "section")
         return sibling.link_density < 0.25 and (scores or is_part or sibling.tag in PROSE)
 
-    return {best, *(other for other in elements if other.parent is best.parent and continues(other))}
+    return {
+        best, *(other for other in elements if other.parent is best.parent and continues(other))
+    }
 
 
 class _Page(HTMLParser):
@@ -220,7 +224,9 @@ class _Page(HTMLParser):
             return parent
         if tag in HEADINGS and parent.in_article and "header" in (parent.tag, *parent.names):
             parent = parent.parent  # the headline belongs to the article, unlike the byline
-        element = Element(tag, parent, names, unread, furniture, parent.in_article or tag == "article")
+        element = Element(
+            tag, parent, names, unread, furniture, parent.in_article or tag == "article"
+        )
         self.elements.append(element)
         if tag == "main" or tag == "h1" and not parent.furniture:
             self._clear_wrappers(tag == "main" or element.in_article)
@@ -229,7 +235,8 @@ class _Page(HTMLParser):
     def _clear_wrappers(self, around_article: bool) -> None:
         """A form around the headline, or anything around the article, wraps the whole page."""
         for tag, element in self._open:
-            if not element.in_article and (tag == "form" or around_article and tag not in FURNITURE):
+            wraps = tag == "form" or around_article and tag not in FURNITURE
+            if wraps and not element.in_article:
                 element.furniture = False
 
 

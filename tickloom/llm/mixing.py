@@ -94,7 +94,7 @@ def _with_copies(drawn: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def _thresholds(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source and budget: the target, its whole ``passes`` and the ``threshold`` for the rest."""
+    """Per source and budget: the target, its whole ``passes`` and a ``threshold`` for the rest."""
     targets = _targets(sized, recipe).withColumns(
         {
             "passes": F.expr("bigint(round(target)) div greatest(source_size, 1)"),
@@ -105,7 +105,8 @@ def _thresholds(sized: DataFrame, recipe: Recipe) -> DataFrame:
     found = []
     for unread_bits in range(DRAW_BITS, 0, -BUCKET_BITS):
         boundary, counts = materialize_with(
-            _boundary_buckets(sized, pending, unread_bits), open=F.expr("count_if(lowest < highest)")
+            _boundary_buckets(sized, pending, unread_bits),
+            open=F.expr("count_if(lowest < highest)"),
         )
         # A bucket with one draw is settled: take it if that comes nearer to the target.
         threshold = F.expr("lowest + if(2 * wanted >= words, 1, 0) AS threshold")

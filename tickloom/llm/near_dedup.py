@@ -145,7 +145,9 @@ def _suspects(nodes: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.min("size").alias("size"), F.expr("collect_set(struct(leader, parts)) AS circles"))
     )
-    return store(texts.join(seats.hint("merge"), "node").dropDuplicates(["node", "text"]), "suspects")
+    return store(
+        texts.join(seats.hint("merge"), "node").dropDuplicates(["node", "text"]), "suspects"
+    )
 
 
 def _roots(suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -153,7 +155,9 @@ def _roots(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     seats = suspects.select("node", "size", "text", F.inline("circles"))
     own_part = "array(pmod(xxhash64(node), parts))"
     dealt = seats.selectExpr(
-        "*", "node AS label", f"explode(if(node = leader, sequence(0L, parts - 1), {own_part})) AS cell"
+        "*",
+        "node AS label",
+        f"explode(if(node = leader, sequence(0L, parts - 1), {own_part})) AS cell",
     )
     roots = connected_components(_links(dealt, similarity))
     split = seats.where("parts > 1").select("leader", "node", "size")
@@ -194,7 +198,9 @@ def _in_mixed_circles(members: DataFrame) -> DataFrame | None:
         F.min("smallest").alias("smallest"),
     )
     mixed = materialize(circles.where("load > largest.load"))
-    return None if mixed.isEmpty() else materialize(join_counted(members, mixed, ["leader"], "nodes"))
+    return None if mixed.isEmpty() else materialize(
+        join_counted(members, mixed, ["leader"], "nodes")
+    )
 
 
 def _hopeful(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -214,7 +220,11 @@ def _hopeful(members: DataFrame, suspects: DataFrame, similarity: Similarity) ->
         .join(members.select("node").hint("merge"), "node", "left_semi")
         .mapInArrow(list_shingles, "node bigint, shingle bigint, weight bigint")
         .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.max("node").alias("last"), F.sum("weight").alias("weight"))
+        .agg(
+            F.min("node").alias("node"),
+            F.max("node").alias("last"),
+            F.sum("weight").alias("weight"),
+        )
         .where("node = last")
         .groupBy("node")
         .agg(F.sum("weight").alias("private"))
@@ -228,7 +238,7 @@ def _hopeful(members: DataFrame, suspects: DataFrame, similarity: Similarity) ->
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    """Seat members in cells of two blocks, so that any two meet unless both are in the largest class.
+    """Seat members in cells of two blocks: any two meet, unless both are in the largest class.
 
     The blocks of that class are numbered last, and only meet the ``outer`` blocks before them.
     """

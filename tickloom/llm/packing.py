@@ -5,7 +5,7 @@ to the two unpacked pieces that fill the widened gap best, provided they fill it
 
 The method looks at lengths only, so it is run on their histogram, and a filling is repeated while
 its lengths last. That packs the whole corpus as one, with no waste at partition borders, from at
-most ``capacity`` counts. Spark then numbers the pieces of each length and deals them to their seats.
+most ``capacity`` counts. Spark then numbers the pieces of each length and deals out the seats.
 """
 
 from bisect import bisect_right, insort
@@ -63,7 +63,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail)
+            ).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -32,7 +32,7 @@ PRIOR_STRENGTHS = (2.0, 1000.0)
 
 @dataclass(frozen=True)
 class BetaPrior:
-    """What to expect of an unknown host: its ``mean`` failure rate, worth ``strength`` documents."""
+    """What to expect of a new host: its ``mean`` failure rate, worth ``strength`` documents."""
 
     mean: float
     strength: float

@@ -85,7 +85,7 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
 
 
 def write_shards(rows: DataFrame, tree: ShardTree, folder: str, key: str = "doc_id") -> None:
-    """Write a new Parquet table with a folder per shard, whose files hold its rows in slot order."""
+    """Write a new Parquet table with a folder per shard, which holds its rows in slot order."""
     placed = rows.withColumn("shard", tree.shard_of(F.col(key)))
     order = ["shard", _slot_order(key)]
     arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -160,7 +160,8 @@ def _split_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
     keyed = passages.withColumn("digest", F.unhex(F.sha2("text", 256)))
     distinct = store(
         keyed.groupBy("digest").agg(
-            F.min(F.struct("identity", "start", "text")).alias("first"), F.count("*").alias("copies")
+            F.min(F.struct("identity", "start", "text")).alias("first"),
+            F.count("*").alias("copies"),
         ),
         "distinct-passages",
     )

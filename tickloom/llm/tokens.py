@@ -96,7 +96,9 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
         )
-        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = [
+            token.content for token in self._tokenizer.get_added_tokens_decoder().values()
+        ]
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -133,7 +135,9 @@ class Encoder:
         if self._known_bytes > MAX_CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
         known = zip(fragments, map(self._known.get, fragments))
-        return pa.array([ids or self._learn(fragment) for fragment, ids in known], pa.large_binary())
+        return pa.array(
+            [ids or self._learn(fragment) for fragment, ids in known], pa.large_binary()
+        )
 
     def _learn(self, fragment: bytes) -> bytes:
         if self._may_cut and PLAIN_WORD.fullmatch(fragment):
