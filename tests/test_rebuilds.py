@@ -34,8 +34,12 @@ def test_an_id_that_loses_its_last_seconds_gets_the_price_before_them(spark, any
 def test_an_old_stray_spelling_adds_only_its_own_lookback(spark):
     strays = [tick("Lead", at(hour, minutes=10)) for hour in (1, 300)]
     ticks = ticks_of(spark, [*hourly_prices("lead", [1.0] * 500), *strays])
-    scope = ticks_behind_newest(ticks, ticks.select("asset_id"), LOOKBACK).where("asset_id = 'lead'")
-    assert values(scope, "event_time") == [at(hour) for hour in (*range(270, 301), *range(469, 500))]
+    scope = ticks_behind_newest(ticks, ticks.select("asset_id"), LOOKBACK).where(
+        "asset_id = 'lead'"
+    )
+    assert values(scope, "event_time") == [
+        at(hour) for hour in (*range(270, 301), *range(469, 500))
+    ]
 
 
 def test_a_later_build_reads_no_old_day_yet_counts_very_late_ticks(spark, lake):
@@ -85,7 +89,9 @@ def test_a_backfill_of_any_age_reaches_both_facts(spark, lake):
 def test_a_restart_after_a_rename_doubles_no_fact_and_an_early_clock_is_refused(spark, lake):
     load_and_build(lake, hourly_prices("a", [1.0] * 3), at(5), stop_after="assets")
     published = load_and_build(lake, [tick("a", at(3), name="Renamed")], at(5))
-    assert values(published["assets"], "name", "valid_from", "valid_to") == [("Renamed", at(5), None)]
+    assert values(published["assets"], "name", "valid_from", "valid_to") == [
+        ("Renamed", at(5), None)
+    ]
     star = resolve_star(published["intraday"], published["assets"], published["calendar"])
     assert star.count() == published["intraday"].count() == 4
 

@@ -25,8 +25,11 @@ def run(spark, tmp_path):
 
     def query(name, columns, **tables):
         for table, layout in INPUT_LAYOUTS.items():
-            pq.write_table(arrow_table(layout, tables.get(table, [])), tmp_path / f"{table}.parquet")
-        return values(ready_made_queries()[name](spark, str(tmp_path)), *columns.split())
+            pq.write_table(
+                arrow_table(layout, tables.get(table, [])), tmp_path / f"{table}.parquet"
+            )
+        result = ready_made_queries()[name](spark, str(tmp_path))
+        return values(result, *(result.columns if columns == "*" else columns.split()))
 
     return query
 
@@ -75,7 +78,9 @@ def test_beta_is_taken_against_the_median_return(run):
 def test_the_weekly_report_pools_null_and_empty_symbols_and_spans_new_year(run):
     ticks = [*hourly_prices("a", SWING[:3], 6), tick("b", at(-72)), tick("b", at(95.9), None)]
     history = [version("1", "a", symbol=None), version("2", "b", symbol="")]
-    rows = run("weekly_symbol_report", "*", ticks=[*ticks, tick("b", at(96))], asset_history=history)
+    rows = run(
+        "weekly_symbol_report", "*", ticks=[*ticks, tick("b", at(96))], asset_history=history
+    )
     weeks = [("", "20251229", 5, 2, 1, 4, 54), ("", "20260105", 1, 1, 0, 1, 50)]
     overall = ("", "", 6, 2, 1, 5, approx(320 / 6))
     assert rows == [
@@ -126,7 +131,7 @@ def test_hit_rates_count_a_flat_return_as_neither_up_nor_down(run):
 
 
 def test_the_sweep_includes_both_limits_and_needs_a_strict_turn(run):
-    # At 24 h the window is 1, 1, 1, 9, so z is 1.5, and a loss of 2 and a gain of 8 make the RSI 80.
+    # At 24 h the window is 1, 1, 1, 9, so z is 1.5. A loss of 2 and a gain of 8 make the RSI 80.
     ticks = [
         tick(name, at(hour), price)
         for name, after in [("turns", 8), ("stays", 9)]
@@ -140,7 +145,9 @@ def test_the_sweep_includes_both_limits_and_needs_a_strict_turn(run):
 
 
 def test_seasonality_takes_the_middle_two_returns_of_a_weekday_and_hour(run):
-    moves = {"a": [10, 11], "b": [10, 10], "c": [10, 1000], "d": [10, 5], "e": [0, 5], "f": [1, None]}
+    moves = {
+        "a": [10, 11], "b": [10, 10], "c": [10, 1000], "d": [10, 5], "e": [0, 5], "f": [1, None]
+    }
     ticks = [
         tick(name, at(hour), price)
         for name, prices in moves.items()
@@ -164,7 +171,9 @@ def test_correlations_need_two_varying_columns(run):
 def test_tied_leaders_each_win_once_and_nobody_wins_behind_a_nan(run):
     entries = [(1, "a", 5.0), (1, "A", 5.0), (1, "b", 5.0), (1, "c", 4.0), (2, "a", -1.0)]
     entries += [(2, "c", None), (3, "b", math.nan), (3, "c", 9.0), (4, "", 2.0), (4, "c", 1.0)]
-    ticks = [tick(name, at(), snapshot_id=n, change_percent_24h=value) for n, name, value in entries]
+    ticks = [
+        tick(name, at(), snapshot_id=n, change_percent_24h=value) for n, name, value in entries
+    ]
     assert run("approx_frequent_leaders", "*", ticks=ticks) == [("a", 2, 3), ("b", 1, 3)]
 
 
@@ -181,7 +190,9 @@ def test_an_asset_is_stale_only_beyond_the_limits(run):
 
 
 def test_a_lag_counts_only_beyond_its_limit(run):
-    times = [at(100, seconds=1), at(100), at(99), at(99, seconds=-1), at(28), at(28, seconds=-1), None]
+    times = [
+        at(100, seconds=1), at(100), at(99), at(99, seconds=-1), at(28), at(28, seconds=-1), None
+    ]
     ticks = [tick(None, time, processed_at=at(100)) for time in times]
     rows = run("late_arrivals", "*", ticks=ticks[:3], new_ticks=ticks[3:])
     assert rows == [(date(2026, 1, 5), 6, 1, 3, 1, 3600.5, 72 * 3600 + 1)]
@@ -189,7 +200,9 @@ def test_a_lag_counts_only_beyond_its_limit(run):
 
 def test_staging_accounts_for_every_row(run):
     seconds = [[1.0, 2.0], [1.0, 1.000000001, None], [math.nan, 1e12]]
-    ticks = [tick("aA"[n % 2], at(h), p) for h, own in enumerate(seconds) for n, p in enumerate(own)]
+    ticks = [
+        tick("aA"[n % 2], at(h), p) for h, own in enumerate(seconds) for n, p in enumerate(own)
+    ]
     assert run("staging_reconciliation", "*", ticks=[*ticks, tick("", at()), tick("a", None)]) == [
         ("20260101", 8, 1, 4, 3, 1, 2),
         ("unknown", 1, 1, 0, 0, 0, 0),
@@ -211,7 +224,9 @@ def test_snapshots_are_reconciled_by_rows_and_by_prices(run):
 
 
 def test_an_orphan_gets_the_first_reason_that_applies(run):
-    history = [*listed("a", "B"), *(version(key, "b", end=at(1)) for key in "12"), version("3", None)]
+    history = [
+        *listed("a", "B"), *(version(key, "b", end=at(1)) for key in "12"), version("3", None)
+    ]
     ticks = [tick(name, at(hour)) for hour, name in enumerate(["a", "b", "b", " A", "c"])]
     assert run("orphan_assets", "*", ticks=ticks * 2, asset_history=history) == [
         (" A", "other_spelling", 1, at(3), at(3)),
@@ -250,13 +265,17 @@ def test_the_star_keeps_a_version_that_a_later_run_closed(run):
 
 
 def test_a_version_is_current_exactly_if_it_has_no_end(run):
-    history = [version("1", "a"), version("2", "a"), version("3", None), version("4", "b", end=at(1e6))]
+    history = [
+        version("1", "a"), version("2", "a"), version("3", None), version("4", "b", end=at(1e6))
+    ]
     rows = run("asset_dimension", "asset_sk is_current", asset_history=history)
     assert rows == [("1", 1), ("2", 1), ("3", 1), ("4", 0)]
 
 
 def test_a_price_takes_the_latest_version_that_includes_its_time(run):
-    history = [version("1", "a", at(1)), version("2", "a", at(2), at(3)), version("3", "a", at(2), at(3))]
+    history = [
+        version("1", "a", at(1)), version("2", "a", at(2), at(3)), version("3", "a", at(2), at(3))
+    ]
     ticks, columns = hourly_prices("a", [1.0] * 4), "event_time asset_sk matching_versions"
     rows = run("prices_with_version_at_time", columns, ticks=ticks, asset_history=history)
     assert [row[1:] for row in rows] == [(None, 0), ("1", 1), ("3", 3), ("1", 1)]
@@ -295,7 +314,9 @@ def test_a_restarted_run_restamps_only_the_rows_after_its_cutoff(run):
 def test_drift_tells_outdated_missing_and_surplus_rows_apart(run):
     ticks = [tick("a", at(hour)) for hour in (0, 2, 60, 300)]
     arrivals = [tick("a", at(1), 9.0), tick("A", at(60, milliseconds=1)), tick("a", at(301))]
-    rows = run("drift_after_refresh", "*", ticks=ticks, new_ticks=arrivals, asset_history=listed("a"))
+    rows = run(
+        "drift_after_refresh", "*", ticks=ticks, new_ticks=arrivals, asset_history=listed("a")
+    )
     assert rows == [("20260101", 1, 1, 1, 0), ("20260103", 0, 0, 0, 1), ("20260113", 2, 0, 0, 0)]
 
 

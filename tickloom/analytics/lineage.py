@@ -34,7 +34,9 @@ def trace_signals(ticks: DataFrame, history: DataFrame) -> DataFrame:
     )
     traced = join_lookup(prices.select(*columns), newest, ["asset_id"])
     in_window = F.col("event_time") >= F.col("newest_time") - F.lit(DAY)
-    bases = traced.where(in_window).selectExpr("asset_id", "base_time AS event_time", "'base' AS role")
+    bases = traced.where(in_window).selectExpr(
+        "asset_id", "base_time AS event_time", "'base' AS role"
+    )
     role = F.when(F.expr("event_time = newest_time"), "newest").when(in_window, "window")
     listed = (
         traced.join(bases.distinct(), ["asset_id", "event_time"], "left")

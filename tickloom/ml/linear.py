@@ -1,4 +1,4 @@
-"""Linear models: fitted by Spark ML or from summed moments, and applied as plain column expressions."""
+"""Linear models: fitted by Spark ML or from summed moments, and applied as column expressions."""
 
 import math
 from collections.abc import Mapping, Sequence

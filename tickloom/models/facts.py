@@ -38,7 +38,7 @@ def latest_prices_from_ticks(
 
 
 def last_prices_of_versions(newest: DataFrame, history: DataFrame) -> DataFrame:
-    """Input for ``latest_prices`` from a complete fact's ``newest_per_version``, without staging."""
+    """Input for ``latest_prices`` from a complete fact's ``newest_per_version``."""
     prices = newest.select("asset_sk", "event_time", "price_usd")
     return prices.join(history.select("asset_sk", "asset_id"), "asset_sk")
 

@@ -71,7 +71,8 @@ def scd2_apply(
     if guarded:
         compared = compared.where(~F.col("asset_sk").eqNullSafe(version_key(time="closed_at")))
         problem = F.concat(F.lit("The run time precedes the open version of "), "asset_id")
-        closed_at = F.when(closed_at < F.col("valid_from"), F.raise_error(problem)).otherwise(closed_at)
+        is_early = closed_at < F.col("valid_from")
+        closed_at = F.when(is_early, F.raise_error(problem)).otherwise(closed_at)
     carried = compared.withColumn("valid_to", F.coalesce("valid_to", closed_at))
     opened = (
         newest.rows.join(open_asset_ids(carried), "asset_id", "left_anti")

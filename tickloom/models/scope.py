@@ -42,7 +42,7 @@ def ticks_around(
 def newest_prices(
     ticks: DataFrame, assets: DataFrame | None = None, as_of: datetime | None = None
 ) -> DataFrame:
-    """The newest staged price of each exact id, or of those in ``assets``, without staging the rest.
+    """The newest staged price of each exact id, or of those in ``assets``.
 
     Only an id's last second is staged. If another spelling wins that second, or its price comes
     after ``as_of``, the search for that id goes back a day, and then 32 times as far at each step.
@@ -62,7 +62,9 @@ def newest_prices(
     found, reach = [], 0
     while True:
         spans = pending.selectExpr(
-            "*", "lower(asset_id) AS asset_key", f"greatest(earliest, last_second - {reach}L) AS first_second"
+            "*",
+            "lower(asset_id) AS asset_key",
+            f"greatest(earliest, last_second - {reach}L) AS first_second",
         )
         staged = price_series(_within(ticks, _hull_per_day(_by_day(spans)))).where(in_time)
         prices = staged.selectExpr("asset_id", "struct(event_time, price_usd) AS price")
@@ -93,7 +95,7 @@ def ticks_behind_newest(
     as_of: datetime | None = None,
     carried: Sequence[str] = (),
 ) -> DataFrame:
-    """The ticks needed for the newest staged price of each of the ``assets`` and its ``lookback``."""
+    """The ticks behind the newest staged price of each of the ``assets`` and its ``lookback``."""
     spans = _by_day(_seconds_of(newest_prices(ticks, assets, as_of)), before=lookback)
     return materialize(_within(ticks, _hull_per_day(spans)).select(*PRECEDENCE, *carried))
 

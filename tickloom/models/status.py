@@ -53,7 +53,8 @@ def latest_indicators(facts: DataFrame, by: Sequence[str]) -> DataFrame:
             "price_usd",
             "ma_24h_usd",
             *(
-                f"""if(rows_averaged > 1 AND abs({name} - round({name}, 1)) <= {noise} * size_{name},
+                f"""if(rows_averaged > 1
+                       AND abs({name} - round({name}, 1)) <= {noise} * size_{name},
                        round({name}, 1), {name}) AS {name}"""
                 for name in ("z_score_24h", "rsi_24h")
             ),

@@ -29,7 +29,8 @@ def with_positions(
     """
     # Range partitioning reads its input twice, first for a sample.
     marked = materialize(rows.withColumn("origin", F.spark_partition_id()))
-    ordered = with_range_blocks(marked, keys, [*order, "origin"]).sortWithinPartitions(*keys, *order)
+    ranged = with_range_blocks(marked, keys, [*order, "origin"])
+    ordered = ranged.sortWithinPartitions(*keys, *order)
     blocks = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()))
     so_far = F.sum("rows").over(Window.partitionBy(*keys).orderBy("block"))
     shifts = (

@@ -60,7 +60,9 @@ def build_warehouse(
     return published
 
 
-def build_from_files(paths: Sequence[str], lake: Lakehouse, run_time: datetime) -> dict[str, DataFrame]:
+def build_from_files(
+    paths: Sequence[str], lake: Lakehouse, run_time: datetime
+) -> dict[str, DataFrame]:
     """Mount Parquet ticks that another tool wrote, where they lie, and build from all of them."""
     ticks = mount_ticks(lake.spark, paths)
     return {"ticks": ticks, **build_warehouse(ticks, lake, run_time)}
@@ -162,7 +164,9 @@ def _steps(
     yield "check_results", results
 
 
-def _update_intraday(ticks: DataFrame, lake: Lakehouse, assets: DataFrame, is_refresh: bool) -> None:
+def _update_intraday(
+    ticks: DataFrame, lake: Lakehouse, assets: DataFrame, is_refresh: bool
+) -> None:
     backfilled = lake.pending_repairs.read()
     has_backfill = lake.pending_repairs.exists() and not backfilled.isEmpty()
     if is_refresh:

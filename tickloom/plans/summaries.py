@@ -46,7 +46,8 @@ class DailyRows:
         """Ticks, which are tracked if they are all of silver or all that pass the source checks."""
         if lake.silver.exists():
             silver = lake.silver.read()
-            for name, view in {"all": silver, "passing": silver.where(~is_bad_tick(silver))}.items():
+            views = {"all": silver, "passing": silver.where(~is_bad_tick(silver))}
+            for name, view in views.items():
                 if ticks.sameSemantics(view):
                     return cls.tracked(ticks, lake.silver.partition_by, name)
         return cls(ticks)
@@ -90,7 +91,9 @@ class NewestRows:
         if not changed:
             return self.table.read()
         if noted.keys() - changed:
-            merged, counts = materialize_with(self._merged(source, changed), lost=F.count_if("lost"))
+            merged, counts = materialize_with(
+                self._merged(source, changed), lost=F.count_if("lost")
+            )
             if not counts["lost"]:
                 return self.reset(source, merged.select(self.key, "newest.*"))
         return self.reset(source, self.pick(source.rows))

@@ -1,4 +1,4 @@
-"""A second reading of feed documents, for the few that Spark's JSON readers cannot take as they are.
+"""A second reading of feed documents, for the few that Spark's JSON readers cannot take.
 
 Those readers refuse very long numbers, names and strings and deep nesting, give up on an array
 that has an element of the wrong type, and may respell bare numbers. Python's parser does none of

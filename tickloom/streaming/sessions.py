@@ -62,7 +62,9 @@ def update_listing_sessions(
     by_time = Window.partitionBy("asset_id").orderBy("first_event_time")
     reached = F.max("last_event_time").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     marked = stretches.withColumn("gap", micros_between(reached, "first_event_time"))
-    numbered = marked.withColumn("session", F.count_if(F.col("gap") > micros(absence)).over(by_time))
+    numbered = marked.withColumn(
+        "session", F.count_if(F.col("gap") > micros(absence)).over(by_time)
+    )
     is_reachable = F.unix_micros("last_event_time") >= clock - micros(limit + absence)
     shelf = F.when(is_reachable, OPEN).otherwise(str(batch_id))
     sessions = _spanning(numbered.groupBy("asset_id", "session"))
