@@ -9,7 +9,12 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, strings, with_clashing_columns
 from tickloom.llm import near_dedup
 from tickloom.llm.darts import WeightedSets, shingle_sets, signatures, similar_groups
-from tickloom.llm.near_dedup import BLOCK_SHINGLES, drop_near_duplicates, near_duplicates
+from tickloom.llm.near_dedup import (
+    BLOCK_SHINGLES,
+    Similarity,
+    drop_near_duplicates,
+    near_duplicates,
+)
 from tickloom.session import overridden
 
 
@@ -74,15 +79,35 @@ def test_classes_equal_those_of_all_pairs(spark, texts):
     ]
 
 
-def test_no_link_is_lost_when_circles_are_split_over_tasks(spark, texts, at_scale, monkeypatch):
+def test_no_link_is_lost_when_circles_are_split_over_tasks(spark, texts, at_scale):
+    with overridden(spark, {BLOCK_SHINGLES.name: "900"}):
+        classes = near_duplicates(documents(spark, texts))
+    assert dict(values(classes, "doc_id", "class_id")) == brute_force.near_classes(texts)
+
+
+def test_pairs_that_share_only_crowded_buckets_meet_in_blocks(spark, rng, monkeypatch):
+    passage, shared = prose(rng, 140), prose(rng, 60)
+    endings = [*(prose(rng, 60) for _ in range(20)), *(f"{shared} {n}" for n in range(15))]
+    made = [f"{passage} {ending}{more}" for ending in endings for more in ("", " more")]
+    texts = dict(enumerate([passage, *made]))
     blocked, block_pairs = [], near_dedup._block_pairs
     monkeypatch.setattr(
         near_dedup, "_block_pairs", lambda members: blocked.append(members) or block_pairs(members)
     )
     with overridden(spark, {BLOCK_SHINGLES.name: "900"}):
-        classes = near_duplicates(documents(spark, texts))
+        classes = near_duplicates(documents(spark, texts), Similarity(bands=2, band_rows=1))
     assert dict(values(classes, "doc_id", "class_id")) == brute_force.near_classes(texts)
-    assert blocked
+    assert len(set(values(blocked[0], "label"))) > len(set(values(classes, "class_id")))
+
+
+def test_a_common_passage_alone_leads_to_no_comparison_of_blocks(spark, rng, monkeypatch):
+    passage = prose(rng, 140)
+    endings = [prose(rng, 60) for _ in range(60)]
+    texts = [f"{passage} {edited(rng, ending, 1)}" for ending in endings for _ in range(2)]
+    monkeypatch.setattr(near_dedup, "_block_pairs", None)
+    with overridden(spark, {BLOCK_SHINGLES.name: "2000"}):
+        classes = near_duplicates(documents(spark, enumerate(texts)))
+    assert values(classes, "doc_id", "class_id") == [(n, n - n % 2) for n in range(120)]
 
 
 def test_one_whole_row_of_each_class_stays_however_long_or_odd(spark, rng):

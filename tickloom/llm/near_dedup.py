@@ -5,11 +5,13 @@
    join gives a row per member and never a row per pair.
 3. A task compares the members of a circle exactly, and returns just enough links to connect the
    similar ones. A circle too large for one task is dealt to several, each with the leader.
-4. If such a circle still has several classes, links between its parts may be missing. Members with
-   too many shingles of their own to match anyone are ruled out, and the rest are compared block by
+4. If such a circle still has several classes, links between its parts may be missing. Members that
+   share too few shingles with other classes are ruled out, and the rest are compared block by
    block, except within the largest class.
 
-So every link is verified, and no similar pair that shares a bucket is left in two classes.
+So every link is verified, and no similar pair that shares a bucket is left in two classes. All
+is linear but that last comparison, which grows with the members outside the largest class times all
+that are left. That only matters for a huge group whose members nearly, but not quite, match.
 """
 
 from collections.abc import Iterator
@@ -204,7 +206,7 @@ def _in_mixed_circles(members: DataFrame) -> DataFrame | None:
 
 
 def _hopeful(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rule out the members that would miss the threshold even if all their shared shingles matched.
+    """Keep the members that share enough shingles with other classes to reach the threshold.
 
     This empties the circles that a common passage forms among otherwise different texts.
     """
@@ -212,28 +214,26 @@ def _hopeful(members: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             sets = similarity.shingles(chunk["text"])
-            columns = [chunk["node"].take(sets.owners), sets.elements.view(np.int64), sets.weights]
-            yield pa.record_batch(columns, names=["node", "shingle", "weight"])
-
-    private = (
-        suspects.select("node", "text")
-        .join(members.select("node").hint("merge"), "node", "left_semi")
-        .mapInArrow(list_shingles, "node bigint, shingle bigint, weight bigint")
-        .groupBy("shingle")
-        .agg(
-            F.min("node").alias("node"),
-            F.max("node").alias("last"),
-            F.sum("weight").alias("weight"),
-        )
-        .where("node = last")
+            holders = chunk.select(["node", "label"]).take(sets.owners)
+            shingles = holders.append_column("shingle", sets.elements.view(np.int64))
+            yield shingles.append_column("weight", sets.weights)
+
+    labels = members.select("node", "label").distinct()
+    texts = suspects.select("node", "text").join(labels.hint("merge"), "node")
+    layout = "node bigint, label bigint, shingle bigint, weight bigint"
+    shingles = store(texts.mapInArrow(list_shingles, layout), "shingles")
+    spread = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("is_shared")
+    )
+    overlaps = (
+        join_counted(shingles, materialize(spread.where("is_shared")), ["shingle"], "holders")
         .groupBy("node")
-        .agg(F.sum("weight").alias("private"))
+        .agg(F.sum("weight").alias("overlap"))
     )
-    threshold = similarity.exact_threshold
-    overlap = F.col("size") - F.zeroifnull("private")
+    threshold, overlap = similarity.exact_threshold, F.col("overlap")
     union = F.col("size") + F.greatest("smallest", overlap) - overlap
     could_match = overlap * threshold.denominator >= union * threshold.numerator
-    hopeful = members.join(private, "node", "left").where(could_match)
+    hopeful = members.join(overlaps, "node").where(could_match)
     return materialize(hopeful.select("leader", "node", "size", "label"))
 
 
