@@ -12,7 +12,7 @@ from tests.builders import frame
 from tests.comparison import records
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, strings, with_clashing_columns
-from tickloom.llm.packing import assemble_sequences, best_two_fit, pack_pieces
+from tickloom.llm.packing import assemble_sequences, best_two_fit, pack_pieces, pack_with_ids
 from tickloom.llm.tokens import ID, Encoder, token_pieces
 
 FRAGMENTS = [
@@ -66,7 +66,7 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, rng, any_scal
     texts = [*ODD_TEXTS, prose(rng, 20_000), *(prose(rng, rng.randint(1, 40)) for _ in range(150))]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     docs = with_clashing_columns(documents(spark, rows))
-    packed = pack_pieces(token_pieces(docs, vocabulary(), capacity=64, end_id=0), 64)
+    packed = pack_with_ids(token_pieces(docs, vocabulary(), capacity=64, end_id=0), 64)
     sequences = {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed))}
     found = Counter()
     for piece in records(packed):

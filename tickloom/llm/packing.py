@@ -20,6 +20,7 @@ from tickloom.llm.corpus import unpack, whole_row
 from tickloom.operators.literals import literal_table
 from tickloom.operators.ordering import with_positions
 from tickloom.operators.skew import join_lookup
+from tickloom.sources.scratch import store
 
 # Pieces of ``length`` with positions from ``first`` to before ``end`` sit side by side from
 # ``first_offset``, in ``repeats`` sequences numbered from ``first_sequence``.
@@ -55,6 +56,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return unpack(placed, "sequence_id", "offset")
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``pack_pieces`` for pieces that still carry their ids, which are shuffled only once."""
+    stored = store(
+        pieces.select(whole_row(), F.monotonically_increasing_id().alias("serial")), "ids"
+    )
+    seats = pack_pieces(stored.select("serial", "row.doc_id", "row.piece", "row.length"), capacity)
+    return unpack(stored.join(seats.hint("merge"), "serial"), "sequence_id", "offset")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` in it."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

@@ -44,14 +44,14 @@ def training_recipe(docs: DataFrame) -> Recipe:
     return Recipe(cyclic_weights(docs, (3, 1, 2)), budgets=(1.5,), max_repeats=2)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece goes, with a checksum in place of its ids, so that those are not shuffled.
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most 2,048 token ids, each with a checksum of its ids.
 
     The vocabulary's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces, with their places in sequences of 2,048 tokens."""
-    return packing_manifest(read_table(spark, data_dir))
+    return pack_pieces(training_pieces(read_table(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
