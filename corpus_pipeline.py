@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.llm.exact_dedup import drop_exact_duplicates
 from tickloom.llm.mixing import mix_documents
 from tickloom.llm.near_dedup import drop_near_duplicates
+from tickloom.llm.packing import pack_with_ids
 from tickloom.llm.quality_rules import keep_good_documents
-from tickloom.llm.queries import packing_manifest, read_table, training_recipe
+from tickloom.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces, training_recipe
 from tickloom.sources.scratch import store
 
 
@@ -36,8 +37,8 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the tokens of every row, repeated ones too, their places in the training sequences."""
-    return packing_manifest(docs)
+    """The token ids of every row, repeated ones too, in pieces with their places in sequences."""
+    return pack_with_ids(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
