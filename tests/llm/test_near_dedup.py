@@ -97,7 +97,8 @@ def test_pairs_that_share_only_crowded_buckets_meet_in_blocks(spark, rng, monkey
     with overridden(spark, {BLOCK_SHINGLES.name: "900"}):
         classes = near_duplicates(documents(spark, texts), Similarity(bands=2, band_rows=1))
     assert dict(values(classes, "doc_id", "class_id")) == brute_force.near_classes(texts)
-    assert len(set(values(blocked[0], "label"))) > len(set(values(classes, "class_id")))
+    compared = blocked[0].join(classes.withColumnRenamed("doc_id", "node"), "node")
+    assert len(set(values(compared, "label"))) > len(set(values(compared, "class_id")))
 
 
 def test_a_common_passage_alone_leads_to_no_comparison_of_blocks(spark, rng, monkeypatch):
