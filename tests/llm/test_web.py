@@ -90,6 +90,8 @@ def test_an_allow_list_keeps_whole_rows_and_their_repeats(spark, rules, kept):
         "<article>" + STORY.replace("<h1>Floods</h1>", "<header><h1>Floods</h1>By Ann</header>"),
         f"<article><h1>Floods</h1><div><p>{FIRST}</div><ul><li>Yes.</ul><div><p>{SECOND}</div>",
         f"<h1>Floods</h1><div class=part><p>{FIRST}</div><p>Yes.<div class=part><p>{SECOND}</div>",
+        f"<div class=x1>{STORY}</div><div class=x2>{f'<div>{CHATTER}</div>' * 2}</div>",
+        f"<div><h1>Site</h1><p>A motto</p></div><div class='tag-search category-ads'>{STORY}</div>",
         f"<div>Floods<br>{FIRST}<br/>Yes.<hr>{SECOND}</div><div>{LINKS}</div>",
     ],
 )
@@ -100,6 +102,7 @@ def test_the_story_is_found_in_any_layout(page):
 def test_text_is_decoded_once_and_spaced_by_blocks_alone():
     page = "<p> A&amp;B,\n\t<b>bo</b>ld <a href=x>link</a> &amp;lt; &#233;&#x1F600; 1 < 2<p>End</i>"
     assert main_text(page) == "A&B, bold link &lt; é\U0001f600 1 < 2 End"
+    assert main_text(f"a&#{'9' * 5000};b") == "a\ufffdb"
 
 
 @settings(max_examples=300, deadline=None, database=None)

@@ -45,15 +45,18 @@ FURNITURE_NAMES = set(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_NAMES = set("article body content entry main post story text".split())
-# A class such as "has-sidebar" describes the layout around an element, not the element.
-LAYOUT_CLASS = re.compile(r"\S*\b(?:has|no|with|without)[-_]\S+")
-NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" or "tag-search" does not say what its element is.
+QUALIFIER = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
+# The standard parser raises an error on a character reference with thousands of digits.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
+NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of a paragraph's points that goes to its container and to each further ancestor.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-ARTICLE_BONUS = 25
-# A sibling needs this share of the best score, and this score at least.
+# For each sign of the article: its tag, its name, and holding the headline.
+ARTICLE_BONUS, HEADLINE_POINTS = 25, 6
+# A sibling's own paragraphs need this share of the best score, and this many points at least.
 SIBLING_SHARE, SIBLING_SCORE = 0.2, 10
 # A container with more than this share of its text in links is a menu.
 MENU_LINK_DENSITY = 0.5
@@ -70,9 +73,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     def extract(batch: pa.Array) -> pa.Array:
         raw = batch.cast(pa.large_binary()).fill_null(b"")
-        return pa.array(
-            (main_text(page.as_py().decode(errors="replace")) for page in raw), "string"
-        )
+        decoded = (page.as_py().decode(errors="replace") for page in raw)
+        return pa.array(map(main_text, decoded), "string")
 
     expose_package(pages.sparkSession)
     extracted = pages.withColumn("text", F.arrow_udf(extract, "string")(html))
@@ -81,7 +83,7 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A node of the page. The sums cover its whole subtree, without furniture."""
+    """A node of the page. Its characters are those of its whole subtree, without furniture."""
 
     tag: str
     parent: "Element | None" = field(repr=False)
@@ -92,6 +94,8 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
+    has_headline: bool = False
 
     @property
     def link_density(self) -> float:
@@ -101,8 +105,10 @@ class Element:
     @property
     def score(self) -> float:
         """How much it looks like the container of the article."""
-        named = self.tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(self.names)
-        return self.points and (self.points + ARTICLE_BONUS * named) * (1 - self.link_density)
+        signs = (self.tag in ("article", "main")) + bool(self.names & ARTICLE_NAMES)
+        # A site's name above its motto is a headline too, so that sign needs some text behind it.
+        signs += self.has_headline * min(1, self.points / HEADLINE_POINTS)
+        return self.points and (self.points + ARTICLE_BONUS * signs) * (1 - self.link_density)
 
 
 def main_text(html: str) -> str:
@@ -127,6 +133,8 @@ def _score(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> N
         owner.link_chars += link_chars
         points = min(len(text) / 25, 1) + text.count(",") + min(len(text) / 100, 3)
         ancestor = owner.parent if owner.tag in PARAGRAPHS else owner
+        ancestor.own_points += points
+        ancestor.has_headline |= owner.tag == "h1"
         for share in ANCESTOR_SHARES:
             ancestor.points += points * share
             if (ancestor := ancestor.parent) is None:
@@ -148,15 +156,15 @@ def _whole_article(best: Element) -> Element:
 def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
     def continues(sibling: Element) -> bool:
         alike = (sibling.tag, sibling.names) == (best.tag, best.names)
-        scores = sibling.score >= max(SIBLING_SCORE, SIBLING_SHARE * best.score)
+        # A list of comments or teasers has many points, but hardly a paragraph of its own.
+        scores = sibling.own_points >= max(SIBLING_SCORE, SIBLING_SHARE * best.score)
         if best.tag in ("article", "main"):
             return alike and scores
         is_part = alike and (bool(best.names) or best.tag == "section")
         return sibling.link_density < 0.25 and (scores or is_part or sibling.tag in PROSE)
 
-    return {
-        best, *(other for other in elements if other.parent is best.parent and continues(other))
-    }
+    siblings = (other for other in elements if other.parent is best.parent)
+    return {best, *filter(continues, siblings)}
 
 
 class _Page(HTMLParser):
@@ -171,7 +179,7 @@ class _Page(HTMLParser):
         self._depths: dict[str, int] = {}
         self._owner, self._parts, self._link_chars = self.elements[0], [], 0
         # The standard parser rejects unknown marked sections; browsers take them for comments.
-        self.feed(html.replace("<![", "<! ["))
+        self.feed(ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<! ["))
         self.close()
         self._end_block()
 
@@ -224,9 +232,8 @@ class _Page(HTMLParser):
             return parent
         if tag in HEADINGS and parent.in_article and "header" in (parent.tag, *parent.names):
             parent = parent.parent  # the headline belongs to the article, unlike the byline
-        element = Element(
-            tag, parent, names, unread, furniture, parent.in_article or tag == "article"
-        )
+        in_article = parent.in_article or tag == "article"
+        element = Element(tag, parent, names, unread, furniture, in_article)
         self.elements.append(element)
         if tag == "main" or tag == "h1" and not parent.furniture:
             self._clear_wrappers(tag == "main" or element.in_article)
@@ -244,4 +251,4 @@ def _names(attributes: dict[str, str | None]) -> frozenset[str]:
     if attributes.keys().isdisjoint(("class", "id", "role")):
         return frozenset()
     labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return frozenset(name.lower() for name in NAME.findall(LAYOUT_CLASS.sub("", labels)))
+    return frozenset(name.lower() for name in NAME.findall(QUALIFIER.sub("", labels)))
