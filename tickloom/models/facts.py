@@ -23,11 +23,7 @@ def latest_prices(
 ) -> DataFrame:
     """The newest staged price, even a null one, of each asset that has a current version."""
     newest = keep_latest(prices.select("asset_id", "event_time", "price_usd"), ["asset_id"])
-    return (
-        attach_current(newest, history)
-        .withColumns({"date_key": date_key(), "processed_at": instant(run_time)})
-        .select(*schemas.LATEST_PRICES)
-    )
+    return as_latest_prices(attach_current(newest, history), run_time)
 
 
 def latest_prices_from_ticks(
@@ -37,10 +33,10 @@ def latest_prices_from_ticks(
     return latest_prices(newest_prices(ticks, open_asset_ids(history)), history, run_time)
 
 
-def last_prices_of_versions(newest: DataFrame, history: DataFrame) -> DataFrame:
-    """Input for ``latest_prices`` from a complete fact's ``newest_per_version``."""
-    prices = newest.select("asset_sk", "event_time", "price_usd")
-    return prices.join(history.select("asset_sk", "asset_id"), "asset_sk")
+def as_latest_prices(linked: DataFrame, run_time: datetime | None) -> DataFrame:
+    """The same fact from a row per current asset, such as the signals over a complete fact."""
+    stamps = {"date_key": date_key(), "processed_at": instant(run_time)}
+    return linked.where("event_time IS NOT NULL").withColumns(stamps).select(*schemas.LATEST_PRICES)
 
 
 def linked_features(ticks: DataFrame, history: DataFrame, carried: Sequence[str] = ()) -> DataFrame:

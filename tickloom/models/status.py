@@ -93,7 +93,7 @@ def asset_signals(
         .agg(F.expr(current), F.max(F.struct("event_time", *INDICATORS)).alias("fact"))
         .where("current IS NOT NULL")
         .select("asset_id", "current.*", "fact.*")
-        .withColumns({"price_usd": F.expr("double(price_usd)"), "signal": classify(limits=limits)})
+        .withColumn("signal", classify(limits=limits))
         .select(*schemas.SIGNALS)
     )
 
@@ -106,7 +106,8 @@ def status_by_asset(
 ) -> DataFrame:
     """The signal of every asset with an open version, over the facts of all its versions."""
     signals = asset_signals(newest_per_version(intraday, as_of), history, limits)
-    return signals.drop("asset_sk", "symbol", "name")
+    doubles = (F.col(name).cast("double") for name in INDICATORS)
+    return signals.select("asset_id", "event_time", *doubles, "signal")
 
 
 def status_by_symbol(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.ingest.silver import ingest_responses
 from tickloom.models.calendar import calendar_between
-from tickloom.models.facts import intraday_features, last_prices_of_versions, latest_prices
+from tickloom.models.facts import as_latest_prices, intraday_features, latest_prices
 from tickloom.models.history import asset_versions, metadata_of, scd2_apply
 from tickloom.models.staging import staged_prices
 from tickloom.models.status import asset_overview, asset_signals
@@ -23,6 +23,7 @@ from tickloom.plans.incremental import refresh_intraday, repair_intraday
 from tickloom.plans.publishing import mount_ticks, publish
 from tickloom.quality.checks import is_bad_tick, mart_checks
 from tickloom.sources.lakehouse import Lakehouse
+from tickloom.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -140,17 +141,18 @@ def _steps(
     _update_intraday(ticks, lake, assets, is_refresh)
     yield "intraday", lake.intraday.read()
 
-    newest, summary = summaries.newest_facts(lake), summaries.price_summary(lake)
+    signals = materialize(asset_signals(summaries.newest_facts(lake), assets))
+    prices = summaries.price_summary(lake)
     if is_refresh:
         # A refreshed fact lacks very late ticks, and one of those may be an asset's newest.
-        prices = summary.update(source)
+        lake.latest_prices.overwrite(latest_prices(prices.update(source), assets, run_time))
     else:
-        prices = summary.reset(source, last_prices_of_versions(newest, assets))
-    lake.latest_prices.overwrite(latest_prices(prices, assets, run_time))
+        lake.latest_prices.overwrite(as_latest_prices(signals, run_time))
+        prices.reset(source, lake.latest_prices.read())
     latest = lake.latest_prices.read()
     yield "latest_prices", latest
 
-    lake.signals.overwrite(asset_signals(newest, assets))
+    lake.signals.overwrite(signals)
     yield "signals", lake.signals.read()
 
     checks = totals.source_checks().union(mart_checks(latest, assets, calendar))
@@ -172,7 +174,7 @@ def _update_intraday(
     if is_refresh:
         refresh_intraday(lake.intraday, ticks, assets)
         if has_backfill:
-            repair_intraday(lake.intraday, ticks, backfilled, assets)
+            repair_intraday(lake.intraday, ticks, backfilled, assets, with_removals=True)
     else:
         lake.intraday.overwrite(intraday_features(ticks, assets))
     if has_backfill:

@@ -81,24 +81,30 @@ def fact_drift(stored: DataFrame, ticks: DataFrame, history: DataFrame) -> DataF
 
 
 def repair_intraday(
-    table: Table, ticks: DataFrame, arrivals: DataFrame, history: DataFrame
+    table: Table,
+    ticks: DataFrame,
+    arrivals: DataFrame,
+    history: DataFrame,
+    *,
+    with_removals: bool = False,
 ) -> list[Partition]:
     """Recompute the rows that ``arrivals`` of any age can affect, and return the days rewritten.
 
-    ``ticks`` are all ticks, the arrivals included. A stored row goes if its price has passed to
-    a spelling without a current version, or if its arrival is one that has left ``ticks`` again. A
-    table that was never written is built in full.
+    ``ticks`` are all ticks, the arrivals included; ``with_removals``, arrivals may also name ticks
+    that have left them. A stored row goes if it has no tick left, or if its price has passed to a
+    spelling without a current version. A table that was never written is built in full.
     """
     if not table.exists():
         table.overwrite(intraday_features(ticks, history))
         return table.partitions()
     nearby = ticks_around(ticks, arrivals, LOOKBACK, LOOKAHEAD)
     affected = linked_features(nearby, history, ["is_affected"]).where("is_affected")
-    # Every arrival also gives a blank row for its key, which wins only where no price is left.
-    blanks = arrivals.where(is_keyed()).select(
-        price_key().alias("fact_sk"), date_key().alias("date_key")
-    )
-    rows = keep_latest(table.conform(affected).union(table.conform(blanks)), ["fact_sk"])
+    rows = table.conform(affected)
+    if with_removals:
+        # Every arrival also gives a blank row for its key, which wins only where no price is left.
+        keys = [price_key().alias("fact_sk"), date_key().alias("date_key")]
+        blanks = table.conform(arrivals.where(is_keyed()).select(*keys))
+        rows = keep_latest(rows.union(blanks), ["fact_sk"])
     recomputed, days = prepare_updates(table, rows, "fact_sk")
     repaired = upsert(table.read(days), recomputed, "fact_sk").where("asset_sk IS NOT NULL")
     table.replace_partitions(repaired, days)

@@ -11,13 +11,14 @@ from tickloom.functions.keys import is_keyed
 from tickloom.functions.times import SECOND, day_folders, from_micros
 from tickloom.ingest.silver import load_ticks
 from tickloom.models.calendar import HORIZON_DAYS, calendar_between, date_bounds
-from tickloom.models.facts import last_prices_of_versions, latest_prices
+from tickloom.models.facts import as_latest_prices
 from tickloom.models.history import metadata_of, newest_sightings, scd2_apply, would_change
 from tickloom.models.status import asset_signals
 from tickloom.operators.latest import high_water
 from tickloom.plans.incremental import repair_intraday
 from tickloom.plans.summaries import newest_facts, sighting_summary
 from tickloom.sources.lakehouse import Lakehouse
+from tickloom.sources.scratch import materialize
 from tickloom.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start
 
 
@@ -46,10 +47,9 @@ def update_marts(ticks: DataFrame, batch_id: int, lake: Lakehouse) -> None:
         _extend_calendar(ticks, lake, min(price_days), max(price_days) + HORIZON_DAYS)
 
     repair_intraday(lake.intraday, lake.silver.read(), ticks, history)
-    newest = newest_facts(lake)
-    prices = last_prices_of_versions(newest, history)
-    lake.latest_prices.overwrite(latest_prices(prices, history, loaded_at))
-    lake.signals.overwrite(asset_signals(newest, history))
+    signals = materialize(asset_signals(newest_facts(lake), history))
+    lake.latest_prices.overwrite(as_latest_prices(signals, loaded_at))
+    lake.signals.overwrite(signals)
 
 
 def start_marts(
