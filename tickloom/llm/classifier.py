@@ -45,8 +45,9 @@ def score_quality(
     """Learn from ``labels`` (doc_id, label), and give every row its ``doc_id`` and ``score``.
 
     The score is the probability of label 1, and depends on the text alone. A null text scores as
-    the empty one. Repeated rows each get a score but are learnt from once; null labels and null
-    ids teach nothing. Without any label every score is 0.5. Other columns are ignored.
+    the empty one. Repeated rows each get a score but are learnt from once; null labels and null ids
+    teach nothing. Without any label every score is 0.5. Other columns are ignored. A text of any
+    length is read whole, and no rows give no rows.
     """
     features = store(document_features(docs), "features")
     return with_scores(features, fit_classifier(features, labels, max_training_rows, plan))

@@ -36,7 +36,8 @@ def exact_duplicates(
 
     Texts are equal if they are identical after ``normalise``; null counts as empty. ``keep`` says
     which id of a group stays, and a null id stays only if the group has no other. Repeated rows
-    each count in the size and get equal results. Other columns are ignored.
+    each count in the size and get equal results. Other columns are ignored. A text of any length is
+    read whole, and no rows give no rows.
     """
     entries = _entries(docs, keep, normalise)
     groups = store(merge_runs(entries, fan_in), "groups")

@@ -68,7 +68,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by one space. A null or empty page, or one that has only furniture, gives the empty text.
     Broken markup is read as far as it goes, at any length and depth. Of equally good containers the
-    first wins. Repeated rows stay. A column ``text`` is replaced, and all others are kept.
+    first wins. Repeated rows stay. A column ``text`` is replaced, and all others are kept. No rows
+    give no rows.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

@@ -51,9 +51,10 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Per row and ``budget``: its ``size`` in words, its source's size and target, and ``copies``.
 
-    Documents are taken whole, so a source misses its target by at most half a document. A null
-    text has size 0, and the null source is a source like any other. Ids may be null or repeat;
-    rows equal in id and text share a draw and so count as one document. Other columns are ignored.
+    Documents are taken whole, so a source misses its target by at most half a document. A null text
+    has size 0, and the null source is a source like any other. Ids may be null or repeat; rows
+    equal in id and text share a draw and so count as one document. Other columns are ignored. A
+    text of any length is read whole, and no rows give no rows.
     """
     sized = _sized(docs, recipe)
     mixed = _with_copies(sized, _thresholds(sized, recipe))

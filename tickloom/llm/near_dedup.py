@@ -72,7 +72,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A class is all documents connected by near copies, named by its smallest id, which is the one
     kept. Texts shorter than a shingle match only if their words are equal; null counts as empty. A
     row with a null id has no class and is kept. Repeated rows get equal results, and different
-    texts under one id may join their classes. Other columns are ignored.
+    texts under one id may join their classes. Other columns are ignored. A text of any length is
+    read whole, and no rows give no rows.
     """
     return _classified(docs, similarity).select("identity.doc_id", "class_id", "kept")
 

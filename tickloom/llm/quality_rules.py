@@ -46,9 +46,10 @@ def judge_documents(
 ) -> DataFrame:
     """Per row: ``doc_id``, its statistics, ``failed_rules``, its host's verdict and ``kept``.
 
-    A document is kept if it fails no rule and its host is not blocked. A null text has no words,
-    so it is too short, and all null hosts count as one. Repeated rows each count and each get a
-    row. The id is only carried along, other columns are ignored, and no rows give no rows.
+    A document is kept if it fails no rule and its host is not blocked. A null text has no words, so
+    it is too short, and all null hosts count as one. Repeated rows each count and each get a row.
+    The id is only carried along, other columns are ignored, and no rows give no rows. A text of any
+    length is counted whole, and a value exactly on a limit passes.
     """
     checked = materialize(_checked(docs, F.col("doc_id"), host, rules))
     judged = join_lookup(checked, host_verdicts(checked, max_failure_rate), ["host"])

@@ -75,7 +75,7 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
 
     Only the key and the tree decide the shard, so rows with an equal or a null key share one. Each
     still gets a slot of its own. Columns of these two names are replaced, and all others kept. A
-    shard is numbered by many tasks at once.
+    shard is numbered by many tasks at once. No rows give no rows.
     """
     placed = rows.select(
         whole_row(), tree.shard_of(F.col(key)).alias("shard"), _slot_order(key).alias("turn")

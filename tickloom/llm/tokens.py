@@ -39,7 +39,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     A document is the ids of its whole text, then ``end_id``; a null or empty text is that one id.
     Only a document over ``capacity`` is cut, into full pieces after a first one with the remainder.
     ``ids`` holds little-endian unsigned 32-bit numbers. Repeated rows each give their pieces, the
-    id is only carried along, and other columns are ignored. Only this process reads the file.
+    id is only carried along, and other columns are ignored. Only this process reads the file. No
+    rows give no rows.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")

@@ -36,7 +36,8 @@ def judge_urls(
     rule's. Of equally long rules the longer host wins, then ``block``. If none fits, the rule is
     null and the verdict is ``default``; so it is for a null URL or one without ``://``, whose host
     and path are empty. Rules without a host or verdict are ignored, and a null path is empty.
-    Repeated rows stay. Columns of the four names are replaced, and all others kept.
+    Repeated rows stay. Columns of the four names are replaced, and all others kept. A URL may have
+    any length, and no rows give no rows.
     """
     return unpack(_judged(pages, rules, default, prefix_bytes), "host", "path", "rule", "verdict")
 
