@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns they were given, whatever their names, and no rows give no rows.
+last return the columns they were given, whatever their names. Every stage reads texts of any length
+whole and takes a null text for the empty one, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
