@@ -137,9 +137,8 @@ def similar_groups(sets: WeightedSets, labels: np.ndarray, threshold: Fraction)
     for place, one in enumerate(hopeful[:-1]):
         others = hopeful[place + 1 :]
         others = others[labels[others] != labels[one]]
-        others = others[
-            suffices(np.minimum(shared[others], shared[one]), sizes[others] + sizes[one])
-        ]
+        at_most = np.minimum(shared[others], shared[one])
+        others = others[suffices(at_most, sizes[others] + sizes[one])]
         if not len(others):
             continue
         own = slice(bounds[one], bounds[one + 1])

@@ -83,10 +83,9 @@ def _merge_round(runs: DataFrame, merged_leaves: int) -> DataFrame:
             "slice": F.floor(fraction * (SLICES_PER_LEAF * merged_leaves)),
         }
     )
-    received = addressed.repartition("run", "slice")
-    return _collapse(
-        received.sortWithinPartitions("run", "slice", *VERIFIED_DIGEST), "run", "slice"
-    )
+    address = ("run", "slice")
+    received = addressed.repartition(*address).sortWithinPartitions(*address, *VERIFIED_DIGEST)
+    return _collapse(received, *address)
 
 
 def _collapse(entries: DataFrame, *run: str) -> DataFrame:

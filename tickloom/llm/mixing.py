@@ -151,14 +151,11 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("supply", F.col("source_size") * recipe.max_repeats)
     )
     corpus_words = sources.agg(F.sum("source_size")).first()[0] or 0
-    shares = (
-        F.struct(
-            F.lit(float(budget)).alias("budget"),
-            F.least(F.col("weight") * _words_per_weight(sources, budget * corpus_words), "supply")
-            .alias("target"),
-        )
-        for budget in dict.fromkeys(recipe.budgets)
-    )
+    shares = []
+    for budget in dict.fromkeys(recipe.budgets):
+        earned = F.col("weight") * _words_per_weight(sources, budget * corpus_words)
+        target = F.least(earned, "supply").alias("target")
+        shares.append(F.struct(F.lit(float(budget)).alias("budget"), target))
     return sources.select("group", "source_size", F.inline(F.array(*shares)))
 
 

@@ -58,9 +58,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 def pack_with_ids(pieces: DataFrame, capacity: int) -> DataFrame:
     """``pack_pieces`` for pieces that still carry their ids, which are shuffled only once."""
-    stored = store(
-        pieces.select(whole_row(), F.monotonically_increasing_id().alias("serial")), "ids"
-    )
+    serial = F.monotonically_increasing_id().alias("serial")
+    stored = store(pieces.select(whole_row(), serial), "token-ids")
     seats = pack_pieces(stored.select("serial", "row.doc_id", "row.piece", "row.length"), capacity)
     return unpack(stored.join(seats.hint("merge"), "serial"), "sequence_id", "offset")
 
@@ -68,17 +67,12 @@ def pack_with_ids(pieces: DataFrame, capacity: int) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Per ``sequence_id``: its ``ids`` end to end, and the ``doc_ids`` and ``offsets`` in it."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    return (
-        packed.groupBy("sequence_id")
-        .agg(pieces)
-        .select(
-            "sequence_id",
-            F.aggregate(
-                "pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail)
-            ).alias("ids"),
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.offset").alias("offsets"),
-        )
+    sequences = packed.groupBy("sequence_id").agg(pieces)
+    return sequences.selectExpr(
+        "sequence_id",
+        "aggregate(pieces.ids, X'', (head, tail) -> head || tail) AS ids",
+        "pieces.doc_id AS doc_ids",
+        "pieces.offset AS offsets",
     )
 
 

@@ -136,9 +136,8 @@ class Encoder:
         if self._known_bytes > MAX_CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
         known = zip(fragments, map(self._known.get, fragments))
-        return pa.array(
-            [ids or self._learn(fragment) for fragment, ids in known], pa.large_binary()
-        )
+        packed = [ids or self._learn(fragment) for fragment, ids in known]
+        return pa.array(packed, pa.large_binary())
 
     def _learn(self, fragment: bytes) -> bytes:
         if self._may_cut and PLAIN_WORD.fullmatch(fragment):

@@ -51,9 +51,8 @@ def _judged(pages: DataFrame, rules: DataFrame, default: str, prefix_bytes: int)
     host, path = (F.regexp_extract(text_or_empty("url"), ADDRESS, group) for group in (1, 2))
     addressed = pages.select(whole_row(), ascii_lower(host).alias("host"), path.alias("path"))
     addresses = addressed.groupBy("host", "path").agg(F.count("*").alias("pages"))
-    decided = store(
-        _best_rules(addresses, _hashed_rules(rules, prefix_bytes), prefix_bytes), "urls"
-    )
+    hashed_rules = _hashed_rules(rules, prefix_bytes)
+    decided = store(_best_rules(addresses, hashed_rules, prefix_bytes), "addresses")
     judged = join_counted(addressed, decided, ["host", "path"], "pages")
     return judged.fillna({"verdict": default})
 
