@@ -53,9 +53,8 @@ def _load(options: argparse.Namespace) -> DataFrame:
 
 def _backfill(options: argparse.Namespace) -> DataFrame:
     """Load an archive with one JSON file per snapshot, and list its files, the unloaded first."""
-    report = archive.load_archive(
-        _lake(options, may_be_new=True), options.documents, options.run_time
-    )
+    lake = _lake(options, may_be_new=True)
+    report = archive.load_archive(lake, options.documents, options.run_time)
     return report.orderBy(F.col("status") == archive.LOADED, "path").select("status", "path")
 
 
