@@ -58,9 +58,13 @@ def to_double(digits: Sequence[str], bits: int) -> str:
 
 def to_decimal(digits: Sequence[str], bits: int) -> str:
     """The exact value of some digits, which must be known to have fewer than 38 decimal ones."""
-    lowest, *higher = digits
-    whole = f"CAST({lowest} AS decimal(38,0))"
-    return f"({to_decimal(higher, bits)} * {1 << bits}L + {whole})" if higher else whole
+    # Of such a value, all that lies above the lowest 64 bits still fits in one long.
+    split_at = -(-64 // bits)
+    top = _sum([f"shiftleft({digit}, {bits * i})" for i, digit in enumerate(digits[split_at:])])
+    value = f"CAST({top} AS decimal(38,0))"
+    for digit in reversed(digits[:split_at]):
+        value = f"({value} * {1 << bits}L + {digit})"
+    return value
 
 
 def _low(digit: str, bits: int) -> str:

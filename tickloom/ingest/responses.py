@@ -69,8 +69,8 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     response has an event time. A plain document is one that Spark's own reader can take.
     """
     only_objects = F.expr("""
-        nvl(forall(try_variant_get(document, '$.data', 'array<map<string, variant>>'),
-                   fields -> fields IS NOT NULL), true)""")
+        nvl(forall(try_variant_get(document, '$.data', 'array<struct<id: string>>'),
+                   asset -> asset IS NOT NULL), true)""")
     checked, found = materialize_with(
         parse_bodies(distinct_bodies(responses))
         .withColumn("is_object", F.isnotnull("document"))

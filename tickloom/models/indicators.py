@@ -66,10 +66,9 @@ def _moments(span: timedelta) -> Feature:
     e = _named(excess, [f"{a} - {n} * {b}" for a, b in zip(s, exact.split(centre, wide, 2))])
     s_plus_e = exact.unpair([f"({a} + {b})" for a, b in zip(s, e)], bits, count)
     shift = _named(f"shift_{tag}", exact.multiply(exact.split(centre, bits, count), s_plus_e))
-    moved_q = [f"({a} - {b})" for a, b in zip(q, exact.pair_up([*shift], bits))]
-    exact_e = exact.to_decimal([*e], wide)
-    exact_lead = f"({exact.to_decimal([n], wide)} * (price_units - {centre}) - {exact_e})"
-    exact_spread = f"({n} * {exact.to_decimal(moved_q, wide)} - {exact_e} * {exact_e})"
+    moved_q = _named(
+        f"moved_{tag}", [f"{a} - {b}" for a, b in zip(q, exact.pair_up([*shift], bits))]
+    )
     return Feature(
         lookback=span,
         inputs={"price_units": f"nvl({price_units_sql('price_usd')}, 0L)", **x},
@@ -79,13 +78,11 @@ def _moments(span: timedelta) -> Feature:
             centre: f"bigint({mean})",
             **e,
             **shift,
+            **moved_q,
             excess: exact.to_double([*e], wide),
-            spread: f"{n} * {exact.to_double(moved_q, wide)} - {excess} * {excess}",
+            spread: f"{n} * {exact.to_double([*moved_q], wide)} - {excess} * {excess}",
             lead: f"{n} * double(price_units - {centre}) - {excess}",
-            f"distance_{tag}": f"""
-                CASE WHEN {spread} = 0 THEN 0D WHEN price_usd IS NOT NULL
-                     THEN sqrt({lead} * {lead} * ({n} - 1) / ({n} * {spread})) END""",
-            f"own_z_{tag}": _z_score(tag, exact_lead, exact_spread),
+            **_z_score(tag, exact.to_decimal([*moved_q], wide)),
         },
         # This hands each row its own value. Spark pushes no filter below a window, and a filter on
         # the z-score that got there would repeat all of the arithmetic above many times over.
@@ -93,21 +90,30 @@ def _moments(span: timedelta) -> Feature:
     )
 
 
-def _z_score(tag: str, lead: str, spread: str) -> str:
-    """The z-score, as a double that is on the true side of every limit with one decimal.
+def _z_score(tag: str, moved_squares: str) -> dict[str, str]:
+    """The steps to ``own_z``, a double that is on the true side of every limit with one decimal.
 
-    Where rounding could decide that side, ``lead``^2 (n - 1) is compared with limit^2 n ``spread``
-    in exact integers. Only if those outgrow 37 digits does so near a miss count as a hit.
+    Where rounding could decide that side, lead^2 (n - 1) is compared with limit^2 n spread in
+    exact integers. Only if those outgrow 37 digits does so near a miss count as a hit.
     """
-    n, distance = f"price_count_{tag}", f"distance_{tag}"
-    tenths = f"rint(10 * {distance})"
-    limit, squared = f"({tenths} / 10)", f"bigint({tenths} * {tenths})"
-    return f"""
-        if(lead_{tag} < 0 AND {distance} > 0, -1D, 1D) *
-        CASE WHEN abs({distance} - {limit}) >= {ROUNDING_ERROR}D * {distance} THEN {distance}
-             WHEN {distance} IS NULL OR {squared} * {n} * spread_{tag} >= 1e37 THEN {limit}
-             WHEN {lead} * {lead} * (100 * ({n} - 1)) >= {spread} * ({squared} * {n}) THEN {limit}
-             ELSE {limit} * {1 - 2**-52}D END"""
+    n, spread, lead = f"price_count_{tag}", f"spread_{tag}", f"lead_{tag}"
+    distance, tenths, excess = f"distance_{tag}", f"tenths_{tag}", f"bigint(excess_{tag})"
+    exact_lead = f"CAST({n} * (price_units - centre_{tag}) - {excess} AS decimal(19,0))"
+    exact_spread = f"({n} * {moved_squares} - {excess} * {excess})"
+    factor = f"({tenths} * {tenths} * {n})"
+    return {
+        distance: f"""
+            CASE WHEN {spread} = 0 THEN 0D WHEN price_usd IS NOT NULL
+                 THEN sqrt({lead} * {lead} * ({n} - 1) / ({n} * {spread})) END""",
+        tenths: f"rint(10 * {distance})",
+        f"own_z_{tag}": f"""
+            if({lead} < 0 AND {distance} > 0, -1D, 1D) *
+            if(abs({distance} - {tenths} / 10) < {ROUNDING_ERROR}D * {distance},
+               {tenths} / 10 * if({factor} * {spread} < 1e37
+                                  AND {exact_lead} * {exact_lead} * (100 * ({n} - 1))
+                                      < {exact_spread} * bigint({factor}), {1 - 2**-52}D, 1D),
+               {distance})""",
+    }
 
 
 def rolling_stats(span: timedelta = DAY) -> Feature:

@@ -39,10 +39,8 @@ def ticks_around(
     return materialize(_within(ticks, scope).selectExpr(*PRECEDENCE, is_affected))
 
 
-def newest_prices(
-    ticks: DataFrame, assets: DataFrame | None = None, as_of: datetime | None = None
-) -> DataFrame:
-    """The newest staged price of each exact id, or of those in ``assets``.
+def newest_prices(ticks: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The newest staged price of each exact id.
 
     Only an id's last second is staged. If another spelling wins that second, or its price comes
     after ``as_of``, the search for that id goes back a day, and then 32 times as far at each step.
@@ -50,7 +48,7 @@ def newest_prices(
     if as_of is not None:
         ticks = in_time_range(ticks, end=as_of.replace(microsecond=0) + SECOND)
     in_time = F.lit(True) if as_of is None else F.col("event_time") <= instant(as_of)
-    pending = (
+    pending = materialize(
         ticks.where(is_keyed())
         .groupBy("asset_id")
         .agg(
@@ -58,7 +56,6 @@ def newest_prices(
             F.expr("unix_seconds(max(event_time)) AS last_second"),
         )
     )
-    pending = materialize(pending if assets is None else pending.join(assets, "asset_id", "semi"))
     found, reach = [], 0
     while True:
         spans = pending.selectExpr(
@@ -96,7 +93,8 @@ def ticks_behind_newest(
     carried: Sequence[str] = (),
 ) -> DataFrame:
     """The ticks behind the newest staged price of each of the ``assets`` and its ``lookback``."""
-    spans = _by_day(_seconds_of(newest_prices(ticks, assets, as_of)), before=lookback)
+    newest = newest_prices(ticks, as_of).join(assets, "asset_id", "left_semi")
+    spans = _by_day(_seconds_of(newest), before=lookback)
     return materialize(_within(ticks, _hull_per_day(spans)).select(*PRECEDENCE, *carried))
 
 
