@@ -28,9 +28,9 @@ from tickloom.llm.corpus import identity, keep_only, text_or_empty
 from tickloom.llm.darts import WeightedSets, shingle_sets, signatures, similar_groups
 from tickloom.llm.words import text_chunks
 from tickloom.operators.components import connected_components
-from tickloom.operators.skew import Limit, join_counted
+from tickloom.operators.skew import Limit, join_counted, join_lookup, measure
 from tickloom.session import expose_package
-from tickloom.sources.scratch import materialize, store
+from tickloom.sources.scratch import store
 
 # A task compares texts with about this many shingles in all, or twice that for two blocks.
 BLOCK_SHINGLES = Limit("spark.tickloom.llm.blockShingles", 400_000)
@@ -140,40 +140,36 @@ def _suspects(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     joined = join_counted(banded, shared, ["bucket"], "nodes")
     members = store(joined.select("leader", "node", "size").distinct(), "members")
     parts = F.ceil(F.sum(_load()) / BLOCK_SHINGLES.of(nodes.sparkSession))
-    circles = materialize(
-        members.groupBy("leader").agg(parts.alias("parts"), F.count("*").alias("nodes"))
-    )
+    split = members.groupBy("leader").agg(parts.alias("parts")).where("parts > 1")
+    circle = F.expr("struct(leader, nvl(parts, 1) AS parts)")
     seats = (
-        join_counted(members, circles, ["leader"], "nodes")
+        join_lookup(members, split, ["leader"], "left")
         .groupBy("node")
-        .agg(F.min("size").alias("size"), F.expr("collect_set(struct(leader, parts)) AS circles"))
-    )
-    return store(
-        texts.join(seats.hint("merge"), "node").dropDuplicates(["node", "text"]), "suspects"
+        .agg(F.min("size").alias("size"), F.collect_set(circle).alias("circles"))
     )
+    with_texts = texts.join(seats.hint("merge"), "node")
+    return store(with_texts.dropDuplicates(["node", "text"]), "suspects")
 
 
 def _roots(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Map each ``node`` that has a smaller one in its class to the smallest, its ``root``."""
     seats = suspects.select("node", "size", "text", F.inline("circles"))
-    own_part = "array(pmod(xxhash64(node), parts))"
-    dealt = seats.selectExpr(
-        "*",
-        "node AS label",
-        f"explode(if(node = leader, sequence(0L, parts - 1), {own_part})) AS cell",
-    )
+    cells = "if(node = leader, sequence(0L, parts - 1), array(pmod(xxhash64(node), parts)))"
+    dealt = seats.selectExpr("*", "node AS label", f"explode({cells}) AS cell")
     roots = connected_components(_links(dealt, similarity))
     split = seats.where("parts > 1").select("leader", "node", "size")
     if split.isEmpty():
         return roots
     labelled = split.join(roots, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    unsettled = _in_mixed_circles(materialize(labelled.drop("root")))
+    unsettled = _in_mixed_circles(labelled)
     if unsettled is not None:
         unsettled = _in_mixed_circles(_hopeful(unsettled, suspects, similarity))
     if unsettled is None:
         return roots
     blocks = _block_pairs(unsettled.join(suspects.select("node", "text"), "node"))
-    return connected_components(roots.union(_links(blocks, similarity)))
+    merged = connected_components(_links(blocks, similarity))
+    moved = join_lookup(roots, merged.toDF("root", "new_root"), ["root"], "left")
+    return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merged)
 
 
 def _links(seats: DataFrame, similarity: Similarity) -> DataFrame:
@@ -191,19 +187,17 @@ def _links(seats: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _in_mixed_circles(members: DataFrame) -> DataFrame | None:
     """The members of circles with several labels, with figures on their circle; None if none."""
+    members = store(members.select("leader", "node", "size", "label"), "labels")
     classes = members.groupBy("leader", "label").agg(
-        F.sum(_load()).alias("load"), F.count("*").alias("nodes"), F.min("size").alias("smallest")
+        F.sum(_load()).alias("load"), F.min("size").alias("smallest")
     )
     circles = classes.groupBy("leader").agg(
         F.max(F.struct("load", "label")).alias("largest"),
         F.sum("load").alias("load"),
-        F.sum("nodes").alias("nodes"),
         F.min("smallest").alias("smallest"),
     )
-    mixed = materialize(circles.where("load > largest.load"))
-    return None if mixed.isEmpty() else materialize(
-        join_counted(members, mixed, ["leader"], "nodes")
-    )
+    mixed = measure(circles.where("load > largest.load"), circles=F.count("*"))
+    return join_lookup(members, mixed, ["leader"]) if mixed.figures["circles"] else None
 
 
 def _hopeful(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -227,15 +221,14 @@ def _hopeful(members: DataFrame, suspects: DataFrame, similarity: Similarity) ->
         F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("is_shared")
     )
     overlaps = (
-        join_counted(shingles, materialize(spread.where("is_shared")), ["shingle"], "holders")
+        join_counted(shingles, store(spread.where("is_shared"), "shared"), ["shingle"], "holders")
         .groupBy("node")
         .agg(F.sum("weight").alias("overlap"))
     )
     threshold, overlap = similarity.exact_threshold, F.col("overlap")
     union = F.col("size") + F.greatest("smallest", overlap) - overlap
     could_match = overlap * threshold.denominator >= union * threshold.numerator
-    hopeful = members.join(overlaps, "node").where(could_match)
-    return materialize(hopeful.select("leader", "node", "size", "label"))
+    return members.join(overlaps, "node").where(could_match)
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
