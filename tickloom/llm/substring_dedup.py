@@ -33,6 +33,8 @@ from tickloom.sources.scratch import store
 
 # A task indexes about this many words, and streams about as many again.
 SHARD_WORDS = Limit("spark.tickloom.llm.shardWords", 400_000)
+# Shards shrink so that every partition gets work, down to the size that is worth an index.
+MIN_SHARD_WORDS = 10_000
 # An anchor is crowded if the passages around it have more words than this.
 MAX_ANCHOR_WORDS = Limit("spark.tickloom.llm.maxAnchorWords", 4_000)
 # Passages are cut after this many windows, so that many short searches run side by side.
@@ -45,8 +47,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Cut from each ``text`` the words of ``repeated_spans``, and add what was cut.
 
     The new columns are ``n_words`` before the cut, ``n_removed``, and the ``removed`` spans; they
-    replace any of the same name, and all others are kept. What remains keeps its own white space.
-    A null text stays null and has no words. Repeated rows get equal results.
+    replace any of the same name, and all others are kept. What remains keeps its own white space. A
+    null text stays null and has no words. Repeated rows get equal results. A text of any length is
+    read whole, and no rows give no rows.
     """
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -178,9 +181,10 @@ def _search(passages: DataFrame, window: int) -> DataFrame:
         return _shard_repeats(shard, window)
 
     spark = passages.sparkSession
-    limit = SHARD_WORDS.of(spark)
-    indexed_words = passages.where("indexed").agg(F.sum("words")).first()[0] or 0
-    shards = max(math.ceil(indexed_words / limit), spark.sparkContext.defaultParallelism)
+    words, indexed_words = passages.selectExpr("sum(words)", "sum(if(indexed, words, 0))").first()
+    fair_share = (words or 0) // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(SHARD_WORDS.of(spark), max(fair_share, MIN_SHARD_WORDS))
+    shards = math.ceil((indexed_words or 1) / limit)
     dealt = passages.withColumn("shard", F.pmod("home", F.lit(shards)))
     streams = dealt.where("NOT indexed").groupBy("shard")
     busy = streams.agg(F.ceil(F.sum("words") / limit).alias("copies")).where("copies > 1")
