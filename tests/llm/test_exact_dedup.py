@@ -8,7 +8,7 @@ from tests.comparison import values
 from tests.llm.brute_force import LOWER
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from tickloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, merge_runs
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import materialize, store
 
 
 @pytest.mark.parametrize("keep, pick, fan_in", [("smallest", min, 2), ("largest", max, 8)])
@@ -55,3 +55,9 @@ def test_a_binomial_tree_takes_log_many_merges_and_keeps_colliding_digests_apart
     merged.explain()
     assert len(re.findall(r"Exchange hashpartitioning\(run\S+ slice", capsys.readouterr().out)) == 4
     assert values(merged, "best.id", "copies") == [(0, 4), (1, 4), (2, 4), (3, 4)]
+
+
+def test_the_texts_are_shuffled_once(spark, capsys):
+    drop_exact_duplicates(store(documents(spark, {1: "a"}), "docs")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(row|first|text)#", columns)) for columns in shuffled) == 1

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Words are separated by ASCII white space and by nothing else.
 WORD = r"[^\x20\x09-\x0D]+"
+IDENTITY = "struct<doc_id: bigint, version: bigint>"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -44,10 +45,11 @@ def unpack(rows: DataFrame, *added: str) -> DataFrame:
 
 def identity() -> Column:
     """What tells documents apart even if ids are null or repeat: the id and a hash of the text."""
-    return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("version")).alias("identity")
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast(IDENTITY).alias("identity")
 
 
 def keep_only(docs: DataFrame, survivors: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``identity`` in ``survivors``, at the cost of one shuffle."""
     distinct = docs.select(identity(), whole_row()).dropDuplicates(["identity"])
-    return distinct.join(survivors.hint("merge"), "identity", "left_semi").select("row.*")
+    # Spark would run a semi-join first, and so send all copies of a repeated row to one task.
+    return distinct.join(survivors.distinct().hint("merge"), "identity").select("row.*")
