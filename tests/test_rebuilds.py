@@ -1,5 +1,6 @@
 """Later builds: what they read, and what they do after backfills, crashes and wrong clocks."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tickloom.ingest.silver import backfill_lake, load_ticks
 from tickloom.models.facts import intraday_features, resolve_star
 from tickloom.models.indicators import LOOKBACK
 from tickloom.models.scope import newest_prices, ticks_behind_newest
+from tickloom.models.staging import price_series
 from tickloom.plans import summaries
 from tickloom.plans.build import build_warehouse, quarantine_bad_ticks
 
@@ -22,6 +24,19 @@ def load_and_build(lake, rows, run_time, **options):
     return build_warehouse(lake.silver.read(), lake, run_time, **options)
 
 
+@pytest.fixture
+def staged_counts(monkeypatch):
+    """How many ticks each step of a search for the newest prices has staged."""
+    counts = []
+
+    def counting(ticks):
+        counts.append(ticks.count())
+        return price_series(ticks)
+
+    monkeypatch.setattr("tickloom.models.scope.price_series", counting)
+    return counts
+
+
 def test_an_id_that_loses_its_last_seconds_gets_the_price_before_them(spark, any_scale):
     lost = [tick(name, at(hour), 9.0) for name in ("Ab", "AB") for hour in (1000, 1990, 2000)]
     rows = [*hourly_prices("ab", [10.0] * 201, 10), *lost, tick("Ab", at(5), 2.0)]
@@ -31,6 +46,32 @@ def test_an_id_that_loses_its_last_seconds_gets_the_price_before_them(spark, any
     ]
 
 
+def test_a_losing_spelling_costs_only_its_own_seconds_and_only_if_wanted(spark, staged_counts):
+    strays = [tick("Lead", at(1, minutes=10), 2.0), tick("Lead", at(499), 2.0)]
+    ticks = ticks_of(spark, [*hourly_prices("lead", [3.0] * 500), *strays])
+    assert values(newest_prices(ticks), "asset_id", "price_usd") == [("Lead", 2), ("lead", 3)]
+    assert staged_counts == [2, 0, 1]
+
+    staged_counts.clear()
+    wanted = frame(spark, {"asset_id": "string"}, [("lead",), ("lead",), ("gone",), (None,)])
+    assert values(newest_prices(ticks, assets=wanted), "asset_id", "price_usd") == [("lead", 3)]
+    assert staged_counts == [2]
+
+
+@pytest.mark.parametrize("last_hour", [None, 40])
+def test_the_search_finds_what_staging_every_tick_would(spark, last_hour):
+    rng = random.Random(5)
+    names = [f"{spelling}{n}" for n in range(30) for spelling in ("ab", "Ab", "aB", "AB")]
+    rows = [(rng.choice(names), at(8 * rng.randrange(8)), rng.randint(1, 3)) for _ in range(500)]
+    as_of = last_hour and at(last_hour)
+    in_time = sorted((time, price, name) for name, time, price in rows if time <= (as_of or time))
+    winners = {(name.lower(), time): (name, time, price) for time, price, name in in_time}
+    expected = {row[0]: row for row in sorted(winners.values())}
+    ticks = ticks_of(spark, [tick(name, time, float(price)) for name, time, price in rows])
+    found = values(newest_prices(ticks, as_of), "asset_id", "event_time", "price_usd")
+    assert found == list(expected.values())
+
+
 def test_an_old_stray_spelling_adds_only_its_own_lookback(spark):
     strays = [tick("Lead", at(hour, minutes=10)) for hour in (1, 300)]
     ticks = ticks_of(spark, [*hourly_prices("lead", [1.0] * 500), *strays])

@@ -30,7 +30,8 @@ def latest_prices_from_ticks(
     ticks: DataFrame, history: DataFrame, run_time: datetime | None = None
 ) -> DataFrame:
     """The same fact straight from ticks, of which only each asset's last second is staged."""
-    return as_latest_prices(attach_current(newest_prices(ticks), history), run_time)
+    newest = newest_prices(ticks, assets=open_asset_ids(history))
+    return as_latest_prices(attach_current(newest, history), run_time)
 
 
 def as_latest_prices(linked: DataFrame, run_time: datetime | None) -> DataFrame:

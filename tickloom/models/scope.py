@@ -6,6 +6,7 @@ does, so the ticks that compete for a price are either all in it or all out of i
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from tickloom.functions.keys import is_keyed
 from tickloom.functions.times import DAY, SECOND, instant
 from tickloom.models.staging import PRECEDENCE, price_series
-from tickloom.operators.skew import join_lookup, measure
+from tickloom.operators.skew import Lookup, join_lookup, measure
 from tickloom.sources.lakehouse import in_time_range, on_days
 from tickloom.sources.scratch import materialize, materialize_with
 
 _DAY = DAY // SECOND
 _KEYS = ["asset_key", "epoch_day"]
+_SECOND_KEYS = ["asset_key", "second"]
+_ANY_CASE = "lower(asset_id)"
 
 
 def ticks_around(
@@ -39,31 +42,24 @@ def ticks_around(
     return materialize(_within(ticks, scope).selectExpr(*PRECEDENCE, is_affected))
 
 
-def newest_prices(ticks: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The newest staged price of each exact id.
+def newest_prices(
+    ticks: DataFrame, as_of: datetime | None = None, assets: DataFrame | None = None
+) -> DataFrame:
+    """The newest staged price of each exact id, or of each ``asset_id`` in ``assets``.
 
     Only an id's last second is staged. If another spelling wins that second, or its price comes
     after ``as_of``, the search for that id goes back a day, and then 32 times as far at each step.
+    It stages only seconds in which the id itself has a tick, so a stray spelling of a busy asset
+    does not bring that asset's series along.
     """
     if as_of is not None:
         ticks = in_time_range(ticks, end=as_of.replace(microsecond=0) + SECOND)
     in_time = F.lit(True) if as_of is None else F.col("event_time") <= instant(as_of)
-    pending = materialize(
-        ticks.where(is_keyed())
-        .groupBy("asset_id")
-        .agg(
-            F.expr("unix_seconds(min(event_time)) AS earliest"),
-            F.expr("unix_seconds(max(event_time)) AS last_second"),
-        )
-    )
-    found, reach = [], 0
+    seconds = _measured_seconds(_last_seconds(ticks, assets))
+    spans = seconds.rows.selectExpr("asset_id", "earliest", "second AS first_second")
+    found, reach = [], _DAY
     while True:
-        spans = pending.selectExpr(
-            "*",
-            "lower(asset_id) AS asset_key",
-            f"greatest(earliest, last_second - {reach}L) AS first_second",
-        )
-        staged = price_series(_within(ticks, _hull_per_day(_by_day(spans)))).where(in_time)
+        staged = price_series(_in_seconds(ticks, seconds)).where(in_time)
         prices = staged.selectExpr("asset_id", "struct(event_time, price_usd) AS price")
         searched, counts = materialize_with(
             spans.unionByName(prices, allowMissingColumns=True)
@@ -79,10 +75,12 @@ def newest_prices(ticks: DataFrame, as_of: datetime | None = None) -> DataFrame:
         found.append(searched.where("is_found").select("asset_id", "price.*"))
         if not counts["open"]:
             return reduce(DataFrame.union, found)
-        pending = searched.where("goes_on").selectExpr(
-            "asset_id", "earliest", "first_second - 1 AS last_second"
+        spans = (
+            searched.where("goes_on")
+            .selectExpr("asset_id", "earliest", "first_second - 1 AS last_second")
+            .withColumn("first_second", F.greatest("earliest", F.col("last_second") - reach))
         )
-        reach = 32 * reach or _DAY
+        seconds, reach = _measured_seconds(_own_seconds(ticks, spans)), 32 * reach
 
 
 def ticks_behind_newest(
@@ -93,21 +91,56 @@ def ticks_behind_newest(
     carried: Sequence[str] = (),
 ) -> DataFrame:
     """The ticks behind the newest staged price of each of the ``assets`` and its ``lookback``."""
-    newest = newest_prices(ticks, as_of).join(assets, "asset_id", "left_semi")
-    spans = _by_day(_seconds_of(newest), before=lookback)
+    spans = _by_day(_seconds_of(newest_prices(ticks, as_of, assets)), before=lookback)
     return materialize(_within(ticks, _hull_per_day(spans)).select(*PRECEDENCE, *carried))
 
 
-def _within(ticks: DataFrame, scope: DataFrame) -> DataFrame:
-    """The ticks in a scope. Files and folders of days outside it are not read."""
+def _last_seconds(ticks: DataFrame, assets: DataFrame | None) -> DataFrame:
+    """Per exact id: its ``asset_key``, its last ``second`` and its ``earliest``."""
+    extents = (
+        ticks.where(is_keyed())
+        .groupBy("asset_id")
+        .agg(
+            F.expr("lower(asset_id) AS asset_key"),
+            F.expr("unix_seconds(min(event_time)) AS earliest"),
+            F.expr("unix_seconds(max(event_time)) AS second"),
+        )
+    )
+    return extents if assets is None else extents.join(assets, "asset_id", "left_semi")
+
+
+def _own_seconds(ticks: DataFrame, spans: DataFrame) -> DataFrame:
+    """The seconds of each exact id's one span in which it has a tick."""
+    scope = _by_day(spans.withColumnRenamed("asset_id", "asset_key"))
+    own = _within(ticks, scope, asset_key="asset_id")
+    return own.selectExpr("lower(asset_id) AS asset_key", "second").distinct()
+
+
+def _measured_seconds(seconds: DataFrame) -> Lookup:
+    return measure(seconds, _SECOND_KEYS, days=F.expr(f"collect_set(floor(second / {_DAY}))"))
+
+
+def _in_seconds(ticks: DataFrame, seconds: Lookup) -> DataFrame:
+    """All ticks that compete for the price of an ``asset_key`` and ``second`` in ``seconds``."""
+    keys = replace(seconds, rows=seconds.rows.select(*_SECOND_KEYS))
+    return join_lookup(_placed(ticks, seconds.figures["days"]), keys, _SECOND_KEYS, "left_semi")
+
+
+def _within(ticks: DataFrame, scope: DataFrame, asset_key: str = _ANY_CASE) -> DataFrame:
+    """The ticks in a scope."""
     lookup = measure(scope, days=F.collect_set("epoch_day"))
-    placed = on_days(ticks, lookup.figures["days"]).selectExpr(
+    placed = _placed(ticks, lookup.figures["days"], asset_key)
+    return join_lookup(placed, lookup, _KEYS).where("second BETWEEN first_second AND last_second")
+
+
+def _placed(ticks: DataFrame, epoch_days: Sequence[int], asset_key: str = _ANY_CASE) -> DataFrame:
+    """The ticks of some days with a scope's keys. Files and folders of other days are not read."""
+    return on_days(ticks, epoch_days).selectExpr(
         "*",
-        "lower(asset_id) AS asset_key",
+        f"{asset_key} AS asset_key",
         "unix_seconds(event_time) AS second",
         f"floor(second / {_DAY}) AS epoch_day",
     )
-    return join_lookup(placed, lookup, _KEYS).where("second BETWEEN first_second AND last_second")
 
 
 def _seconds_of(moments: DataFrame) -> DataFrame:
