@@ -44,6 +44,15 @@ def test_a_merge_rewrites_only_the_partitions_of_its_updates(spark, lake):
     assert table.read([("x",)]).inputFiles() == untouched
 
 
+def test_a_merge_without_updates_keeps_every_row_and_joins_none(spark, lake, capsys):
+    table = lake.table("table", LAYOUT, "day")
+    table.overwrite(frame(spark, LAYOUT, [(1, 1, "x"), (2, 2, "y")]))
+    report = merge_and_report(table, frame(spark, LAYOUT, []), "key")
+    report.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert values(report, "key", "value", "action") == [(1, 1, "kept"), (2, 2, "kept")]
+
+
 def test_a_merge_brings_every_partition_to_a_new_layout(spark, lake):
     old = lake.table("table", {**LAYOUT, "dropped": "int"}, "day")
     old.overwrite(frame(spark, old.layout, [(1, 1, "x", 0), (2, 2, "y", 0)]))

@@ -24,13 +24,18 @@ def merge_into(table: Table, updates: DataFrame, key: str) -> None:
 
 
 def merge_and_report(table: Table, updates: DataFrame, key: str) -> DataFrame:
-    """Merge, and return the table with each row's ``action``: 'replaced', 'inserted' or 'kept'."""
+    """Merge, and return the table with each row's ``action``: 'replaced', 'inserted' or 'kept'.
+
+    Partitions without an update are in no join, however large the updates are.
+    """
     prepared, partitions = prepare_updates(table, updates, key)
     stored = table.read(partitions).selectExpr(key, "'replaced' AS action")
     matched = prepared.rows.select(key).join(stored, key, "left")
     actions = measure(matched.fillna("inserted", "action"))
     _merge(table, prepared, partitions, key)
-    return table.read().join(actions.hinted(), key, "left").fillna("kept", "action")
+    touched = table.read(partitions).join(actions.hinted(), key, "left")
+    untouched = table.read(set(table.partitions()) - set(partitions))
+    return touched.unionByName(untouched, allowMissingColumns=True).fillna("kept", "action")
 
 
 def prepare_updates(table: Table, updates: DataFrame, key: str) -> tuple[Lookup, list[Partition]]:
