@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import day_folders, epoch_to_time
 from tickloom.ingest.envelopes import normalize, unranked_ticks
-from tickloom.ingest.responses import accepted, land_responses, landed_days
+from tickloom.ingest.responses import accepted, land_responses
 from tickloom.operators.skew import join_lookup, measure
-from tickloom.schemas import MOMENTS
+from tickloom.schemas import DAY_FOLDERS, MOMENTS
 from tickloom.sources.lakehouse import Lakehouse
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Partition, Table
@@ -85,7 +85,14 @@ def ingest_responses(
 ) -> DataFrame:
     """Land responses, load them from the raw zone into silver, and return their receipts."""
     receipts = land_responses(responses, lake.raw)
-    wanted, days = measure(accepted(receipts).select("snapshot_id")), landed_days(receipts)
-    landed = lake.raw.read(days, all_plain=all(days.values()))
-    load_landed(lake.silver, landed.join(wanted.hinted(), "snapshot_id", "left_semi"), run_time)
+    wanted = measure(
+        accepted(receipts),
+        ["snapshot_id"],
+        days=F.collect_set(F.array(*DAY_FOLDERS)),
+        misfits=F.count_if(~F.col("is_plain")),
+    )
+    days = Table.checked(wanted.figures["days"])
+    landed = lake.raw.read(days, all_plain=not wanted.figures["misfits"])
+    ids = wanted.hinted().select("snapshot_id")
+    load_landed(lake.silver, landed.join(ids, "snapshot_id", "left_semi"), run_time)
     return receipts
