@@ -93,12 +93,24 @@ def test_an_allow_list_keeps_whole_rows_and_their_repeats(spark, rules, kept):
         f"<div class=x1>{STORY}</div><div class=x2>{f'<div>{CHATTER}</div>' * 2}</div>",
         f"<div><h1>Site</h1><p>A motto</p></div><div class='tag-search category-ads'>{STORY}</div>",
         f"<div>Floods<br>{FIRST}<br/>Yes.<hr>{SECOND}</div><div>{LINKS}</div>",
+        f"<article class='post comments-open'>{STORY}</article><div>All rights reserved.</div>",
+        f"<div class='story ad-free social_enabled'>{STORY}</div><div class='menu menu-open'>Home",
+        f"<article>{STORY}</article><div id=comments><article><h1>Re</h1>{CHATTER * 5}</article>",
+        f"<main>{STORY}<div class=related><article><h1>Next</h1>{CHATTER}</article></div></main>",
     ],
 )
 def test_the_story_is_found_in_any_layout(page):
     assert main_text(page) == STORY_TEXT
 
 
+def test_linked_cells_and_quotes_of_an_article_are_no_menus():
+    table = f"<table><tr><th><a href=a>Rhine</a><tr><td><a href=b>Elbe</a><td>{FIRST}</table>"
+    page = f"<article>{STORY}{table}<blockquote><a href=c>Run!</a></blockquote></article>"
+    assert main_text(page) == f"{STORY_TEXT} Rhine Elbe {FIRST} Run!"
+    pager = "<table><tr><td><a href=a>Previous</a><td><a href=b>Next</a></table>"
+    assert main_text(f"<article>{STORY}{pager}</article>") == STORY_TEXT
+
+
 def test_text_is_decoded_once_and_spaced_by_blocks_alone():
     page = "<p> A&amp;B,\n\t<b>bo</b>ld <a href=x>link</a> &amp;lt; &#233;&#x1F600; 1 < 2<p>End</i>"
     assert main_text(page) == "A&B, bold link &lt; é\U0001f600 1 < 2 End"

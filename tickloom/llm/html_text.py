@@ -45,8 +45,11 @@ FURNITURE_NAMES = set(
     "social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_NAMES = set("article body content entry main post story text".split())
-# A class such as "has-sidebar" or "tag-search" does not say what its element is.
-QUALIFIER = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
+# A class such as "has-sidebar", "tag-search" or "comments-open" does not say what its element is.
+QUALIFIER = re.compile(
+    r"\b(?:has|no|with|without|category|tag)[-_]\S+"
+    r"|(?<!\S)\S+[-_](?:open|closed|enabled|disabled|free)(?!\S)"
+)
 # The standard parser raises an error on a character reference with thousands of digits.
 ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
@@ -60,6 +63,8 @@ ARTICLE_BONUS, HEADLINE_POINTS = 25, 6
 SIBLING_SHARE, SIBLING_SCORE = 0.2, 10
 # A container with more than this share of its text in links is a menu.
 MENU_LINK_DENSITY = 0.5
+# These stay or go with the container or table that they are in, however much of them is linked.
+NEVER_MENUS = PARAGRAPHS | set("blockquote tbody td tfoot th thead tr".split())
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -122,7 +127,7 @@ def main_text(html: str) -> str:
     best = max(page.elements, key=lambda element: element.score)
     kept = _with_siblings(_whole_article(best), page.elements) if best.score else set()
     for element in page.elements[1:]:
-        is_menu = element.link_density > MENU_LINK_DENSITY and element.tag not in PARAGRAPHS
+        is_menu = element.link_density > MENU_LINK_DENSITY and element.tag not in NEVER_MENUS
         if element.parent in kept and not is_menu:
             kept.add(element)
     return " ".join(text for owner, text, _ in blocks if owner in kept)
@@ -178,6 +183,7 @@ class _Page(HTMLParser):
         # Each open tag with the element in force inside it. Plain inline tags make no element.
         self._open = [("", self.elements[0])]
         self._depths: dict[str, int] = {}
+        self._has_article = False
         self._owner, self._parts, self._link_chars = self.elements[0], [], 0
         # The standard parser rejects unknown marked sections; browsers take them for comments.
         self.feed(ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<! ["))
@@ -236,8 +242,13 @@ class _Page(HTMLParser):
         in_article = parent.in_article or tag == "article"
         element = Element(tag, parent, names, unread, furniture, in_article)
         self.elements.append(element)
-        if tag == "main" or tag == "h1" and not parent.furniture:
-            self._clear_wrappers(tag == "main" or element.in_article)
+        if tag == "main":
+            self._clear_wrappers(around_article=True)
+        elif tag == "h1" and not parent.furniture and not self._has_article:
+            # Once a headline has stood in plain view, later ones in furniture head comments.
+            in_view = not any(opened.furniture for _, opened in self._open)
+            self._has_article = in_view and (in_article or bool(self._depths.get("main")))
+            self._clear_wrappers(around_article=in_article)
         return element
 
     def _clear_wrappers(self, around_article: bool) -> None:
