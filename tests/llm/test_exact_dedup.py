@@ -42,6 +42,16 @@ def test_one_whole_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     assert values(exact_duplicates(docs), "group_size") == [1, 2, 2, 3, 3, 3]
 
 
+def test_the_row_that_stays_does_not_depend_on_the_order_of_the_input(spark):
+    rows = [(7, "same text", source) for source in ("a", "b", None, "c")]
+    forward, backward = (
+        values(drop_exact_duplicates(documents(spark, ordered, partitions=1)), "source")
+        for ordered in (rows, rows[::-1])
+    )
+    assert len(forward) == 1
+    assert forward == backward
+
+
 def test_a_binomial_tree_takes_log_many_merges_and_keeps_colliding_digests_apart(spark, capsys):
     entries = spark.range(16).selectExpr(
         "id AS run",
@@ -60,4 +70,5 @@ def test_a_binomial_tree_takes_log_many_merges_and_keeps_colliding_digests_apart
 def test_the_texts_are_shuffled_once(spark, capsys):
     drop_exact_duplicates(store(documents(spark, {1: "a"}), "docs")).explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
-    assert sum(bool(re.search(r"\b(row|first|text)#", columns)) for columns in shuffled) == 1
+    holds_text = re.compile(r"\b(row|first|text|valueWithExtremumOrdering)#")
+    assert sum(bool(holds_text.search(columns)) for columns in shuffled) == 1

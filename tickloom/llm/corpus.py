@@ -49,7 +49,12 @@ def identity() -> Column:
 
 
 def keep_only(docs: DataFrame, survivors: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``identity`` in ``survivors``, at the cost of one shuffle."""
-    distinct = docs.select(identity(), whole_row()).dropDuplicates(["identity"])
+    """One row of ``docs`` for each ``identity`` in ``survivors``, at the cost of one shuffle.
+
+    Among rows equal in id and text, a hash of the other columns chooses, so reruns agree.
+    """
+    draw = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    rows = docs.select(identity(), whole_row())
+    distinct = rows.groupBy("identity").agg(F.min_by("row", draw).alias("row"))
     # Spark would run a semi-join first, and so send all copies of a repeated row to one task.
     return distinct.join(survivors.distinct().hint("merge"), "identity").select("row.*")
