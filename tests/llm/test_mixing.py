@@ -64,3 +64,11 @@ def test_a_budget_beyond_the_supply_takes_all_there_is(spark, budget, copies):
     docs = documents(spark, [(1, "a b c", "x"), (2, "d", "y")])
     recipe = Recipe(frame(spark, WEIGHTS, [("x", 1), ("y", 5)]), (budget,), max_repeats=2)
     assert values(mix_report(docs, recipe), "copies") == copies
+
+
+@pytest.mark.parametrize(
+    "budgets, max_repeats", [((), 1), ((1.0, -0.5), 1), ((float("nan"),), 1), ((1.0,), 0)]
+)
+def test_a_recipe_that_cannot_be_followed_is_refused(spark, budgets, max_repeats):
+    with pytest.raises(ValueError):
+        Recipe(spark.sql("SELECT 'a' AS source, 1 AS weight"), budgets, max_repeats)

@@ -8,6 +8,7 @@ further bits. No document is sorted or shuffled.
 Mixes with one seed are nested: a larger budget takes everything that a smaller one takes.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -39,6 +40,12 @@ class Recipe:
     max_repeats: int = 1
     seed: int = 0
 
+    def __post_init__(self):
+        if not self.budgets or not all(0 <= budget < math.inf for budget in self.budgets):
+            raise ValueError("A recipe needs budgets, all finite and none negative")
+        if self.max_repeats < 1:
+            raise ValueError("A document must be allowed at least once")
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle`` to the sources in code point order, null last, repeating."""
