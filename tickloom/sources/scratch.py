@@ -50,7 +50,9 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     # Spark reports them as an event, which a busy application may drop.
     deadline = time.monotonic() + OBSERVATION_SECONDS
     while time.monotonic() < deadline:
-        if observation._jo.future().isCompleted() and observation._jo.getRow().size():
+        if observation._jo.future().isCompleted():
+            if not observation._jo.getRow().size():
+                break
             return stored, json.loads(observation.get["figures"])
         time.sleep(0.002)
     return stored, json.loads(stored.agg(figures).first()[0])
