@@ -63,6 +63,33 @@ def test_the_kept_words_equal_those_of_a_set_of_all_windows(spark, rng, window,
     assert all(row["n_words"] - row["n_removed"] == len(expected[row["doc_id"]]) for row in cleaned)
 
 
+def test_a_periodic_text_is_cut_throughout_only_if_an_earlier_document_has_its_windows(spark):
+    texts = {1: "la " * 50, 2: "la " * 5000, 3: "do re " * 2500, 4: "do re " * 2500}
+    cleaned = remove_repeats(documents(spark, texts))
+    assert values(cleaned, "doc_id", "n_removed") == [(1, 0), (2, 5000), (3, 0), (4, 5000)]
+
+
+@pytest.mark.parametrize("limits", [{}, CROWDED])
+def test_every_copy_of_a_crowded_passage_is_cut_in_the_first_document_with_it(spark, rng, limits):
+    common = prose(rng, 200)
+
+    def holding(copies):
+        return " ".join(f"{prose(rng, 60 + n)} {common} {prose(rng, 60)}" for n in range(copies))
+
+    # Only two parts of the passage are older than document 1, and they are spaced differently.
+    parts = [*common.split()[10:70], "between", *common.split()[120:175]]
+    texts = {0: "\t".join(parts), 1: " ".join([holding(2)] * 3)}
+    texts |= {n: holding(1) for n in range(2, 90)}
+    rows = [*texts.items(), (1, f"{prose(rng, 7)} {texts[1]}")]
+    with overridden(spark, limits):
+        cleaned = values(remove_repeats(documents(spark, rows)), "doc_id", "text")
+    expected = [
+        *brute_force.kept_words(texts, 50).items(),
+        (1, brute_force.kept_words(dict(rows), 50)[1]),
+    ]
+    assert sorted((n, brute_force.words(text)) for n, text in cleaned) == sorted(expected)
+
+
 def test_only_whole_windows_of_documents_with_a_smaller_id_count(spark, rng):
     fifty, own, long = prose(rng, 50), prose(rng, 60), prose(rng, 200_000)
     relaid = fifty.replace(" ", "\t\n")

@@ -11,6 +11,8 @@ Streaming every document past every shard would be quadratic, so shards are form
    only its copy is indexed, and the others can be spread over any number of tasks.
 4. A shard indexes its homes and streams the later documents' passages through a backward search.
    Matching statistics of a window or more are the repeats.
+5. The repeats of a distinct passage go back to each of its copies in the first document that has
+   it. Its copies in later documents are repeats as a whole.
 
 The search compares words, not hashes, so a collision of anchors cannot remove a word.
 """
@@ -90,13 +92,9 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     routed = _route(texts, window, max(1, 2 * window // 5), MAX_ANCHOR_WORDS.of(spark))
     passages = routed.where("owner IS NOT NULL").withColumn("indexed", F.lit(True))
     crowded = routed.where("owner IS NULL")
-    if crowded.isEmpty():
-        found = _search(passages, window)
-    else:
-        first_copies, later_copies = _split_copies(crowded)
-        rerouted = _route(first_copies, window, window, math.inf)
-        rerouted = rerouted.withColumn("indexed", F.expr("identity.doc_id = owner"))
-        found = _search(passages.unionByName(rerouted), window).unionByName(later_copies)
+    found = _search(passages, window).drop("origin")
+    if not crowded.isEmpty():
+        found = found.unionByName(_search_crowded(crowded, window))
     spans = found.groupBy("identity").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     # With starts and ends sorted apart, a gap opens wherever a start lies beyond the end before it.
     merged = spans.selectExpr(
@@ -117,7 +115,8 @@ def _identified(docs: DataFrame, *carried: str) -> DataFrame:
 def _route(texts: DataFrame, window: int, anchor_words: int, max_words: float) -> DataFrame:
     """The passages that share an anchor with another document, with their ``owner`` and ``home``.
 
-    ``texts`` are stretches of documents from the word ``start``. A crowded passage has no owner.
+    ``texts`` are stretches of documents from the word ``start``, which their passages keep as
+    ``origin``. A crowded passage has no owner.
     """
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,13 +152,13 @@ def _route(texts: DataFrame, window: int, anchor_words: int, max_words: float) -
         .groupBy("identity", "start")
         .agg(F.expr("sort_array(collect_set(struct(first, windows, owner, home))) AS routes"))
     )
-    layout = f"{IDENTITY}, start int, text binary, words int, owner bigint, home bigint"
+    layout = f"{IDENTITY}, origin int, start int, text binary, words int, owner bigint, home bigint"
     joined = texts.join(routes.hint("merge"), ["identity", "start"])
     return store(joined.mapInArrow(cut_passages, layout), "passages")
 
 
-def _split_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Of byte-equal passages: those of the first document, and the others as repeated spans."""
+def _search_crowded(passages: DataFrame, window: int) -> DataFrame:
+    """The repeated spans of all ``passages``, from one search for each set of byte-equal ones."""
     keyed = passages.withColumn("digest", F.unhex(F.sha2("text", 256)))
     distinct = store(
         keyed.groupBy("digest").agg(
@@ -168,10 +167,22 @@ def _split_copies(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
         ),
         "distinct-passages",
     )
-    firsts = distinct.select("digest", "copies", F.col("first.identity.doc_id").alias("first_id"))
-    later = join_counted(keyed.drop("text"), firsts, ["digest"], "copies")
-    spans = later.where("identity.doc_id > first_id").withColumn("end", F.expr("start + words"))
-    return distinct.select("first.*"), spans.select("identity", "start", "end")
+    rerouted = _route(distinct.select("first.*"), window, window, math.inf)
+    found = (
+        _search(rerouted.withColumn("indexed", F.expr("identity.doc_id = owner")), window)
+        .groupBy("identity", "origin")
+        .agg(F.expr("collect_set(struct(start - origin AS start, end - origin AS end)) AS spans"))
+    )
+    searched = (
+        distinct.selectExpr("digest", "copies", "first.identity", "first.start AS origin")
+        .join(found.hint("merge"), ["identity", "origin"], "left")
+        .selectExpr("digest", "copies", "identity.doc_id AS first_id", "spans")
+    )
+    copies = join_counted(keyed.drop("text"), store(searched, "searched"), ["digest"], "copies")
+    repeats = "if(identity.doc_id > first_id, array(struct(0 AS start, words AS end)), spans)"
+    return copies.withColumn("span", F.explode(F.expr(repeats))).selectExpr(
+        "identity", "start + span.start AS start", "start + span.end AS end"
+    )
 
 
 def _search(passages: DataFrame, window: int) -> DataFrame:
@@ -194,9 +205,9 @@ def _search(passages: DataFrame, window: int) -> DataFrame:
         .withColumn("own", F.expr("pmod(xxhash64(identity, start), copies)"))
         .withColumn("copy", F.expr("explode(if(indexed, sequence(0L, copies - 1), array(own)))"))
         .withColumn("streamed", F.expr("copy = own AND identity.doc_id > owner"))
-        .select("shard", "copy", "identity", "start", "text", "indexed", "streamed")
+        .select("shard", "copy", "identity", "origin", "start", "text", "indexed", "streamed")
     )
-    layout = f"{IDENTITY}, start int, end int"
+    layout = f"{IDENTITY}, origin int, start int, end int"
     return seated.groupBy("shard", "copy").applyInArrow(search_shard, layout)
 
 
@@ -244,6 +255,7 @@ def _passages(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "identity": chunk["identity"].take(row[route]),
+            "origin": chunk["start"].take(row[route]),
             "start": (chunk["start"].to_numpy()[row[route]] + starts).astype(np.int32),
             "text": pa.array([data[start:end] for start, end in extents], pa.binary()),
             "words": sizes.astype(np.int32),
@@ -273,6 +285,7 @@ def _shard_repeats(shard: pa.Table, window: int) -> pa.Table:
     return pa.table(
         {
             "identity": identities.take(rows),
+            "origin": shard["origin"].take(rows),
             "start": starts.astype(np.int32),
             "end": (starts + longest[maximal]).astype(np.int32),
         }
