@@ -10,6 +10,7 @@ from tickloom.models.indicators import LOOKBACK, with_signals
 from tickloom.models.scope import ticks_around
 from tickloom.models.staging import PRECEDENCE, price_series, with_price_key
 from tickloom.operators.sequences import collapse_runs, with_previous
+from tickloom.sources.scratch import materialize
 
 
 def episodes(signals: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def restatements(ticks: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     Only the 30.5 hours after an arrival can change, so only those are computed twice.
     """
-    known = ticks_around(ticks, arrivals, LOOKBACK, lookahead=timedelta())
+    known = materialize(ticks_around(ticks, arrivals, LOOKBACK, lookahead=timedelta()))
 
     def signals_of(rows: DataFrame, age: str) -> DataFrame:
         prices = price_series(rows, ["is_affected"])

@@ -15,7 +15,7 @@ from tickloom.ingest.envelopes import normalize, unranked_ticks
 from tickloom.ingest.responses import accepted, land_responses
 from tickloom.operators.skew import join_lookup, measure
 from tickloom.schemas import DAY_FOLDERS, MOMENTS
-from tickloom.sources.lakehouse import Lakehouse
+from tickloom.sources.lakehouse import Lakehouse, count_rows_and_days
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Partition, Table
 
@@ -33,7 +33,7 @@ def load_ticks(
         earlier = silver.read(folders or silver.partitions_of(rows)).where(from_this_load)
         if days := silver.partitions_of(earlier):
             silver.replace_partitions(silver.read(days).where(~from_this_load), days)
-    silver.append(rows)
+    silver.append(silver.arrange(rows, *count_rows_and_days(ticks)), arranged=True)
 
 
 def remove_snapshots(

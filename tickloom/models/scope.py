@@ -34,12 +34,17 @@ def ticks_around(
     ``is_affected`` marks those whose own row can change. The others are only their context.
     """
     points = _seconds_of(arrivals.where(is_keyed()))
+    hit = _hull_per_day(_by_day(points, before=lookahead, after=lookback))
+    spans = measure(_spans_per_asset(hit))
     reach = lookback + lookahead
-    needed = _by_day(points, before=reach, after=reach)
-    hit = _by_day(points, before=lookahead, after=lookback).toDF(*_KEYS, "first_hit", "last_hit")
-    scope = _hull_per_day(needed.unionByName(hit, allowMissingColumns=True))
-    is_affected = "second BETWEEN first_hit AND last_hit AS is_affected"
-    return materialize(_within(ticks, scope).selectExpr(*PRECEDENCE, is_affected))
+    days = _by_day(points, before=reach, after=reach).select("epoch_day").distinct().collect()
+    placed = _placed(ticks, [day for (day,) in days]).select(*PRECEDENCE, *_SECOND_KEYS)
+    nearby = (
+        join_lookup(placed, spans, ["asset_key"])
+        .where(_in_spans(before=lookback, after=lookahead))
+        .selectExpr(*PRECEDENCE, f"{_in_spans()} AS is_affected")
+    )
+    return nearby if spans.is_small else materialize(nearby)
 
 
 def newest_prices(
@@ -173,3 +178,18 @@ def _hull_per_day(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy(*_KEYS).agg(
         *((F.min if name.startswith("first") else F.max)(name).alias(name) for name in edges)
     )
+
+
+def _spans_per_asset(scope: DataFrame) -> DataFrame:
+    """A scope in one row per asset, where days that follow without a gap make one span."""
+    firsts, ends = "collect_list(first_second)", "collect_list(last_second + 1)"
+    return scope.groupBy("asset_key").agg(
+        F.expr(f"sort_array(array_except({firsts}, {ends})) AS starts"),
+        F.expr(f"sort_array(array_except({ends}, {firsts})) AS ends"),
+    )
+
+
+def _in_spans(before: timedelta = timedelta(), after: timedelta = timedelta()) -> str:
+    """SQL for whether ``second`` lies in one of an asset's spans, widened on both sides."""
+    inside = f"second >= opening - {before // SECOND} AND second < ends[n] + {after // SECOND}"
+    return f"exists(transform(starts, (opening, n) -> {inside}), found -> found)"

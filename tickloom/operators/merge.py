@@ -2,11 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.operators.skew import Lookup, measure
+from tickloom.operators.skew import Lookup, join_lookup, measure
 from tickloom.schemas import Layout
 
+# The columns that say where a stored row lies, and how a scan of Parquet files finds them.
+LOCATION = {"_file": "xxhash64(_metadata.file_path)", "_position": "_metadata.row_index"}
+# One bitmap has this many 64-bit words, with a bit for each row of a stretch of a file.
+_WORDS = 32
+_STRETCH = f"_position div {64 * _WORDS}"
+_WORD, _BIT = f"int(_position div 64 % {_WORDS})", "int(_position % 64)"
+
 
 @dataclass(frozen=True)
 class LayoutChange:
@@ -29,8 +37,64 @@ def layout_change(old: Layout, new: Layout) -> LayoutChange:
     )
 
 
-def upsert(target: DataFrame, updates: DataFrame | Lookup, key: str) -> DataFrame:
-    """``updates``, and the rows of ``target`` whose unique ``key`` is not among them."""
-    measured = updates if isinstance(updates, Lookup) else measure(updates, [key])
-    kept = target.join(measured.hinted().select(key), key, "left_anti")
-    return kept.unionByName(measured.rows, allowMissingColumns=True)
+def upsert(
+    target: DataFrame, updates: DataFrame | Lookup, key: str, outdated: Lookup | None = None
+) -> DataFrame:
+    """``updates``, and the rows of ``target`` whose unique ``key`` is not among them.
+
+    A caller that knows the keys without computing the updates passes them as ``outdated``. They
+    may repeat, and may name further rows to remove. A ``target`` that comes with the columns of
+    ``LOCATION`` stays in its tasks even if the keys are too many to broadcast.
+    """
+    if outdated is None:
+        updates = outdated = updates if isinstance(updates, Lookup) else measure(updates, [key])
+    if outdated.is_small or not is_located(target):
+        kept = target.join(outdated.hinted().select(key), key, "left_anti")
+    else:
+        flags = outdated.rows.select(key, F.lit(True).alias("_outdated"))
+        kept = with_flags(target, flags, key).where("NOT _outdated").drop("_outdated")
+    rows = updates.rows if isinstance(updates, Lookup) else updates
+    return kept.drop(*LOCATION).unionByName(rows, allowMissingColumns=True)
+
+
+def is_located(rows: DataFrame) -> bool:
+    """Whether ``rows`` have the columns of ``LOCATION``."""
+    return LOCATION.keys() <= set(rows.columns)
+
+
+def with_flags(located: DataFrame, flags: DataFrame, key: str) -> DataFrame:
+    """Add each boolean column of ``flags``: true if it is so in any row with the same ``key``.
+
+    Only keys and locations are shuffled. The matches come back to the rows as bitmaps, which at
+    a bit per row can be broadcast where the keys themselves are far too large.
+    """
+    names, stretch = [name for name in flags.columns if name != key], ["_file", "_stretch"]
+    # Without the generator, Spark would compute a derived key anew wherever packing names it.
+    keys = flags.withColumn(key, F.explode(F.array(key)))
+    wanted = keys.groupBy(_packed(keys, key)).agg(*(F.max(name).alias(name) for name in names))
+    matches = located.select(_packed(located, key), *LOCATION).join(wanted, key).drop(key)
+    bitmaps = (
+        matches.withColumn("_stretch", F.expr(_STRETCH))
+        .repartition(*stretch)
+        .groupBy(*stretch, F.expr(f"{_WORD} AS _word"))
+        .agg(*(F.expr(f"bit_or(shiftleft(bigint({name}), {_BIT})) AS {name}") for name in names))
+        .groupBy(*stretch)
+        .agg(*map(_bitmap, names))
+    )
+    rows = join_lookup(located.withColumn("_stretch", F.expr(_STRETCH)), bitmaps, stretch, "left")
+    bits = (F.expr(f"bit_get({name}[{_WORD}], {_BIT}) <=> 1 AS {name}") for name in names)
+    return rows.select(*located.columns, *bits)
+
+
+def _packed(rows: DataFrame, key: str) -> Column:
+    """The key without loss, but a hex digest in half of its bytes."""
+    if dict(rows.dtypes)[key] != "string":
+        return F.col(key)
+    digest = f"unhex(`{key}`)"
+    packed = f"if(hex({digest}) = `{key}`, {digest} || X'00', binary(`{key}`) || X'01')"
+    return F.expr(packed).alias(key)
+
+
+def _bitmap(name: str) -> Column:
+    words = (f"bit_or(if(_word = {word}, {name}, 0L))" for word in range(_WORDS))
+    return F.expr(f"array({', '.join(words)}) AS {name}")

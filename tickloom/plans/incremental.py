@@ -15,13 +15,23 @@ from tickloom.functions.times import date_key, instant
 from tickloom.models.facts import intraday_features, linked_features
 from tickloom.models.indicators import LOOKAHEAD, LOOKBACK
 from tickloom.models.scope import ticks_around
-from tickloom.operators.latest import high_water, keep_latest
+from tickloom.operators.latest import high_water
 from tickloom.operators.merge import upsert
-from tickloom.plans.merging import merge_into, prepare_updates
+from tickloom.operators.skew import MAX_BROADCAST_BYTES, Lookup
+from tickloom.plans.merging import merge_into
 from tickloom.quality.freshness import LATENESS_LIMIT
-from tickloom.sources.lakehouse import in_time_range
+from tickloom.sources.lakehouse import count_rows_and_days, in_time_range
 from tickloom.sources.tables import Partition, Table
 
+# About what one key of the fact takes in the hash table of a broadcast.
+_KEY_BYTES = 128
+
+
+def build_intraday(table: Table, ticks: DataFrame, history: DataFrame) -> None:
+    """Compute the whole fact, and make it the content of ``table``."""
+    facts = table.arrange(intraday_features(ticks, history), *count_rows_and_days(ticks))
+    table.overwrite(facts, arranged=True)
+
 
 def stored_high_water(table: Table) -> datetime | None:
     """The newest event time of a table in day partitions, read from its last day with rows."""
@@ -95,17 +105,23 @@ def repair_intraday(
     spelling without a current version. A table that was never written is built in full.
     """
     if not table.exists():
-        table.overwrite(intraday_features(ticks, history))
+        build_intraday(table, ticks, history)
         return table.partitions()
     nearby = ticks_around(ticks, arrivals, LOOKBACK, LOOKAHEAD)
+    # The ticks alone tell which rows go, so the new rows are computed only as they are written.
+    moments = nearby.where("is_affected").select(*schemas.MOMENTS)
+    if with_removals:
+        moments = moments.union(arrivals.where(is_keyed()).select(*schemas.MOMENTS))
+    by_day = moments.groupBy(F.to_date("event_time").alias("day")).count()
+    counts = dict(by_day.select(date_key("day"), "count").collect())
+    days, total = table.checked([(day,) for day in counts]), sum(counts.values())
+    are_few = total * _KEY_BYTES <= MAX_BROADCAST_BYTES.of(table.spark)
+    outdated = Lookup(moments.select(price_key().alias("fact_sk")), are_few, {})
+
     affected = linked_features(nearby, history, ["is_affected"]).where("is_affected")
     rows = table.conform(affected)
-    if with_removals:
-        # Every arrival also gives a blank row for its key, which wins only where no price is left.
-        keys = [price_key().alias("fact_sk"), date_key().alias("date_key")]
-        blanks = table.conform(arrivals.where(is_keyed()).select(*keys))
-        rows = keep_latest(rows.union(blanks), ["fact_sk"])
-    recomputed, days = prepare_updates(table, rows, "fact_sk")
-    repaired = upsert(table.read(days), recomputed, "fact_sk").where("asset_sk IS NOT NULL")
-    table.replace_partitions(repaired, days)
+    if is_large := table.is_large(days, total):
+        rows = table.arrange(rows, total, len(days))
+    repaired = upsert(table.read(days, located=True), rows, "fact_sk", outdated)
+    table.replace_partitions(repaired.where("asset_sk IS NOT NULL"), days, arranged=is_large)
     return days

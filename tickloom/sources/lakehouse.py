@@ -48,6 +48,12 @@ class Lakehouse:
         return f"{self.root}/progress/{stream}"
 
 
+def count_rows_and_days(ticks: DataFrame) -> tuple[int, int]:
+    """How many ticks there are and on how many days, which is what ``Table.arrange`` asks for."""
+    days = ticks.groupBy(F.unix_date(F.to_date("event_time"))).count().collect()
+    return sum(count for _, count in days), len(days)
+
+
 def in_time_range(
     ticks: DataFrame, start: datetime | None = None, end: datetime | None = None
 ) -> DataFrame:

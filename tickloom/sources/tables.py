@@ -1,19 +1,30 @@
 """Stored tables: plain folders of zstd Parquet files, with one writer at a time."""
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.merge import LOCATION
+from tickloom.operators.skew import Limit
 from tickloom.schemas import Layout, ddl
+from tickloom.session import overridden
 from tickloom.sources import files
 
 Partition = tuple[str, ...]
 
+# A write of up to this many rows is shuffled by partition, which is cheap and leaves few files.
+MAX_REGROUPED_ROWS = Limit("spark.tickloom.maxRegroupedRows", 500_000)
+# A task keeps a file open for each of up to this many partitions, and only sorts its rows beyond.
+MAX_OPEN_FILES = 64
+# Small splits are joined into writing tasks of about this many rows, so that files are not tiny.
+TASK_ROWS = 1_000_000
+
 # A table without partition columns lives in the one folder part=all. Spark replaces a partition
 # only after all tasks have succeeded, while it empties a whole table before the first one starts.
 _SOLE_COLUMN, _SOLE_VALUE = "part", "all"
@@ -59,15 +70,21 @@ class Table:
         """Whether any rows were ever stored."""
         return any(self._folders_under(root, limit=1) for root in [self.path, *self._unswapped()])
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions. An unwritten table has no rows."""
+    def read(
+        self, partitions: Collection[Partition] | None = None, *, located: bool = False
+    ) -> DataFrame:
+        """The stored rows, or those of some partitions. An unwritten table has no rows.
+
+        ``located`` adds the columns of ``LOCATION`` to rows that come from files.
+        """
+        extra = [f"{sql} AS {name}" for name, sql in LOCATION.items() if located]
         if partitions is None and self.partition_by and not self._unswapped():
-            return self._scan({self.path: [self.path]} if self.exists() else {})
+            return self._scan({self.path: [self.path]} if self.exists() else {}, *extra)
         folders = defaultdict(list)
         for partition, root in self._roots().items():
             if partitions is None or partition in partitions:
                 folders[root].append(self._folder(partition, root))
-        return self._scan(folders)
+        return self._scan(folders, *extra)
 
     def stored_layout(self) -> Layout:
         """The layout of the files, which is not the declared one after a model has changed."""
@@ -101,14 +118,31 @@ class Table:
             )
         )
 
+    def is_large(self, partitions: Collection[Partition], added: int = 0) -> bool:
+        """Whether some partitions and ``added`` rows are too many to shuffle for tidier files."""
+        limit = MAX_REGROUPED_ROWS.of(self.spark)
+        return added > limit or added + self.read(partitions).count() > limit
+
+    def arrange(self, rows: DataFrame, row_count: int, partition_count: int) -> DataFrame:
+        """Ready about ``row_count`` rows for an ``arranged`` write.
+
+        Many rows in few partitions are written by the tasks that compute them, without a shuffle.
+        """
+        if not self.partition_by:
+            return rows
+        if row_count <= MAX_REGROUPED_ROWS.of(self.spark) or partition_count > MAX_OPEN_FILES:
+            return self._regrouped(self.conform(rows))
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.coalesce(cores * math.ceil(row_count / TASK_ROWS / cores))
+
     def append(self, rows: DataFrame, *, arranged: bool = False) -> None:
-        """Add rows. ``arranged`` says that they are grouped by partition and need no shuffle."""
+        """Add rows. ``arranged`` says that each task has few partitions, so none is shuffled."""
         self._finish_swaps()
-        self._writer(rows, arranged).mode("append").save(self.path)
+        self._write(rows, "append", arranged)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Make ``rows`` the whole content of the table."""
-        self.replace_partitions(rows, self.partitions())
+        self.replace_partitions(rows, self.partitions(), arranged=arranged)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition] = (), *, arranged: bool = False
@@ -126,21 +160,20 @@ class Table:
                 nothing = self.read([]).drop(*self.partition_by)
                 nothing.write.parquet(folder, mode="overwrite", compression="zstd")
 
-    def _scan(self, folders_by_root: Mapping[str, list[str]]) -> DataFrame:
+    def _scan(self, folders_by_root: Mapping[str, list[str]], *extra: str) -> DataFrame:
         if not folders_by_root:
             return self.conform(self.spark.range(1).select().limit(0))
         scans = (
             self.spark.read.schema(ddl(self.layout)).option("basePath", root).parquet(*folders)
             for root, folders in folders_by_root.items()
         )
-        return reduce(DataFrame.union, (scan.selectExpr(*self._quoted()) for scan in scans))
+        return reduce(DataFrame.union, (scan.selectExpr(*self._quoted(), *extra) for scan in scans))
 
     def _quoted(self) -> list[str]:
         return [f"`{name}`" for name in self.layout]
 
     def _swap_in(self, rows: DataFrame, arranged: bool) -> None:
-        writer = self._writer(rows, arranged).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(self.path)
+        self._write(rows, "overwrite", arranged, partitionOverwriteMode="dynamic")
 
     def _finish_swaps(self) -> None:
         # The staged files are copied, not moved, since the rows about to be written may read them.
@@ -149,15 +182,20 @@ class Table:
                 self._swap_in(self._scan({root: folders}), arranged=True)
             files.write_note(self.spark, f"{root}/{_RECOVERED}", "")
 
-    def _writer(self, rows: DataFrame, arranged: bool) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, arranged: bool, **options: str) -> None:
         rows = self.conform(rows)
         if not self.partition_by:
             rows = rows.withColumn(_SOLE_COLUMN, F.lit(_SOLE_VALUE))
         elif not arranged:
-            # Few files per folder, while adaptive execution splits a large day over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format("parquet").option("compression", "zstd")
-        return writer.partitionBy(*(self.partition_by or [_SOLE_COLUMN]))
+            rows = self._regrouped(rows)
+        writer = rows.write.options(**options).partitionBy(*(self.partition_by or [_SOLE_COLUMN]))
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES + 1)}
+        with overridden(rows.sparkSession, unsorted if arranged else {}):
+            writer.parquet(self.path, mode=mode, compression="zstd")
+
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        # Few files per folder, while adaptive execution splits a large day over many tasks.
+        return rows.hint("rebalance", *self.partition_by)
 
     def _unswapped(self) -> list[str]:
         # Spark marks its staging folder as complete just before the swap and drops it just after.

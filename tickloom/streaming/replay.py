@@ -29,5 +29,5 @@ def deliveries(batches: Iterable[DataFrame], inbox: str) -> Iterator[DataFrame]:
     resumes from its saved progress for the next.
     """
     for batch in batches:
-        batch.write.parquet(inbox, mode="append")
+        batch.write.parquet(inbox, mode="append", compression="zstd")
         yield batch.sparkSession.readStream.schema(batch.schema).parquet(inbox)
