@@ -5,9 +5,12 @@ from pyspark.sql import DataFrameWriter
 
 from tests.builders import at, frame, hourly_prices, tick, ticks_of
 from tests.comparison import assert_same_rows, values
+from tickloom import schemas
+from tickloom.ingest.silver import backfill_lake, load_ticks
 from tickloom.models.facts import intraday_features
 from tickloom.operators.merge import with_flags
 from tickloom.operators.skew import MAX_BROADCAST_BYTES
+from tickloom.plans.build import build_warehouse
 from tickloom.session import overridden
 from tickloom.streaming.marts import update_marts
 
@@ -18,7 +21,7 @@ LATE = [tick("a", at(20), 500.0), tick("a", at(200.5)), tick("B", at(90, millise
 
 @pytest.fixture
 def shuffled(spark, monkeypatch, capsys):
-    """Makes some hundred rows count as many, and tells whether any write shuffled a column."""
+    """Makes some hundred rows count as many, and tells how often writes shuffled a column."""
     inputs, write = [], DataFrameWriter.parquet
 
     def recording(writer, *args, **options):
@@ -34,7 +37,7 @@ def shuffled(spark, monkeypatch, capsys):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with overridden(spark, limits):
-        yield lambda column: any(f"{column}#" in node for node in inputs)
+        yield lambda column: sum(f"{column}#" in node for node in inputs)
 
 
 def test_a_large_batch_shuffles_neither_whole_ticks_nor_fact_rows(spark, lake, shuffled):
@@ -56,3 +59,15 @@ def test_flags_reach_exactly_the_rows_with_their_key(spark, lake, any_scale):
     flagged = with_flags(table.read(located=True), flags, "key")
     assert values(flagged.where("hit"), "key") == sorted(wanted)
     assert flagged.where("NOT hit").count() == len(keys) - len(wanted)
+
+
+def test_a_large_backfill_shuffles_neither_stored_ticks_nor_fact_rows(spark, lake, shuffled):
+    emptied = [tick("a", at(25.5), 500.0, snapshot_id=2), tick("b", at(-100), snapshot_id=2)]
+    load_ticks(lake.silver, ticks_of(spark, STORED + emptied), "first")
+    build_warehouse(lake.silver.read(), lake, at(400))
+    assert not shuffled("target_price_next_6h")
+    backfill_lake(lake, frame(spark, schemas.ENVELOPES, [(2, [], 1767225600)]), at(401))
+    assert shuffled("market_cap_usd") == 1, "only the archive's own ticks are regrouped"
+    published = build_warehouse(lake.silver.read(), lake, at(402))
+    rebuilt = intraday_features(ticks_of(spark, STORED), published["assets"])
+    assert_same_rows(published["intraday"], rebuilt, tolerance=0)

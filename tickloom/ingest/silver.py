@@ -32,7 +32,8 @@ def load_ticks(
         from_this_load = F.col("load_id").eqNullSafe(load_id)
         earlier = silver.read(folders or silver.partitions_of(rows)).where(from_this_load)
         if days := silver.partitions_of(earlier):
-            silver.replace_partitions(silver.read(days).where(~from_this_load), days)
+            others = silver.read(days).where(~from_this_load)
+            silver.replace_partitions(others, days, arranged=silver.is_large(days))
     silver.append(silver.arrange(rows, *count_rows_and_days(ticks)), arranged=True)
 
 
@@ -46,7 +47,7 @@ def remove_snapshots(
     stored = join_lookup(silver.read(days), ids, ["snapshot_id"], "left_semi")
     if touched := silver.partitions_of(stored):
         others = join_lookup(silver.read(touched), ids, ["snapshot_id"], "left_anti")
-        silver.replace_partitions(others, touched)
+        silver.replace_partitions(others, touched, arranged=silver.is_large(touched))
 
 
 def backfill(silver: Table, envelopes: DataFrame, run_time: datetime | None = None) -> None:

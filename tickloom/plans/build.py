@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 
 from tickloom.ingest.silver import ingest_responses
 from tickloom.models.calendar import calendar_between
-from tickloom.models.facts import as_latest_prices, intraday_features, latest_prices
+from tickloom.models.facts import as_latest_prices, latest_prices
 from tickloom.models.history import asset_versions, metadata_of, scd2_apply
 from tickloom.models.staging import staged_prices
 from tickloom.models.status import asset_overview, asset_signals
 from tickloom.operators.literals import literal_table
 from tickloom.plans import summaries
-from tickloom.plans.incremental import refresh_intraday, repair_intraday
+from tickloom.plans.incremental import build_intraday, refresh_intraday, repair_intraday
 from tickloom.plans.publishing import mount_ticks, publish
 from tickloom.quality.checks import is_bad_tick, mart_checks
 from tickloom.sources.lakehouse import Lakehouse
@@ -176,6 +176,6 @@ def _update_intraday(
         if has_backfill:
             repair_intraday(lake.intraday, ticks, backfilled, assets, with_removals=True)
     else:
-        lake.intraday.overwrite(intraday_features(ticks, assets))
+        build_intraday(lake.intraday, ticks, assets)
     if has_backfill:
         lake.pending_repairs.overwrite(lake.pending_repairs.read([]))
