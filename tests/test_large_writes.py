@@ -1,11 +1,14 @@
 """Large loads, builds and merges: whole rows are not shuffled, and the results stay the same."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.builders import at, frame, hourly_prices, tick, ticks_of
 from tests.comparison import assert_same_rows, values
 from tickloom import schemas
+from tickloom.ingest.compaction import compact
 from tickloom.ingest.silver import backfill_lake, load_ticks
 from tickloom.models.facts import intraday_features
 from tickloom.operators.merge import with_flags
@@ -71,3 +74,13 @@ def test_a_large_backfill_shuffles_neither_stored_ticks_nor_fact_rows(spark, lak
     published = build_warehouse(lake.silver.read(), lake, at(402))
     rebuilt = intraday_features(ticks_of(spark, STORED), published["assets"])
     assert_same_rows(published["intraday"], rebuilt, tolerance=0)
+
+
+def test_compaction_gives_each_new_file_a_task_of_its_own(spark, lake):
+    ticks = ticks_of(spark, hourly_prices("a", PRICES[:20], 24))
+    for load_id in ("first", "second"):
+        load_ticks(lake.silver, ticks, load_id)
+    compact(lake.silver)
+    tasks = [re.search(r"/part-(\d+)", path)[1] for path in lake.silver.read().inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 20
+    assert_same_rows(lake.silver.read(), ticks.union(ticks))

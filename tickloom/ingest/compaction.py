@@ -1,8 +1,11 @@
 """Compacting the small files that repeated loads leave in a partitioned table."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.literals import literal_table
 from tickloom.operators.skew import join_lookup
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import Table
@@ -45,12 +48,17 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
 
     stretch = F.expr(f"xxhash64(_metadata.file_name, _metadata.row_index div {STRETCH_ROWS})")
     rows = table.read(folders).withColumn("stretch", stretch)
+    # Each new file gets a task of its own. Hashing would pile several on one task.
+    wanted = [folder.wanted for folder in folders.values()]
+    shares = zip(folders, wanted, accumulate(wanted, initial=0))
+    numbered = literal_table(
+        table.spark,
+        [(*partition, count, first) for partition, count, first in shares],
+        {**dict.fromkeys(keys, "string"), "wanted": "int", "first_file": "int"},
+    )
+    new_file = F.expr("int(first_file + pmod(stretch, wanted))")
     regrouped = materialize(
-        join_lookup(rows, fragmented.drop("row_count"), keys).repartition(
-            sum(folder.wanted for folder in folders.values()),
-            *keys,
-            F.expr("pmod(stretch, wanted)"),
-        )
+        join_lookup(rows, numbered, keys).repartitionById(sum(wanted), new_file)
     )
     counted = {row[:-1]: row[-1] for row in regrouped.groupBy(*keys).count().collect()}
     if counted != {partition: folder.row_count for partition, folder in folders.items()}:
