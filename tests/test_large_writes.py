@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.builders import at, frame, hourly_prices, tick, ticks_of
-from tests.comparison import assert_same_rows, values
+from tests.comparison import assert_same_rows, stated_result, values
 from tickloom import schemas
 from tickloom.ingest.compaction import compact
 from tickloom.ingest.silver import backfill_lake, load_ticks
 from tickloom.models.facts import intraday_features
 from tickloom.operators.merge import with_flags
 from tickloom.operators.skew import MAX_BROADCAST_BYTES
+from tickloom.plans import queries
 from tickloom.plans.build import build_warehouse
 from tickloom.session import overridden
 from tickloom.streaming.marts import update_marts
@@ -84,3 +85,9 @@ def test_compaction_gives_each_new_file_a_task_of_its_own(spark, lake):
     tasks = [re.search(r"/part-(\d+)", path)[1] for path in lake.silver.read().inputFiles()]
     assert len(tasks) == len(set(tasks)) == 20
     assert_same_rows(lake.silver.read(), ticks.union(ticks))
+
+
+def test_storing_and_repairing_a_large_fact_shuffles_none_of_its_rows(spark, awkward_dir, shuffled):
+    repaired = queries.repair_intraday_fact(spark, awkward_dir)
+    assert shuffled("price_usd") and not shuffled("target_price_next_6h")
+    assert_same_rows(repaired, stated_result("repair_intraday_fact", awkward_dir))

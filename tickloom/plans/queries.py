@@ -11,7 +11,6 @@ from tickloom import schemas
 from tickloom.functions.times import HOUR, date_key, time_features
 from tickloom.ingest.silver import backfill_lake, load_ticks
 from tickloom.models.history import attach_current
-from tickloom.models.inputs import input_facts
 from tickloom.models.queries import RUN_TIME
 from tickloom.models.staging import staged_prices
 from tickloom.operators.skew import join_lookup
@@ -215,7 +214,8 @@ def _latest_by_version(latest_prices: DataFrame) -> DataFrame:
 
 def _stored_facts(spark: SparkSession, data_dir: str) -> Table:
     table = Lakehouse.in_scratch_space(spark).intraday
-    table.overwrite(input_facts(spark, data_dir))
+    ticks, history = (read_input(spark, data_dir, name) for name in ("ticks", "asset_history"))
+    incremental.build_intraday(table, ticks, history)
     return table
 
 
