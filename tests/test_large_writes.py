@@ -15,6 +15,7 @@ from tickloom.operators.merge import with_flags
 from tickloom.operators.skew import MAX_BROADCAST_BYTES
 from tickloom.plans import queries
 from tickloom.plans.build import build_warehouse
+from tickloom.plans.merging import merge_and_report
 from tickloom.session import overridden
 from tickloom.streaming.marts import update_marts
 
@@ -91,3 +92,20 @@ def test_storing_and_repairing_a_large_fact_shuffles_none_of_its_rows(spark, awk
     repaired = queries.repair_intraday_fact(spark, awkward_dir)
     assert shuffled("price_usd") and not shuffled("target_price_next_6h")
     assert_same_rows(repaired, stated_result("repair_intraday_fact", awkward_dir))
+
+
+def test_a_large_merge_and_its_report_shuffle_no_stored_value(spark, lake, tmp_path, shuffled):
+    table = lake.table("table", {"key": "int", "amount": "int", "day": "string"}, "day")
+
+    def rows(keys, amount):
+        return frame(spark, table.layout, [(key, amount, "xy"[key % 2]) for key in keys])
+
+    table.append(rows(range(1000), 1), arranged=True)
+    report = merge_and_report(table, rows(range(600, 1200), None), "key")
+    report.write.parquet(str(tmp_path / "report"))
+    assert not shuffled("amount")
+    assert values(report, "key", "amount", "action") == [
+        *((key, 1, "kept") for key in range(600)),
+        *((key, None, "replaced") for key in range(600, 1000)),
+        *((key, None, "inserted") for key in range(1000, 1200)),
+    ]

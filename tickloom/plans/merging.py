@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.merge import layout_change, upsert
+from tickloom.operators.merge import layout_change, upsert, with_flags
 from tickloom.operators.skew import Lookup, measure
 from tickloom.sources.tables import Partition, Table
 
@@ -33,7 +33,7 @@ def merge_and_report(table: Table, updates: DataFrame, key: str) -> DataFrame:
     matched = prepared.rows.select(key).join(stored, key, "left")
     actions = measure(matched.fillna("inserted", "action"))
     _merge(table, prepared, partitions, key)
-    touched = table.read(partitions).join(actions.hinted(), key, "left")
+    touched = _with_actions(table, partitions, actions, key)
     untouched = table.read(set(table.partitions()) - set(partitions))
     return touched.unionByName(untouched, allowMissingColumns=True).fillna("kept", "action")
 
@@ -41,7 +41,7 @@ def merge_and_report(table: Table, updates: DataFrame, key: str) -> DataFrame:
 def prepare_updates(table: Table, updates: DataFrame, key: str) -> tuple[Lookup, list[Partition]]:
     """Compute updates in the table's layout, finding their size and partitions in the same pass."""
     partitions = F.collect_set(F.array(*table.partition_by).cast("array<string>"))
-    prepared = measure(table.conform(updates), [key], partitions=partitions)
+    prepared = measure(table.conform(updates), [key], partitions=partitions, count=F.count("*"))
     return prepared, table.checked(prepared.figures["partitions"])
 
 
@@ -52,4 +52,21 @@ def _merge(table: Table, updates: Lookup, partitions: list[Partition], key: str)
         stored = table.conform(replace(table, layout=stored_layout).read())
         table.overwrite(upsert(stored, updates, key))
     elif partitions:
-        table.replace_partitions(upsert(table.read(partitions), updates, key))
+        rows, count = updates.rows, updates.figures["count"]
+        if is_large := table.is_large(partitions, count):
+            rows = table.arrange(rows, count, len(partitions))
+        merged = upsert(table.read(partitions, located=True), rows, key, updates)
+        table.replace_partitions(merged, arranged=is_large)
+
+
+def _with_actions(
+    table: Table, partitions: list[Partition], actions: Lookup, key: str
+) -> DataFrame:
+    if actions.is_small:
+        return table.read(partitions).join(actions.hinted(), key, "left")
+    flags = actions.rows.selectExpr(key, "true AS _updated", "action = 'replaced' AS _replaced")
+    return with_flags(table.read(partitions, located=True), flags, key).select(
+        key,
+        *(name for name in table.layout if name != key),
+        F.expr("CASE WHEN _replaced THEN 'replaced' WHEN _updated THEN 'inserted' END AS action"),
+    )

@@ -17,7 +17,7 @@ from tickloom.operators.skew import join_lookup
 from tickloom.plans import build, incremental, publishing
 from tickloom.plans.merging import merge_and_report, merge_into
 from tickloom.sources.inputs import read_input
-from tickloom.sources.lakehouse import Lakehouse
+from tickloom.sources.lakehouse import Lakehouse, count_rows_and_days
 from tickloom.sources.tables import Table
 
 NEXT_RUN_TIME = datetime(2026, 1, 14, 1, tzinfo=timezone.utc)
@@ -181,7 +181,8 @@ def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     layout = {**schemas.PRICES, "date_key": "string"}
     table = Lakehouse.in_scratch_space(spark).table("silver/prices", layout, "date_key")
-    table.overwrite(stored)
+    extent = count_rows_and_days(read_input(spark, data_dir, "ticks"))
+    table.overwrite(table.arrange(stored, *extent), arranged=True)
     return merge_and_report(table, updates, "price_sk").drop("date_key")
 
 
