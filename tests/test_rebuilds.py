@@ -139,3 +139,18 @@ def test_a_restart_after_a_rename_doubles_no_fact_and_an_early_clock_is_refused(
     with pytest.raises(Exception, match="precedes the open version of a"):
         load_and_build(lake, [tick("a", at(4), name="Again")], at(4.5))
     assert values(lake.history.read(), "name", "valid_to") == [("Renamed", None)]
+
+
+def test_sightings_are_updated_from_the_new_files_of_a_day_alone(spark, lake):
+    def names():
+        source = summaries.DailyRows.of_ticks(lake.silver.read(), lake)
+        return values(summaries.sighting_summary(lake).update(source), "asset_id", "name")
+
+    load_ticks(lake.silver, ticks_of(spark, [tick("a", at(5)), tick("b", at(5))]), "first")
+    assert names() == [("a", "Name"), ("b", "Name")]
+    (summarized,) = Path(lake.silver.path).rglob("*.parquet")
+    late = [tick("a", at(4), name="Old"), tick("b", at(6), name="New"), tick("c", at(30))]
+    load_ticks(lake.silver, ticks_of(spark, late), "second")
+    # Made up for the test: corrupt content, so that reading the file again would fail.
+    summarized.write_bytes(b"not parquet")
+    assert names() == [("a", "Name"), ("b", "New"), ("c", "Name")]

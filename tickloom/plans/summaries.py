@@ -10,7 +10,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,8 @@ class DailyRows:
     rows: DataFrame
     folders: Sequence[str] = ()
     fingerprints: Mapping[str, str] | None = None
+    # The file behind each word of a fingerprint, if one scan reads them all.
+    file_names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def of_ticks(cls, ticks: DataFrame, lake: Lakehouse) -> "DailyRows":
@@ -55,16 +57,34 @@ class DailyRows:
     @classmethod
     def tracked(cls, rows: DataFrame, folders: Sequence[str], view: str = "all") -> "DailyRows":
         """A ``view`` of a table that is partitioned by day."""
-        digests = defaultdict(lambda: hashlib.sha256(view.encode()))
+        digests, names, roots = defaultdict(list), {}, set()
         for path in sorted(files.input_files(rows)):
-            *levels, name = path.split("/")[-len(folders) - 1 :]
-            digests["".join(re.sub(".*=", "", level) for level in levels)].update(name.encode())
-        return cls(rows, folders, {day: digest.hexdigest() for day, digest in digests.items()})
+            root, *levels, name = path.rsplit("/", len(folders) + 1)
+            digest = hashlib.sha256(f"{view}/{name}".encode()).hexdigest()[:32]
+            digests["".join(re.sub(".*=", "", level) for level in levels)].append(digest)
+            names[digest] = name
+            roots.add(root)
+        fingerprints = {day: " ".join(found) for day, found in digests.items()}
+        return cls(rows, folders, fingerprints, names if len(roots) == 1 else {})
 
     def changed_since(self, noted: Mapping[str, str]) -> list[str]:
         """The days whose files are not the ``noted`` ones."""
         return sorted({day for day, _ in noted.items() ^ self.fingerprints.items()})
 
+    def grown_since(self, noted: Mapping[str, str]) -> dict[str, set[str]]:
+        """The ``noted`` days that have gained files and lost none, with the new files' names."""
+        grown = {}
+        for day in noted.keys() & self.fingerprints.keys():
+            before, now = set(noted[day].split()), set(self.fingerprints[day].split())
+            if self.file_names and before < now:
+                grown[day] = {self.file_names[digest] for digest in now - before}
+        return grown
+
+    def in_files(self, names: Mapping[str, set[str]]) -> DataFrame:
+        """The rows of some days that lie in files of these ``names``; no other file is read."""
+        wanted = sorted(set().union(*names.values()))
+        return self.on(sorted(names)).where(F.col("_metadata.file_name").isin(wanted))
+
     def on(self, days: Sequence[str]) -> DataFrame:
         """The rows of some days; no other folder is read."""
         return self.rows.where(F.concat(*self.folders).isin(days))
@@ -78,6 +98,8 @@ class NewestRows:
     key: str
     pick: Callable[[DataFrame], DataFrame]
     order: Sequence[str] = ("event_time",)
+    # Whether ``pick`` is a plain maximum, so that added rows need only meet the stored winner.
+    is_maximum: bool = False
 
     def update(self, source: DailyRows) -> DataFrame:
         """Bring the table up to date from the changed days, and return it.
@@ -90,9 +112,11 @@ class NewestRows:
         changed = source.changed_since(noted)
         if not changed:
             return self.table.read()
+        grown = source.grown_since(noted) if self.is_maximum else {}
+        changed = [day for day in changed if day not in grown]
         if noted.keys() - changed:
             merged, counts = materialize_with(
-                self._merged(source, changed), lost=F.count_if("lost")
+                self._merged(source, changed, grown), lost=F.count_if("lost")
             )
             if not counts["lost"]:
                 return self.reset(source, merged.select(self.key, "newest.*"))
@@ -111,9 +135,12 @@ class NewestRows:
     def _note(self) -> str:
         return f"{self.table.path}.json"
 
-    def _merged(self, source: DailyRows, changed: Sequence[str]) -> DataFrame:
+    def _merged(
+        self, source: DailyRows, changed: Sequence[str], grown: Mapping[str, set[str]]
+    ) -> DataFrame:
         stored = self.table.read().withColumn("holds", ~date_key().isin(changed))
-        fresh = self.pick(source.on(changed)).withColumn("holds", F.lit(True))
+        unseen = source.on(changed).union(source.in_files(grown)) if grown else source.on(changed)
+        fresh = self.pick(unseen).withColumn("holds", F.lit(True))
         others = [name for name in self.table.layout if name not in (self.key, *self.order)]
         newest = F.max(F.when(F.col("holds"), F.struct(*self.order, *others)))
         lost = ~F.to_date(newest["event_time"]).eqNullSafe(F.to_date(F.max("event_time")))
@@ -124,7 +151,7 @@ class NewestRows:
 def sighting_summary(lake: Lakehouse) -> NewestRows:
     """Each exact id's newest symbol, name and explorer in silver."""
     table = lake.table("state/newest_sightings", schemas.SIGHTINGS)
-    return NewestRows(table, "asset_id", newest_sightings, RECENCY)
+    return NewestRows(table, "asset_id", newest_sightings, RECENCY, is_maximum=True)
 
 
 def price_summary(lake: Lakehouse) -> NewestRows:

@@ -123,6 +123,13 @@ INTRADAY = {
 # The columns of the feature fact that do not depend on the level of a price or on its future.
 FACT_INDICATORS = ("z_score_24h", "rsi_24h", "pct_change_since_last", "volume_pct_change")
 
+# Keys of single prices, and numbers that change with nearly every tick.
+SELDOM_REPEATED = {
+    *("price_sk", "fact_sk"),
+    *("price_usd", "market_cap_usd", "volume_usd_24h", "vwap_24h"),
+    *("ma_24h_usd", "target_price_next_24h", "target_price_next_6h", *FACT_INDICATORS),
+}
+
 SIGNALS = {
     "asset_id": "string",
     "asset_sk": "string",

@@ -41,7 +41,8 @@ class Lakehouse:
 
     def table(self, name: str, layout: schemas.Layout, *partition_by: str) -> Table:
         """The table at ``name`` below the root."""
-        return Table(self.spark, f"{self.root}/{name}", layout, partition_by)
+        varied = tuple(column for column in layout if column in schemas.SELDOM_REPEATED)
+        return Table(self.spark, f"{self.root}/{name}", layout, partition_by, varied)
 
     def progress_folder(self, stream: str) -> str:
         """Where a stream keeps its offsets and state."""

@@ -46,6 +46,8 @@ class Table:
     path: str
     layout: Layout
     partition_by: tuple[str, ...] = ()
+    # Columns whose values seldom repeat. Parquet would build each a dictionary only to discard it.
+    without_dictionary: tuple[str, ...] = ()
 
     def partitions(self) -> list[Partition]:
         """The partitions that have a folder, in ascending order."""
@@ -188,6 +190,7 @@ class Table:
             rows = rows.withColumn(_SOLE_COLUMN, F.lit(_SOLE_VALUE))
         elif not arranged:
             rows = self._regrouped(rows)
+        options |= {f"parquet.enable.dictionary#{c}": "false" for c in self.without_dictionary}
         writer = rows.write.options(**options).partitionBy(*(self.partition_by or [_SOLE_COLUMN]))
         unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES + 1)}
         with overridden(rows.sparkSession, unsorted if arranged else {}):
